@@ -7,6 +7,9 @@ from courseloom.functions.text import is_blank
 
 GOOD, HTTP_ERROR, NO_RESPONSE, BLANK = "good", "http_error", "no_response", "blank"
 
+# The order of an address's captures. Their order of arrival never matters.
+CAPTURE_ORDER = ("fetched_at", "capture_id")
+
 
 def capture_outcome() -> Column:
     """How a fetch went. A missing status is no failure, since browsers don't report one."""
@@ -14,6 +17,7 @@ def capture_outcome() -> Column:
     return (
         F.when(F.col("status") >= 400, HTTP_ERROR)
         .when(html.isNull(), NO_RESPONSE)
+        .when(html.contains("<"), GOOD)  # settles nearly every page without decoding it
         .when(is_blank(html), BLANK)
         .otherwise(GOOD)
     )

@@ -63,6 +63,11 @@ def is_unclassified(name: Column) -> Column:
     return ~contains_any(F.upper(name), sorted(keywords))
 
 
+def is_undecided(area: Column) -> Column:
+    """Whether no editor has chosen an area yet."""
+    return area.isNull() | (area == OTHER)
+
+
 def _level(level: str, years: int) -> Column:
     return F.struct(F.lit(level).alias("level"), F.lit(years).cast("bigint").alias("years"))
 

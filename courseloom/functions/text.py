@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Unicode white space and the four separator controls, as the inside of a character class.
 # Java's own \s knows only the ASCII ones.
-WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0  -     　"
+WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
 # A digit outside ASCII, or a character that is too new for the JVM to tell.
 _FOREIGN_DIGIT = r"[[^\x00-\x7f]&&[\p{Nd}\p{Cn}]]"

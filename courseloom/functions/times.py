@@ -29,6 +29,10 @@ def saved_time(time: datetime) -> Column:
     return F.lit(in_utc(time).replace(microsecond=0))
 
 
+def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    return F.unix_micros(later) - F.unix_micros(earlier)
+
+
 def period_number(time: Column | str, seconds: int) -> Column:
     """Which period of that length, counted from the epoch, holds the time."""
     since_epoch = F.unix_seconds(time)

@@ -1,15 +1,13 @@
 """Joins and reductions by key, for tables in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Key = str | Sequence[str]
 
-# At eight bytes a hash, this many come to 16 MB.
-MOST_BROADCAST_KEYS = 2_000_000
-
 
 def _names(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -30,39 +28,50 @@ def lookup(rows: DataFrame, details: DataFrame, key: Key, how: str = "left") ->
 
 
 def matching(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
-    """The rows whose key occurs in `others`."""
+    """The rows whose key occurs in `others`, which has few rows per key."""
     return lookup(rows, others.select(_names(key)), key, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
-    """The rows whose key does not occur in `others`."""
+    """The rows whose key does not occur in `others`, which has few rows per key."""
     return lookup(rows, others.select(_names(key)), key, "left_anti")
 
 
+def flag_matching(rows: DataFrame, others: DataFrame, key: Key, name: str) -> DataFrame:
+    """Add a column that says whether the row's key occurs in `others`, which has no key twice."""
+    return lookup(rows, others.select(*_names(key), F.lit(True).alias(name)), key).fillna({name: False})
+
+
+def count_children(parents: DataFrame, children: DataFrame, key: Key, name: str) -> DataFrame:
+    """Add a column with the number of `children` that have the parent's key."""
+    return lookup(parents, children.groupBy(_names(key)).agg(F.count("*").alias(name)), key).fillna({name: 0})
+
+
 def upsert(stored: DataFrame, offered: DataFrame, key: Key) -> DataFrame:
     """Insert or replace: the offered rows, and the stored rows whose key is not offered."""
     return not_matching(stored, offered, key).unionByName(offered)
 
 
-def latest_per_key(rows: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Key, order: Sequence[Column | str]) -> DataFrame:
     """Each key's row with the greatest `order`. An aggregation, so hot keys shrink before the shuffle."""
     rest = [name for name in rows.columns if name not in _names(key)]
     winners = rows.groupBy(_names(key)).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_winner"))
     return winners.select(*_names(key), "_winner.*").select(rows.columns)
 
 
-def prune_by_keys(rows: DataFrame, wanted: DataFrame, key: str, most_keys: int = MOST_BROADCAST_KEYS) -> DataFrame:
-    """Drop rows that a later join with `wanted` would drop anyway, if that can be done without a shuffle.
+def most_frequent(value: str, count: str) -> Column:
+    """Aggregates counted values to the most frequent non-null one; ties go to the least."""
+    return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))
 
-    This saves expensive work between here and the join. The hashes of the wanted keys are broadcast
-    only if they are counted to be few; otherwise all rows go on to the join.
-    """
-    hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
-    if hashes.count() > most_keys:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), parts)
 
 
-def or_zero(name: str) -> Column:
-    """A count that an outer join may have left null."""
-    return F.coalesce(name, F.lit(0)).alias(name)
+def unnest(rows: DataFrame, structs: str) -> DataFrame:
+    """Replace a column of struct arrays by their fields, with one row per struct.
+
+    For a bare column Spark adds a filter against empty arrays and computes the column a second time
+    for it. Any wrapper prevents that.
+    """
+    return rows.select("*", F.inline(F.coalesce(structs, F.array()))).drop(structs)

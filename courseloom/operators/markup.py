@@ -1,4 +1,4 @@
-"""Turns HTML into an array of elements that Spark expressions can search.
+"""Turns HTML into arrays of elements and texts that Spark expressions can search.
 
 Pairing start tags with end tags needs a stack, which is why this one step runs in Python, over
 Arrow batches. Selecting, cleaning and everything else happens in Spark (see `selectors`).
@@ -10,97 +10,121 @@ inside it, and is ignored if it has none. The end of the page closes the rest.
 import html
 import re
 import sys
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 # This module travels with its tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TAG_BODY = rb"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
-_MARKUP = re.compile(
+_NOT_A_PLAIN_TAG = re.compile(
     rb"""<(?:
-          (?i:script)(?=[\s/>]) BODY > .*? (?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
-        | (?i:style)(?=[\s/>]) BODY > .*? (?:</(?i:style)(?=[\s/>])[^>]*+>?|\Z)
-        | (/?)([A-Za-z][^\s/>]*+)(BODY)>      # a start or end tag
-        | !--(?:-?>|.*?(?:--!?>|\Z))          # a comment
-        | /?[A-Za-z].*                        # a tag that the end of the page cut off
-        | [!?/][^>]*+>?                       # a declaration or a nameless end tag
+          (?i:(script|style))(?=[\s/>]) BODY > .*? (?:</(?i:\1)(?=[\s/>])[^>]*+>?|\Z)
+        | (?! /?[A-Za-z][^<>=]*+(?:="[^"<]*+"[^<>=]*+)*+> )
+          (?: (?P<tag> /?[A-Za-z] BODY > )    # a tag that may have a "<" inside
+            | !--(?:-?>|.*?(?:--!?>|\Z))      # a comment
+            | /?[A-Za-z].*                    # a tag that the end of the page cut off
+            | [!?/][^>]*+>?                   # a declaration or a nameless end tag
+            | (?P<stray>)                     # a "<" that is just text
+          )
     )""".replace(b"BODY", _TAG_BODY),
     re.DOTALL | re.VERBOSE,
 )
+_TAG_AND_TEXT = re.compile(rb"(/?)([^\s/>=]*+)(%s)>?(.*)" % _TAG_BODY, re.DOTALL)
 _ATTRIBUTE = re.compile(rb"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_TEXT_ENTITY = re.compile(rb"&#?[A-Za-z0-9]{1,32};?")
 # In a value, a name without its semicolon is mostly a query parameter, as in "?a=1&region=2".
-_VALUE_ENTITY = re.compile(rb"&(?:#[A-Za-z0-9]{1,32};?|[A-Za-z0-9]{1,32};|(?:amp|lt|gt|quot|nbsp)(?![A-Za-z0-9=]))")
+_VALUE_ENTITY = re.compile(r"&(?:#[A-Za-z0-9]{1,32};?|[A-Za-z0-9]{1,32};|(?:amp|lt|gt|quot|nbsp)(?![A-Za-z0-9=]))")
+_TEXT_ENTITY = re.compile(r"&#?[A-Za-z0-9]{1,32};?")
 
 # The HTML elements that have no content and no end tag.
-_VOID_TAGS = frozenset(b"area base br col embed hr img input link meta param source track wbr".split())
-
-_NUMBERS = ("pos", "end_pos", "depth", "text_from", "text_to")
-_END_POS, _TEXT_TO = _NUMBERS.index("end_pos"), _NUMBERS.index("text_to")
-
-
-class _PageReader:
-    """Reads pages as UTF-8 bytes. Sites repeat themselves, so decoded pieces are remembered."""
-
-    def __init__(self, tags: Collection[str] | None, attributes: Sequence[str]):
-        self.tags = None if tags is None else {tag.encode() for tag in tags}
-        self.attributes = [name.encode() for name in attributes]
-        self.decode_text = lru_cache(1024)(partial(_TEXT_ENTITY.sub, self._decode_entity))
-        self.attribute_values = lru_cache(4096)(self._attribute_values)
-
-    @staticmethod
-    def _decode_entity(entity: re.Match) -> bytes:
-        return html.unescape(entity[0].decode()).encode()
-
-    def _attribute_values(self, tag_body: bytes) -> tuple[bytes | None, ...]:
-        found = {}
-        for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag_body):
-            found.setdefault(name.lower(), double_quoted or single_quoted or bare)
-        values = map(found.get, self.attributes)
-        return tuple(value and _VALUE_ENTITY.sub(self._decode_entity, value) for value in values)
-
-    def read(self, page: bytes) -> tuple[bytes, list[list]]:
-        """The page's text, and its wanted elements in the order of their start tags."""
-        pieces = _MARKUP.split(page)
-        texts = [self.decode_text(text) if text and b"&" in text else text for text in pieces[::4]]
-        elements, open_tags, open_counts, depth = [], [], defaultdict(int), 0
-        for offset, slash, tag, body in zip(accumulate(map(len, texts)), pieces[1::4], pieces[2::4], pieces[3::4]):
-            if tag is None:
-                continue
-            tag = tag.lower()
-            if not slash:
-                element = None
-                if self.tags is None or tag in self.tags:
-                    pos = len(elements) + 1
-                    element = [pos, pos, depth, offset, offset, tag, *self.attribute_values(body)]
-                    elements.append(element)
-                if tag not in _VOID_TAGS:
-                    open_tags.append((tag, element))
-                    open_counts[tag] += 1
-                    depth += element is not None
-            elif open_counts[tag]:
-                closed = None
-                while closed != tag:
-                    closed, element = open_tags.pop()
-                    open_counts[closed] -= 1
-                    if element:
-                        element[_END_POS], element[_TEXT_TO] = len(elements), offset
-                        depth -= 1
-        text = b"".join(texts)
-        for _, element in open_tags:
-            if element:
-                element[_END_POS], element[_TEXT_TO] = len(elements), len(text)
-        return text, elements
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
+# No real tag can have this name. It is put around each page, so that its end tag closes the rest.
+_PAGE_TAG = "#page"
+
+_PLACE_FIELDS = ("pos", "end_pos", "depth", "first_text", "text_count")
+_PAGES_AT_A_TIME = 1024
+
+
+def _simplify(markup: re.Match) -> bytes:
+    """Rewrite markup so that each "<" starts a tag. What holds neither text nor elements becomes "<>"."""
+    if markup["tag"]:
+        return b"<" + markup["tag"].replace(b"<", b"&lt;")
+    return b"<>" if markup["stray"] is None else b"&lt;"
+
+
+def _decode(text: bytes, entity: re.Pattern) -> str:
+    decoded = text.decode(errors="replace")
+    return entity.sub(lambda found: html.unescape(found[0]), decoded) if "&" in decoded else decoded
+
+
+def _read_token(token: bytes, tags: Collection[str] | None, attributes: Sequence[bytes]) -> tuple:
+    """Read a tag and the text behind it as (nesting step, starts a wanted element, text, tag, *attributes)."""
+    slash, name, body, text = _TAG_AND_TEXT.match(token).groups()
+    tag = name.lower().decode(errors="replace")
+    step = 0 if not tag or tag in _VOID_TAGS else -1 if slash else 1
+    wanted = not slash and tag not in ("", _PAGE_TAG) and (tags is None or tag in tags)
+    values = {}
+    for attribute, *spellings in _ATTRIBUTE.findall(body) if wanted else ():
+        values.setdefault(attribute.lower(), _decode(b"".join(spellings), _VALUE_ENTITY))
+    return step, wanted, _decode(text, _TEXT_ENTITY) or None, tag, *map(values.get, attributes)
+
+
+def _pair_tags(codes: list[int]) -> np.ndarray:
+    """The place at which each start tag is closed. A tag's code is positive at its start, negative at its end."""
+    closed_at, open_places, open_counts = list(range(len(codes))), [], [0] * (len(codes) + 1)
+    for place, code in enumerate(codes):
+        if code > 0:
+            open_places.append(place)
+            open_counts[code] += 1
+        elif open_counts[-code]:
+            closed = 0
+            while closed != -code:
+                start = open_places.pop()
+                closed, closed_at[start] = codes[start], place
+                open_counts[closed] -= 1
+    return np.array(closed_at)
+
+
+def _parse(pages: pa.Array, read_token: Callable, element_type: pa.StructType) -> tuple[pa.Array, pa.Array]:
+    """The `texts` and `elements` of some pages. Sites repeat themselves, so each distinct token is read once."""
+    wrapped = f"{_PAGE_TAG}>%s</{_PAGE_TAG}>".encode()
+    simplified = [wrapped % _NOT_A_PLAIN_TAG.sub(_simplify, page or b"") for page in pages.to_pylist()]
+    page_tokens = pc.split_pattern(pa.array(simplified), "<")
+    tokens = page_tokens.values.dictionary_encode()
+    ids, page_borders = tokens.indices.to_numpy(), page_tokens.offsets.to_numpy()
+
+    steps, wanted, *strings = zip(*map(read_token, tokens.dictionary.to_pylist()))
+    text, tag, *values = (pa.array(column, pa.string()) for column in strings)
+    codes = np.array(steps) * (tag.dictionary_encode().indices.to_numpy() + 1)
+    is_element, has_text = np.array(wanted)[ids], np.array(text.is_valid())[ids]
+
+    starts = np.flatnonzero(is_element)
+    ends = _pair_tags(codes[ids].tolist())[starts]
+    elements_before, texts_before = (np.append(0, np.cumsum(flags)) for flags in (is_element, has_text))
+    page_starts = np.repeat(page_borders[:-1], np.diff(elements_before[page_borders]))
+    places = {
+        "pos": elements_before[starts + 1] - elements_before[page_starts],
+        "end_pos": elements_before[ends + 1] - elements_before[page_starts],
+        "depth": elements_before[starts] - np.searchsorted(np.sort(ends), starts),
+        "first_text": texts_before[starts] - texts_before[page_starts] + 1,
+        "text_count": texts_before[ends] - texts_before[starts],
+    }
+    fields = [pa.array(places[name], pa.int32()) for name in _PLACE_FIELDS]
+    fields += [column.take(ids[starts]) for column in (tag, *values)]
+    return (
+        pa.ListArray.from_arrays(texts_before[page_borders], text.take(ids[has_text])),
+        pa.ListArray.from_arrays(elements_before[page_borders], pa.StructArray.from_arrays(fields, type=element_type)),
+    )
 
 
 def attribute_field(attribute: str) -> str:
@@ -111,40 +135,34 @@ def attribute_field(attribute: str) -> str:
 def parse_pages(
     pages: DataFrame, tags: Collection[str] | None = None, attributes: Sequence[str] = ("class", "href")
 ) -> DataFrame:
-    """Replace the column `html` by `page_text` and `elements`. No shuffle; a null page is an empty one.
+    """Replace the column `html` by `texts` and `elements`. No shuffle; a null page is an empty one.
 
-    `elements` holds those with one of the lower-case `tags` (all if None) in document order:
+    `texts` holds the decoded pieces of text between the tags. `elements` holds the elements with one
+    of the lower-case `tags` (all if None) in document order:
 
-        pos                  its place in the array, from 1
-        end_pos              the place of the last one inside it, else its own
-        depth                how many of them are around it
-        text_from, text_to   the bytes of `page_text` that it covers
-        tag, attr_NAME       its lower-case name, and the decoded value of each of `attributes`
+        pos                      its place in the array, from 1
+        end_pos                  the place of the last one inside it, else its own
+        depth                    how many of them are around it
+        first_text, text_count   the slice of `texts` that lies inside it
+        tag, attr_NAME           its lower-case name, and the decoded value of each of `attributes`
 
     Text is handed over once per page rather than once per element, so the result grows with the
     page however deeply it nests. Spark cannot prune columns through Python: select first.
     """
     kept = [field for field in pages.schema if field.name != "html"]
     element_type = pa.struct(
-        [(name, pa.int32()) for name in _NUMBERS]
+        [(name, pa.int32()) for name in _PLACE_FIELDS]
         + [(name, pa.string()) for name in ("tag", *map(attribute_field, attributes))]
     )
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = _PageReader(tags, attributes)
+        read_token = lru_cache(16_384)(partial(_read_token, tags=tags, attributes=list(map(str.encode, attributes))))
         for batch in batches:
-            # Few pages at a time keep the Python objects in the processor's cache.
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                texts, found = zip(*(reader.read(page or b"") for page in part["html"].to_pylist()))
-                columns = list(zip(*chain.from_iterable(found))) or [()] * len(element_type)
-                fields = [pa.array(values, field.type) for values, field in zip(columns, element_type)]
-                elements = pa.ListArray.from_arrays(
-                    list(accumulate(map(len, found), initial=0)), pa.StructArray.from_arrays(fields, type=element_type)
-                )
-                part = part.drop_columns("html").append_column("page_text", pa.array(texts, pa.binary()))
-                yield part.append_column("elements", elements)
+            for start in range(0, batch.num_rows, _PAGES_AT_A_TIME):
+                part = batch.slice(start, _PAGES_AT_A_TIME)
+                texts, elements = _parse(part["html"], read_token, element_type)
+                yield part.append_column("texts", texts).append_column("elements", elements).drop_columns("html")
 
     bodies = pages.select(*(field.name for field in kept), F.col("html").cast("binary"))
-    schema = StructType(kept).add("page_text", BinaryType()).add("elements", from_arrow_type(pa.list_(element_type)))
-    return bodies.mapInArrow(parse, schema)
+    schema = StructType(kept).add("texts", ArrayType(StringType()))
+    return bodies.mapInArrow(parse, schema.add("elements", from_arrow_type(pa.list_(element_type))))

@@ -1,6 +1,6 @@
 """Finding elements in parsed pages.
 
-These are array expressions over the `elements` and `page_text` columns of `parse_pages`. A page is
+These are array expressions over the `elements` and `texts` columns of `parse_pages`. A page is
 searched where it was read, so no selector needs a join, a window or a shuffle.
 """
 
@@ -95,8 +95,7 @@ def href_of(link: Column) -> Column:
 
 def raw_text_of(element: Column) -> Column:
     """All text inside an element; null if there is no element."""
-    length = element["text_to"] - element["text_from"]
-    return F.substring("page_text", element["text_from"] + 1, length).cast("string")
+    return F.array_join(F.slice("texts", element["first_text"], element["text_count"]), "")
 
 
 def text_of(element: Column) -> Column:

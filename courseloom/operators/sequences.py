@@ -2,12 +2,13 @@
 
 `Window.partitionBy(key)` sends all rows of a key to one task. Here the table is first cut into
 slices of even size along (key, order), so a hot key spreads over as many slices as it needs.
-Windows run inside each slice, and what a key carries over from its other slices is joined in.
-Only one key can straddle each border, so there are fewer carried rows than slices.
+Windows run over a key's rows in one slice, and what it carries over from its other slices is
+joined in. That is worked out from one summary row per key and slice.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ class Sequences:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Sequences":
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
+        """Slice `rows`. Spark samples them first, so expensive steps should lie behind a shuffle."""
         sliced = rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
         # The borders come from a sample. Writing the slices fixes them for every later stage and retry.
         return cls(materialise(sliced), key, order)
@@ -34,49 +36,51 @@ class Sequences:
     def rows(self) -> DataFrame:
         return self.sliced.drop("_slice")
 
-    def where(self, condition: Column) -> "Sequences":
+    def where(self, condition: Column) -> Self:
         return replace(self, sliced=self.sliced.where(condition))
 
     def annotate(
         self, previous: Sequence[str] = (), following: Sequence[str] = (), running_total: Column | None = None
-    ) -> "Sequences":
+    ) -> Self:
         """Add a column for each given argument, under the argument's name.
 
         `previous` and `following` are structs of the named columns of the row before and after, null
         at the ends. `running_total` sums a non-null value up to and including the row.
         """
         place = F.struct(*self.order)
-        in_slice = Window.partitionBy("_slice", *self.key).orderBy(*self.order)
-        slices = Window.partitionBy(*self.key).orderBy("_slice")
+        in_part = Window.partitionBy("_part").orderBy(*self.order)
+        across_parts = Window.partitionBy("_part.key").orderBy("_part._slice")
         summaries, carried, results = [], {}, {}
         if previous:
             summaries.append(F.max_by(F.struct(*previous), place).alias("_last"))
-            carried["_before"] = F.lag("_last").over(slices)
-            results["previous"] = F.coalesce(F.lag(F.struct(*previous)).over(in_slice), "_before")
+            carried["_before"] = F.lag("_last").over(across_parts)
+            results["previous"] = F.coalesce(F.lag(F.struct(*previous)).over(in_part), "_before")
         if following:
             summaries.append(F.min_by(F.struct(*following), place).alias("_first"))
-            carried["_after"] = F.lead("_first").over(slices)
-            results["following"] = F.coalesce(F.lead(F.struct(*following)).over(in_slice), "_after")
+            carried["_after"] = F.lead("_first").over(across_parts)
+            results["following"] = F.coalesce(F.lead(F.struct(*following)).over(in_part), "_after")
         if running_total is not None:
             summaries.append(F.sum(running_total).alias("_total"))
-            carried["_offset"] = F.sum("_total").over(slices.rowsBetween(Window.unboundedPreceding, -1))
-            so_far = F.sum(running_total).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            carried["_offset"] = F.sum("_total").over(across_parts.rowsBetween(Window.unboundedPreceding, -1))
+            so_far = F.sum(running_total).over(in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow))
             results["running_total"] = so_far + F.coalesce("_offset", F.lit(0))
 
-        borders = (
-            self.sliced.groupBy("_slice", *self.key)
+        # As one struct, the part joins null keys too, and the join and the window share a shuffle.
+        parts = self.sliced.withColumn("_part", F.struct("_slice", F.struct(*self.key).alias("key")))
+        carry = (
+            parts.groupBy("_part")
             .agg(*summaries)
-            .select("_slice", *self.key, *(value.alias(name) for name, value in carried.items()))
+            .select("_part", *(value.alias(name) for name, value in carried.items()))
             .dropna(how="all", subset=list(carried))
         )
-        joined = lookup(self.sliced, F.broadcast(borders), ["_slice", *self.key])
-        return replace(self, sliced=joined.withColumns(results).drop(*carried))
+        return replace(self, sliced=parts.join(carry, "_part", "left").withColumns(results).drop("_part", *carried))
 
 
 def exact_medians(counts: DataFrame, key: Sequence[str], value: str, weight: str) -> DataFrame:
     """Each key's `median`, from one row per key and value with its number of occurrences."""
-    ranked = Sequences.of(counts, key, [value]).annotate(running_total=F.col(weight)).rows
-    ranked = lookup(ranked, ranked.groupBy(*key).agg(F.sum(weight).alias("_all")), key)
+    ordered = Sequences.of(counts, key, [value])
+    totals = ordered.rows.groupBy(*key).agg(F.sum(weight).alias("_all"))
+    ranked = lookup(ordered.annotate(running_total=F.col(weight)).rows, totals, key)
     below, up_to = F.col("running_total") - F.col(weight), F.col("running_total")
     middle = ranked.where((2 * below <= F.col("_all")) & (2 * up_to >= F.col("_all")))
     return middle.groupBy(*key).agg(F.avg(value).alias("median"))

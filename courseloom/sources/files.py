@@ -2,22 +2,24 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder has none."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -25,12 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
@@ -42,8 +44,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is never replaced."""
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    file_system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
     file_system.mkdirs(destination.getParent())
@@ -59,15 +61,10 @@ def draft_beside(path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file in such a way that readers see all of it or nothing."""
     draft = draft_beside(path)
-    file_system, location = _locate(spark, draft)
+    file_system, location = locate(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
     move(spark, draft, path)
-
-
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)

@@ -3,14 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from courseloom.sources import files
 
-_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+# The folders that `materialise` has made inside the innermost `temporary_tables` block.
+_made_here: ContextVar[list[str]] = ContextVar("made_here")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -38,15 +40,26 @@ def materialise(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     folder = new_folder(spark, "table")
-    if (cleanup := _cleanup.get()) is not None:
-        cleanup.callback(files.remove_folder, spark, folder)
     rows.write.parquet(folder)
+    _made_here.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialise`, and count the rows on their way out."""
+    written = Observation()
+    return materialise(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
 @contextmanager
-def temporary_tables() -> Iterator[None]:
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialised inside this block when it ends. For jobs that end in a write."""
-    with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+    made = []
+    token = _made_here.set(made)
+    try:
         yield
+    finally:
+        _made_here.reset(token)
+        for folder in made:
+            file_system, location = files.locate(spark, folder)
+            file_system.delete(location, True)

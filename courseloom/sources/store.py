@@ -17,14 +17,13 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courseloom.functions.times import stamp
-from courseloom.operators.keyed import matching, upsert
+from courseloom.operators.keyed import matching, union_all, upsert
 from courseloom.schemas import CATALOGUE
 from courseloom.session import concurrently
 from courseloom.sources import files
@@ -47,12 +46,12 @@ class Upsert:
     key: Sequence[str]
 
 
-# A plain DataFrame replaces the whole table.
-Change = DataFrame | Upsert
+# Changes by table name. A plain DataFrame replaces the whole table.
+Changes = Mapping[str, DataFrame | Upsert]
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,7 @@ class Snapshot:
     store: "Store"
     version: int
     tables: Mapping[str, dict]
-    progress: Mapping[str, object]
+    progress: Mapping[str, dict]
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
@@ -76,7 +75,7 @@ class Snapshot:
         entry = self.tables[table]
         return [self.store.read_folder(folder, entry["schema"]) for folder in entry["patches"]]
 
-    def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
+    def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         return self[table] if table in self else empty_table(self.store.spark, schema)
 
     def to_json(self) -> str:
@@ -87,14 +86,13 @@ def _overlay(patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """For every key, its rows in the last of the patches that has it."""
     if len(patches) == 1:
         return patches[0]
-    numbered = (patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
-    rows = reduce(DataFrame.unionByName, numbered)
+    rows = union_all(patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
     newest = rows.groupBy(*key).agg(F.max("_patch").alias("_patch"))
     return matching(rows, newest, [*key, "_patch"]).drop("_patch")
 
 
 class Store:
-    """The versioned tables under one root folder."""
+    """The versioned tables under one root folder. It takes one writer at a time, and any number of readers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -124,33 +122,35 @@ class Store:
         """Start again with an empty catalogue. Returns the backup's name, if there was anything to keep."""
         state = self.current()
         name = f"backup_{stamp(at)}" if state.tables else None
+        # A reset that stopped halfway has left this very backup. Any other one of the name is never replaced.
         if name and not (name in self.backup_names() and self.backup(name) == state):
             files.publish_text(self.spark, self._backup_path(name), state.to_json())
         blank = Snapshot(self, state.version, {}, {})
         self.commit(blank, {table.name: empty_table(self.spark, table.schema) for table in CATALOGUE})
         return name
 
-    def commit(
-        self, base: Snapshot, changes: Mapping[str, Change], progress: Mapping[str, object] | None = None
-    ) -> Snapshot:
+    def commit(self, base: Snapshot, changes: Changes, progress: Mapping[str, dict] | None = None) -> Snapshot:
         """Make all `changes` visible together, as the version after `base`."""
+        return self.publish(self.stage(base, changes, progress))
+
+    def stage(self, base: Snapshot, changes: Changes, progress: Mapping[str, dict] | None = None) -> Snapshot:
+        """The first half of a commit: write the data. Only the caller can read the returned version."""
         written = concurrently(self.spark, lambda table: self._write_change(base, table, changes[table]), changes)
         tables = {**base.tables, **dict(zip(changes, written))}
-        state = Snapshot(self, base.version + 1, tables, {**base.progress, **(progress or {})})
-        self.publish(state)
-        return state
+        return Snapshot(self, base.version + 1, tables, {**base.progress, **(progress or {})})
 
-    def publish(self, state: Snapshot) -> None:
-        """The last step of a commit, and the only one that readers notice."""
+    def publish(self, staged: Snapshot) -> Snapshot:
+        """The second half of a commit, and the only one that readers notice."""
         try:
-            files.publish_text(self.spark, self._version_path(state.version), state.to_json())
+            files.publish_text(self.spark, self._version_path(staged.version), staged.to_json())
         except FileExistsError as error:
-            raise ConcurrentCommit(f"version {state.version} of {self.root} already exists") from error
+            raise ConcurrentCommit(f"version {staged.version} of {self.root} already exists") from error
+        return staged
 
     def read_folder(self, folder: str, schema: dict) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{self.root}/{folder}")
 
-    def _write_change(self, base: Snapshot, table: str, change: Change) -> dict:
+    def _write_change(self, base: Snapshot, table: str, change: DataFrame | Upsert) -> dict:
         if not isinstance(change, Upsert):
             return self._write_table(table, change)
         if table not in base:

@@ -1,11 +1,19 @@
 """A folder of input tables, each stored as NAME.parquet (one file or a folder of files)."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.schemas import SCHEMAS
 from courseloom.session import apply_default_settings
 
 
+class TableSet(Protocol):
+    """Anything that gives tables by name: a data folder, a snapshot of a store or a plain dict."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+
 class Tables:
     """Opens a session on a data folder; `tables["page_captures"]` reads with the declared schema."""
 
@@ -14,9 +22,17 @@ class Tables:
         self.folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def checked(self, name: str) -> DataFrame:
+        """Like indexing, but fails if the files lack a declared column, which would else be read as nulls."""
+        require_columns(self.spark.read.parquet(self._path(name)), name)
+        return self[name]
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    tables = Tables(spark, folder)
-    return [tables[name] for name in names]
+def require_columns(rows: DataFrame, table: str) -> None:
+    if lacking := [name for name in SCHEMAS[table].fieldNames() if name not in rows.columns]:
+        raise ValueError(f"{table} lacks the columns {', '.join(lacking)}")
