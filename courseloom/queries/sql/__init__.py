@@ -8,6 +8,10 @@ import re
 from importlib.resources import files
 
 
+def has_sql(name: str) -> bool:
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def sql_for(name: str) -> str:
     """One self-contained statement."""
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -22,6 +22,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be chosen when a session is created.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column operator doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def apply_default_settings(spark: SparkSession) -> SparkSession:
     """Fill in the library's settings wherever the session's owner has not chosen a value."""
@@ -33,7 +40,7 @@ def apply_default_settings(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session without the web UI. Master and resources come from `settings` or spark-submit."""
-    builder = SparkSession.builder.appName("courseloom").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("courseloom").config(map={**START_SETTINGS, **(settings or {})})
     return apply_default_settings(builder.getOrCreate())
 
 
