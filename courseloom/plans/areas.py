@@ -74,7 +74,7 @@ def count_rule_outcomes(courses: DataFrame, sources: DataFrame, rules: DataFrame
 def backfill_areas(store: Store, sources: DataFrame, rules: DataFrame, run_time: datetime) -> Snapshot:
     """Give the undecided courses the area that their rule set finds. An editor's choice is never touched."""
     state = store.current()
-    courses = state[COURSES.name]
+    courses = state.read_or_empty(COURSES.name, COURSES.schema)
     classified = classify_by_rules(courses.where(is_undecided(F.col("course_area"))), sources, rules)
     decided = classified.where(F.col("area") != OTHER).select(COURSES.key, "area", saved_time(run_time).alias("at"))
     filled = courses.join(decided, COURSES.key, "left").withColumns(

@@ -129,6 +129,10 @@ class Store:
         self.commit(blank, {table.name: empty_table(self.spark, table.schema) for table in CATALOGUE})
         return name
 
+    def revert_to(self, earlier: Snapshot) -> Snapshot:
+        """Make the tables of an earlier version or a backup current again. Streams start from their beginning."""
+        return self.publish(Snapshot(self, self.current().version + 1, earlier.tables, {}))
+
     def commit(self, base: Snapshot, changes: Changes, progress: Mapping[str, dict] | None = None) -> Snapshot:
         """Make all `changes` visible together, as the version after `base`."""
         return self.publish(self.stage(base, changes, progress))

@@ -22,6 +22,11 @@ def read_inbox(spark: SparkSession, folder: str, table: str, **options: str) ->
     return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup="true", **options).parquet(folder)
 
 
+def catch_up(spark: SparkSession, job: StreamJob, folder: str, table: str, **options: str) -> None:
+    """Start a job from its saved progress, let it take in all that has arrived, and wait until it stops."""
+    job(read_inbox(spark, folder, table, **options)).trigger(availableNow=True).start().awaitTermination()
+
+
 def replay(tables: Tables, table: str, *jobs: StreamJob, portions: int = REPLAY_PORTIONS) -> None:
     """Feed all rows of a table to stream jobs in their order of arrival, to catch a store up on history.
 
@@ -37,9 +42,6 @@ def replay(tables: Tables, table: str, *jobs: StreamJob, portions: int = REPLAY_
         # Jobs create their tables with their first portion, so even an empty table is delivered.
         rows.write.parquet(f"{waiting}/empty")
 
-    def take_in(job: StreamJob) -> None:
-        job(read_inbox(spark, inbox, table)).trigger(availableNow=True).start().awaitTermination()
-
     for number, name in enumerate(files.list_names(spark, waiting)):
         files.move(spark, f"{waiting}/{name}", f"{inbox}/{number}")
-        concurrently(spark, take_in, jobs)
+        concurrently(spark, lambda job: catch_up(spark, job, inbox, table), jobs)
