@@ -57,15 +57,16 @@ class Sites:
         sources = self.sources.where(self.has_known_layout()).select("source_name", "layout", *source_columns)
         return lookup(urls, sources, "source_name", "inner")
 
-    def route(self, captures: DataFrame, most_listings: int = MOST_BROADCAST_LISTINGS) -> DataFrame:
+    def route(self, captures: DataFrame) -> DataFrame:
         """Add the `layouts` under which each capture is worth reading, without shuffling any body.
 
         If the listings are counted to be few they are broadcast, and unlisted captures are dropped
         here. Otherwise every capture is read under every layout, and the join with `listings` that
         follows the parsing keeps what is wanted.
         """
-        if self.listing_urls.count() > most_listings:
+        if self.listing_urls.count() > MOST_BROADCAST_LISTINGS:
             return captures.withColumn("layouts", F.lit(list(self.layouts)))
-        by_url = self.listings().groupBy(F.xxhash64("url").alias("url_hash"))
+        listed = lookup(self.listing_urls, self.sources.where(self.has_known_layout()), "source_name", "inner")
+        by_url = listed.groupBy(F.xxhash64("url").alias("url_hash"))
         wanted = F.broadcast(by_url.agg(F.collect_set("layout").alias("layouts")))
         return captures.join(wanted, F.xxhash64("url") == F.col("url_hash")).drop("url_hash")

@@ -25,11 +25,12 @@ ALL_FORMATS = "all"
 
 _TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC", "lineSep": "\n"}
 
-# Quoting by RFC 4180. Spark's defaults would escape with backslashes and strip padding.
+# Quoting by RFC 4180. Spark's defaults would escape with backslashes, strip padding and quote a leading "#".
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "emptyValue": "",
+    "comment": "\0",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",

@@ -1,14 +1,15 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from courseloom.schemas import SCHEMAS
 
@@ -65,3 +66,19 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it really ran."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable[str | None]) -> dict:
+    """What an expression gives for each of some texts."""
+    texts = spark.createDataFrame(pa.table({"text": pa.array(list(values), pa.string())}))
+    return {row["text"]: row["result"] for row in rows_of(texts.withColumn("result", expression(texts["text"])))}
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A table from tuples, handed over through Arrow so that no Python worker has to read it."""
+    declared = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(declared.names, row)) for row in rows], declared))
+
+
+def pairs(result: DataFrame, key: str, value: str) -> dict:
+    return {row[key]: row[value] for row in rows_of(result.select(key, value))}
