@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Unicode white space and the four separator controls, as the inside of a character class.
 # Java's own \s knows only the ASCII ones.
-WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # A digit outside ASCII, or a character that is too new for the JVM to tell.
 _FOREIGN_DIGIT = r"[[^\x00-\x7f]&&[\p{Nd}\p{Cn}]]"
@@ -51,5 +51,6 @@ def extract_number(text: Column, pattern: str = r"\d+") -> Column:
 
     Digits of every script count. They are turned into ASCII digits before the pattern is applied.
     """
-    plain = F.when(text.rlike(_FOREIGN_DIGIT), F.translate(text, *_foreign_digits())).otherwise(text)
+    has_foreign_digit = (F.octet_length(text) > F.length(text)) & text.rlike(_FOREIGN_DIGIT)
+    plain = F.when(has_foreign_digit, F.translate(text, *_foreign_digits())).otherwise(text)
     return F.regexp_substr(plain, F.lit(pattern)).try_cast("bigint")

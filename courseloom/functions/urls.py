@@ -30,7 +30,7 @@ def is_web_address(url: Column) -> Column:
 
 def is_unresolvable(href: Column) -> Column:
     """Whether the href's host holds a square bracket without its partner."""
-    return href.rlike(_UNMATCHED_BRACKET)
+    return (href.contains("[") | href.contains("]")) & href.rlike(_UNMATCHED_BRACKET)
 
 
 def resolve_url(base: Column, href: Column) -> Column:
@@ -45,22 +45,21 @@ def resolve_url(base: Column, href: Column) -> Column:
         .when(href.startswith("/"), origin)
         .otherwise(directory)
     )
+    joined = F.concat(kept_of_base, href)
+    may_have_dot_segments = F.concat_ws("/", base, href).contains("/.")
     return (
         F.when(is_unresolvable(href), None)
-        .when(href.rlike(f"^{_SCHEME}"), href)
+        .when(href.contains(":") & href.rlike(f"^{_SCHEME}"), href)
         .when(href == "", base)
         .when(href.startswith("#"), F.concat(without_fragment(base), href))
         .when(href.startswith("?"), F.concat(F.substring_index(without_fragment(base), "?", 1), href))
-        .otherwise(_without_dot_segments(F.concat(kept_of_base, href)))
+        # A one-element transform evaluates `joined` once, however often the rewrite names it.
+        .when(may_have_dot_segments, F.transform(F.array(joined), _without_dot_segments)[0])
+        .otherwise(joined)
     )
 
 
 def _without_dot_segments(url: Column) -> Column:
-    # A one-element transform evaluates `url` once, however often the rewrite names it.
-    return F.when(url.contains("/."), F.transform(F.array(url), _walk_path)[0]).otherwise(url)
-
-
-def _walk_path(url: Column) -> Column:
     origin, path, rest = (F.regexp_extract(url, _ORIGIN_PATH_REST, group) for group in (1, 2, 3))
     # A closing "." or ".." names a folder, so the result keeps a closing slash.
     segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/[^/]*"), 0)

@@ -18,7 +18,7 @@ SMOOTHING = 1.0
 def _weighted_words(texts: DataFrame, decay: float) -> DataFrame:
     """One row per word. A text without any has the null word, which is learnt like the others."""
     placed = texts.select("*", F.posexplode_outer(words("text")).alias("place", "word"))
-    return placed.withColumn("weight", F.pow(F.lit(decay), "place"))
+    return placed.withColumn("weight", F.pow(F.lit(decay), F.zeroifnull("place")))
 
 
 def _train(examples: DataFrame, decay: float) -> DataFrame:

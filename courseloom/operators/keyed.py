@@ -23,7 +23,7 @@ def lookup(rows: DataFrame, details: DataFrame, key: Key, how: str = "left") ->
     splittable. It also means that a null key finds a null key, as in a grouping.
     """
     renamed = {name: f"_other_{name}" for name in _names(key)}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return rows.join(details.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 

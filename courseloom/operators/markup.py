@@ -52,7 +52,8 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _PAGE_TAG = "#page"
 
 _PLACE_FIELDS = ("pos", "end_pos", "depth", "first_text", "text_count")
-_PAGES_AT_A_TIME = 1024
+_PAGES_AT_A_TIME = 2048
+_LEVELS_PAIRED_AT_ONCE = 6
 
 
 def _simplify(markup: re.Match) -> bytes:
@@ -79,26 +80,34 @@ def _read_token(token: bytes, tags: Collection[str] | None, attributes: Sequence
     return step, wanted, _decode(text, _TEXT_ENTITY) or None, tag, *map(values.get, attributes)
 
 
-def _pair_tags(codes: list[int]) -> np.ndarray:
+def _pair_tags(codes: np.ndarray) -> np.ndarray:
     """The place at which each start tag is closed. A tag's code is positive at its start, negative at its end."""
-    closed_at, open_places, open_counts = list(range(len(codes))), [], [0] * (len(codes) + 1)
-    for place, code in enumerate(codes):
+    closed_at, places = np.arange(len(codes)), np.flatnonzero(codes)
+    # Most tags are closed by the very next one, once those inside them are gone. They need no stack.
+    for _ in range(_LEVELS_PAIRED_AT_ONCE):
+        left = codes[places]
+        starts = np.flatnonzero((left[:-1] > 0) & (left[:-1] == -left[1:]))
+        closed_at[places[starts]] = places[starts + 1]
+        places = np.delete(places, np.append(starts, starts + 1))
+
+    open_tags, open_counts = [], [0] * (abs(codes).max() + 1)
+    for place, code in zip(places.tolist(), codes[places].tolist()):
         if code > 0:
-            open_places.append(place)
+            open_tags.append((place, code))
             open_counts[code] += 1
         elif open_counts[-code]:
             closed = 0
             while closed != -code:
-                start = open_places.pop()
-                closed, closed_at[start] = codes[start], place
+                start, closed = open_tags.pop()
+                closed_at[start] = place
                 open_counts[closed] -= 1
-    return np.array(closed_at)
+    return closed_at
 
 
 def _parse(pages: pa.Array, read_token: Callable, element_type: pa.StructType) -> tuple[pa.Array, pa.Array]:
     """The `texts` and `elements` of some pages. Sites repeat themselves, so each distinct token is read once."""
     wrapped = f"{_PAGE_TAG}>%s</{_PAGE_TAG}>".encode()
-    simplified = [wrapped % _NOT_A_PLAIN_TAG.sub(_simplify, page or b"") for page in pages.to_pylist()]
+    simplified = [wrapped % _NOT_A_PLAIN_TAG.sub(_simplify, page) for page in pages.to_pylist()]
     page_tokens = pc.split_pattern(pa.array(simplified), "<")
     tokens = page_tokens.values.dictionary_encode()
     ids, page_borders = tokens.indices.to_numpy(), page_tokens.offsets.to_numpy()
@@ -109,7 +118,7 @@ def _parse(pages: pa.Array, read_token: Callable, element_type: pa.StructType) -
     is_element, has_text = np.array(wanted)[ids], np.array(text.is_valid())[ids]
 
     starts = np.flatnonzero(is_element)
-    ends = _pair_tags(codes[ids].tolist())[starts]
+    ends = _pair_tags(codes[ids])[starts]
     elements_before, texts_before = (np.append(0, np.cumsum(flags)) for flags in (is_element, has_text))
     page_starts = np.repeat(page_borders[:-1], np.diff(elements_before[page_borders]))
     places = {
@@ -160,7 +169,9 @@ def parse_pages(
         for batch in batches:
             for start in range(0, batch.num_rows, _PAGES_AT_A_TIME):
                 part = batch.slice(start, _PAGES_AT_A_TIME)
-                texts, elements = _parse(part["html"], read_token, element_type)
+                distinct = part["html"].fill_null(b"").dictionary_encode()
+                parsed = _parse(distinct.dictionary, read_token, element_type)
+                texts, elements = (column.take(distinct.indices) for column in parsed)
                 yield part.append_column("texts", texts).append_column("elements", elements).drop_columns("html")
 
     bodies = pages.select(*(field.name for field in kept), F.col("html").cast("binary"))

@@ -43,7 +43,8 @@ class Selector:
         if self.css_class:
             word = rf"(?<![^{WHITE_SPACE}])\Q{self.css_class}\E(?![^{WHITE_SPACE}])"
             classes = attribute_of(element, "class")
-            fits &= classes.contains(self.css_class) & classes.rlike(word)
+            # The plain comparisons settle nearly every element, and cost far less than the pattern.
+            fits &= classes.contains(self.css_class) & ((classes == self.css_class) | classes.rlike(word))
         if self.pattern is not None:
             # Under (?d) only a line feed stops the dot.
             fits &= attribute_of(element, self.attribute).rlike(f"(?d){self.pattern}")

@@ -3,7 +3,7 @@
 `Window.partitionBy(key)` sends all rows of a key to one task. Here the table is first cut into
 slices of even size along (key, order), so a hot key spreads over as many slices as it needs.
 Windows run over a key's rows in one slice, and what it carries over from its other slices is
-joined in. That is worked out from one summary row per key and slice.
+joined in. That is worked out from at most two summary rows per slice.
 """
 
 from collections.abc import Sequence
@@ -36,8 +36,9 @@ class Sequences:
     def rows(self) -> DataFrame:
         return self.sliced.drop("_slice")
 
-    def where(self, condition: Column) -> Self:
-        return replace(self, sliced=self.sliced.where(condition))
+    def where(self, condition: Column, keep: Sequence[str]) -> Self:
+        """Some of the rows and columns, in the same slices and ready to be annotated again."""
+        return replace(self, sliced=materialise(self.sliced.where(condition).select("_slice", *keep)))
 
     def annotate(
         self, previous: Sequence[str] = (), following: Sequence[str] = (), running_total: Column | None = None
@@ -68,7 +69,8 @@ class Sequences:
         # As one struct, the part joins null keys too, and the join and the window share a shuffle.
         parts = self.sliced.withColumn("_part", F.struct("_slice", F.struct(*self.key).alias("key")))
         carry = (
-            parts.groupBy("_part")
+            parts.join(_outer_parts(parts), "_part", "left_semi")
+            .groupBy("_part")
             .agg(*summaries)
             .select("_part", *(value.alias(name) for name, value in carried.items()))
             .dropna(how="all", subset=list(carried))
@@ -76,6 +78,13 @@ class Sequences:
         return replace(self, sliced=parts.join(carry, "_part", "left").withColumns(results).drop("_part", *carried))
 
 
+def _outer_parts(parts: DataFrame) -> DataFrame:
+    """The first and the last part of each slice, the only ones whose key can go on in another slice."""
+    outer = parts.groupBy("_slice").agg(F.array(F.min("_part"), F.max("_part")).alias("outer"))
+    # Two keys per shuffle partition, however large the table is.
+    return F.broadcast(outer.select(F.explode("outer").alias("_part")))
+
+
 def exact_medians(counts: DataFrame, key: Sequence[str], value: str, weight: str) -> DataFrame:
     """Each key's `median`, from one row per key and value with its number of occurrences."""
     ordered = Sequences.of(counts, key, [value])

@@ -5,11 +5,17 @@ size. So the search has two steps:
 
 1. Min-hash buckets give most texts a good partner for a handful of comparisons: each member of a
    bucket meets just the bucket's shortest text.
-2. A prefix-filtered join (Bayardo et al. 2007; Xiao et al. 2008) finds every partner that is
+2. A prefix-filtered join (Bayardo et al. 2007; Xiao et al. 2008) finds the partners that are
    clearly better than that one. Two sets can only be that similar if they share one of their few
-   rarest trigrams, so common trigrams are hardly ever joined on. This step is exact and uncapped.
+   rarest trigrams, so texts meet only in the cells of those.
+
+No candidate is ever capped or dropped, and the search is exact until even a text's rarest trigrams
+are crowded. Such a trigram's cell is split by min-hashes, the more finely the more crowded it is,
+and in enough independent ways that a similar pair still meets in one of them.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +25,16 @@ from courseloom.sources.scratch import materialise
 
 GRAM_SIZE = 3
 
+# A trigram of more texts than this is crowded. It takes one more min-hash for each factor of four.
+CROWDED = 4096
+
+# The greatest chance that splitting parts a similar pair. It is far less for all but the least similar.
+MISS_CHANCE = 0.05
+
 # Texts share a bucket if this many of their least trigram hashes agree. Each width has its own hash.
 _BUCKET_WIDTHS = (3, 5, 8, 12)
 
-_BITMAP_WORDS = 4
+_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 # Keeps floating-point error from tightening a filter.
 _SLACK = 1e-9
@@ -31,9 +43,11 @@ _SLACK = 1e-9
 def nearest_texts(texts: DataFrame, least_similarity: float, tolerance: float) -> DataFrame:
     """For the distinct values of `text`, a `partner` and its exact `similarity`.
 
-    Every text that has a partner of at least `least_similarity` gets one, and it is within
-    `tolerance` of the best there is. The other texts are left out.
+    The partner is at least `least_similarity` alike, and within `tolerance` of the best there is.
+    Texts without such a partner are left out.
     """
+    if not 0 < least_similarity < 1:
+        raise ValueError("the least similarity must lie between 0 and 1")
     profiles = materialise(_profiles(texts))
     first_finds = materialise(_best_of(_bucket_pairs(profiles), profiles, least_similarity))
     to_beat = F.greatest(F.col("similarity") + tolerance, F.lit(least_similarity))
@@ -43,58 +57,68 @@ def nearest_texts(texts: DataFrame, least_similarity: float, tolerance: float) -
 
 
 def _profiles(texts: DataFrame) -> DataFrame:
-    """Each text with an `id`, the hashes of its trigrams from rarest to commonest, and a parity bitmap of them."""
+    """Each text with an `id`, its trigrams' hashes and `counts` from rarest to commonest, and their parity bitmap."""
     grams = texts.select("text", F.explode(character_grams("text", GRAM_SIZE)).alias("gram"))
     grams = grams.withColumn("gram", F.xxhash64("gram"))
-    word, bit = F.pmod(F.shiftright("gram", 6), _BITMAP_WORDS), F.expr("shiftleft(1L, int(gram & 63))")
-    bitmap = (F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(f"w{number}") for number in range(_BITMAP_WORDS))
+    word, bit = F.pmod(F.shiftright("gram", 6), len(_BITMAP)), F.expr("shiftleft(1L, int(gram & 63))")
+    bitmap = (F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name) for number, name in enumerate(_BITMAP))
     return (
         lookup(grams, grams.groupBy("gram").count(), "gram")
         .groupBy("text")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
-            F.count("*").alias("size"),
-            F.struct(*bitmap).alias("bitmap"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ranked"), *bitmap)
+        .withColumns({"grams": F.col("ranked.gram"), "counts": F.col("ranked.count"), "size": F.size("ranked")})
         .withColumn("id", F.monotonically_increasing_id())
+        .drop("ranked")
     )
 
 
-def _bucket_pairs(profiles: DataFrame) -> DataFrame:
-    def bucket(width: int) -> Column:
-        hashes = F.transform("grams", lambda gram: F.xxhash64(gram, F.lit(width)))
-        return F.xxhash64(F.slice(F.sort_array(hashes), 1, width))
+def _rehashed(*seeds: Column | str) -> Column:
+    return F.transform("grams", lambda gram: F.xxhash64(gram, *seeds))
+
 
-    members = profiles.select("id", "size", "text", F.explode(F.array(*map(bucket, _BUCKET_WIDTHS))).alias("bucket"))
+def _bucket_pairs(profiles: DataFrame) -> DataFrame:
+    buckets = (F.xxhash64(F.slice(F.sort_array(_rehashed(F.lit(width))), 1, width)) for width in _BUCKET_WIDTHS)
+    members = profiles.select("id", "size", "text", F.explode(F.array(*buckets)).alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min_by("id", F.struct("size", "text")).alias("partner_id"))
     return lookup(members, hubs, "bucket").where(F.col("id") != F.col("partner_id")).select("id", "partner_id")
 
 
-def _prefix_pairs(seekers: DataFrame, profiles: DataFrame, least_similarity: float) -> DataFrame:
-    """A superset of the pairs whose similarity reaches the seeker's `to_beat`."""
+def _in_cells(rows: DataFrame, least_similarity: float) -> DataFrame:
+    """Each text in the `cell`s of so many rare trigrams that a partner of `to_beat` must share one."""
+    may_miss = F.floor(F.col("size") * (1 - F.col("to_beat")) + _SLACK).cast("int")
+    prefix = F.slice("grams", 1, F.greatest(may_miss + 1, F.lit(0)))
+
+    def describe(gram: Column, place: Column) -> Column:
+        depth = F.ceil(F.log(4.0, F.col("counts")[place] / CROWDED))
+        ways = F.ceil(math.log(MISS_CHANCE) / F.log1p(-F.pow(F.lit(least_similarity), depth)))
 
-    def rarest_grams(rows: DataFrame) -> DataFrame:
-        may_miss = F.floor(F.col("size") * (1 - F.col("to_beat")) + _SLACK).cast("int")
-        prefix = F.posexplode(F.slice("grams", 1, F.greatest(may_miss + 1, F.lit(0)))).alias("place", "gram")
-        return rows.select("id", "size", "bitmap.*", "to_beat", prefix)
+        def split(way: Column) -> Column:
+            return F.xxhash64(F.transform(F.sequence(F.lit(1), depth), lambda n: F.array_min(_rehashed(gram, way, n))))
 
-    # The work here is far greater than the bytes suggest, so the partitions must not be coalesced.
-    partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own = rarest_grams(seekers).repartition(partitions, "id").alias("own")
-    other = rarest_grams(profiles.withColumn("to_beat", F.lit(least_similarity))).alias("other")
+        cells = F.when(depth > 0, F.transform(F.sequence(F.lit(1), ways), split)).otherwise(F.array(gram))
+        return F.struct((F.col("size") - place).alias("grams_left"), cells.alias("cells"))
 
-    sizes, to_beat = F.col("own.size") + F.col("other.size"), F.col("own.to_beat")
-    needed_overlap = sizes * to_beat / (1 + to_beat) - _SLACK
-    grams_left = F.least(F.col("own.size") - F.col("own.place"), F.col("other.size") - F.col("other.place"))
+    overlap_share = (F.col("to_beat") / (1 + F.col("to_beat"))).alias("overlap_share")
+    described = rows.select("id", "size", *_BITMAP, overlap_share, F.inline(F.transform(prefix, describe)))
+    return described.withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _prefix_pairs(seekers: DataFrame, profiles: DataFrame, least_similarity: float) -> DataFrame:
+    """The pairs in a cell whose similarity may reach the seeker's `to_beat`. All others never leave the join."""
+    own = _in_cells(seekers, least_similarity).alias("own")
+    other = _in_cells(profiles.withColumn("to_beat", F.lit(least_similarity)), least_similarity).alias("other")
+    sizes = F.col("own.size") + F.col("other.size")
+    needed_overlap = sizes * F.col("own.overlap_share") - _SLACK
     # Bitmaps differ in no more bits than their sets differ in trigrams (Sandes et al. 2020).
-    differing = sum(F.expr(f"bit_count(own.w{number} ^ other.w{number})") for number in range(_BITMAP_WORDS))
+    differing = sum(F.expr(f"bit_count(own.{name} ^ other.{name})") for name in _BITMAP)
     possible = [
-        F.col("own.gram") == F.col("other.gram"),
-        grams_left >= needed_overlap,
+        F.col("own.cell") == F.col("other.cell"),
+        F.least("own.grams_left", "other.grams_left") >= needed_overlap,
         sizes - differing >= 2 * needed_overlap,
         F.col("own.id") != F.col("other.id"),
     ]
-    return own.join(other, possible).select("own.id", F.col("other.id").alias("partner_id"))
+    # A merge join runs through one cell at a time, which then stays in the processor's cache.
+    return own.join(other.hint("merge"), possible).select("own.id", F.col("other.id").alias("partner_id"))
 
 
 def _best_of(pairs: DataFrame, profiles: DataFrame, least_similarity: float) -> DataFrame:

@@ -53,7 +53,8 @@ def restore(store: Store, export: Export) -> Snapshot:
     if export.format is CSV:
         raise ValueError("a CSV export holds only part of the catalogue")
     sections, recorded = export.format.data_sets, export.manifest()["sections"]
-    if missing := [name for name in sections if name not in recorded or not files.exists(store.spark, export.path(name))]:
+    present = [name for name in recorded if files.exists(store.spark, export.path(name))]
+    if missing := [name for name in sections if name not in present]:
         raise BrokenExport(f"{export.target} lacks the sections {', '.join(missing)}")
     try:
         staged = store.stage(store.current(), {table.name: export.read(name) for name, table in sections.items()})

@@ -26,6 +26,8 @@ RULE_ORDER = ("priority", "label", "keyword")
 
 SHORTEST_TERM = 4
 
+_NAME_IN_SET = ["rule_set", "upper_name"]
+
 
 def _with_rule_set(courses: DataFrame, sources: DataFrame) -> DataFrame:
     """Each course's code and `upper_name`, with the `rule_set` of its university's greatest source."""
@@ -34,31 +36,31 @@ def _with_rule_set(courses: DataFrame, sources: DataFrame) -> DataFrame:
     return assigned.select(COURSES.key, "rule_set", F.upper("degree_course_name").alias("upper_name"))
 
 
-def _with_matching_rules(names: DataFrame, rules: DataFrame, how: str) -> DataFrame:
+def _with_matching_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per name and distinct `rule` of its set that matches it. Only the matches are ever produced."""
-    prepared = rules.select("rule_set", F.upper("keyword"), F.struct(*RULE_ORDER)).toDF("of_set", "needle", "rule")
-    applies = (F.col("rule_set") == F.col("of_set")) & F.col("upper_name").contains(F.col("needle"))
-    return names.join(prepared.distinct(), applies, how)
+    prepared = rules.select("rule_set", F.upper("keyword").alias("needle"), F.struct(*RULE_ORDER).alias("rule"))
+    return lookup(names, prepared.distinct(), "rule_set", "inner").where(F.col("upper_name").contains(F.col("needle")))
 
 
 def classify_by_rules(courses: DataFrame, sources: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each course's `area` under its university's rule set, with the rule that decided it."""
-    return (
-        _with_matching_rules(_with_rule_set(courses, sources), rules, "left")
-        .groupBy(COURSES.key, "rule_set")
-        .agg(F.min("rule").alias("rule"))
-        .withColumn("area", F.coalesce("rule.label", F.lit(OTHER)))
-        .select(COURSES.key, "rule_set", "area", "rule.priority", "rule.keyword")
-    )
+    """Each course's `area` under its university's rule set, with the rule that decided it.
+
+    Many courses share a name, so the rules are tried once per distinct name.
+    """
+    named = _with_rule_set(courses, sources)
+    matches = _with_matching_rules(named.select(_NAME_IN_SET).distinct(), rules)
+    winners = matches.groupBy(_NAME_IN_SET).agg(F.min("rule").alias("rule"))
+    area = F.coalesce("rule.label", F.lit(OTHER)).alias("area")
+    return lookup(named, winners, _NAME_IN_SET).select(COURSES.key, "rule_set", area, "rule.priority", "rule.keyword")
 
 
 def count_rule_outcomes(courses: DataFrame, sources: DataFrame, rules: DataFrame) -> DataFrame:
     """For every rule, the courses that it `matched`, `won`, and lost to another label (`overruled`)."""
-    names = _with_rule_set(courses, sources).groupBy("rule_set", "upper_name").count()
+    names = _with_rule_set(courses, sources).groupBy(_NAME_IN_SET).count()
     # The window holds the rules that match one distinct name.
-    winner = F.min("rule").over(Window.partitionBy("rule_set", "upper_name"))
+    winner = F.min("rule").over(Window.partitionBy(_NAME_IN_SET))
     outcomes = (
-        _with_matching_rules(names, rules, "inner")
+        _with_matching_rules(names, rules)
         .withColumn("winner", winner)
         .groupBy("rule_set", *(F.col("rule")[name].alias(name) for name in RULE_ORDER))
         .agg(

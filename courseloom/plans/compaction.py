@@ -51,7 +51,8 @@ def compact(store: Store) -> Snapshot:
 
 def describe_survivors(state: Snapshot) -> DataFrame:
     """For each course of a compacted store, how many rows it stands for, since when, and its children."""
-    merged = state[MERGED_CODES].groupBy(COURSES.key).agg(F.count("*").alias("merged"), F.min("stored_at").alias("since"))
+    merged = state[MERGED_CODES].groupBy(COURSES.key)
+    merged = merged.agg(F.count("*").alias("merged"), F.min("stored_at").alias("since"))
     survivors = lookup(state[COURSES.name], merged, COURSES.key).select(
         COURSES.key,
         (F.zeroifnull("merged") + 1).alias("copies"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.times import in_utc
-from courseloom.operators.keyed import lookup, union_all
+from courseloom.operators.keyed import lookup, matching, not_matching, union_all
 from courseloom.operators.sequences import Sequences
 from courseloom.plans.updates import UPDATE_ORDER, committed_updates, replace_courses, winning_updates
 from courseloom.schemas import COURSE_DETAILS, COURSES
@@ -21,14 +21,17 @@ def course_versions(courses: DataFrame, updates: DataFrame) -> DataFrame:
     details = F.struct(*COURSE_DETAILS).alias("details")
     stored = courses.select(COURSES.key, details)
     saved = committed_updates(updates).select(COURSES.key, details, *UPDATE_ORDER).distinct()
+    touched = updates.select(COURSES.key).distinct()
     # The stored row has no time, and nulls sort first.
+    steps = union_all([matching(stored, touched, COURSES.key), saved], fill_missing=True)
     versions = (
-        Sequences.of(union_all([stored, saved], fill_missing=True), [COURSES.key], UPDATE_ORDER)
+        Sequences.of(steps, [COURSES.key], UPDATE_ORDER)
         .annotate(previous=["details"])
-        .where(~F.col("details").eqNullSafe(F.col("previous.details")))
+        .where(~F.col("details").eqNullSafe(F.col("previous.details")), keep=steps.columns)
         .annotate(following=["saved_at"], running_total=F.lit(1))
     )
-    return versions.rows.select(
+    untouched = not_matching(stored, touched, COURSES.key).withColumn("running_total", F.lit(1))
+    return union_all([versions.rows, untouched], fill_missing=True).select(
         COURSES.key,
         F.col("running_total").cast("int").alias("version_no"),
         "update_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.text import name_key
-from courseloom.operators.keyed import count_children, lookup, matching, most_frequent, not_matching, union_all
+from courseloom.operators.keyed import count_children, lookup, most_frequent, not_matching, union_all
 from courseloom.schemas import COURSES, MODULES, REQUIREMENTS, UNIVERSITIES
 from courseloom.sources.tables import TableSet
 
@@ -53,7 +53,7 @@ def nested_documents(catalogue: TableSet) -> DataFrame:
     documents = lookup(courses, universities, "university_id").select(COURSES.key, "degree_course_name", "university")
     for table, fields in _DOCUMENT_FIELDS.items():
         # Orphans go first: any number of them may share a null or dangling code, and would be collected for nothing.
-        children = matching(catalogue[table.name], courses, COURSES.key)
+        children = catalogue[table.name].join(courses, COURSES.key, "left_semi")
         listed = F.sort_array(F.collect_list(F.struct(table.key, *fields))).alias(table.export_name)
         documents = documents.join(children.groupBy(COURSES.key).agg(listed), COURSES.key, "left")
         documents = documents.withColumn(table.export_name, F.coalesce(table.export_name, F.array()))

@@ -70,12 +70,13 @@ def predict_hours(modules: DataFrame, held_out: Column) -> Learned:
 
     The estimate is the most specific median that the training rows offer: of the same sector and
     credits, of the sector's hours per credit, of all hours per credit, of the sector, of everything.
-    Medians are taken from sketches of fixed size, so a sector may be as large as it likes.
+    Hours, and rates in hundredths, have a bounded number of values, which bounds each median's memory.
     """
     hours, credits = F.col("learning_hour"), F.when(F.col("learning_cfu") > 0, F.col("learning_cfu"))
-    flagged = modules.withColumns({"usable": F.coalesce(hours.between(*USABLE_HOURS), F.lit(False)), "held_out": held_out})
-    training = flagged.where(F.col("usable") & ~F.col("held_out"))
-    median_hours, median_rate = F.percentile_approx(hours, 0.5, 1000), F.percentile_approx(hours / credits, 0.5, 1000)
+    usable = F.coalesce(hours.between(*USABLE_HOURS), F.lit(False))
+    flagged = modules.withColumns({"usable": usable, "held_out": held_out})
+    training = modules.where(usable & ~held_out)
+    median_hours, median_rate = F.median(hours), F.median(F.ceil(100 * hours / credits)) / 100
 
     kind = ["learning_ssd", "learning_cfu"]
     kinds = training.groupBy(kind).agg(F.when(F.count("*") >= FEWEST_EXAMPLES, median_hours).alias("kind_hours"))

@@ -26,7 +26,7 @@ def _pages_in_order(sites: Sites, captures: DataFrame) -> Sequences:
 def _both_sides(sites: Sites, steps: DataFrame) -> DataFrame:
     """The courses `before` and `after` each step that changes a listing, told apart by `is_after`."""
     changed = steps.where(~F.col("before").eqNullSafe(F.col("after")))
-    sides = changed.select("*", F.stack(F.lit(2), F.lit(False), "before", F.lit(True), "after").alias("is_after", "side"))
+    sides = changed.selectExpr("*", "stack(2, false, before, true, after) AS (is_after, side)")
     return identify(sites, unnest(sides.drop("before", "after"), "side"), per_tag=False)
 
 
@@ -50,8 +50,8 @@ def changes_between_captures(sites: Sites, captures: DataFrame) -> DataFrame:
         _both_sides(sites, steps)
         .groupBy(*step_and_link)
         .agg(
-            F.min_by("name", F.when(~F.col("is_after"), F.col("item_no"))).alias("old_name"),
-            F.min_by("name", F.when(F.col("is_after"), F.col("item_no"))).alias("new_name"),
+            F.min_by("degree_course_name", F.when(~F.col("is_after"), F.col("item_no"))).alias("old_name"),
+            F.min_by("degree_course_name", F.when(F.col("is_after"), F.col("item_no"))).alias("new_name"),
         )
         .where(F.when(F.col("website_course") != "", ~old.eqNullSafe(new)))
         .select(*step_and_link, change.alias("change"), old, new)

@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.captures import GOOD, capture_outcome, is_good_capture
 from courseloom.functions.courses import classify_area, code_prefix, code_suffix
+from courseloom.functions.text import clean_text
 from courseloom.functions.urls import is_unresolvable, resolve_url
 from courseloom.operators.keyed import lookup, unnest
-from courseloom.operators.selectors import LINK, find_all, find_first, href_of, parse_for, self_or_first, text_of
+from courseloom.operators.selectors import (
+    LINK,
+    find_all,
+    find_first,
+    href_of,
+    parse_for,
+    raw_text_of,
+    self_or_first,
+    text_of,
+)
 from courseloom.plans.layouts import HEADING, Layout, by_layout
 from courseloom.plans.sites import Sites
 from courseloom.schemas import COURSE_FIELDS, SOURCE_WIDE_FIELDS
@@ -58,7 +68,7 @@ def _read_items(layout: Layout) -> Column:
         named_by = "heading" if layout.heading else "link"
         href = href_of(parts["link"])
         reason = F.when(parts[named_by].isNull(), f"no_{named_by}").when(is_unresolvable(href), "bad_href")
-        name = text_of(parts[named_by])
+        name = raw_text_of(parts[named_by])
         return F.struct((index + 1).alias("item_no"), name.alias("name"), href.alias("href"), reason.alias("reason"))
 
     return F.transform(F.transform("items", locate), read)
@@ -70,6 +80,7 @@ def read_listing_pages(sites: Sites, captures: DataFrame) -> DataFrame:
     Besides the capture's id, url, time and `outcome` there are the `selector` that found its items,
     their `item_count`, and the items themselves: as `courses` (item_no, name, href) or, if they give
     no course, as `dropped` (item_no, reason, item_text, href). A failed capture has no items.
+    Names and hrefs are as written: most jobs drop the bulk of them as repeats before `identify`.
     """
 
     def as_dropped(item: Column) -> Column:
@@ -123,7 +134,7 @@ def identify(sites: Sites, items: DataFrame, per_tag: bool = True) -> DataFrame:
     """Give a listing's items, with their `name` and `href`, a `university_id` and the COURSE_IDENTITY columns."""
     listed = lookup(items, sites.listings("university_id", "university_website", per_tag=per_tag), LISTING, "inner")
     website_course = F.coalesce(resolve_url(F.col("university_website"), F.col("href")), F.lit(""))
-    return listed.withColumns({"degree_course_name": F.col("name"), "website_course": website_course})
+    return listed.withColumns({"degree_course_name": clean_text("name"), "website_course": website_course})
 
 
 def _with_course_fields(sites: Sites, courses: DataFrame) -> DataFrame:

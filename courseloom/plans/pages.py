@@ -20,6 +20,7 @@ from courseloom.operators.selectors import (
     raw_text_of,
     text_of,
 )
+from courseloom.sources.scratch import materialise
 from courseloom.sources.store import Changes, Upsert
 
 FAILED_CAPTURES = "failed_captures"
@@ -47,12 +48,13 @@ def quarantine_failed(outcomes: DataFrame) -> Changes:
 def latest_good_captures(captures: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """The rows of the last good capture of each address, or of each `url` that `among` has.
 
-    The winners are picked without their bodies, which are then read in a second scan.
+    The winners are picked without their bodies and written down, so that Spark knows their size
+    when it chooses how to join them to a second scan.
     """
     latest = captures.where(is_good_capture()).groupBy("url").agg(F.max(F.struct(*CAPTURE_ORDER)).alias("latest"))
     if among is not None:
         latest = matching(latest, among.select("url").distinct(), "url")
-    return matching(captures, latest.select("latest.capture_id"), "capture_id")
+    return matching(captures, materialise(latest.select("latest.capture_id")), "capture_id")
 
 
 def element_table(captures: DataFrame, tags: Sequence[str] = LISTING_TAGS) -> DataFrame:
@@ -68,7 +70,7 @@ def element_table(captures: DataFrame, tags: Sequence[str] = LISTING_TAGS) -> Da
         )
 
     # A page is smaller than the table of its elements, so here repeats are removed before parsing.
-    pages = captures.where(is_good_capture()).select("capture_id", "html").distinct()
+    pages = captures.where(is_good_capture()).select("capture_id", "html").dropDuplicates(["capture_id"])
     described = parse_pages(pages, tags).select("capture_id", F.inline(F.transform("elements", describe)))
     return described.withColumn("text", clean_text("text"))
 

@@ -107,8 +107,8 @@ def _source_status(sources: DataFrame, capture_counts: DataFrame, courses: DataF
 
 def _finish(state: Snapshot) -> Snapshot:
     """Keep the final statistics, log their totals and mark the run as complete."""
-    totals = Observation()
-    observed = (F.max(F.when(F.col("metric") == name, F.col("value"))).alias(name) for name in ("universities", "courses"))
+    totals, metric, value = Observation(), F.col("metric"), F.col("value")
+    observed = (F.max(F.when(metric == name, value)).alias(name) for name in ("universities", "courses"))
     statistics = catalogue_statistics(state).observe(totals, *observed)
     state = state.store.commit(state, {RUN_STATISTICS: statistics}, {_PROGRESS: {}})
     logger.info("the catalogue now holds %(universities)d universities and %(courses)d courses", totals.get)

@@ -89,7 +89,8 @@ def requested_actions(requests: DataFrame) -> DataFrame:
         F.when(goes_on, "stats"),
     )
     taken = F.when(F.col("config_state") == "malformed", F.array()).otherwise(F.array_compact(actions))
-    return requests.withColumn("config_state", _config_state()).select("request_id", "config_state", taken.alias("actions"))
+    configured = requests.withColumn("config_state", _config_state())
+    return configured.select("request_id", "config_state", taken.alias("actions"))
 
 
 def requested_sources(requests: DataFrame, sites: Sites) -> DataFrame:
@@ -98,11 +99,9 @@ def requested_sources(requests: DataFrame, sites: Sites) -> DataFrame:
     configured = strings_in(parse_object(F.col("config_json"), struct_of(universities=VariantType()))["universities"])
     by_call = (F.size(given) > 0) & ~F.array_contains(F.array_compact(given), ALL_SOURCES)
     chosen_by = F.when(by_call, "call").when(F.col("config_json").isNotNull(), "config").otherwise("default")
+    names = F.array_distinct(F.array_compact(F.when(by_call, given).otherwise(configured)))
     # A call without names or configuration asks for null, which every enabled source answers to.
-    asked_for = (
-        F.when(F.col("chosen_by") == "default", F.array(F.lit(None)))
-        .otherwise(F.array_distinct(F.array_compact(F.when(by_call, given).otherwise(configured))))
-    )
+    asked_for = F.when(F.col("chosen_by") == "default", F.array(F.lit(None))).otherwise(names)
     wishes = (
         requests.where(_config_state() != "malformed")
         .withColumn("chosen_by", chosen_by)

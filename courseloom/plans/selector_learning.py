@@ -60,7 +60,8 @@ def _candidate_items(pages: DataFrame) -> DataFrame:
             )
 
         items = F.filter(F.slice("elements", since, entry["pos"] - since + 1), may_be_item)
-        return F.when(name["text_count"].between(1, MOST_NAME_PIECES), F.transform(items, describe)).otherwise(F.array())
+        is_short = name["text_count"].between(1, MOST_NAME_PIECES)
+        return F.when(is_short, F.transform(items, describe)).otherwise(F.array())
 
     entries = F.transform("elements", lambda each: F.struct(_kind(each["tag"]).alias("kind"), each["pos"].alias("pos")))
     parsed = parse_pages(pages.select("url", "html")).withColumn("by_kind", F.sort_array(entries))
@@ -80,8 +81,8 @@ def _readings(items: DataFrame) -> DataFrame:
     item = F.col("item")
     classes = F.regexp_extract_all(attribute_of(item, "class"), F.lit(f"[^{WHITE_SPACE}]+"), 0)
     href_words = F.regexp_extract_all(attribute_of(item, "href"), F.lit("[A-Za-z]{3,}"), 0)
-    ways = items.select("*", F.stack(F.lit(2), F.lit(True), classes, F.lit(False), href_words).alias("by_class", "marks"))
-    return ways.withColumn("mark", F.explode(F.array_distinct("marks"))).withColumns(
+    ways = F.stack(F.lit(2), F.lit(True), classes, F.lit(False), href_words).alias("by_class", "marks")
+    return items.select("*", ways).withColumn("mark", F.explode(F.array_distinct("marks"))).withColumns(
         {
             "item_tag": item["tag"],
             "item_class": F.when(F.col("by_class"), F.col("mark")),

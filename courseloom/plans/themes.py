@@ -2,7 +2,8 @@
 
 Clustering whole names groups them by award and language, since words like "MSc" or "Laurea" are
 the commonest. So the words that name no subject are found first: those that turn up all over the
-known areas, and those that only one university uses. A course's theme is its first remaining word.
+known areas, and the rare ones, which are places and typos.
+A course's theme is its first remaining word.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,9 @@ from courseloom.sources.scratch import materialise
 # A word names a subject if at least this share of its courses with a known area are in a single one.
 LEAST_FOCUS = 0.5
 
+# It must also be in this share of all course names, and in two at least.
+LEAST_WORD_SHARE = 0.0005
+
 MOST_TYPICAL_WORDS = 5
 
 # A word is typical of a theme if at least this share of the theme's courses have it.
@@ -33,19 +37,18 @@ def subject_words(courses: DataFrame) -> DataFrame:
     """The words of course names that name a subject, rather than an award, a place or a slip of the pen."""
     areas = F.col("course_area"), classify_area(F.col("degree_course_name"), GENERAL_AREAS)
     known_area = F.coalesce(*(F.nullif(area, F.lit(OTHER)) for area in areas))
-    in_known_area = F.when(F.col("known_area").isNotNull(), F.col("courses")).otherwise(0)
+    in_known_area = F.when(F.col("known_area").isNotNull(), F.col("count")).otherwise(0)
+    fewest_courses = courses.agg(F.greatest(F.count("*") * LEAST_WORD_SHARE, F.lit(2))).scalar()
     return (
         _with_words(courses.withColumn("known_area", known_area))
-        .groupBy("word", "known_area", "university_id")
-        .agg(F.count("*").alias("courses"))
         .groupBy("word", "known_area")
-        .agg(F.sum("courses").alias("courses"), F.min("university_id").alias("one"), F.max("university_id").alias("other"))
+        .count()
         .groupBy("word")
         .agg(
+            F.sum("count").alias("courses"),
             (F.max(in_known_area) >= LEAST_FOCUS * F.sum(in_known_area)).alias("focused"),
-            (F.min("one") != F.max("other")).alias("shared"),
         )
-        .where(F.col("focused") & F.col("shared"))
+        .where(F.col("focused") & (F.col("courses") >= fewest_courses))
         .select("word")
     )
 

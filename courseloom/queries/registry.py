@@ -22,7 +22,21 @@ from courseloom.queries import (
     texts,
 )
 
-TOPICS = (runs, pages, listings, saving, exports, quality, texts, areas, reports, monitoring, matching, learning, streams)
+TOPICS = (
+    runs,
+    pages,
+    listings,
+    saving,
+    exports,
+    quality,
+    texts,
+    areas,
+    reports,
+    monitoring,
+    matching,
+    learning,
+    streams,
+)
 
 
 def queries_of(topic: ModuleType) -> dict[str, Callable[..., DataFrame]]:

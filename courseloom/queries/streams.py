@@ -18,9 +18,8 @@ def stream_refresh_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(tables)
     replay(tables, "page_captures", partial(courses.follow_captures, store, Sites.of(tables)))
     state = store.current()
-    return state[courses.COURSE_ORIGINS].join(state[COURSES.name], COURSES.key).select(
-        "source_name", "tag", *COURSES.columns
-    )
+    with_origins = state[COURSES.name].join(state[courses.COURSE_ORIGINS], COURSES.key)
+    return with_origins.select("source_name", "tag", *COURSES.columns)
 
 
 def stream_upsert_courses(spark: SparkSession, data_dir: str) -> DataFrame:

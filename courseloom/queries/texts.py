@@ -14,7 +14,8 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every admission requirement's text with its white space normalised, and whether that changed it."""
     description = F.col("requirement_description")
     requirements = Tables(spark, data_dir)["admission_requirements"].withColumn("cleaned", text.clean_text(description))
-    return requirements.select("requirement_id", "cleaned", (~description.eqNullSafe(F.col("cleaned"))).alias("changed"))
+    changed = ~description.eqNullSafe(F.col("cleaned"))
+    return requirements.select("requirement_id", "cleaned", changed.alias("changed"))
 
 
 def extract_number(spark: SparkSession, data_dir: str, pattern: str = CREDITS_PATTERN) -> DataFrame:

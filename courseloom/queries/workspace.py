@@ -1,5 +1,6 @@
 """Where, and as of when, the queries write."""
 
+import logging
 from datetime import UTC, datetime
 
 from courseloom.schemas import CatalogueTable
@@ -7,6 +8,8 @@ from courseloom.sources.scratch import new_folder
 from courseloom.sources.store import Changes, Snapshot, Store
 from courseloom.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 # The default `run_time` of the queries. It is fixed so that their results can be reproduced.
 RUN_TIME = datetime(2026, 1, 5, 6, 30, tzinfo=UTC)
 
@@ -14,6 +17,7 @@ RUN_TIME = datetime(2026, 1, 5, 6, 30, tzinfo=UTC)
 def new_store(tables: Tables, *copied: CatalogueTable) -> Store:
     """A new store that starts with copies of these catalogue tables."""
     store = Store(tables.spark, new_folder(tables.spark, "store"))
+    logger.info("writing to a new store at %s", store.root)
     if copied:
         store.commit(store.current(), {table.name: tables[table.name] for table in copied})
     return store

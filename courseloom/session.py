@@ -6,15 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These only bear on speed and memory, never on what a session reads or writes.
 DEFAULT_SETTINGS = {
     # Splitting a hot join key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Markup compresses about fifteenfold, so even a small file is worth several tasks.
+    # Markup compresses about fifteenfold, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A single page can take hundreds of kilobytes of a scan batch.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Unlike the INT96 default, this type has min/max statistics and is read by every tool.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams accept rows however late, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,17 +22,29 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# These can only be chosen when a session is created.
-START_SETTINGS = {
+# These are only for the sessions that the library creates itself.
+OWN_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column operator doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates several hundred classes, and every stage or portion of it needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the INT96 default, this type has min/max statistics and is read by every tool.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def apply_default_settings(spark: SparkSession) -> SparkSession:
     """Fill in the library's settings wherever the session's owner has not chosen a value."""
-    for name, value in DEFAULT_SETTINGS.items():
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_local(spark):
+        # A stream keeps one state store per partition, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -40,7 +52,7 @@ def apply_default_settings(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session without the web UI. Master and resources come from `settings` or spark-submit."""
-    builder = SparkSession.builder.appName("courseloom").config(map={**START_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("courseloom").config(map={**OWN_SESSION_SETTINGS, **(settings or {})})
     return apply_default_settings(builder.getOrCreate())
 
 

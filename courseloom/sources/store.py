@@ -100,8 +100,12 @@ class Store:
 
     def current(self) -> Snapshot:
         """The newest version. A store without commits is at version -1 and has no tables."""
-        names = files.list_names(self.spark, f"{self.root}/versions")
-        return self._load(f"{self.root}/versions/{names[-1]}") if names else Snapshot(self, -1, {}, {})
+        # Version numbers have no gaps, so a few probes find the last one without listing them all.
+        version, step = -1, 1
+        while step:
+            found = files.exists(self.spark, self._version_path(version + step))
+            version, step = (version + step, step * 2) if found else (version, step // 2)
+        return self.at_version(version) if version >= 0 else Snapshot(self, version, {}, {})
 
     def at_version(self, version: int) -> Snapshot:
         return self._load(self._version_path(version))

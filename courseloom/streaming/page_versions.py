@@ -27,7 +27,8 @@ def follow_new_bodies(folder: str, captures: DataFrame) -> DataStreamWriter:
     """Append the body of every new version to `folder`/bodies exactly once. Other jobs can stream from there."""
     salted = _with_digest(captures).select(*VERSION, "html", F.pmod(F.xxhash64("capture_id"), _SALTS).alias("salt"))
     bodies = salted.dropDuplicates([*VERSION, "salt"]).dropDuplicates(VERSION).drop("salt")
-    return bodies.writeStream.format("parquet").options(path=f"{folder}/bodies", checkpointLocation=f"{folder}/progress")
+    writer = bodies.writeStream.format("parquet")
+    return writer.options(path=f"{folder}/bodies", checkpointLocation=f"{folder}/progress")
 
 
 def follow_versions(store: Store, captures: DataFrame) -> DataStreamWriter:

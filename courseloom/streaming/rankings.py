@@ -2,14 +2,14 @@
 
 A standing sums up consecutive records, and consecutive standings fold into one. A single record is
 a standing too. So records that arrive in order are just folded onto the stored standing; only a
-university with a late record has its kept history folded again.
+university with a late or repeated record has its kept history folded again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from courseloom.operators.keyed import lookup, matching, union_all
+from courseloom.operators.keyed import lookup, matching
 from courseloom.operators.sequences import Sequences
 from courseloom.plans.universities import ACCEPTED, RECORD_ORDER, quarantine_refused_records, read_records
 from courseloom.sources.store import Changes, Snapshot, Store, Upsert
@@ -52,16 +52,17 @@ def _changes_for(state: Snapshot, judged: DataFrame) -> Changes:
 
     earliest = arrived.groupBy("university_id").agg(F.min("last_record").alias("earliest"))
     touched = lookup(state.read_or_empty(RANK_STANDINGS, arrived.schema), earliest, "university_id", "inner")
-    is_late = F.col("earliest") < F.col("last_record")
+    is_late = F.col("earliest") <= F.col("last_record")
     history = matching(state.read_or_empty(RANK_HISTORY, ranks.schema), touched.where(is_late), "university_id")
-    standings = union_all([touched.where(~is_late).drop("earliest"), _as_standings(history), arrived])
+    unfolded = _as_standings(history.unionByName(ranks).distinct())
+    standings = touched.where(~is_late).drop("earliest").unionByName(unfolded)
     return {
         RANK_STANDINGS: Upsert(_fold(standings), ["university_id"]),
-        RANK_HISTORY: Upsert(ranks, ["record_id"]),
+        RANK_HISTORY: Upsert(ranks.distinct(), ["record_id"]),
         **quarantine_refused_records(judged),
     }
 
 
 def follow_rankings(store: Store, records: DataFrame) -> DataStreamWriter:
     """Keep each university's first, current and best world rank and its moves, and quarantine refused records."""
-    return into_store(read_records(records.dropDuplicates(["record_id"])), store, RANK_STANDINGS, _changes_for)
+    return into_store(read_records(records), store, RANK_STANDINGS, _changes_for)

@@ -48,15 +48,15 @@ def university(university_id: str, name: str, **fields) -> dict:
 
 
 def payload(university_id: str | None, *absent: str, **fields) -> str:
-    values = {"id": university_id, "name": " Ash ", "city": None, "region": "", "website": "https://a.example", **fields}
-    return json.dumps({f"university_{name}": value for name, value in values.items() if name not in absent})
+    values = {"id": university_id, "name": " Ash ", "city": None, "region": "", "website": "https://a.example"}
+    return json.dumps({f"university_{name}": value for name, value in (values | fields).items() if name not in absent})
 
 
 def link_items(*names_and_hrefs: tuple[str, str]) -> str:
     return "".join(f'<div class="course-item"><a href="{href}">{name}</a></div>' for name, href in names_and_hrefs)
 
 
-ASH, BEECH = "https://ash.example/list", "https://beech.example/find"
+ASH, ASH_ART, BEECH = "https://ash.example/list", "https://ash.example/art", "https://beech.example/find"
 
 LINKS_PAGE = """<!DOCTYPE html><html><head><style>a > b {}</style>
 <script>var t = '<div class="course-item"><a href="/script">no</a></div>';</script></head><body>
@@ -76,13 +76,18 @@ LINKS_PAGE = """<!DOCTYPE html><html><head><style>a > b {}</style>
 <div class="course-item"><a href="#part">ﬁnance</a></div>
 <div class="course-item"><a href="/cut">Cut short"""
 
-CARDS_PAGE = """<div class="programme-item"><h3>Executive MBA</h3><h2>Later heading</h2><a href="/mba#top">more</a></div>
+CARDS_PAGE = """
+<div class="programme-item"><h3>Executive MBA</h3><h2>Later heading</h2><a href="/mba#top">more</a></div>
 <div class="programme-item"><h5><a href="/small">No proper heading</a></h5></div>
 <div class="programme-item"><h4>MSc Finance and Economics</h4></div>
 <div class="programme-item"><a><h2>MA Data</h2></a></div>
 <div class="programme-item"><h2></h2><a href="//broken.example]/">more</a></div>
 <article class="course"><h2>Only a fallback</h2></article>"""
 
+BARE_LINKS_PAGE = '<a href="/en/study/x-degree">BA Legal</a><a href="/en/study/\ndegree">no</a><a>no</a>'
+ARTICLES_PAGE = f'<article class="x course"><h3>BSc Law</h3></article><a href="{ASH}?page=2">ash</a>'
+ROWS_PAGE = '<tr class="offer"><td>MA Government<td>x</tr><tr class=offer>'
+
 LAW, ART, ART_RENAMED = ("Law", "/law"), ("Art", "/art"), ("Fine Art", "./art")
 
 CAPTURES = [
@@ -93,18 +98,18 @@ CAPTURES = [
     capture(5, ASH, "2025-02-01 00:00:01.4", link_items(ART, LAW)),
     capture(4, ASH, "2025-02-01 00:00:01.4", None, status=None, elapsed_ms=None),
     capture(8, ASH, "2025-02-01 01:30:00.3", "a body without tags"),
-    capture(9, ASH, "2025-05-01", '<a href="/en/study/x-degree">BA Legal</a><a href="/en/study/\ndegree">no</a><a>no</a>'),
+    capture(9, ASH, "2025-05-01", BARE_LINKS_PAGE),
     capture(10, ASH, "2025-06-01", link_items(LAW) + '<a href="?page=2">next</a>'),
-    capture(11, ASH, "2025-06-02", "  \n　"),
+    capture(11, ASH, "2025-06-02", "\xa0 \n\u3000"),
     capture(12, f"{ASH}?page=2", "2025-06-03", '<a href="?page=3">next</a><a href="list">back</a>'),
     capture(13, f"{ASH}?page=3", "2025-06-03", '<a href="law#fees">law</a><a href="?page=2">back</a>'),
     capture(14, "https://ash.example/law", "2025-06-04", "<h2>Law</h2></div><p>stray end tag"),
-    capture(15, "https://ash.example/art", "2025-06-04", "gone", status=404),
+    capture(15, ASH_ART, "2025-06-04", "gone", status=404),
     capture(16, "no-scheme", "2025-06-05", "", elapsed_ms=None),
     capture(17, "https://lonely.example/", "2025-06-05", "<a href='https://ash.example/law'>law</a>"),
     capture(20, BEECH, "2025-03-01", CARDS_PAGE + link_items(("Read by both layouts", "/both"))),
-    capture(21, BEECH, "2025-04-01", f'<article class="x course"><h3>BSc Law</h3></article><a href="{ASH}?page=2">ash</a>'),
-    capture(22, "https://cedar.example/", "2025-04-01", '<tr class="offer"><td>MA Government<td>x</tr><tr class=offer>'),
+    capture(21, BEECH, "2025-04-01", ARTICLES_PAGE),
+    capture(22, "https://cedar.example/", "2025-04-01", ROWS_PAGE),
     capture(23, "https://dogwood.example/", "2025-04-01", link_items(("Disabled source", "/d"))),
     capture(24, "https://elm.example/", "2025-04-01", link_items(("Nameless source", "/e"))),
     capture(6, ASH, "2025-02-01 00:30:01.3", link_items(LAW, ART), status=399),
@@ -128,26 +133,26 @@ LISTINGS = [
     listing("beech", BEECH),
     listing("birch", BEECH),
     *(listing(name, f"https://{name}.example/") for name in ("cedar", "dogwood", "elm")),
-    listing("unregistered", "https://ash.example/art"),
+    listing("unregistered", ASH_ART),
 ]
 
 UNIVERSITIES = [
     university("UASH", "Ash", region="North", email="office@ash.example", phone="", ranking_world=100),
     university("UBEECH", "Twin", email=" OFFICE@ash.example", phone="+999 1", ranking_world=101),
-    university("UTWIN", "Twin", city='"Quoted", town', region="North", phone="+999 1", ranking_world=0),
+    university("UTWIN", "Twin", city='"Quoted", town', region="North", phone="+999\xa01", ranking_world=0),
     university("#idle", "  padded\\  ", website="office@ash.example", phone=""),
 ]
 
 COURSES = [
     course("C1", "Health Economics", course_area="Other", tuition_fees="€2,925 - €3,295", website_course=f"{ASH}#x"),
-    course("C2", " Health Economics ", tuition_fees="4.380 €", website_course=f"{ASH}#x"),
-    course("C3", "HEALTH ECONOMICS", course_area="Medicine", tuition_fees="€10.5", website_course="https://ash.example/art"),
-    course("C4", "C++ in Straßenbau", tuition_fees="1,2345 or 7.", website_course="https://ash.example/art"),
-    course("C5", "Executive MBA ﬁnance", "UBEECH", degree_course_type="Bachelor's Degree", tuition_fees="$6,080.50, £9"),
-    course("C6", "", course_area="", website_course="https://ash.example", website_university="https://ash.example"),
-    course("C7", " ", course_area="Law", website_course="https://ash.example", website_university="https://ash.example"),
+    course("C2", " Health\u2003Economics ", tuition_fees="4.380 €", website_course=f"{ASH}#x"),
+    course("C3", "HEALTH ECONOMICS", course_area="Medicine", tuition_fees="€10.5", website_course=ASH_ART),
+    course("C4", "C++ in Straßenbau", tuition_fees="1,2345 or 7.", website_course=ASH_ART),
+    course("C5", "MBA ﬁnance", "UBEECH", degree_course_type="Bachelor's Degree", tuition_fees="$6,080.50, £9"),
+    course("C6", "", course_area="", website_course=BEECH, website_university=BEECH),
+    course("C7", " ", course_area="Law", website_course=BEECH, website_university=BEECH),
     course("C8", 'Lawn "Care",\r\nline\ttwo\\', None, course_area="Law", tuition_fees="free €", website_course=""),
-    course("c8 ", "économie\rÉconomie\n😀", "UNKNOWN", degree_course_period_years=2, website_course="#only"),
+    course("c8 ", "e\u0301conomie\rÉconomie\n😀", "UNKNOWN", degree_course_period_years=2, website_course="#only"),
     course("007", "msc data  science", "UTWIN", course_area="Law", tuition_fees="£0", degree_course_period_years=5),
     course("", "null", "UTWIN", degree_course_language="English", last_updated=at("2024-11-01")),
 ]
@@ -171,7 +176,7 @@ REQUIREMENTS = [
     for values in [
         ("R1", "C1", True, "Level B2 and 0120 credits"),
         ("R2", "C1", None, None),
-        ("R3", "C2", False, "\x1c grade​ ९०/१००  and ٣٠ credits\x85"),
+        ("R3", "C2", False, "\x1c grade\u200b ९०/१००\u2028 and ٣٠ credits\x85"),
         ("R4", "C1 ", True, "99999999999999999999 credits or 5 credits"),
         ("R5", None, True, '-1,030 "quoted" \\n 12  credits, 13 Credits'),
         ("R6", "C5", True, ""),
@@ -260,7 +265,7 @@ PAGES = [
     {"page_id": page_id, "url": url, "html": html}
     for page_id, (url, html) in enumerate(
         [
-            ("https://a.example/x?y#z", "<h1>Out</h1><nav><nav><a href=p>One</a></nav><a>Two</a></nav><a href=/n>No</a>"),
+            ("https://a.example/x?y#z", "<h1>Out</h1><nav><nav><a href=p>1</a></nav><a>2</a></nav><a href=/n>No</a>"),
             ("HTTP://B.example:80", "<article><p><h3> First </h3><h1>x</h1></article><nav><a href='//[x'>Bad</a>"),
             ("a.example/no-scheme", "<nav><a href='https://absolute.example/'>Away</a></nav>"),
             (None, "<nav><a href=/x>Nowhere</a></nav>"),

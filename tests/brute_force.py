@@ -22,8 +22,8 @@ RUN_TIME = at("2026-01-05 06:30:00")
 HEADINGS = ("h2", "h3", "h4")
 IDENTITY = ("source_name", "tag", "website_course", "degree_course_name")
 STATED = ("degree_course_language", "programme_access", "academic_year", "remote_mode", "tuition_fees", "university_id")
-DERIVED = ("degree_course_code", "degree_course_type", "degree_course_period_years", "course_area", "website_university")
-COURSE = ("degree_course_name", "website_course", *STATED, *DERIVED)
+DERIVED = ("degree_course_code", "degree_course_type", "degree_course_period_years", "course_area")
+COURSE = ("degree_course_name", "website_course", "website_university", *STATED, *DERIVED)
 
 # The subject areas of both built-in keyword lists, in order of precedence.
 GENERAL = {
@@ -173,12 +173,14 @@ def as_course(item: dict, tag: str) -> dict:
         (True, "Other", 1),
     ]
     level, years = next(result for applies, *result in levels if applies)
-    areas = [area for area, words in (GENERAL if by_links else SOCIAL).items() if re.search(words.upper(), name.upper())]
+    keywords = GENERAL if by_links else SOCIAL
+    areas = [area for area, words in keywords.items() if re.search(words.upper(), name.upper())]
     prefix = "_".join([item["university_id"], name[: 3 if by_links else 4].upper(), ""])
     identity = [item["source_name"], tag, item["website_course"], name]
     digest = hashlib.sha256(json.dumps(identity, ensure_ascii=False, separators=(",", ":")).encode()).hexdigest()
-    derived = prefix + digest[:32], level, years, [*areas, "Other"][0], item["university_website"]
-    return item | dict(zip(DERIVED, derived), tag=tag, code_prefix=prefix)
+    derived = prefix + digest[:32], level, years, [*areas, "Other"][0]
+    listed = {"tag": tag, "code_prefix": prefix, "website_university": item["university_website"]}
+    return item | listed | dict(zip(DERIVED, derived))
 
 
 class BruteForce:
@@ -275,7 +277,8 @@ class BruteForce:
         return [{"course_area": area, "courses": len(courses)} for area, courses in areas.items()]
 
     def refresh_catalogue(self):
-        return self._table("degree_courses") + [pick(row, *COURSE, last_updated=RUN_TIME) for row in self._new_courses()]
+        saved = [pick(row, *COURSE, last_updated=RUN_TIME) for row in self._new_courses()]
+        return self._table("degree_courses") + saved
 
     def stream_refresh_catalogue(self):
         for course in self._new_courses():
@@ -300,7 +303,8 @@ class BruteForce:
             }
 
     def resume_interrupted_refresh(self):
-        for university_id, rows in grouped(self._table("degree_courses") + self._new_courses(), "university_id").items():
+        final = self._table("degree_courses") + self._new_courses()
+        for university_id, rows in grouped(final, "university_id").items():
             layouts = Counter(row.get("layout") for row in rows)
             counts = {"courses_before": layouts[None], "courses_at_stop": layouts[None] + layouts["links"]}
             yield {"university_id": university_id, **counts, "courses_after": len(rows)}
@@ -328,7 +332,8 @@ class BruteForce:
         for visits in grouped(self._visits(), "source_name", "url").values():
             for pair in pairwise(visits):
                 old, new = ({c["website_course"]: c["degree_course_name"] for c in v["courses"][::-1]} for v in pair)
-                step = pick(pair[1], "source_name", "capture_id", "fetched_at", previous_capture_id=pair[0]["capture_id"])
+                step = pick(pair[1], "source_name", "capture_id", "fetched_at")
+                step["previous_capture_id"] = pair[0]["capture_id"]
                 for link in {link for link, _ in old.items() ^ new.items()} - {""}:
                     change = "added" if link not in old else "removed" if link not in new else "renamed"
                     yield dict(step, website_course=link, change=change, old_name=old.get(link), new_name=new.get(link))

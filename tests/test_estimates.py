@@ -45,7 +45,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
         values = groups[mode, measure]
         assert (count, greatest) == (len(values), values[-1])
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            assert estimate in values[max(math.floor((share - 0.005) * count) - 1, 0) : math.ceil((share + 0.005) * count)]
+            first, last = math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)
+            assert estimate in values[max(first - 1, 0) : last]
 
 
 def test_every_name_with_a_close_partner_gets_one_near_its_best(spark, data_dir):
@@ -91,7 +92,8 @@ def test_held_out_labels_teach_nothing_and_unknown_names_get_the_commonest_area(
         course("unseen", "Zoology"),
         course("empty", ""),
     ]
-    found = {row[0]: row for row in learning.learn_course_area(spark, write_tables(tmp_path, degree_courses=courses)).collect()}
+    data_dir = write_tables(tmp_path, degree_courses=courses)
+    found = {row.degree_course_code: row for row in learning.learn_course_area(spark, data_dir).collect()}
     predicted = {code: found[code].predicted_area for code in ("held 0", "undecided 0", "unseen", "empty")}
     assert predicted == {"held 0": "Arts", "undecided 0": "Arts", "unseen": "Law", "empty": "Law"}
     assert all(0 < row.confidence <= 1 for row in found.values())
@@ -113,14 +115,16 @@ def test_held_out_hours_are_at_least_twice_as_close_as_the_median(spark, sample_
 
 def test_hours_fall_back_to_ever_wider_evidence(spark, awkward_dir):
     found = learning.impute_module_hours(spark, awkward_dir)
-    predicted = {"M2": 48, "M10": 48, "M3": 30, "M4": 30, "M5": 72, "M6": 30, "M7": 96}
+    # The training rows are 48 hours for 6 credits in sector LAW/01, and 30 hours for 3 credits in none.
+    predicted = {"M2": 48, "M10": 48, "M3": 30, "M4": (48 + 30) / 2, "M5": 9 * (8 + 10) / 2, "M6": 30, "M7": 12 * 8}
     assert pairs(found, "learning_code", "predicted_hours") == predicted
     assert pairs(found, "learning_code", "filled_hours") == predicted | {"M7": 1000}
 
 
 def test_themes_gather_courses_of_one_subject(spark, sample_dir, tmp_path):
     courses = read_rows(sample_dir, "degree_courses")
-    hidden = {row["degree_course_code"]: row.pop("course_area") for row in courses if row["last_updated"] >= HELD_OUT_FROM}
+    held_out = (row for row in courses if row["last_updated"] >= HELD_OUT_FROM)
+    hidden = {row["degree_course_code"]: row.pop("course_area") for row in held_out}
     found = rows_of(learning.group_unclassified_courses(spark, write_tables(tmp_path, degree_courses=courses)))
 
     themed = [row for row in found if row["theme"]]
@@ -134,9 +138,9 @@ def test_themes_gather_courses_of_one_subject(spark, sample_dir, tmp_path):
 
 def test_selectors_are_learnt_for_markup_never_seen_before(spark, tmp_path):
     names = ["Marine Biology", "Applied Statistics", "Medieval History"]
-    menu = '<ul class="menu"><li class="entry"><a href="/">Home</a></li><li class="entry"><a href="/x">Contact</a></li></ul>'
+    menu = "".join(f'<li class="entry"><a href="/">{entry}</a></li>' for entry in ("Home", "News", "Fees", "Contact"))
     pages = {
-        "tiles": "".join(f'<section class="tile"><b>{name}</b><a href="/{n}">More</a></section>' for n, name in enumerate(names)),
+        "tiles": "".join(f'<section class="tile"><b>{name}</b><a href="/x">More</a></section>' for name in names),
         "bare": "".join(f'<p><a href="/offer/{n}">{name}</a></p>' for n, name in enumerate(names)),
         "blank": "<p>Loading</p>",
     }

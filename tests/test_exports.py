@@ -31,15 +31,16 @@ def file_texts(export, data_set: str) -> list[str]:
 
 
 def exported_rows(data_dir: str, name: str) -> list[dict]:
-    return [
-        {column: f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else value for column, value in row.items()}
-        for row in read_rows(data_dir, name)
-    ]
+    def exported(value):
+        return f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else value
+
+    return [{column: exported(value) for column, value in row.items()} for row in read_rows(data_dir, name)]
 
 
 @pytest.mark.parametrize("table", CATALOGUE, ids=lambda table: table.name)
 def test_json_keeps_nulls_types_order_and_letters(exports, awkward_dir, table):
-    lines = (json.dumps(row, ensure_ascii=False, separators=(",", ":")) for row in exported_rows(awkward_dir, table.name))
+    rows = exported_rows(awkward_dir, table.name)
+    lines = (json.dumps(row, ensure_ascii=False, separators=(",", ":")) for row in rows)
     written = "".join(file_texts(exports["json"], table.export_name))
     assert written.replace("\\u001C", "\\u001c") == "".join(f"{line}\n" for line in lines)
 

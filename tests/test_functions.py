@@ -13,12 +13,12 @@ def check(spark, expression, expected: dict) -> None:
 
 
 def test_cleaning_collapses_white_space_and_nothing_else(spark):
-    expected = {None: "", "": "", " \t": "", "  a\t\n b ": "a b", "a​b": "a​b", "&amp; É": "&amp; É"}
+    expected = {None: "", "": "", " \t": "", "  a\t\n b ": "a b", "a\u200bb": "a\u200bb", "&amp; É": "&amp; É"}
     check(spark, text.clean_text, expected)
 
 
 def test_white_space_is_what_python_splits_on(spark):
-    characters = [chr(point) for point in range(0x3100)] + ["﻿"]
+    characters = [chr(point) for point in range(0x3100)] + ["\ufeff"]
     texts = [f"{character}a{character}{character}b {character}c{character}d" for character in characters]
     check(spark, text.clean_text, {value: " ".join(value.split()) for value in texts})
 
@@ -162,5 +162,6 @@ def test_the_first_currency_sign_counts(spark):
 
 def test_a_json_object_must_be_the_whole_text(spark):
     objects = ["{}", ' \n{"a": [1, {"b": null}]}\t', '{"a": "}],"}']
-    others = [None, "", "[{}]", "null", "{}{}", "{},{}", "{}]", '{},"x"]', "{} x", '{"a": 1,}', "{'a': 1}", '{"a": NaN}']
+    others = [None, "", "[{}]", "null", "{}{}", "{},{}", "{}]", '{},"x"]', "{} x"]
+    others += ['{"a": 1,}', "{'a': 1}", '{"a": NaN}']
     check(spark, payloads.is_json_object, dict.fromkeys(objects, True) | dict.fromkeys(others, False))

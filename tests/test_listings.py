@@ -50,7 +50,8 @@ def test_a_users_layout_brings_its_own_selectors_and_rules(spark):
     )
     html = '<ul><li><em>Menu</em></li></ul><ul class="phd"><li><em>Astronomy</em></li></ul>'
     (course,) = courses_on(spark, html, "phd", register("phd", doctorates)).collect()
-    assert (course.degree_course_type, course.degree_course_period_years, course.course_area) == ("Doctorate", 4, "Stars")
+    assert (course.degree_course_type, course.degree_course_period_years) == ("Doctorate", 4)
+    assert course.course_area == "Stars"
     assert course.degree_course_code.startswith("UOAK_ASTRO_")
     assert "phd" not in BUILT_IN_LAYOUTS
 

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from courseloom.operators import similarity
 from courseloom.operators.graphs import connected_components, distances_from
 from courseloom.operators.keyed import latest_per_key, lookup, upsert
 from courseloom.operators.sequences import Sequences, exact_medians
-from courseloom.operators.similarity import nearest_texts
 from tests.support import assert_same_rows, final_plan, frame, pairs
 
 
@@ -48,7 +48,7 @@ def skewed_rows(spark):
 
 @pytest.mark.parametrize("kept", ["true", "n NOT BETWEEN 200 AND 1700"], ids=["all rows", "whole slices filtered out"])
 def test_sequences_equal_plain_windows(skewed_rows, as_if_large, kept):
-    sequences = Sequences.of(skewed_rows, ["key"], ["n"]).where(F.expr(kept))
+    sequences = Sequences.of(skewed_rows, ["key"], ["n"]).where(F.expr(kept), keep=skewed_rows.columns)
     in_order = Window.partitionBy("key").orderBy("n")
     expected = {
         "previous": F.lag(F.struct("value")).over(in_order),
@@ -89,8 +89,10 @@ def test_distances_have_no_limit_and_prefer_the_least_origin(spark):
     chain = ["b", *(f"page {n}" for n in range(1, 12))]
     edges = [*pairwise(chain), *pairwise(reversed(chain)), ("page 11", "page 2"), ("lost", "b"), ("page 3", "page 3")]
     edges += [("a", "shared"), ("b", "shared"), ("a", "detour"), ("detour", "page 1")]
-    found = distances_from(frame(spark, [("a",), ("b",)], "node string"), frame(spark, edges, "node string, target string"))
-    expected = [("a", 0, "a"), ("shared", 1, "a"), ("detour", 1, "a"), *((node, n, "b") for n, node in enumerate(chain))]
+    origins = frame(spark, [("a",), ("b",)], "node string")
+    found = distances_from(origins, frame(spark, edges, "node string, target string"))
+    expected = [("a", 0, "a"), ("shared", 1, "a"), ("detour", 1, "a")]
+    expected += [(node, depth, "b") for depth, node in enumerate(chain)]
     assert sorted(found.collect()) == sorted(expected)
 
 
@@ -99,8 +101,9 @@ def jaccard(one: str, other: str) -> float:
     return len(left & right) / len(left | right)
 
 
-@pytest.mark.parametrize("tolerance", [0.0, 0.05])
-def test_nearest_texts_are_as_good_as_comparing_all_pairs(spark, tolerance):
+@pytest.fixture(scope="module")
+def best_similarities() -> dict[str, float]:
+    """Families of similar texts, each with the similarity of its best partner among all pairs."""
     chance = random.Random(3)
     subjects = ["LAW", "ÉCONOMIE 😀", "MECHANICAL ENGINEERING", "DATA SCIENCE", "INTERNATIONAL RELATIONS"]
     texts = {" AND ".join(chance.sample(subjects, 2)) + "".join(chance.choices("XYZ Q", k=n % 14)) for n in range(400)}
@@ -108,11 +111,24 @@ def test_nearest_texts_are_as_good_as_comparing_all_pairs(spark, tolerance):
     texts |= {"AAA", "AAAA", "ABC", "abcdefghi", "abcdefghijkl"}
     best = defaultdict(float)
     for one, other in combinations(texts, 2):
-        similarity = jaccard(one, other)
-        best[one], best[other] = max(best[one], similarity), max(best[other], similarity)
-
-    found = nearest_texts(frame(spark, zip(texts), "text string"), 0.7, tolerance).collect()
-    assert sorted(row.text for row in found) == sorted(text for text in texts if best[text] >= 0.7)
-    for text, partner, similarity in found:
-        assert partner != text and similarity == jaccard(text, partner)
-        assert similarity >= max(0.7, best[text] - tolerance)
+        alike = jaccard(one, other)
+        best[one], best[other] = max(best[one], alike), max(best[other], alike)
+    return best
+
+
+def well_matched(spark, best: dict[str, float], tolerance: float) -> list[str]:
+    found = similarity.nearest_texts(frame(spark, zip(best), "text string"), 0.7, tolerance).collect()
+    assert all(partner != text and alike == jaccard(text, partner) >= 0.7 for text, partner, alike in found)
+    return sorted(text for text, _, alike in found if alike >= best[text] - tolerance)
+
+
+@pytest.mark.parametrize("tolerance", [0.0, 0.05])
+def test_nearest_texts_are_as_good_as_comparing_all_pairs(spark, best_similarities, tolerance):
+    with_partner = sorted(text for text, best in best_similarities.items() if best >= 0.7)
+    assert well_matched(spark, best_similarities, tolerance) == with_partner
+
+
+def test_splitting_crowded_trigrams_loses_hardly_any_partner(spark, best_similarities, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWDED", 1)
+    with_partner = sum(best >= 0.7 for best in best_similarities.values())
+    assert len(well_matched(spark, best_similarities, 0.0)) >= (1 - similarity.MISS_CHANCE) * with_partner

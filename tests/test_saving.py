@@ -79,7 +79,8 @@ def test_refused_updates_are_kept_whole(tables, store):
     first = updates.save_updates(store, tables["course_updates"])
     refused = first[updates.REFUSED_UPDATES]
     assert refused.columns == [*tables["course_updates"].columns, "reason", "caused_by"]
-    assert pairs(refused, "update_id", "reason") == {3: "null_code", 5: "batch_rolled_back", 6: "null_name", 7: "null_name"}
+    reasons = {3: "null_code", 5: "batch_rolled_back", 6: "null_name", 7: "null_name"}
+    assert pairs(refused, "update_id", "reason") == reasons
     assert_same_tables(updates.save_updates(store, tables["course_updates"]), first)
 
 
@@ -107,6 +108,7 @@ def test_compaction_is_one_version_and_keeps_every_removed_code_traceable(tables
     assert_same_tables(compaction.compact(store), first)
 
     newer_copy = course("C0", "Health Economics", website_course=f"{ASH}#x", last_updated=at("2026-01-01"))
-    store.commit(store.current(), {COURSES.name: Upsert(table(tables.spark, COURSES.name, [newer_copy]), [COURSES.key])})
+    offered = table(tables.spark, COURSES.name, [newer_copy])
+    store.commit(store.current(), {COURSES.name: Upsert(offered, [COURSES.key])})
     merged = compaction.compact(store)[compaction.MERGED_CODES]
     assert pairs(merged, "removed_code", COURSES.key) == {"C1": "C0", "C2": "C0", "C6": "C7"}

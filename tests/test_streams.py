@@ -16,9 +16,9 @@ from courseloom.sources.store import Store
 from courseloom.sources.tables import Tables
 from courseloom.streaming import courses, fetches, page_versions, rankings
 from courseloom.streaming.inbox import catch_up, replay
-from tests.awkward_tables import ASH, CAPTURES, LAW, capture, course, link_items, payload, update
+from tests.awkward_tables import ASH, CAPTURES, LAW, capture, link_items, payload, update
 from tests.brute_force import is_good
-from tests.support import arrow_table, at, pairs, rows_of, table
+from tests.support import arrow_table, at, pairs, rows_of
 
 
 @pytest.fixture
