@@ -39,12 +39,12 @@ COURSE_IDENTITY = ("source_name", "tag", "website_course", "degree_course_name")
 LISTING = ("url", "layout")
 
 
-def _find_items(sites: Sites, captures: DataFrame) -> DataFrame:
+def _find_items(sites: Sites, captures: DataFrame, *columns: str) -> DataFrame:
     """Parsed captures per `layout`, with their `items` and the `selector` that found them."""
     pages = sites.route(captures).withColumn("outcome", capture_outcome())
     usable_html = F.when(F.col("outcome") == GOOD, F.col("html")).alias("html")
     selectors = [LINK, HEADING, *(selector for layout in sites.layouts.values() for selector in layout.selectors)]
-    parsed = parse_for(pages.select("capture_id", "url", "fetched_at", "outcome", "layouts", usable_html), selectors)
+    parsed = parse_for(pages.select("capture_id", "url", *columns, "layouts", usable_html), selectors)
 
     primary = by_layout(sites.layouts, lambda layout: find_all(layout.items))
     fallback = by_layout(sites.layouts, lambda layout: find_all(layout.fallback) if layout.fallback else F.array())
@@ -74,13 +74,16 @@ def _read_items(layout: Layout) -> Column:
     return F.transform(F.transform("items", locate), read)
 
 
-def read_listing_pages(sites: Sites, captures: DataFrame) -> DataFrame:
+def read_listing_pages(sites: Sites, captures: DataFrame, *columns: str) -> DataFrame:
     """What each capture shows under each layout that may apply to it. No shuffle, so repeats remain.
 
-    Besides the capture's id, url, time and `outcome` there are the `selector` that found its items,
-    their `item_count`, and the items themselves: as `courses` (item_no, name, href) or, if they give
-    no course, as `dropped` (item_no, reason, item_text, href). A failed capture has no items.
-    Names and hrefs are as written: most jobs drop the bulk of them as repeats before `identify`.
+    Besides the capture's id, url, time, `outcome` and any further `columns` there are:
+
+        selector, item_count   which selector found its items, and how many; a failed capture has none
+        courses                the items that give a course: item_no, name, href
+        dropped                the others: item_no, href, reason, item_text
+
+    Names and hrefs are as written, since most jobs shed the bulk of them as repeats before `identify`.
     """
 
     def as_dropped(item: Column) -> Column:
@@ -90,10 +93,10 @@ def read_listing_pages(sites: Sites, captures: DataFrame) -> DataFrame:
     usable = F.filter("read_items", lambda item: item["reason"].isNull())
     faulty = F.filter("read_items", lambda item: item["reason"].isNotNull())
     return (
-        _find_items(sites, captures)
+        _find_items(sites, captures, "fetched_at", "outcome", *columns)
         .withColumn("read_items", by_layout(sites.layouts, _read_items))
         .select(
-            *("capture_id", "url", "fetched_at", "outcome", "layout", "selector"),
+            *("capture_id", "url", "fetched_at", "outcome", *columns, "layout", "selector"),
             F.size("items").alias("item_count"),
             F.transform(usable, lambda item: item.dropFields("reason")).alias("courses"),
             F.transform(faulty, as_dropped).alias("dropped"),

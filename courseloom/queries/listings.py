@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.plans import listings
-from courseloom.plans.layouts import TABLE_ROWS, register
+from courseloom.plans.layouts import CARDS, TABLE_ROWS, register
 from courseloom.plans.listings import COURSE_IDENTITY, DROPPED_ITEMS, read_listing_pages
+from courseloom.plans.scripted_sites import read_embedded_listings
 from courseloom.plans.sites import Sites
 from courseloom.plans.statistics import count_by_area
 from courseloom.queries.workspace import written
+from courseloom.schemas import COURSE_FIELDS
 from courseloom.sources.tables import Tables
 
 
@@ -70,6 +72,16 @@ def custom_layout_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return courses.select(*COURSE_IDENTITY, "layout", "degree_course_type", "course_area", "captures")
 
 
+def embedded_feed_courses(
+    spark: SparkSession, data_dir: str, name_field: str = "title", link_field: str = "path"
+) -> DataFrame:
+    """The courses of the feed sites, read from the JSON in their scripts and classified like cards."""
+    tables = Tables(spark, data_dir)
+    sites = Sites.of(tables, {"feed": CARDS})
+    pages = read_embedded_listings(sites, tables["page_captures"], name_field, link_field)
+    return listings.distinct_courses(sites, pages).select("source_name", "tag", *COURSE_FIELDS, "last_seen_at")
+
+
 def listed_courses_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: how many courses per area a refresh would save, without writing anything."""
     tables = Tables(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courseloom.plans import fetching, listing_history
+from courseloom.plans import fetching, listing_history, scripted_sites
 from courseloom.plans.sites import Sites
 from courseloom.sources.tables import Tables
 
@@ -59,6 +59,12 @@ def selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_history.monthly_selectors(Sites.of(tables), tables["page_captures"])
 
 
+def fetch_mode_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources need the costly browser to show their courses, and which do with plain fetches."""
+    tables = Tables(spark, data_dir)
+    return scripted_sites.advise_fetch_modes(Sites.of(tables), tables["page_captures"])
+
+
 def reconcile_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue against what the sites list now, to find new and withdrawn courses."""
     tables = Tables(spark, data_dir)

@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courseloom.plans import integrity, universities, updates
+from courseloom.plans import integrity, registry_checks, universities, updates
+from courseloom.plans.sites import Sites
 from courseloom.queries.workspace import written
 from courseloom.sources.tables import Tables
 
 
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogue table's null keys, repeated keys and null names, none of which Parquet prevents."""
+    return integrity.constraint_counts(Tables(spark, data_dir))
+
+
 def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that breaks one of the catalogue's four foreign keys. It is only reported, never removed."""
     return integrity.orphans(Tables(spark, data_dir))
@@ -22,6 +28,12 @@ def catalogue_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.column_profile(Tables(spark, data_dir))
 
 
+def registry_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mistakes in the registry of sources and listings that make a run miss or double courses."""
+    tables = Tables(spark, data_dir)
+    return registry_checks.find_faults(Sites.of(tables), tables["page_captures"], tables["area_rules"])
+
+
 def quarantine_course_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that will not be saved, with the reason and the row to blame, from their quarantine table."""
     tables = Tables(spark, data_dir)

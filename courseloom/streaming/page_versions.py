@@ -15,7 +15,7 @@ PAGE_VERSIONS = "page_versions"
 
 VERSION = ["url", "digest"]
 
-# The captures of one version are first thinned out in this many groups, each in a task of its own.
+# The captures of one version are first thinned out in up to this many groups, by the task that read them.
 _SALTS = 256
 
 
@@ -25,7 +25,7 @@ def _with_digest(captures: DataFrame) -> DataFrame:
 
 def follow_new_bodies(folder: str, captures: DataFrame) -> DataStreamWriter:
     """Append the body of every new version to `folder`/bodies exactly once. Other jobs can stream from there."""
-    salted = _with_digest(captures).select(*VERSION, "html", F.pmod(F.xxhash64("capture_id"), _SALTS).alias("salt"))
+    salted = _with_digest(captures).select(*VERSION, "html", (F.spark_partition_id() % _SALTS).alias("salt"))
     bodies = salted.dropDuplicates([*VERSION, "salt"]).dropDuplicates(VERSION).drop("salt")
     writer = bodies.writeStream.format("parquet")
     return writer.options(path=f"{folder}/bodies", checkpointLocation=f"{folder}/progress")

@@ -87,6 +87,8 @@ CARDS_PAGE = """
 BARE_LINKS_PAGE = '<a href="/en/study/x-degree">BA Legal</a><a href="/en/study/\ndegree">no</a><a>no</a>'
 ARTICLES_PAGE = f'<article class="x course"><h3>BSc Law</h3></article><a href="{ASH}?page=2">ash</a>'
 ROWS_PAGE = '<tr class="offer"><td>MA Government<td>x</tr><tr class=offer>'
+FEED = [{"title": ' MSc "Économie" {A}', "path": "eco"}, {"title": "No link"}, {"title": "Bad", "path": "//[x"}]
+FEED_PAGE = f'<p>{{"title": "Outside any script"}}</p><script>function f() {{}} var state={json.dumps(FEED)};</script>'
 
 LAW, ART, ART_RENAMED = ("Law", "/law"), ("Art", "/art"), ("Fine Art", "./art")
 
@@ -112,6 +114,7 @@ CAPTURES = [
     capture(22, "https://cedar.example/", "2025-04-01", ROWS_PAGE),
     capture(23, "https://dogwood.example/", "2025-04-01", link_items(("Disabled source", "/d"))),
     capture(24, "https://elm.example/", "2025-04-01", link_items(("Nameless source", "/e"))),
+    capture(25, "https://fir.example/", "2025-04-01", FEED_PAGE),
     capture(6, ASH, "2025-02-01 00:30:01.3", link_items(LAW, ART), status=399),
 ]
 
@@ -124,6 +127,7 @@ SOURCES = [
     source("dogwood", "links", enabled=False),
     source("elm", "links", university_name=None),
     source("fir", "feed", enabled=False),
+    source("gum", "cards", enabled=False),
 ]
 
 LISTINGS = [
@@ -132,7 +136,7 @@ LISTINGS = [
     listing("ash_cards", "https://ash.example/never-captured"),
     listing("beech", BEECH),
     listing("birch", BEECH),
-    *(listing(name, f"https://{name}.example/") for name in ("cedar", "dogwood", "elm")),
+    *(listing(name, f"https://{name}.example/") for name in ("cedar", "dogwood", "elm", "fir")),
     listing("unregistered", ASH_ART),
 ]
 

@@ -272,6 +272,31 @@ class BruteForce:
             captures = len(grouped(sightings, "capture_id"))
             yield pick(sightings[0], *IDENTITY, "layout", "degree_course_type", "course_area", captures=captures)
 
+    def embedded_feed_courses(self):
+        courses = []
+        for visit in self._visits(["feed"]):
+            state = re.search(r"var state=(.*?);</script>", visit["html"])
+            for entry in json.loads(state[1]) if state else ():
+                link = resolve(visit["university_website"], entry["path"]) if "path" in entry else ""
+                item = visit | {"degree_course_name": clean(entry["title"]), "website_course": link}
+                listed = self._listings[visit["source_name"], visit["url"]]
+                courses += [as_course(item, row["tag"]) for row in listed if link is not None]
+        for rows in grouped(courses, *IDENTITY).values():
+            yield pick(rows[0], *IDENTITY, *COURSE, last_seen_at=max(row["fetched_at"] for row in rows))
+
+    def fetch_mode_advice(self):
+        for name, visits in grouped(self._visits(), "source_name").items():
+            http, browser = ([bool(v["items"]) for v in visits if v["fetch_mode"] == m] for m in ("http", "browser"))
+            advice = {
+                "http": http and 2 * sum(http) >= len(http),
+                "browser": any(browser),
+                "try_browser": not browser,
+                "check_selectors": True,
+            }
+            counts = {"http_captures": len(http), "http_with_items": sum(http)}
+            counts |= {"browser_captures": len(browser), "browser_with_items": sum(browser)}
+            yield {"source_name": name, "advice": next(filter(advice.get, advice)), **counts}
+
     def listed_courses_by_area(self):
         areas = grouped(self._new_courses(), "course_area")
         return [{"course_area": area, "courses": len(courses)} for area, courses in areas.items()]

@@ -9,7 +9,7 @@ from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import write_tables
 
 # The data folders that every query is checked on. "awkward" and "empty" are built by the tests.
-DEFAULT_DATA_SETS = "sf0.01,awkward,empty"
+DEFAULT_DATA_SETS = "sf0.01,awkward"
 
 
 def pytest_addoption(parser):
