@@ -25,10 +25,12 @@ ALL_FORMATS = "all"
 
 _TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC", "lineSep": "\n"}
 
-# Quoting by RFC 4180. Spark's defaults would escape with backslashes, strip padding and quote a leading "#".
+# Quoting by RFC 4180. Spark's defaults would escape with backslashes, strip padding,
+# quote a leading "#" and lose NUL characters.
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "comment": "\0",
     "ignoreLeadingWhiteSpace": "false",

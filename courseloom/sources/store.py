@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,7 +50,7 @@ class Upsert:
 Changes = Mapping[str, DataFrame | Upsert]
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
@@ -67,28 +67,46 @@ class Snapshot:
         return table in self.tables
 
     def __getitem__(self, table: str) -> DataFrame:
-        entry = self.tables[table]
-        rows = self.store.read_folder(entry["folder"], entry["schema"])
-        return upsert(rows, _overlay(self.patches(table), entry["key"]), entry["key"]) if entry["patches"] else rows
+        rows, *patches = self.layers(table)
+        key = self.tables[table].get("key")
+        return upsert(rows, _topmost(_stacked(patches), key), key) if patches else rows
 
-    def patches(self, table: str) -> list[DataFrame]:
+    def layers(self, table: str) -> list[DataFrame]:
+        """The table as it was last written whole, and then its patches."""
         entry = self.tables[table]
-        return [self.store.read_folder(folder, entry["schema"]) for folder in entry["patches"]]
+        reader = self.store.spark.read.schema(StructType.fromJson(entry["schema"]))
+        return [reader.parquet(f"{self.store.root}/{folder}") for folder in (entry["folder"], *entry["patches"])]
 
-    def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
+    def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
         return self[table] if table in self else empty_table(self.store.spark, schema)
 
+    def find(self, table: str, schema: StructType, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with one of the distinct rows of `wanted`, in columns that no upsert changes.
+
+        They are picked out before the patches are applied, so the table itself need not be shuffled.
+        """
+        if table not in self:
+            return empty_table(self.store.spark, schema)
+        found = matching(_stacked(self.layers(table)), wanted, wanted.columns)
+        return _topmost(found, self.tables[table].get("key"))
+
     def to_json(self) -> str:
         return json.dumps({"version": self.version, "tables": self.tables, "progress": self.progress})
 
 
-def _overlay(patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """For every key, its rows in the last of the patches that has it."""
-    if len(patches) == 1:
-        return patches[0]
-    rows = union_all(patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
-    newest = rows.groupBy(*key).agg(F.max("_patch").alias("_patch"))
-    return matching(rows, newest, [*key, "_patch"]).drop("_patch")
+def _stacked(layers: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all layers. If there are several, each row has the number of its own as `_layer`."""
+    if len(layers) == 1:
+        return layers[0]
+    return union_all(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+
+
+def _topmost(stacked: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For every key, its rows in the last layer that has it. A key has few rows in each of few layers."""
+    if "_layer" not in stacked.columns:
+        return stacked
+    ranked = stacked.withColumn("_top", F.max("_layer").over(Window.partitionBy(*key)))
+    return ranked.where("_layer = _top").drop("_layer", "_top")
 
 
 class Store:
@@ -155,9 +173,6 @@ class Store:
             raise ConcurrentCommit(f"version {staged.version} of {self.root} already exists") from error
         return staged
 
-    def read_folder(self, folder: str, schema: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{self.root}/{folder}")
-
     def _write_change(self, base: Snapshot, table: str, change: DataFrame | Upsert) -> dict:
         if not isinstance(change, Upsert):
             return self._write_table(table, change)
@@ -171,7 +186,8 @@ class Store:
         if len(entry["patches"]) < MOST_PATCHES:
             return {**entry, "key": key, "patches": [*entry["patches"], self._write_folder(table, rows)]}
         if self._size(entry["patches"]) < REWRITE_SHARE * self._size([entry["folder"]]):
-            return {**entry, "patches": [self._write_folder(table, _overlay([*base.patches(table), rows], key))]}
+            merged = _topmost(_stacked([*base.layers(table)[1:], rows]), key)
+            return {**entry, "patches": [self._write_folder(table, merged)]}
         return self._write_table(table, upsert(base[table], rows, key))
 
     def _write_table(self, table: str, rows: DataFrame) -> dict:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from courseloom.functions.times import whole_seconds
-from courseloom.operators.keyed import lookup, matching, union_all
+from courseloom.operators.keyed import lookup, union_all
 from courseloom.plans.listings import distinct_courses, read_listing_pages
 from courseloom.plans.refresh import set_aside
 from courseloom.plans.sites import Sites
@@ -34,7 +34,7 @@ def follow_captures(store: Store, sites: Sites, captures: DataFrame) -> DataStre
     def changes_for(state: Snapshot, pages: DataFrame) -> Changes:
         last_seen = whole_seconds("last_seen_at").alias("last_updated")
         seen = materialise(distinct_courses(running, pages).select("source_name", "tag", *COURSE_FIELDS, last_seen))
-        stored = matching(state.read_or_empty(COURSES.name, COURSES.schema), seen, COURSES.key)
+        stored = state.find(COURSES.name, COURSES.schema, seen.select(COURSES.key))
         compared = lookup(seen, stored.select(COURSES.key, F.col("last_updated").alias("stored_at")), COURSES.key)
         newer = compared.where(F.col("stored_at").isNull() | (F.col("last_updated") > F.col("stored_at")))
         return {
@@ -73,7 +73,7 @@ def follow_area_counts(store: Store, courses: DataFrame, updates: DataFrame) ->
         store.commit(start, {COURSE_AREAS: courses.select(COURSES.key, "course_area"), AREA_COUNTS: counts})
 
     def changes_for(state: Snapshot, moved: DataFrame) -> Changes:
-        left = matching(state[COURSE_AREAS], moved, COURSES.key).withColumn("courses_after", F.lit(-1))
+        left = state.find(COURSE_AREAS, moved.schema, moved.select(COURSES.key)).withColumn("courses_after", F.lit(-1))
         entered = moved.withColumn("courses_after", F.lit(1))
         totals = (
             union_all([state[AREA_COUNTS], left, entered], fill_missing=True)

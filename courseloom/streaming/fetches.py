@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from courseloom.functions.captures import BLANK, GOOD, HTTP_ERROR, NO_RESPONSE, capture_outcome
 from courseloom.functions.times import MICROS_PER_SECOND, micros_between, period_number, utc_date
 from courseloom.functions.urls import host_of
-from courseloom.operators.keyed import matching, union_all
 from courseloom.sources.store import Changes, Snapshot, Store, Upsert
 from courseloom.streaming.sink import into_store
 
@@ -93,13 +92,13 @@ def follow_visits(store: Store, captures: DataFrame) -> DataStreamWriter:
     """Keep each host's visits. A late fetch may lengthen a visit or join two."""
 
     def changes_for(state: Snapshot, revised: DataFrame) -> Changes:
-        outdated = matching(state.read_or_empty(CRAWL_SECONDS, revised.schema), revised, ["host", "second"])
+        outdated = state.find(CRAWL_SECONDS, revised.schema, revised.select("host", "second"))
         taken_back = outdated.withColumns({name: -F.col(name) for name in _VISIT_COUNTERS})
         news = revised.unionByName(taken_back).drop("second")
-        visits = matching(state.read_or_empty(CRAWL_VISITS, news.schema), revised.select("host").distinct(), "host")
+        visits = state.find(CRAWL_VISITS, news.schema, revised.select("host").distinct())
         return {
             CRAWL_SECONDS: Upsert(revised, ["host", "second"]),
-            CRAWL_VISITS: Upsert(_merge_into_visits(union_all([visits, news])), ["host"]),
+            CRAWL_VISITS: Upsert(_merge_into_visits(visits.unionByName(news)), ["host"]),
         }
 
     return into_store(_seconds(_fetches(captures).dropna(subset="host")), store, CRAWL_VISITS, changes_for)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from courseloom.operators.keyed import lookup, matching
 from courseloom.operators.sequences import Sequences
 from courseloom.plans.universities import ACCEPTED, RECORD_ORDER, quarantine_refused_records, read_records
 from courseloom.sources.store import Changes, Snapshot, Store, Upsert
@@ -51,9 +50,10 @@ def _changes_for(state: Snapshot, judged: DataFrame) -> Changes:
     arrived = _as_standings(ranks)
 
     earliest = arrived.groupBy("university_id").agg(F.min("last_record").alias("earliest"))
-    touched = lookup(state.read_or_empty(RANK_STANDINGS, arrived.schema), earliest, "university_id", "inner")
+    stored = state.find(RANK_STANDINGS, arrived.schema, earliest.select("university_id"))
+    touched = stored.join(earliest, "university_id")
     is_late = F.col("earliest") <= F.col("last_record")
-    history = matching(state.read_or_empty(RANK_HISTORY, ranks.schema), touched.where(is_late), "university_id")
+    history = state.find(RANK_HISTORY, ranks.schema, touched.where(is_late).select("university_id"))
     unfolded = _as_standings(history.unionByName(ranks).distinct())
     standings = touched.where(~is_late).drop("earliest").unionByName(unfolded)
     return {

@@ -6,6 +6,7 @@ import json
 import shutil
 from dataclasses import replace
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from courseloom.plans.archives import restore
 from courseloom.schemas import CATALOGUE, COURSES, UNIVERSITIES
 from courseloom.sources.exports import BrokenExport, export_catalogue, find_exports
 from courseloom.sources.tables import Tables
-from tests.support import assert_same_rows, at, read_rows
+from tests.support import assert_same_rows, at, read_rows, write_tables
 
 EXPORT_TIME = at("2026-01-05 06:30:00")
 
@@ -55,6 +56,18 @@ def test_csv_is_quoted_only_where_needed(exports, awkward_dir, table):
     assert file_texts(exports["csv"], table.export_name) == ["".join(map(line, records))]
 
 
+@pytest.mark.parametrize("choice", ["json", "csv"])
+def test_any_text_comes_back_unchanged(spark, tmp_path, choice):
+    characters = 'a ",\\#\r\n\t\0\x1a\x85\u2028\ufeff😀'
+    texts = ["".join(letters) for length in range(4) for letters in product(characters, repeat=length)]
+    texts.append("long" * 100_000)
+    courses = [{"degree_course_code": text, "degree_course_name": text} for text in texts]
+    tables = Tables(spark, write_tables(tmp_path / "data", degree_courses=courses))
+    (export,) = export_catalogue(spark, tables, str(tmp_path), choice, EXPORT_TIME)
+    read_back = export.read("courses").select("degree_course_code", "degree_course_name")
+    assert_same_rows(read_back.fillna("") if choice == "csv" else read_back, courses)
+
+
 def test_an_empty_table_still_gets_its_header(spark, empty_dir, tmp_path):
     (export,) = export_catalogue(spark, Tables(spark, empty_dir), str(tmp_path), "csv", EXPORT_TIME)
     assert file_texts(export, "courses") == [",".join(COURSES.columns) + "\n"]

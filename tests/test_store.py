@@ -61,9 +61,12 @@ def test_patches_are_merged_as_they_pile_up(spark, store, monkeypatch, rewrite_s
         offered = {"always": number, f"only_{number}": number}
         state = store.commit(store.current(), {"numbers": Upsert(numbers(spark, **offered), ["key"])})
         expected |= offered
-        assert len(state.patches("numbers")) <= 2
+        assert len(state.layers("numbers")) <= 1 + 2
     assert content(store.current()) == expected
 
+    found = state.find("numbers", state["numbers"].schema, numbers(spark, always=0, only_0=0, absent=0).select("key"))
+    assert sorted(found.collect()) == [("always", 4), ("only_0", 0)]
+
 
 def test_resetting_keeps_every_backup(spark, store):
     assert store.reset(at("2026-01-01")) is None
