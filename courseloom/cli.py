@@ -138,10 +138,10 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _list_queries() -> None:
+    lines = []
     for topic in TOPICS:
-        print(f"\n{_summary(topic)}")
-        for name, query in queries_of(topic).items():
-            print(f"  {name:<30}{_summary(query)}")
+        lines += [_summary(topic), *(f"  {name:<30}{_summary(query)}" for name, query in queries_of(topic).items()), ""]
+    print("\n".join(lines), end="")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -23,8 +23,15 @@ def lookup(rows: DataFrame, details: DataFrame, key: Key, how: str = "left") ->
     splittable. It also means that a null key finds a null key, as in a grouping.
     """
     renamed = {name: f"_other_{name}" for name in _names(key)}
-    same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
-    return rows.join(details.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_key = " AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items())
+    if how == "inner":
+        # Spark underestimates exploded rows, and in an inner join it might broadcast them. It leaves
+        # an outer join as it is if the filter reads both sides, and then only `details` can be broadcast.
+        marked = details.withColumnsRenamed(renamed).withColumn("_found", F.lit(True))
+        joined = rows.join(marked, F.expr(same_key), "left").where(f"coalesce(_found AND {same_key}, false)")
+    else:
+        joined = rows.join(details.withColumnsRenamed(renamed), F.expr(same_key), how)
+    return joined.drop("_found", *renamed.values())
 
 
 def matching(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:

@@ -80,7 +80,7 @@ def _bucket_pairs(profiles: DataFrame) -> DataFrame:
     buckets = (F.xxhash64(F.slice(F.sort_array(_rehashed(F.lit(width))), 1, width)) for width in _BUCKET_WIDTHS)
     members = profiles.select("id", "size", "text", F.explode(F.array(*buckets)).alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min_by("id", F.struct("size", "text")).alias("partner_id"))
-    return lookup(members, hubs, "bucket").where(F.col("id") != F.col("partner_id")).select("id", "partner_id")
+    return lookup(members, hubs, "bucket").where("id IS DISTINCT FROM partner_id").select("id", "partner_id")
 
 
 def _in_cells(rows: DataFrame, least_similarity: float) -> DataFrame:

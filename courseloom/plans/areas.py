@@ -39,7 +39,7 @@ def _with_rule_set(courses: DataFrame, sources: DataFrame) -> DataFrame:
 def _with_matching_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per name and distinct `rule` of its set that matches it. Only the matches are ever produced."""
     prepared = rules.select("rule_set", F.upper("keyword").alias("needle"), F.struct(*RULE_ORDER).alias("rule"))
-    return lookup(names, prepared.distinct(), "rule_set", "inner").where(F.col("upper_name").contains(F.col("needle")))
+    return lookup(names, prepared.distinct(), "rule_set").where(F.col("upper_name").contains(F.col("needle")))
 
 
 def classify_by_rules(courses: DataFrame, sources: DataFrame, rules: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def find_copies(courses: DataFrame) -> DataFrame:
     groups = named.groupBy(identity).agg(survivor.alias("survivor"), F.count("*").alias("size"))
     return (
         lookup(named, groups.where(F.col("size") > 1), identity, "inner")
-        .where(F.col(COURSES.key) != F.col("survivor"))
+        .where(~F.col(COURSES.key).eqNullSafe(F.col("survivor")))
         .select(COURSES.key, "last_updated", "survivor")
         .toDF("removed_code", "stored_at", COURSES.key)
     )

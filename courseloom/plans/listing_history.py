@@ -64,13 +64,18 @@ def listing_spells(sites: Sites, captures: DataFrame) -> DataFrame:
     Only the steps at which a course comes or goes are paired up; captures between them are counted
     by their numbers. One more step after the last capture ends the spells that are still running.
     """
-    pages = _pages_in_order(sites, captures).annotate(["fetched_at", "courses"], ["capture_id"], F.lit(1)).rows
-    number, nothing = F.col("running_total"), F.lit(None)
-    into_page = [F.lit(True), number, "capture_id", "previous.fetched_at", "fetched_at", "previous.courses", "courses"]
-    past_end = [F.col("following").isNull(), number + 1, nothing, "fetched_at", nothing, "courses", nothing]
-    step = ["step_no", "capture_id", "before_at", "after_at"]
-    steps = pages.select(*LISTING, F.stack(F.lit(2), *into_page, *past_end).alias("taken", *step, "before", "after"))
+    pages = _pages_in_order(sites, captures).annotate(
+        previous=["fetched_at", "courses"], following=["capture_id"], running_total=F.lit(1)
+    )
+    steps = pages.rows.selectExpr(
+        *LISTING,
+        """stack(2,
+            true, running_total, capture_id, previous.fetched_at, fetched_at, previous.courses, courses,
+            following IS NULL, running_total + 1, NULL, fetched_at, NULL, courses, NULL
+        ) AS (taken, step_no, capture_id, before_at, after_at, before, after)""",
+    )
 
+    step = ["step_no", "capture_id", "before_at", "after_at"]
     course = ["source_name", "url", "degree_course_name", "website_course"]
     turns = (
         _both_sides(sites, steps.where("taken"))

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,7 +52,17 @@ Changes = Mapping[str, DataFrame | Upsert]
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    """A table that the optimiser knows to be empty, so that joins with it vanish from a plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+class TableEntry(TypedDict):
+    """What a manifest says about a table. Folders are relative to the store's root."""
+
+    schema: dict
+    folder: str
+    patches: list[str]
+    key: list[str]
 
 
 @dataclass(frozen=True)
@@ -60,7 +71,7 @@ class Snapshot:
 
     store: "Store"
     version: int
-    tables: Mapping[str, dict]
+    tables: Mapping[str, TableEntry]
     progress: Mapping[str, dict]
 
     def __contains__(self, table: str) -> bool:
@@ -68,7 +79,7 @@ class Snapshot:
 
     def __getitem__(self, table: str) -> DataFrame:
         rows, *patches = self.layers(table)
-        key = self.tables[table].get("key")
+        key = self.tables[table]["key"]
         return upsert(rows, _topmost(_stacked(patches), key), key) if patches else rows
 
     def layers(self, table: str) -> list[DataFrame]:
@@ -88,7 +99,7 @@ class Snapshot:
         if table not in self:
             return empty_table(self.store.spark, schema)
         found = matching(_stacked(self.layers(table)), wanted, wanted.columns)
-        return _topmost(found, self.tables[table].get("key"))
+        return _topmost(found, self.tables[table]["key"])
 
     def to_json(self) -> str:
         return json.dumps({"version": self.version, "tables": self.tables, "progress": self.progress})
@@ -173,7 +184,7 @@ class Store:
             raise ConcurrentCommit(f"version {staged.version} of {self.root} already exists") from error
         return staged
 
-    def _write_change(self, base: Snapshot, table: str, change: DataFrame | Upsert) -> dict:
+    def _write_change(self, base: Snapshot, table: str, change: DataFrame | Upsert) -> TableEntry:
         if not isinstance(change, Upsert):
             return self._write_table(table, change)
         if table not in base:
@@ -190,9 +201,9 @@ class Store:
             return {**entry, "patches": [self._write_folder(table, merged)]}
         return self._write_table(table, upsert(base[table], rows, key))
 
-    def _write_table(self, table: str, rows: DataFrame) -> dict:
+    def _write_table(self, table: str, rows: DataFrame) -> TableEntry:
         schema = rows.schema.toNullable().jsonValue()
-        return {"schema": schema, "folder": self._write_folder(table, rows), "patches": []}
+        return {"schema": schema, "folder": self._write_folder(table, rows), "patches": [], "key": []}
 
     def _write_folder(self, table: str, rows: DataFrame) -> str:
         folder = f"data/{table}/{uuid.uuid4().hex}"

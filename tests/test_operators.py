@@ -31,6 +31,13 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, as_if_l
     assert totals.first()[:2] == (90_000, 30_000)
 
 
+def test_an_inner_lookup_never_broadcasts_its_rows_however_small_they_look(spark):
+    rows = spark.range(1).select(F.explode(F.array(F.lit(None), F.lit(-1), F.col("id") + 1)).alias("key"))
+    joined = lookup(rows, spark.range(1000).select(F.col("id").alias("key"), F.lit("detail")), "key", "inner")
+    assert joined.collect() == [(1, "detail")]
+    assert "BuildRight" in final_plan(joined)
+
+
 def test_the_latest_row_wins_whole_with_its_nulls(spark):
     schema = "key string, time int, value string"
     stored = frame(spark, [("a", 0, "stored"), ("b", 0, "kept")], schema)
