@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import batched, count
 
 import numpy as np
@@ -10,17 +11,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.operators.keyed import lookup, not_matching, union_all
+from courseloom.operators.keyed import lookup, union_all
 from courseloom.sources.scratch import materialise, materialise_counted
 
 # This module travels with its tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Bounds the edges that a task holds in memory: two million at Spark's default batch size.
-_BATCHES_AT_A_TIME = 200
-
-# A search merges its finished levels whenever it has this many, so that its plans stay small.
-_MOST_LEVEL_TABLES = 8
+# Bounds the edges that a task holds in memory: a million at Spark's default batch size.
+_BATCHES_AT_A_TIME = 100
 
 
 def connected_components(ties: DataFrame) -> DataFrame:
@@ -37,7 +35,7 @@ def connected_components(ties: DataFrame) -> DataFrame:
     contractions = []
     for seed in count():
         edges = _edges_to_hubs(ties, seed).hint("rebalance", "node")
-        roots, found = materialise_counted(edges.mapInArrow(_contract, "node string, root string"))
+        roots, found = materialise_counted(edges.mapInArrow(_find_roots, "node string, root string"))
         if contractions and not found:
             break
         contractions.append(roots.groupBy("node").agg(F.min("root").alias("component")))
@@ -56,7 +54,7 @@ def _edges_to_hubs(ties: DataFrame, seed: int) -> DataFrame:
     return lookup(ties, hubs.where(F.col("hub") != F.col("other")), "tie", "inner").select("hub", "node")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give the nodes that these edges connect a common root. Hubs are numbered first, so it is a hub."""
     for chunk in batched(batches, _BATCHES_AT_A_TIME):
         nodes = pa.concat_arrays([batch[end] for end in ("hub", "node") for batch in chunk]).dictionary_encode()
@@ -72,23 +70,43 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def distances_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Breadth-first search from the distinct `node`s of `origins` along edges from `node` to `target`.
+    """Shortest paths from the distinct `node`s of `origins` along edges from `node` to `target`.
 
     Returns each reachable `node` with its `depth` and its nearest `origin`, the least if several are
     equally near. There is no limit on the depth.
+
+    In each pass, every task walks on from the newly improved nodes as far as its own edges lead.
+    Edges are partitioned by ranges of node names, which keeps a site's pages together: a chain of a
+    thousand result pages takes one pass, and only a link into another task's range takes one more.
     """
-    edges, edge_count = materialise_counted(edges)
-    level, found = materialise_counted(origins.select("node", F.lit(0).alias("depth"), F.col("node").alias("origin")))
-    finished, recent = [], [level]
-    while found and edge_count:
-        steps = lookup(edges, level, "node", "inner").groupBy(F.col("target").alias("node"))
-        reached = steps.agg((F.min("depth") + 1).alias("depth"), F.min("origin").alias("origin"))
-        level, found = materialise_counted(not_matching(reached, union_all(recent), "node"))
-        recent.append(level)
-        if len(recent) > _MOST_LEVEL_TABLES:
-            # Once no edge leads into these levels any more, later ones need not be compared with them.
-            finished.append(materialise(union_all(recent[:-1])))
-            visited = finished[-1].select(F.col("node").alias("target"))
-            edges, edge_count = materialise_counted(not_matching(edges, visited, "target"))
-            recent = [level]
-    return union_all(finished + recent)
+    edges, path, is_new = materialise(edges), F.struct("depth", "origin"), F.col("is_new")
+    known = origins.selectExpr("node", "0 AS depth", "node AS origin", "true AS is_new")
+    known, news = materialise_counted(known, is_new)
+    while news:
+        seeded = lookup(edges, known.where(is_new), "node").select("node", "target", "depth", "origin")
+        in_ranges = seeded.repartitionByRange("node", "target").sortWithinPartitions("node")
+        offers = in_ranges.mapInArrow(_walk, "node string, depth int, origin string")
+        best, best_known = F.min(path), F.min(F.when(is_new.isNotNull(), path))
+        merged = union_all([known, offers], fill_missing=True).groupBy("node")
+        merged = merged.agg(best.alias("path"), (~best.eqNullSafe(best_known)).alias("is_new"))
+        known, news = materialise_counted(merged.select("node", "path.*", is_new), is_new)
+    return known.drop("is_new")
+
+
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Dijkstra's search along these edges, from those of their nodes that come with a depth and origin."""
+    schema = pa.schema({"node": pa.string(), "depth": pa.int32(), "origin": pa.string()})
+    for chunk in batched(batches, _BATCHES_AT_A_TIME):
+        edges = pa.Table.from_batches(chunk)
+        waiting = sorted(set(zip(*edges.drop_null().select(["depth", "origin", "node"]).to_pydict().values())))
+        if not waiting:
+            continue
+        outgoing = edges.group_by("node", use_threads=False).aggregate([("target", "list")]).to_pydict()
+        targets, reached = dict(zip(outgoing["node"], outgoing["target_list"])), {}
+        while waiting:
+            depth, origin, node = heappop(waiting)
+            if node not in reached:
+                reached[node] = depth, origin
+                for target in targets.get(node, ()):
+                    heappush(waiting, (depth + 1, origin, target))
+        yield pa.record_batch([list(reached), *zip(*reached.values())], schema)

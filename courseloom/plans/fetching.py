@@ -108,9 +108,8 @@ def link_depths(listing_urls: DataFrame, captures: DataFrame) -> DataFrame:
     target = without_fragment(resolve_url(F.col("node"), F.col("href")))
     links = pages.select("node", F.explode("hrefs").alias("href")).select("node", target.alias("target"))
     edges = matching(links, not_matching(nodes, listings, "node").toDF("target"), "target")
-    return lookup(nodes, distances_from(matching(nodes, listings, "node"), edges), "node").toDF(
-        "url", "depth", "origin_url"
-    )
+    distances = distances_from(matching(nodes, listings, "node"), edges)
+    return nodes.join(distances, "node", "left").toDF("url", "depth", "origin_url")
 
 
 def fetch_quantiles(captures: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -39,17 +41,18 @@ class Sites:
     def has_known_layout(self) -> Column:
         return F.col("layout").isin(list(self.layouts))
 
+    def _needs_for_running(self) -> dict[str, Column]:
+        """What a source needs in order to run, each under the state of a source that lacks it."""
+        has_name = F.col("university_name").isNotNull()
+        return {IGNORED: self.has_known_layout(), SKIPPED: F.col("enabled"), FAILED: has_name}
+
     def why_left_out(self) -> Column:
         """Why a source takes no part in a run; null if it does."""
-        return (
-            F.when(~self.has_known_layout(), IGNORED)
-            .when(~F.col("enabled"), SKIPPED)
-            .when(F.col("university_name").isNull(), FAILED)
-        )
+        return F.coalesce(*(F.when(~need, state) for state, need in self._needs_for_running().items()))
 
     def running(self) -> Self:
         """Only the sources that take part in a run."""
-        return replace(self, sources=self.sources.where(self.why_left_out().isNull()))
+        return replace(self, sources=self.sources.where(reduce(and_, self._needs_for_running().values())))
 
     def listings(self, *source_columns: str, per_tag: bool = False) -> DataFrame:
         """One row per source of a known `layout` and `url` that it reads, and per `tag` if asked."""

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.session import is_local
@@ -46,10 +46,10 @@ def materialise(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialise`, and count the rows on their way out."""
+def materialise_counted(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
+    """Like `materialise`, and count the rows that meet the condition on their way out."""
     written = Observation()
-    return materialise(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+    return materialise(rows.observe(written, F.count_if(F.lit(condition)).alias("rows"))), written.get["rows"]
 
 
 @contextmanager

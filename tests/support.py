@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
@@ -68,6 +69,12 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable(result: DataFrame) -> None:
+    """No join pairs every row with every other, and no Python runs row by row."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
 def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable[str | None]) -> dict:
     """What an expression gives for each of some texts."""
     texts = spark.createDataFrame(pa.table({"text": pa.array(list(values), pa.string())}))

@@ -92,13 +92,18 @@ def test_components_of_a_long_chain_a_huge_tie_and_a_ring(spark, as_if_large):
     assert all(component in nodes for component, nodes in members.items())
 
 
-def test_distances_have_no_limit_and_prefer_the_least_origin(spark):
-    chain = ["b", *(f"page {n}" for n in range(1, 12))]
-    edges = [*pairwise(chain), *pairwise(reversed(chain)), ("page 11", "page 2"), ("lost", "b"), ("page 3", "page 3")]
-    edges += [("a", "shared"), ("b", "shared"), ("a", "detour"), ("detour", "page 1")]
+@pytest.mark.parametrize(("length", "edges_per_batch"), [(5000, 10_000), (150, 1)], ids=["deep", "across chunks"])
+def test_distances_have_no_limit_and_prefer_the_least_origin(spark, as_if_large, settings, length, edges_per_batch):
+    settings({"spark.sql.shuffle.partitions": "2", "spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
+    chain = ["b", *(f"page {n:04d}" for n in range(1, length))]
+    edges = [*pairwise(chain), *pairwise(reversed(chain)), (chain[-1], chain[2]), ("lost", "b"), (chain[3], chain[3])]
+    edges += [("a", "shared"), ("b", "shared"), ("a", "detour"), ("detour", chain[1])]
+    # The way through "zigzag" is shorter, but lies in two tasks and is found later.
+    edges += [("detour", "dale"), ("dale", "end"), ("a", "zigzag"), ("zigzag", "end")]
     origins = frame(spark, [("a",), ("b",)], "node string")
     found = distances_from(origins, frame(spark, edges, "node string, target string"))
     expected = [("a", 0, "a"), ("shared", 1, "a"), ("detour", 1, "a")]
+    expected += [("dale", 2, "a"), ("zigzag", 1, "a"), ("end", 2, "a")]
     expected += [(node, depth, "b") for depth, node in enumerate(chain)]
     assert sorted(found.collect()) == sorted(expected)
 

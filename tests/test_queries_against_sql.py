@@ -7,7 +7,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from courseloom.queries.registry import QUERIES
 from courseloom.queries.sql import has_sql, sql_for
 from courseloom.schemas import SCHEMAS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, assert_scalable
 
 
 def run_sql(name: str, data_dir: str):
@@ -24,3 +24,4 @@ def test_query_equals_its_sql(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(result, expected.to_pylist())
+    assert_scalable(result)
