@@ -22,11 +22,6 @@ def count_by_name(courses: DataFrame) -> DataFrame:
     return named.groupBy(name_key("degree_course_name").alias("name_key")).agg(F.count("*").alias("courses"))
 
 
-def _count_by_university(catalogue: TableSet) -> DataFrame:
-    universities = catalogue[UNIVERSITIES.name].select("university_id", "university_name")
-    return count_children(universities, catalogue[COURSES.name], "university_id", "course_count")
-
-
 def report_rows(rows: DataFrame, metric: str, label: str | None, value: str) -> DataFrame:
     """Bring counts into the shape of the statistics report."""
     shown_label = F.col(label) if label else F.lit(None).cast("string")
@@ -38,24 +33,33 @@ def catalogue_statistics(catalogue: TableSet) -> DataFrame:
 
     Of universities that share a name, the report shows the one with the greatest id.
     """
-    by_name = _count_by_university(catalogue).groupBy("university_name")
-    by_name = by_name.agg(F.max_by("course_count", "university_id").alias("courses"))
+    universities = catalogue[UNIVERSITIES.name]
+    # All course figures are sums over these, so Spark scans the courses once and reuses the shuffle.
+    offers = catalogue[COURSES.name].groupBy("university_id", "course_area").count()
+    courses = F.zeroifnull(F.sum("count")).alias("courses")
+    by_name = (
+        lookup(universities, offers.groupBy("university_id").agg(courses), "university_id")
+        .groupBy("university_name")
+        .agg(F.zeroifnull(F.max_by("courses", "university_id")).alias("courses"))
+    )
     return union_all(
         [
-            report_rows(catalogue[UNIVERSITIES.name].groupBy().count(), "universities", None, "count"),
-            report_rows(catalogue[COURSES.name].groupBy().count(), "courses", None, "count"),
+            report_rows(universities.groupBy().count(), "universities", None, "count"),
+            report_rows(offers.agg(courses), "courses", None, "courses"),
             report_rows(by_name, "by_university", "university_name", "courses"),
-            report_rows(count_by_area(catalogue[COURSES.name]), "by_area", "course_area", "courses"),
+            report_rows(offers.groupBy("course_area").agg(courses), "by_area", "course_area", "courses"),
         ]
     )
 
 
 def university_counts(catalogue: TableSet) -> DataFrame:
     """Courses per university id, and whether a namesake hides the university in the statistics report."""
-    names = catalogue[UNIVERSITIES.name].groupBy("university_name")
+    universities = catalogue[UNIVERSITIES.name].select("university_id", "university_name")
+    counted = count_children(universities, catalogue[COURSES.name], "university_id", "course_count")
+    names = universities.groupBy("university_name")
     names = names.agg((F.count("*") - 1).alias("namesakes"), F.max("university_id").alias("shown_id"))
-    counted = lookup(_count_by_university(catalogue), names, "university_name")
-    return counted.withColumn("shown_in_report", F.col("university_id") == F.col("shown_id")).drop("shown_id")
+    shown = F.col("university_id") == F.col("shown_id")
+    return lookup(counted, names, "university_name").withColumn("shown_in_report", shown).drop("shown_id")
 
 
 def subtotals(courses: DataFrame, universities: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courseloom.session import is_local
 from courseloom.sources import files
 
-# The folders that `materialise` has made inside the innermost `temporary_tables` block.
+# The scratch folders that have been handed out inside the innermost `temporary_tables` block.
 _made_here: ContextVar[list[str]] = ContextVar("made_here")
 
 
@@ -32,6 +32,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/courseloom-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for intermediate data. Inside `temporary_tables` it is removed when the block ends."""
+    folder = new_folder(spark, purpose)
+    _made_here.get([]).append(folder)
+    return folder
+
+
 def materialise(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, as a written table, and return that table.
 
@@ -40,9 +47,8 @@ def materialise(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     run in, if it is not the one that `rows` belongs to.
     """
     spark = reader or rows.sparkSession
-    folder = new_folder(spark, "table")
+    folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
-    _made_here.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -54,7 +60,7 @@ def materialise_counted(rows: DataFrame, condition: Column | bool = True) -> tup
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialised inside this block when it ends. For jobs that end in a write."""
+    """Remove the scratch folders made inside this block when it ends. For jobs that end in a write."""
     made = []
     token = _made_here.set(made)
     try:

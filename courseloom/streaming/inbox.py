@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from courseloom.schemas import SCHEMAS
 from courseloom.session import concurrently
 from courseloom.sources import files
-from courseloom.sources.scratch import new_folder
+from courseloom.sources.scratch import scratch_folder, temporary_tables
 from courseloom.sources.tables import Tables
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
@@ -28,20 +28,27 @@ def catch_up(spark: SparkSession, job: StreamJob, folder: str, table: str, **opt
 
 
 def replay(tables: Tables, table: str, *jobs: StreamJob, portions: int = REPLAY_PORTIONS) -> None:
-    """Feed all rows of a table to stream jobs in their order of arrival, to catch a store up on history.
+    """Run stream jobs on history: feed them all rows of a table, in portions and in their order of arrival.
 
     The jobs are started anew for each portion and stop when they have taken it in, as they would
     under a scheduler. All they know of earlier portions is what they have saved.
     """
-    spark, rows, place_in_file = tables.spark, tables[table], F.col("_metadata.row_index")
-    longest_file = (rows.agg(F.max(place_in_file)).first()[0] or 0) + 1
-    waiting, inbox = new_folder(spark, "portions"), new_folder(spark, "inbox")
-    portion = F.format_string("%06d", F.floor(place_in_file * portions / longest_file))
-    rows.withColumn("portion", portion).write.partitionBy("portion").parquet(waiting)
-    if not files.list_names(spark, waiting):
+    spark = tables.spark
+    with temporary_tables(spark):
+        waiting, inbox = scratch_folder(spark, "portions"), scratch_folder(spark, "inbox")
+        _write_portions(tables[table], waiting, portions)
+        for number, name in enumerate(files.list_names(spark, waiting)):
+            files.move(spark, f"{waiting}/{name}", f"{inbox}/{number}")
+            concurrently(spark, lambda job: catch_up(spark, job, inbox, table), jobs)
+
+
+def _write_portions(rows: DataFrame, folder: str, portions: int) -> None:
+    """Write one subfolder per portion, named in order. Each takes the next stretch of every input file."""
+    place_in_file = F.col("_metadata.row_index")
+    last_place = rows.agg(F.max(place_in_file)).first()[0]
+    if last_place is None:
         # Jobs create their tables with their first portion, so even an empty table is delivered.
-        rows.write.parquet(f"{waiting}/empty")
-
-    for number, name in enumerate(files.list_names(spark, waiting)):
-        files.move(spark, f"{waiting}/{name}", f"{inbox}/{number}")
-        concurrently(spark, lambda job: catch_up(spark, job, inbox, table), jobs)
+        rows.write.parquet(f"{folder}/empty")
+    else:
+        portion = F.format_string("%06d", F.floor(place_in_file * portions / (last_place + 1)))
+        rows.withColumn("portion", portion).write.partitionBy("portion").parquet(folder)

@@ -21,9 +21,9 @@ def test_work_on_single_rows_needs_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
-def test_the_statistics_read_only_the_columns_they_count_by(plan_of):
-    scanned = ",".join(re.findall("ReadSchema: struct<(.*)>", plan_of("statistics_report")))
-    assert set(re.findall(r"(\w+):", scanned)) == {"university_id", "university_name", "course_area"}
+def test_the_statistics_read_the_courses_once_and_only_what_they_count_by(plan_of):
+    scanned = sorted(re.findall("ReadSchema: struct<(.*)>", plan_of("statistics_report").replace(":string", "")))
+    assert scanned == ["", "course_area,university_id", "university_id,university_name"]
 
 
 def test_the_choice_of_sources_reaches_their_scan(plan_of):
