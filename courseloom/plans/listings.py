@@ -1,7 +1,7 @@
 """From captured listing pages to course rows.
 
 `read_listing_pages` parses each page in the task that read it and keeps only what its items say.
-All joins and shuffles come after that, so page bodies, which are nearly all of the bytes, never
+All shuffles come after that, so page bodies, which are nearly all of the bytes, never
 cross the network, and an address with a third of all captures is parsed by all executors.
 """
 
@@ -58,7 +58,7 @@ def _find_items(sites: Sites, captures: DataFrame, *columns: str) -> DataFrame:
 
 
 def _read_items(layout: Layout) -> Column:
-    """Each item's number, name and href. The last two are null where the item lacks the element."""
+    """Each item's number, its name and href (null if it lacks the element), and the `reason` to drop it, if any."""
 
     def locate(item: Column) -> Column:
         heading = [find_first(layout.heading, item).alias("heading")] if layout.heading else []

@@ -2,8 +2,8 @@
 
 Clustering whole names groups them by award and language, since words like "MSc" or "Laurea" are
 the commonest. So the words that name no subject are found first: those that turn up all over the
-known areas, and the rare ones, which are places and typos.
-A course's theme is its first remaining word.
+known areas, and the rare ones, which are places and typos. A course's theme is its first remaining
+word.
 """
 
 from pyspark.sql import DataFrame, Window

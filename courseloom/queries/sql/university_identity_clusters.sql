@@ -1,6 +1,7 @@
 WITH RECURSIVE contacts AS (
     SELECT university_id, kind,
-           upper(replace(trim(regexp_replace(contact, '[\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g'), ' '), 'ß', 'ss')) AS contact
+           upper(replace(trim(regexp_replace(contact, '[\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g'), ' '), 'ß', 'ss'))
+               AS contact
     FROM universities UNPIVOT (contact FOR kind IN (university_website, university_email, university_phone))
 ), reach (university_id, reached) AS (
     SELECT university_id, university_id FROM universities

@@ -11,6 +11,7 @@ from courseloom.functions.captures import BLANK, GOOD, HTTP_ERROR, NO_RESPONSE,
 from courseloom.functions.times import MICROS_PER_SECOND, micros_between, period_number, utc_date
 from courseloom.functions.urls import host_of
 from courseloom.sources.store import Changes, Snapshot, Store, Upsert
+from courseloom.streaming.repeats import drop_repeats
 from courseloom.streaming.sink import into_store
 
 FETCH_HEALTH = "fetch_health"
@@ -26,7 +27,7 @@ _VISIT_COUNTERS = ("captures", "failures", "too_fast")
 
 def _fetches(captures: DataFrame) -> DataFrame:
     described = captures.withColumns({"host": host_of(F.col("url")), "outcome": capture_outcome()})
-    return described.select("capture_id", "host", "fetched_at", "outcome", "elapsed_ms").dropDuplicates(["capture_id"])
+    return drop_repeats(described.select("capture_id", "host", "fetched_at", "outcome", "elapsed_ms"), ["capture_id"])
 
 
 def follow_health(store: Store, captures: DataFrame) -> DataStreamWriter:

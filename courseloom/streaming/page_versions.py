@@ -9,15 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from courseloom.functions.captures import CAPTURE_ORDER, is_good_capture
 from courseloom.sources.store import Store, Upsert
+from courseloom.streaming.repeats import drop_repeats
 from courseloom.streaming.sink import into_store
 
 PAGE_VERSIONS = "page_versions"
 
 VERSION = ["url", "digest"]
 
-# The captures of one version are first thinned out in up to this many groups, by the task that read them.
-_SALTS = 256
-
 
 def _with_digest(captures: DataFrame) -> DataFrame:
     return captures.where(is_good_capture()).withColumn("digest", F.sha2("html", 256))
@@ -25,9 +23,7 @@ def _with_digest(captures: DataFrame) -> DataFrame:
 
 def follow_new_bodies(folder: str, captures: DataFrame) -> DataStreamWriter:
     """Append the body of every new version to `folder`/bodies exactly once. Other jobs can stream from there."""
-    salted = _with_digest(captures).select(*VERSION, "html", (F.spark_partition_id() % _SALTS).alias("salt"))
-    bodies = salted.dropDuplicates([*VERSION, "salt"]).dropDuplicates(VERSION).drop("salt")
-    writer = bodies.writeStream.format("parquet")
+    writer = drop_repeats(_with_digest(captures).select(*VERSION, "html"), VERSION).writeStream.format("parquet")
     return writer.options(path=f"{folder}/bodies", checkpointLocation=f"{folder}/progress")
 
 
@@ -36,7 +32,7 @@ def follow_versions(store: Store, captures: DataFrame) -> DataStreamWriter:
     sightings = _with_digest(captures).select(*VERSION, *CAPTURE_ORDER, F.length("html").cast("bigint").alias("length"))
     first = F.min(F.struct(*CAPTURE_ORDER))
     versions = (
-        sightings.dropDuplicates(["capture_id"])
+        drop_repeats(sightings, ["capture_id"])
         .groupBy(VERSION)
         .agg(
             first["capture_id"].alias("first_capture_id"),

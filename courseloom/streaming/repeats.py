@@ -1,0 +1,20 @@
+"""Removing repeated rows from a stream."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_repeats(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Pass on each key's first row, however many portions later it comes again. Select the needed columns first.
+
+    Unlike its batch form, the streaming `dropDuplicates` has no step before the shuffle, so all
+    copies of a hot row would reach one task. Each Arrow batch is therefore thinned out where it is read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(key)
