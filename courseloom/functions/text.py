@@ -1,5 +1,6 @@
 """Cleaning and reading free text from web pages."""
 
+import re
 import sys
 from functools import cache
 
@@ -10,9 +11,6 @@ from pyspark.sql import functions as F
 # Java's own \s knows only the ASCII ones.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
-# A digit outside ASCII, or a character that is too new for the JVM to tell.
-_FOREIGN_DIGIT = r"[[^\x00-\x7f]&&[\p{Nd}\p{Cn}]]"
-
 
 def clean_text(text: Column | str) -> Column:
     """Collapse every run of white space to one space and trim both ends. Null becomes empty."""
@@ -49,8 +47,11 @@ def _foreign_digits() -> tuple[str, str]:
 def extract_number(text: Column, pattern: str = r"\d+") -> Column:
     """The first match of `pattern` as an integer; null without one or beyond 64 bits.
 
-    Digits of every script count. They are turned into ASCII digits before the pattern is applied.
+    The pattern sees the text as it is. Its `\\d` stands for the digits of every script, also those newer than the JVM.
     """
-    has_foreign_digit = (F.octet_length(text) > F.length(text)) & text.rlike(_FOREIGN_DIGIT)
-    plain = F.when(has_foreign_digit, F.translate(text, *_foreign_digits())).otherwise(text)
-    return F.regexp_substr(plain, F.lit(pattern)).try_cast("bigint")
+    digits, values = _foreign_digits()
+    ranges = "".join(f"{zero}-{nine}" for zero, nine in zip(digits[::10], digits[9::10]))
+    any_digit = rf"[0-9[[^\x00-\x7f]&&[{ranges}]]]"
+    classes = {r"\d": any_digit, r"\D": f"[^{any_digit}]"}
+    widened = re.sub(r"\\.", lambda escape: classes.get(escape[0], escape[0]), pattern)
+    return F.translate(F.regexp_extract(text, widened, 0), digits, values).try_cast("bigint")

@@ -28,32 +28,40 @@ def is_web_address(url: Column) -> Column:
     return url.startswith("http://") | url.startswith("https://")
 
 
+def _without_padding(href: Column) -> Column:
+    """Browsers overlook leading spaces and controls in an href, and tabs and line breaks anywhere."""
+    return F.regexp_replace(href, r"^[\x00-\x20]++|[\t\r\n]", "")
+
+
 def is_unresolvable(href: Column) -> Column:
     """Whether the href's host holds a square bracket without its partner."""
-    return (href.contains("[") | href.contains("]")) & href.rlike(_UNMATCHED_BRACKET)
+    return (href.contains("[") | href.contains("]")) & _without_padding(href).rlike(_UNMATCHED_BRACKET)
 
 
-def resolve_url(base: Column, href: Column) -> Column:
-    """The absolute address that `href` means at `base`, by RFC 3986; null if it is unresolvable.
+def resolve_url(base: Column, written: Column) -> Column:
+    """The absolute address that an href means at `base`, by RFC 3986; null if it is unresolvable.
 
-    An href with a scheme of its own stays as written, and an empty one gives the base unchanged.
+    An href with the base's scheme only loses its padding, and one with another scheme stays as `written`. An
+    empty one gives the base unchanged.
     """
+    # A one-element transform evaluates its element once, however often the function names it.
+    resolved = F.transform(F.array(_without_padding(written)), lambda href: _resolve(base, href, written))[0]
+    return F.when(~is_unresolvable(written), resolved)
+
+
+def _resolve(base: Column, href: Column, written: Column) -> Column:
+    scheme = F.regexp_extract(base, f"^{_SCHEME}", 0)
+    absolute = F.when((href != written) & F.lower(href).startswith(F.lower(scheme)), href).otherwise(written)
     origin = F.regexp_extract(base, f"^{_ORIGIN}", 0)
     directory = F.coalesce(F.regexp_substr(base, F.lit(f"^{_ORIGIN}[^?#]*/")), F.concat(origin, F.lit("/")))
-    kept_of_base = (
-        F.when(href.startswith("//"), F.regexp_extract(base, f"^{_SCHEME}", 0))
-        .when(href.startswith("/"), origin)
-        .otherwise(directory)
-    )
+    kept_of_base = F.when(href.startswith("//"), scheme).when(href.startswith("/"), origin).otherwise(directory)
     joined = F.concat(kept_of_base, href)
     may_have_dot_segments = F.concat_ws("/", base, href).contains("/.")
     return (
-        F.when(is_unresolvable(href), None)
-        .when(href.contains(":") & href.rlike(f"^{_SCHEME}"), href)
+        F.when(href.contains(":") & href.rlike(f"^{_SCHEME}"), absolute)
         .when(href == "", base)
         .when(href.startswith("#"), F.concat(without_fragment(base), href))
         .when(href.startswith("?"), F.concat(F.substring_index(without_fragment(base), "?", 1), href))
-        # A one-element transform evaluates `joined` once, however often the rewrite names it.
         .when(may_have_dot_segments, F.transform(F.array(joined), _without_dot_segments)[0])
         .otherwise(joined)
     )

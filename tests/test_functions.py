@@ -39,6 +39,11 @@ def test_number_by_a_callers_pattern(spark):
     check(spark, lambda value: text.extract_number(value, r"\d+(?= points)"), expected)
 
 
+def test_a_callers_pattern_sees_the_digits_as_they_are_stored(spark):
+    for pattern, number in {"[0-9]+": 7, "[٠-٩]+": 34, r"[\d]+": 34, r"(?<=\D)\d": 7}.items():
+        check(spark, lambda value: text.extract_number(value, pattern), {"٣٤ then 7": number})
+
+
 def test_trigrams_are_of_code_points(spark):
     expected = {"a😀 b": ["a😀 ", "😀 b"], "aaaa": ["aaa"], "ab": []}
     check(spark, lambda value: text.character_grams(value, 3), expected)
@@ -85,6 +90,11 @@ def test_links_resolve_against_a_site_root(spark):
         "//[::1]:80/x": "https://[::1]:80/x",
         "//[open/x": None,
         "ftp://closed]/x": None,
+        " \x01/a\tb\r\n c\xa0 ": f"{root}/ab c\xa0 ",
+        " \n": root,
+        " ht\ntps://o.example/../x": "https://o.example/../x",
+        " mailto:\tx": " mailto:\tx",
+        " /\n/[open/x": None,
         None: None,
     }
     check(spark, lambda href: urls.resolve_url(F.lit(root), href), expected)
