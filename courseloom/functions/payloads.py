@@ -23,11 +23,6 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
-def has_value(field: Column) -> Column:
-    """Whether a variant field is present and not JSON null."""
-    return field.isNotNull() & ~F.is_variant_null(field)
-
-
 def whole_number(field: Column) -> Column:
     """A variant that is a JSON integer or a string of ASCII digits, within 64 bits; else null."""
     kind, text = F.schema_of_variant(field), field.try_cast("string")

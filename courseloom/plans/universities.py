@@ -5,13 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import DataType, VariantType
 
-from courseloom.functions.payloads import has_value, is_json_object, parse_object, whole_number
+from courseloom.functions.payloads import is_json_object, parse_object, whole_number
 from courseloom.functions.times import saved_time, whole_seconds
 from courseloom.operators.keyed import latest_per_key
 from courseloom.plans.sites import FAILED, Sites
-from courseloom.schemas import UNIVERSITIES, UNIVERSITY_FIELDS, struct_of
+from courseloom.schemas import TEXT, UNIVERSITIES, UNIVERSITY_FIELDS, struct_of
 from courseloom.sources.scratch import materialise, temporary_tables
 from courseloom.sources.store import Changes, Snapshot, Store, Upsert
 
@@ -55,15 +55,17 @@ def read_records(records: DataFrame) -> DataFrame:
     `missing_fields` are the required fields that it lacks. `unreadable_fields` are the rankings that
     are no whole number; they become null but don't get the record refused.
     """
-    payload, fields = F.col("payload"), F.col("fields")
-    # As variants, fields show the difference between absent and null, and between 12 and "12".
-    declared = struct_of(**dict.fromkeys(UNIVERSITY_FIELDS, VariantType()))
-    values = {
-        name: whole_number(fields[name]) if name in RANKING_FIELDS else fields[name].try_cast("string")
-        for name in UNIVERSITY_FIELDS
-    }
-    missing = {name: fields.isNotNull() & fields[name].isNull() for name in REQUIRED_FIELDS}
-    unreadable = {name: has_value(fields[name]) & F.col(name).isNull() for name in RANKING_FIELDS}
+    payload, fields, texts = F.col("payload"), F.col("fields"), F.col("texts")
+
+    def parsed_as(kind: DataType) -> Column:
+        return parse_object(payload, struct_of(**dict.fromkeys(UNIVERSITY_FIELDS, kind)))
+
+    # As variants, fields show the difference between absent and null, and between 12 and "12". As texts they
+    # also show the values that no variant can hold, such as an object with one key twice.
+    values = {name: F.coalesce(fields[name].try_cast("string"), texts[name]) for name in UNIVERSITY_FIELDS}
+    values |= {name: whole_number(fields[name]) for name in RANKING_FIELDS}
+    missing = {name: fields.isNotNull() & fields[name].isNull() & texts[name].isNull() for name in REQUIRED_FIELDS}
+    unreadable = {name: texts[name].isNotNull() & F.col(name).isNull() for name in RANKING_FIELDS}
     verdict = (
         F.when(fields.isNull(), "malformed")
         .when(F.size("missing_fields") > 0, "missing_field")
@@ -72,10 +74,11 @@ def read_records(records: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        records.withColumn("fields", F.when(is_json_object(payload), parse_object(payload, declared)))
+        records.withColumn("fields", F.when(is_json_object(payload), parsed_as(VariantType())))
+        .withColumn("texts", F.when(fields.isNotNull(), parsed_as(TEXT)))
         .withColumns({**values, "missing_fields": _names_where(missing)})
         .withColumns({"unreadable_fields": _names_where(unreadable), "verdict": verdict})
-        .drop("fields")
+        .drop("fields", "texts")
     )
 
 
