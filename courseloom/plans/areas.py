@@ -36,22 +36,26 @@ def _with_rule_set(courses: DataFrame, sources: DataFrame) -> DataFrame:
     return assigned.select(COURSES.key, "rule_set", F.upper("degree_course_name").alias("upper_name"))
 
 
+def _prepared(rules: DataFrame) -> DataFrame:
+    return rules.select("rule_set", F.struct(*RULE_ORDER).alias("rule"), F.upper("keyword").alias("needle"))
+
+
 def _with_matching_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per name and distinct `rule` of its set that matches it. Only the matches are ever produced."""
-    prepared = rules.select("rule_set", F.upper("keyword").alias("needle"), F.struct(*RULE_ORDER).alias("rule"))
-    return lookup(names, prepared.distinct(), "rule_set").where(F.col("upper_name").contains(F.col("needle")))
+    return lookup(names, _prepared(rules).distinct(), "rule_set").where(F.col("upper_name").contains(F.col("needle")))
 
 
 def classify_by_rules(courses: DataFrame, sources: DataFrame, rules: DataFrame) -> DataFrame:
     """Each course's `area` under its university's rule set, with the rule that decided it.
 
-    Many courses share a name, so the rules are tried once per distinct name.
+    Rules are written by hand, so a set is small enough to be joined as one ordered array.
     """
-    named = _with_rule_set(courses, sources)
-    matches = _with_matching_rules(named.select(_NAME_IN_SET).distinct(), rules)
-    winners = matches.groupBy(_NAME_IN_SET).agg(F.min("rule").alias("rule"))
+    in_order = F.sort_array(F.collect_set(F.struct("rule", "needle"))).alias("rules")
+    named = lookup(_with_rule_set(courses, sources), _prepared(rules).groupBy("rule_set").agg(in_order), "rule_set")
+    hits = F.filter("rules", lambda rule: F.col("upper_name").contains(rule["needle"]))
+    decided = named.withColumn("rule", F.get(hits, 0)["rule"])
     area = F.coalesce("rule.label", F.lit(OTHER)).alias("area")
-    return lookup(named, winners, _NAME_IN_SET).select(COURSES.key, "rule_set", area, "rule.priority", "rule.keyword")
+    return decided.select(COURSES.key, "rule_set", area, "rule.priority", "rule.keyword")
 
 
 def count_rule_outcomes(courses: DataFrame, sources: DataFrame, rules: DataFrame) -> DataFrame:
