@@ -1,131 +1,47 @@
-"""The most similar other text for every text, by the Jaccard index of character trigrams.
+"""A closely similar other text for every text, by the Jaccard index of character trigrams.
 
-Near-duplicates come in large families, and listing every similar pair would be quadratic in their
-size. So the search has two steps:
-
-1. Min-hash buckets give most texts a good partner for a handful of comparisons: each member of a
-   bucket meets just the bucket's shortest text.
-2. A prefix-filtered join (Bayardo et al. 2007; Xiao et al. 2008) finds the partners that are
-   clearly better than that one. Two sets can only be that similar if they share one of their few
-   rarest trigrams, so texts meet only in the cells of those.
-
-No candidate is ever capped or dropped, and the search is exact until even a text's rarest trigrams
-are crowded. Such a trigram's cell is split by min-hashes, the more finely the more crowded it is,
-and in enough independent ways that a similar pair still meets in one of them.
+Each band sorts the texts by their least trigram hashes (Bawa et al., 2005). Two texts of similarity s agree in
+their first n hashes with a chance of about s to the n, so a text's most similar partners tend to stand next to
+it. Only neighbours are compared, and exactly. That is one pair per text and band, however crowded a bucket is.
+The search is approximate, in the same way at every size.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.text import character_grams
-from courseloom.operators.keyed import latest_per_key, lookup
+from courseloom.operators.keyed import latest_per_key
+from courseloom.operators.sequences import Sequences
 from courseloom.sources.scratch import materialise
 
 GRAM_SIZE = 3
+BANDS = 32
+HASHES_PER_BAND = 8
 
-# A trigram of more texts than this is crowded. It takes one more min-hash for each factor of four.
-CROWDED = 4096
 
-# The greatest chance that splitting parts a similar pair. It is far less for all but the least similar.
-MISS_CHANCE = 0.05
+def candidate_pairs(texts: DataFrame, bands: int = BANDS) -> DataFrame:
+    """Pairs of a `text` and a greater `partner` that are neighbours in some band; at most `bands` per text."""
+    spread = texts.hint("rebalance", "text").select("text", character_grams("text", GRAM_SIZE).alias("grams"))
+    least = F.slice(F.sort_array(F.transform("grams", lambda gram: F.hash(gram, "band"))), 1, HASHES_PER_BAND)
+    # Texts with equal hashes go by size, and then in an order that differs from band to band.
+    place = F.struct(least.alias("least"), F.size("grams").alias("size"), F.hash("text", "band").alias("drawn"))
+    banded = spread.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    placed = materialise(banded.select("text", "band", place.alias("place")))
 
-# Texts share a bucket if this many of their least trigram hashes agree. Each width has its own hash.
-_BUCKET_WIDTHS = (3, 5, 8, 12)
+    bucketed = placed.withColumn("bucket", F.get("place.least", 0))
+    in_order = Sequences.of(bucketed, ["band", "bucket"], ["place", "text"]).annotate(previous=["text"]).rows
+    pair = F.least("text", "previous.text").alias("text"), F.greatest("text", "previous.text").alias("partner")
+    return in_order.where(F.col("previous").isNotNull()).select(*pair).distinct()
 
-_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 
-# Keeps floating-point error from tightening a filter.
-_SLACK = 1e-9
+def nearest_texts(texts: DataFrame, least_similarity: float, bands: int = BANDS) -> DataFrame:
+    """For the distinct values of `text`, the best `partner` found and its exact `similarity`.
 
-
-def nearest_texts(texts: DataFrame, least_similarity: float, tolerance: float) -> DataFrame:
-    """For the distinct values of `text`, a `partner` and its exact `similarity`.
-
-    The partner is at least `least_similarity` alike, and within `tolerance` of the best there is.
-    Texts without such a partner are left out.
+    Texts for which none of at least `least_similarity` is found are left out. More `bands` find more.
     """
-    if not 0 < least_similarity < 1:
-        raise ValueError("the least similarity must lie between 0 and 1")
-    profiles = materialise(_profiles(texts))
-    first_finds = materialise(_best_of(_bucket_pairs(profiles), profiles, least_similarity))
-    to_beat = F.greatest(F.col("similarity") + tolerance, F.lit(least_similarity))
-    seekers = profiles.join(first_finds.select("id", "similarity"), "id", "left").withColumn("to_beat", to_beat)
-    better_finds = _best_of(_prefix_pairs(seekers, profiles, least_similarity), profiles, least_similarity)
-    return latest_per_key(first_finds.unionByName(better_finds).drop("id"), "text", ["similarity", "partner"])
-
-
-def _profiles(texts: DataFrame) -> DataFrame:
-    """Each text with an `id`, its trigrams' hashes and `counts` from rarest to commonest, and their parity bitmap."""
-    grams = texts.select("text", F.explode(character_grams("text", GRAM_SIZE)).alias("gram"))
-    grams = grams.withColumn("gram", F.xxhash64("gram"))
-    word, bit = F.pmod(F.shiftright("gram", 6), len(_BITMAP)), F.expr("shiftleft(1L, int(gram & 63))")
-    bitmap = (F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name) for number, name in enumerate(_BITMAP))
-    return (
-        lookup(grams, grams.groupBy("gram").count(), "gram")
-        .groupBy("text")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ranked"), *bitmap)
-        .withColumns({"grams": F.col("ranked.gram"), "counts": F.col("ranked.count"), "size": F.size("ranked")})
-        .withColumn("id", F.monotonically_increasing_id())
-        .drop("ranked")
-    )
-
-
-def _rehashed(*seeds: Column | str) -> Column:
-    return F.transform("grams", lambda gram: F.xxhash64(gram, *seeds))
-
-
-def _bucket_pairs(profiles: DataFrame) -> DataFrame:
-    buckets = (F.xxhash64(F.slice(F.sort_array(_rehashed(F.lit(width))), 1, width)) for width in _BUCKET_WIDTHS)
-    members = profiles.select("id", "size", "text", F.explode(F.array(*buckets)).alias("bucket"))
-    hubs = members.groupBy("bucket").agg(F.min_by("id", F.struct("size", "text")).alias("partner_id"))
-    return lookup(members, hubs, "bucket").where("id IS DISTINCT FROM partner_id").select("id", "partner_id")
-
-
-def _in_cells(rows: DataFrame, least_similarity: float) -> DataFrame:
-    """Each text in the `cell`s of so many rare trigrams that a partner of `to_beat` must share one."""
-    may_miss = F.floor(F.col("size") * (1 - F.col("to_beat")) + _SLACK).cast("int")
-    prefix = F.slice("grams", 1, F.greatest(may_miss + 1, F.lit(0)))
-
-    def describe(gram: Column, place: Column) -> Column:
-        depth = F.ceil(F.log(4.0, F.col("counts")[place] / CROWDED))
-        ways = F.ceil(math.log(MISS_CHANCE) / F.log1p(-F.pow(F.lit(least_similarity), depth)))
-
-        def split(way: Column) -> Column:
-            return F.xxhash64(F.transform(F.sequence(F.lit(1), depth), lambda n: F.array_min(_rehashed(gram, way, n))))
-
-        cells = F.when(depth > 0, F.transform(F.sequence(F.lit(1), ways), split)).otherwise(F.array(gram))
-        return F.struct((F.col("size") - place).alias("grams_left"), cells.alias("cells"))
-
-    overlap_share = (F.col("to_beat") / (1 + F.col("to_beat"))).alias("overlap_share")
-    described = rows.select("id", "size", *_BITMAP, overlap_share, F.inline(F.transform(prefix, describe)))
-    return described.withColumn("cell", F.explode("cells")).drop("cells")
-
-
-def _prefix_pairs(seekers: DataFrame, profiles: DataFrame, least_similarity: float) -> DataFrame:
-    """The pairs in a cell whose similarity may reach the seeker's `to_beat`. All others never leave the join."""
-    own = _in_cells(seekers, least_similarity).alias("own")
-    other = _in_cells(profiles.withColumn("to_beat", F.lit(least_similarity)), least_similarity).alias("other")
-    sizes = F.col("own.size") + F.col("other.size")
-    needed_overlap = sizes * F.col("own.overlap_share") - _SLACK
-    # Bitmaps differ in no more bits than their sets differ in trigrams (Sandes et al. 2020).
-    differing = sum(F.expr(f"bit_count(own.{name} ^ other.{name})") for name in _BITMAP)
-    possible = [
-        F.col("own.cell") == F.col("other.cell"),
-        F.least("own.grams_left", "other.grams_left") >= needed_overlap,
-        sizes - differing >= 2 * needed_overlap,
-        F.col("own.id") != F.col("other.id"),
-    ]
-    # A merge join runs through one cell at a time, which then stays in the processor's cache.
-    return own.join(other.hint("merge"), possible).select("own.id", F.col("other.id").alias("partner_id"))
-
-
-def _best_of(pairs: DataFrame, profiles: DataFrame, least_similarity: float) -> DataFrame:
-    own = profiles.select("id", "text", "grams")
-    compared = lookup(lookup(pairs.distinct(), own, "id"), own.toDF("partner_id", "partner", "others"), "partner_id")
-    overlap = F.col("overlap")
-    scored = compared.withColumn("overlap", F.size(F.array_intersect("grams", "others"))).select(
-        "id", "text", "partner", (overlap / (F.size("grams") + F.size("others") - overlap)).alias("similarity")
-    )
-    return latest_per_key(scored, "id", ["similarity", "partner"]).where(F.col("similarity") >= least_similarity)
+    grams = {"own": character_grams("text", GRAM_SIZE), "others": character_grams("partner", GRAM_SIZE)}
+    overlap = F.size(F.array_intersect("own", "others"))
+    similarity = (overlap / (F.size("own") + F.size("others") - overlap)).alias("similarity")
+    scored = candidate_pairs(texts, bands).withColumns(grams).select("text", "partner", similarity)
+    both_ways = scored.selectExpr("stack(2, text, partner, partner, text) AS (text, partner)", "similarity")
+    return latest_per_key(both_ways, "text", ["similarity", "partner"]).where(F.col("similarity") >= least_similarity)

@@ -51,8 +51,8 @@ def university_clusters(universities: DataFrame, courses: DataFrame) -> DataFram
     return lookup(members.select(UNIVERSITIES.key, "component"), clusters, "component").drop("component")
 
 
-def similar_names(courses: DataFrame, least_similarity: float, tolerance: float) -> DataFrame:
+def similar_names(courses: DataFrame, least_similarity: float) -> DataFrame:
     """Every course name with its number of courses and a closely similar other name, if there is one."""
     names = count_by_name(courses).where(F.length("name_key") >= GRAM_SIZE)
-    matches = nearest_texts(names.select(F.col("name_key").alias("text")), least_similarity, tolerance)
+    matches = nearest_texts(names.select(F.col("name_key").alias("text")), least_similarity)
     return names.join(matches.toDF("name_key", "match_key", "similarity"), "name_key", "left")

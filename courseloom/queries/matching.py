@@ -17,8 +17,6 @@ def university_identity_clusters(spark: SparkSession, data_dir: str) -> DataFram
     return identity.university_clusters(tables["universities"], tables["degree_courses"])
 
 
-def nearest_course_name(
-    spark: SparkSession, data_dir: str, least_similarity: float = 0.7, tolerance: float = 0.05
-) -> DataFrame:
+def nearest_course_name(spark: SparkSession, data_dir: str, least_similarity: float = 0.7) -> DataFrame:
     """A closely similar other name for each course name, to match misspelt and equivalent courses."""
-    return identity.similar_names(Tables(spark, data_dir)["degree_courses"], least_similarity, tolerance)
+    return identity.similar_names(Tables(spark, data_dir)["degree_courses"], least_similarity)
