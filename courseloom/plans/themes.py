@@ -2,8 +2,7 @@
 
 Clustering whole names groups them by award and language, since words like "MSc" or "Laurea" are
 the commonest. So the words that name no subject are found first: those that turn up all over the
-known areas, and the rare ones, which are places and typos. A course's theme is its first remaining
-word.
+known areas. A course's theme is its first remaining word, in its usual spelling.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.courses import GENERAL_AREAS, OTHER, classify_area, is_unclassified
 from courseloom.functions.text import words
-from courseloom.operators.keyed import lookup, matching, most_frequent
+from courseloom.operators.keyed import lookup, most_frequent
+from courseloom.operators.spelling import usual_spellings
 from courseloom.plans.areas import SHORTEST_TERM
 from courseloom.schemas import COURSES
 from courseloom.sources.scratch import materialise
@@ -19,8 +19,8 @@ from courseloom.sources.scratch import materialise
 # A word names a subject if at least this share of its courses with a known area are in a single one.
 LEAST_FOCUS = 0.5
 
-# It must also be in this share of all course names, and in two at least.
-LEAST_WORD_SHARE = 0.0005
+# A single course is no group, however small the catalogue.
+FEWEST_COURSES = 2
 
 MOST_TYPICAL_WORDS = 5
 
@@ -34,23 +34,17 @@ def _with_words(courses: DataFrame) -> DataFrame:
 
 
 def subject_words(courses: DataFrame) -> DataFrame:
-    """The words of course names that name a subject, rather than an award, a place or a slip of the pen."""
+    """Each `word` of course names that names a subject rather than an award, with its `usual` spelling."""
     areas = F.col("course_area"), classify_area(F.col("degree_course_name"), GENERAL_AREAS)
     known_area = F.coalesce(*(F.nullif(area, F.lit(OTHER)) for area in areas))
+    uses = materialise(_with_words(courses.withColumn("known_area", known_area)).groupBy("word", "known_area").count())
+    spellings = materialise(usual_spellings(uses.groupBy("word").agg(F.sum("count").alias("count"))))
+
     in_known_area = F.when(F.col("known_area").isNotNull(), F.col("count")).otherwise(0)
-    fewest_courses = courses.agg(F.greatest(F.count("*") * LEAST_WORD_SHARE, F.lit(2))).scalar()
-    return (
-        _with_words(courses.withColumn("known_area", known_area))
-        .groupBy("word", "known_area")
-        .count()
-        .groupBy("word")
-        .agg(
-            F.sum("count").alias("courses"),
-            (F.max(in_known_area) >= LEAST_FOCUS * F.sum(in_known_area)).alias("focused"),
-        )
-        .where(F.col("focused") & (F.col("courses") >= fewest_courses))
-        .select("word")
-    )
+    is_subject = (F.max(in_known_area) >= LEAST_FOCUS * F.sum(in_known_area)) & (F.sum("count") >= FEWEST_COURSES)
+    per_area = lookup(uses, spellings, "word").groupBy("usual", "known_area").agg(F.sum("count").alias("count"))
+    subjects = per_area.groupBy("usual").agg(is_subject.alias("is_subject"))
+    return lookup(spellings, subjects, "usual").where("is_subject").select("word", "usual")
 
 
 def unclassified_themes(courses: DataFrame) -> DataFrame:
@@ -60,8 +54,9 @@ def unclassified_themes(courses: DataFrame) -> DataFrame:
     chose most often for its courses, which may be one that no keyword list has yet.
     """
     unclassified = courses.where(is_unclassified(F.col("degree_course_name")))
-    subjects = matching(_with_words(unclassified), subject_words(courses), "word").groupBy(COURSES.key)
-    subjects = subjects.agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
+    subjects = lookup(_with_words(unclassified), subject_words(courses), "word", "inner").groupBy(COURSES.key)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "usual")))["usual"]
+    subjects = subjects.agg(F.array_distinct(in_order).alias("words"))
     members = materialise(
         unclassified.join(subjects, COURSES.key, "left").select(
             COURSES.key,
