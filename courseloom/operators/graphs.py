@@ -1,8 +1,7 @@
-"""Connected components and shortest distances, for graphs that fit on no single machine."""
+"""Connected components of graphs that fit on no single machine."""
 
 import sys
 from collections.abc import Iterator
-from heapq import heappop, heappush
 from itertools import batched, count
 
 import numpy as np
@@ -11,8 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.operators.keyed import lookup, union_all
-from courseloom.sources.scratch import materialise, materialise_counted
+from courseloom.operators.keyed import lookup
+from courseloom.sources.scratch import ScratchTable, materialise
 
 # This module travels with its tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,19 +31,22 @@ def connected_components(ties: DataFrame) -> DataFrame:
     several roots ties those together in the next pass. The graph shrinks by a constant factor per
     pass however long its chains are, and one that fits into a task is done in a single pass.
     """
-    contractions = []
+    passes = []
     for seed in count():
         edges = _edges_to_hubs(ties, seed).hint("rebalance", "node")
-        roots, found = materialise_counted(edges.mapInArrow(_find_roots, "node string, root string"))
-        if contractions and not found:
+        passes.append(ScratchTable(edges.mapInArrow(_find_roots, "node string, root string")))
+        if passes[-1].rows.isEmpty():
             break
-        contractions.append(roots.groupBy("node").agg(F.min("root").alias("component")))
-        ties = roots.select(F.col("root").alias("node"), F.col("node").alias("tie"))
+        ties = passes[-1].rows.select(F.col("root").alias("node"), F.col("node").alias("tie"))
 
+    contractions = [roots.rows.groupBy("node").agg(F.min("root").alias("component")) for roots in passes[:-1] or passes]
     labels = contractions.pop()
     for earlier in reversed(contractions):
         relabelled = lookup(earlier, labels.toDF("component", "merged_into"), "component")
         labels = relabelled.select("node", F.coalesce("merged_into", "component").alias("component"))
+    labels = materialise(labels)
+    for roots in passes:
+        roots.remove()
     return labels
 
 
@@ -67,46 +69,3 @@ def _find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = root[edges]
             edges = edges[:, edges[0] != edges[1]]
         yield pa.record_batch({"node": nodes.dictionary, "root": nodes.dictionary.take(root)})
-
-
-def distances_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Shortest paths from the distinct `node`s of `origins` along edges from `node` to `target`.
-
-    Returns each reachable `node` with its `depth` and its nearest `origin`, the least if several are
-    equally near. There is no limit on the depth.
-
-    In each pass, every task walks on from the newly improved nodes as far as its own edges lead.
-    Edges are partitioned by ranges of node names, which keeps a site's pages together: a chain of a
-    thousand result pages takes one pass, and only a link into another task's range takes one more.
-    """
-    edges, path, is_new = materialise(edges), F.struct("depth", "origin"), F.col("is_new")
-    known = origins.selectExpr("node", "0 AS depth", "node AS origin", "true AS is_new")
-    known, news = materialise_counted(known, is_new)
-    while news:
-        seeded = lookup(edges, known.where(is_new), "node").select("node", "target", "depth", "origin")
-        in_ranges = seeded.repartitionByRange("node", "target").sortWithinPartitions("node")
-        offers = in_ranges.mapInArrow(_walk, "node string, depth int, origin string")
-        best, best_known = F.min(path), F.min(F.when(is_new.isNotNull(), path))
-        merged = union_all([known, offers], fill_missing=True).groupBy("node")
-        merged = merged.agg(best.alias("path"), (~best.eqNullSafe(best_known)).alias("is_new"))
-        known, news = materialise_counted(merged.select("node", "path.*", is_new), is_new)
-    return known.drop("is_new")
-
-
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Dijkstra's search along these edges, from those of their nodes that come with a depth and origin."""
-    schema = pa.schema({"node": pa.string(), "depth": pa.int32(), "origin": pa.string()})
-    for chunk in batched(batches, _BATCHES_AT_A_TIME):
-        edges = pa.Table.from_batches(chunk)
-        waiting = sorted(set(zip(*edges.drop_null().select(["depth", "origin", "node"]).to_pydict().values())))
-        if not waiting:
-            continue
-        outgoing = edges.group_by("node", use_threads=False).aggregate([("target", "list")]).to_pydict()
-        targets, reached = dict(zip(outgoing["node"], outgoing["target_list"])), {}
-        while waiting:
-            depth, origin, node = heappop(waiting)
-            if node not in reached:
-                reached[node] = depth, origin
-                for target in targets.get(node, ()):
-                    heappush(waiting, (depth + 1, origin, target))
-        yield pa.record_batch([list(reached), *zip(*reached.values())], schema)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 Key = str | Sequence[str]
 
+# The 64-bit words of a sieve: about 50 MB as a broadcast, and sharp for up to ten million keys.
+SIEVE_WORDS = 1 << 21
+
 
 def _names(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -49,6 +52,24 @@ def flag_matching(rows: DataFrame, others: DataFrame, key: Key, name: str) -> Da
     return lookup(rows, others.select(*_names(key), F.lit(True).alias(name)), key).fillna({name: False})
 
 
+def flag_possible(rows: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a column that is true if the row's key occurs in `others`, and by chance for a few other rows.
+
+    `rows` is never shuffled: `others` is broadcast as a sieve of hash bits, whose size is bounded.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(`{key}`), 6), {SIEVE_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    sieve = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_possible = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return rows.join(sieve, word == F.col("_word"), "left").withColumn(name, is_possible).drop("_word", "_bits")
+
+
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """Like `isin`, but quick to build for thousands of whole numbers."""
+    listed = ", ".join(f"{number:d}" for number in numbers)
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
 def count_children(parents: DataFrame, children: DataFrame, key: Key, name: str) -> DataFrame:
     """Add a column with the number of `children` that have the parent's key."""
     return lookup(parents, children.groupBy(_names(key)).agg(F.count("*").alias(name)), key).fillna({name: 0})

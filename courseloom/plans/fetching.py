@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.captures import CAPTURE_ORDER, GOOD, capture_outcome, is_good_capture
 from courseloom.functions.urls import host_of, is_web_address, resolve_url, without_fragment
-from courseloom.operators.graphs import distances_from
+from courseloom.operators.distances import distances_from
 from courseloom.operators.keyed import latest_per_key, lookup, matching, not_matching
 from courseloom.operators.selectors import LINK, href_of, parse_for
 from courseloom.operators.sequences import Sequences
 from courseloom.plans.listings import identify, listed_items, read_listing_pages
-from courseloom.plans.pages import capture_outcomes, latest_good_captures
+from courseloom.plans.pages import capture_outcomes
 from courseloom.plans.sites import Sites
 from courseloom.sources.scratch import materialise
 
@@ -100,9 +100,11 @@ def frontier(sites: Sites, captures: DataFrame) -> DataFrame:
 
 def link_depths(listing_urls: DataFrame, captures: DataFrame) -> DataFrame:
     """For every captured page, how many links lie between it and the nearest registered listing."""
-    parsed = parse_for(latest_good_captures(captures).select(F.col("url").alias("node"), "html"), [LINK])
-    pages = materialise(parsed.select("node", F.array_distinct(F.transform("elements", href_of)).alias("hrefs")))
-    nodes = pages.select("node").distinct()
+    parsed = parse_for(captures.where(is_good_capture()).select("url", *CAPTURE_ORDER, "html"), [LINK])
+    hrefs = F.array_distinct(F.transform("elements", href_of)).alias("hrefs")
+    versions = parsed.select(F.col("url").alias("node"), *CAPTURE_ORDER, hrefs)
+    pages = materialise(latest_per_key(versions, "node", CAPTURE_ORDER))
+    nodes = pages.select("node")
     listings = listing_urls.select(F.col("url").alias("node")).distinct()
 
     target = without_fragment(resolve_url(F.col("node"), F.col("href")))

@@ -39,6 +39,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = files.locate(spark, folder)
+    file_system.delete(location, True)
+
+
+class ScratchTable:
+    """Rows written to a new scratch folder, for a loop that removes each pass's table once it is done with it."""
+
+    def __init__(self, rows: DataFrame, reader: SparkSession | None = None):
+        spark = reader or rows.sparkSession
+        self._folder = scratch_folder(spark, "table")
+        rows.write.parquet(self._folder)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+
+    def remove(self) -> None:
+        _remove(self.rows.sparkSession, self._folder)
+
+
 def materialise(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, as a written table, and return that table.
 
@@ -46,10 +64,7 @@ def materialise(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     and with a true size by which to choose their joins. `reader` is the session that those steps
     run in, if it is not the one that `rows` belongs to.
     """
-    spark = reader or rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return ScratchTable(rows, reader).rows
 
 
 def materialise_counted(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
@@ -68,5 +83,4 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_here.reset(token)
         for folder in made:
-            file_system, location = files.locate(spark, folder)
-            file_system.delete(location, True)
+            _remove(spark, folder)

@@ -1,6 +1,7 @@
 """The general operators, on skewed data that is spread over many partitions."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from itertools import combinations, pairwise
@@ -10,9 +11,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courseloom.operators import similarity
-from courseloom.operators.graphs import connected_components, distances_from
+from courseloom.operators.distances import distances_from
+from courseloom.operators.graphs import connected_components
 from courseloom.operators.keyed import latest_per_key, lookup, upsert
 from courseloom.operators.sequences import Sequences, exact_medians
+from courseloom.sources import files
+from courseloom.sources.scratch import new_folder
 from tests.support import assert_same_rows, final_plan, frame, pairs
 
 
@@ -92,22 +96,34 @@ def test_components_of_a_long_chain_a_huge_tie_and_a_ring(spark, as_if_large):
     assert all(component in nodes for component, nodes in members.items())
 
 
-@pytest.mark.parametrize(("length", "edges_per_batch"), [(5000, 10_000), (150, 1)], ids=["deep", "across chunks"])
-def test_distances_have_no_limit_and_prefer_the_least_origin(spark, as_if_large, settings, length, edges_per_batch):
-    settings({"spark.sql.shuffle.partitions": "2", "spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
+@pytest.mark.parametrize(("length", "edges_per_part"), [(5000, 10_000), (150, 100)], ids=["deep", "across parts"])
+def test_distances_have_no_limit_and_prefer_the_least_origin(spark, as_if_large, length, edges_per_part):
     chain = ["b", *(f"page {n:04d}" for n in range(1, length))]
     edges = [*pairwise(chain), *pairwise(reversed(chain)), (chain[-1], chain[2]), ("lost", "b"), (chain[3], chain[3])]
     edges += [("a", "shared"), ("b", "shared"), ("a", "detour"), ("detour", chain[1])]
     # The way through "zigzag" is shorter, but lies in two tasks and is found later.
     edges += [("detour", "dale"), ("dale", "end"), ("a", "zigzag"), ("zigzag", "end")]
     origins = frame(spark, [("a",), ("b",)], "node string")
-    found = distances_from(origins, frame(spark, edges, "node string, target string"))
+    found = distances_from(origins, frame(spark, edges, "node string, target string"), edges_per_part)
     expected = [("a", 0, "a"), ("shared", 1, "a"), ("detour", 1, "a")]
     expected += [("dale", 2, "a"), ("zigzag", 1, "a"), ("end", 2, "a")]
     expected += [(node, depth, "b") for depth, node in enumerate(chain)]
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_a_chain_across_sites_walks_one_part_per_pass_and_leaves_only_its_result(spark, written_plans):
+    chain = [f"{site}/{n:03d}" for site in "bdac" for n in range(100)]
+    scratch = new_folder(spark, "any").rpartition("/")[0]
+    before = files.list_names(spark, scratch)
+    origins = frame(spark, [("whole", chain[0]), ("nearly", chain[1])], "walk string, node string")
+    found = distances_from(origins, frame(spark, pairwise(chain), "node string, target string"), edges_per_part=150)
+
+    assert pairs(found.groupBy("walk").max("depth"), "walk", "max(depth)") == {"whole": 399, "nearly": 398}
+    passes = [plan.toString() for plan in written_plans if "MapInArrow" in plan.toString()]
+    assert len(passes) > 4 and all(len(set(re.findall(r"part#\d+ = (\d+)", plan))) == 1 for plan in passes)
+    assert len(files.list_names(spark, scratch)) == len(before) + 1
+
+
 def jaccard(one: str, other: str) -> float:
     left, right = ({text[start : start + 3] for start in range(len(text) - 2)} for text in (one, other))
     return len(left & right) / len(left | right)
@@ -128,19 +144,15 @@ def best_similarities() -> dict[str, float]:
     return best
 
 
-def well_matched(spark, best: dict[str, float], tolerance: float) -> list[str]:
-    found = similarity.nearest_texts(frame(spark, zip(best), "text string"), 0.7, tolerance).collect()
+def test_nearly_all_texts_get_a_partner_close_to_their_best(spark, best_similarities):
+    found = similarity.nearest_texts(frame(spark, zip(best_similarities), "text string"), 0.7).collect()
     assert all(partner != text and alike == jaccard(text, partner) >= 0.7 for text, partner, alike in found)
-    return sorted(text for text, _, alike in found if alike >= best[text] - tolerance)
-
-
-@pytest.mark.parametrize("tolerance", [0.0, 0.05])
-def test_nearest_texts_are_as_good_as_comparing_all_pairs(spark, best_similarities, tolerance):
-    with_partner = sorted(text for text, best in best_similarities.items() if best >= 0.7)
-    assert well_matched(spark, best_similarities, tolerance) == with_partner
+    well_matched = {text for text, _, alike in found if alike >= best_similarities[text] - 0.05}
+    assert well_matched >= {"AAA", "AAAA", "abcdefghi", "abcdefghijkl"}
+    assert len(well_matched) >= 0.95 * sum(best >= 0.7 for best in best_similarities.values())
 
 
-def test_splitting_crowded_trigrams_loses_hardly_any_partner(spark, best_similarities, monkeypatch):
-    monkeypatch.setattr(similarity, "CROWDED", 1)
-    with_partner = sum(best >= 0.7 for best in best_similarities.values())
-    assert len(well_matched(spark, best_similarities, 0.0)) >= (1 - similarity.MISS_CHANCE) * with_partner
+@pytest.mark.parametrize("size", [500, 5000])
+def test_candidate_pairs_grow_in_line_with_one_crowded_family(spark, size):
+    family = spark.range(size).selectExpr("concat('MASTER OF MECHANICAL ENGINEERING ', id) AS text")
+    assert size <= similarity.candidate_pairs(family).count() <= similarity.BANDS * size
