@@ -4,13 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from courseloom.config import Config
-from courseloom.plans import archives, areas, compaction, runs, universities, updates
+from courseloom.plans import archives, areas, compaction, retirement, runs, selector_learning, universities, updates
 from courseloom.plans.sites import Sites
 from courseloom.queries.registry import QUERIES, TOPICS, queries_of
 from courseloom.schemas import CATALOGUE, COURSES
@@ -30,7 +31,6 @@ STREAM_INPUTS = {
     "health": "page_captures",
     "visits": "page_captures",
     "page-versions": "page_captures",
-    "new-pages": "page_captures",
 }
 
 
@@ -49,13 +49,14 @@ def _run(args: argparse.Namespace, config: Config, inputs: Tables, store: Store)
     result = runs.run(
         inputs,
         store,
-        config.export_path,
+        replace(config, universities=args.universities) if named else config,
         args.time,
-        sources=args.universities if named else config.universities,
         export=args.export,
         clean=args.clean,
         statistics=args.stats,
         no_ingest=args.no_ingest,
+        retry=args.retry,
+        report_path=args.output,
     )
     if result.backup:
         print(f"The earlier catalogue is kept as {result.backup}")
@@ -87,6 +88,20 @@ def _compact(args: argparse.Namespace, config: Config, inputs: Tables, store: St
     compaction.compact(store)
 
 
+def _retire(args: argparse.Namespace, config: Config, inputs: Tables, store: Store) -> None:
+    """Archive the courses that their sites no longer list."""
+    sites = runs.configured_sites(inputs, config)
+    retirement.retire(store, retirement.link_sightings(sites, inputs["page_captures"], args.recent_captures))
+
+
+def _learn_layouts(args: argparse.Namespace, config: Config, inputs: Tables, store: Store) -> None:
+    """Learn layouts for the sources that have no known one, as a table for the configuration's site_layouts."""
+    sites = Sites.of(inputs, config.layouts)
+    wanted = sites.sources.source_name.isin(args.universities) | ~sites.has_known_layout()
+    sites = replace(sites, sources=sites.sources.where(wanted))
+    _deliver(selector_learning.propose_selectors(sites, inputs["page_captures"], store.open()[COURSES.name]), args)
+
+
 def _restore(args: argparse.Namespace, config: Config, inputs: Tables, store: Store) -> None:
     """Replace the catalogue by an export or a backup."""
     exports = {export.target: export for export in find_exports(store.spark, config.export_path)}
@@ -98,22 +113,21 @@ def _restore(args: argparse.Namespace, config: Config, inputs: Tables, store: St
         raise SystemExit(f"nothing is named {args.name}; there are: {', '.join([*exports, *store.backup_names()])}")
 
 
-def _stream_job(name: str, inputs: Tables, store: Store) -> StreamJob:
+def _stream_job(name: str, config: Config, inputs: Tables, store: Store) -> StreamJob:
     return {
-        "captures": lambda rows: courses.follow_captures(store, Sites.of(inputs), rows),
+        "captures": lambda rows: courses.follow_captures(store, runs.configured_sites(inputs, config), rows),
         "updates": partial(courses.follow_updates, store),
         "area-counts": lambda rows: courses.follow_area_counts(store, store.open()[COURSES.name], rows),
         "rankings": partial(rankings.follow_rankings, store),
         "health": partial(fetches.follow_health, store),
         "visits": partial(fetches.follow_visits, store),
-        "page-versions": partial(page_versions.follow_versions, store),
-        "new-pages": partial(page_versions.follow_new_bodies, f"{store.root}/new_pages"),
+        "page-versions": partial(page_versions.follow_versions, store, f"{store.root}/new_pages"),
     }[name]
 
 
 def _stream(args: argparse.Namespace, config: Config, inputs: Tables, store: Store) -> None:
     """Take in the files that have arrived in a folder since this stream last ran."""
-    job = _stream_job(args.stream, inputs, store)
+    job = _stream_job(args.stream, config, inputs, store)
     catch_up(store.spark, job, args.inbox, STREAM_INPUTS[args.stream], maxBytesPerTrigger=str(args.portion_bytes))
 
 
@@ -165,11 +179,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--clean", action="store_true", help="back up and empty the store first")
     run.add_argument("--stats", action="store_true", help="report first; on its own, only report")
     run.add_argument("--no-ingest", "--no-scrape", action="store_true", help="use the catalogue as it is")
+    run.add_argument("--retry", action="store_true", help="run only the sources that failed last time")
+    run.add_argument("--output", help="also write all rows of the statistics to this new Parquet folder")
 
     command("load", _load)
     command("save", _save).add_argument("table", choices=["course_updates", "university_records"])
     command("backfill", _backfill)
     command("compact", _compact)
+    retire, learn = command("retire", _retire), command("learn-layouts", _learn_layouts)
+    retire.add_argument("--recent-captures", type=int, default=2, help="how many captures a course must be missing in")
+    learn.add_argument("--universities", nargs="+", default=[], metavar="SOURCE", help="redesigned sites to learn too")
     command("restore", _restore).add_argument("name", help="like json/university_data_20260105_063000")
 
     stream = command("stream", _stream)
@@ -181,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the command `queries`")
     table.add_argument("name", metavar="NAME")
     table.add_argument("--version", type=int, help="an earlier version of the store")
-    for reader in (query, table):
+    for reader in (query, table, learn):
         reader.add_argument("--output", help="write all rows to this new Parquet folder instead of printing some")
     commands.add_parser("queries", help="List the queries.")
     return parser

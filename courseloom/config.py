@@ -1,30 +1,52 @@
 """The configuration file of a run."""
 
 import json
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Self
 
+from courseloom.plans.layouts import BUILT_IN_LAYOUTS, Layouts, declared_layout, register
+
+_FOLDERS = ("database", "export_path", "site_layouts")
+
 
 @dataclass(frozen=True)
 class Config:
-    """`database` is the store's folder. `universities` names the sources to run; None means the enabled ones."""
+    """What runs, and where it writes.
+
+    database       the store's folder
+    universities   the names of the sources to run; None or "all" means the enabled ones
+    layouts        the built-in layouts, and those that the file declares by name (see `declared_layout`)
+    site_layouts   a Parquet folder with declarations for single sources, as `learn-layouts` writes it
+    """
 
     database: str = "data/catalogue"
     export_path: str = "data/exports"
     universities: list[str] | None = None
+    layouts: Layouts = field(default_factory=BUILT_IN_LAYOUTS.copy)
+    site_layouts: str | None = None
 
     @classmethod
-    def load(cls, path: str) -> Self:
+    def load(cls, path: str | Path) -> Self:
         """The defaults if there is no such file. A file that names no sources runs none; other keys are ignored."""
         if not Path(path).exists():
             return cls()
         try:
-            stated = json.loads(Path(path).read_text(encoding="utf-8"))
-        except json.JSONDecodeError as error:
-            raise ValueError(f"{path} is not valid JSON: {error}") from error
-        if not isinstance(stated, dict):
-            raise ValueError(f"{path} must hold one JSON object")
+            return cls._of(json.loads(Path(path).read_text(encoding="utf-8")))
+        except ValueError as error:
+            raise ValueError(f"{path} is malformed: {error}") from error
+
+    @classmethod
+    def _of(cls, stated: object) -> Self:
+        if not (isinstance(stated, dict) and isinstance(stated.get("layouts", {}), dict)):
+            raise ValueError("the file and its layouts must be JSON objects")
+        folders = {name: stated[name] for name in _FOLDERS if name in stated}
+        if not all(isinstance(folder, str) for folder in folders.values()):
+            raise ValueError(f"{', '.join(folders)} must be strings")
+
+        layouts = BUILT_IN_LAYOUTS.copy()
+        for name, declaration in stated.get("layouts", {}).items():
+            layouts = register(name, declared_layout(declaration), layouts)
         names = stated.get("universities")
-        stated["universities"] = [name for name in names if isinstance(name, str)] if isinstance(names, list) else []
-        return cls(**{field.name: stated[field.name] for field in fields(cls) if field.name in stated})
+        names = [name for name in names if isinstance(name, str)] if isinstance(names, list) else []
+        return cls(universities=names, layouts=layouts, **folders)

@@ -4,10 +4,11 @@ These are array expressions over the `elements` and `texts` columns of `parse_pa
 searched where it was read, so no selector needs a join, a window or a shuffle.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseloom.functions.text import WHITE_SPACE, clean_text
@@ -53,6 +54,18 @@ class Selector:
 
 LINK = Selector("a")
 
+# The fields of a selector that a column can hold.
+STATED_SELECTOR = "struct<tags string, css_class string, pattern string, inside struct<tags string, css_class string>>"
+
+
+def check_patterns(spark: SparkSession, selectors: Iterable[Selector]) -> None:
+    """Raise ValueError unless every pattern is one that Spark, which uses Java's dialect, can read."""
+    for pattern in {step.pattern for selector in selectors for step in selector.chain()} - {None}:
+        try:
+            spark._jvm.java.util.regex.Pattern.compile(pattern)
+        except IllegalArgumentException as error:
+            raise ValueError(f"{pattern!r} is no regular expression") from error
+
 
 def parse_for(pages: DataFrame, selectors: Iterable[Selector]) -> DataFrame:
     """Parse pages, keeping only the tags and attributes that these selectors look at, and hrefs."""
@@ -69,12 +82,30 @@ def find_all(selector: Selector, within: Column | None = None) -> Column:
     """The selector's hits in the page, or inside the element `within`, each once in document order."""
     if selector.inside is None:
         return F.filter("elements" if within is None else descendants(within), selector.accepts)
-    per_scope = F.transform(
-        find_all(selector.inside, within), lambda scope: F.filter(descendants(scope), selector.accepts)["pos"]
-    )
+    return _find_inside(find_all(selector.inside, within), selector.accepts)
+
+
+def _find_inside(scopes: Column, accepts: Callable[[Column], Column]) -> Column:
+    per_scope = F.transform(scopes, lambda scope: F.filter(descendants(scope), accepts)["pos"])
     return F.transform(F.array_distinct(F.flatten(per_scope)), lambda pos: F.element_at("elements", pos))
 
 
+def find_stated(selector: Column, within: Column | None = None) -> Column:
+    """Like `find_all`, for a `STATED_SELECTOR` that may differ from row to row. Null finds nothing."""
+
+    def has_kind(stated: Column, element: Column) -> Column:
+        has_tag = F.array_contains(F.split(F.lower(stated["tags"]), " "), element["tag"])
+        return has_tag & (stated["css_class"].isNull() | F.array_contains(classes_of(element), stated["css_class"]))
+
+    def accepts(element: Column) -> Column:
+        pattern = selector["pattern"]
+        return has_kind(selector, element) & (pattern.isNull() | F.regexp_like(attribute_of(element, "href"), pattern))
+
+    elements, outer = F.col("elements") if within is None else descendants(within), selector["inside"]
+    scopes = F.filter(elements, lambda element: has_kind(outer, element))
+    return F.when(outer.isNull(), F.filter(elements, accepts)).otherwise(_find_inside(scopes, accepts))
+
+
 def find_first(selector: Selector, within: Column | None = None) -> Column:
     """The first hit in document order, or null."""
     return F.get(find_all(selector, within), 0)
@@ -89,6 +120,11 @@ def attribute_of(element: Column, attribute: str) -> Column:
     return element[attribute_field(attribute.lower())]
 
 
+def classes_of(element: Column) -> Column:
+    """The words of an element's class attribute; null if it has none."""
+    return F.regexp_extract_all(attribute_of(element, "class"), F.lit(f"[^{WHITE_SPACE}]+"), 0)
+
+
 def href_of(link: Column) -> Column:
     """A link's href as written: empty if it has none, null if there is no link."""
     return F.when(link.isNotNull(), F.coalesce(attribute_of(link, "href"), F.lit("")))

@@ -8,13 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from courseloom.functions.courses import GENERAL_AREAS, SOCIAL_AREAS, AreaKeywords, level_from_name, level_from_tag
+from courseloom.operators.feeds import Feed
 from courseloom.operators.selectors import Selector
+from courseloom.plans.builders import Builder
 
 HEADING = Selector("h2 h3 h4")
 
 # The addresses of course pages on sites that list their courses as bare links.
 COURSE_LINK_PATTERN = "/en/study/.*degree"
 
+# Stands for all the sources whose `layout` is no name but a declaration of their own, as JSON.
+OWN = "own"
+
 
 @dataclass(frozen=True, kw_only=True)
 class Layout:
@@ -23,18 +28,26 @@ class Layout:
     items           finds one element per course
     fallback        takes its place on a page where it finds nothing
     heading         the element inside an item that holds the name; if None, the item's link holds it
+    feed            instead of these three: the data in the page's scripts that lists the courses
+    builder         Python code that checks or mends what was read
     level           gives `level` and `years` from the course's name and the listing's tag
     areas           the keywords that decide the subject area
     prefix_length   how much of the name goes into the course code
     """
 
-    items: Selector
+    items: Selector | None = None
     fallback: Selector | None = None
     heading: Selector | None = None
+    feed: Feed | None = None
+    builder: Builder | None = None
     level: Callable[[Column, Column], Column]
     areas: AreaKeywords
     prefix_length: int
 
+    def __post_init__(self):
+        if bool(self.items) == bool(self.feed):
+            raise ValueError("a layout needs either items or a feed")
+
     @property
     def selectors(self) -> list[Selector]:
         return [selector for selector in (self.items, self.fallback, self.heading) if selector]
@@ -62,20 +75,52 @@ CARDS = Layout(
 
 BUILT_IN_LAYOUTS: Layouts = MappingProxyType({"links": LINKS, "cards": CARDS})
 
-# Sites with one table row per course. Not built in: it shows how a layout is added with `register`.
+# Two layouts that are not built in: one table row per course, and courses that a script holds as JSON.
 TABLE_ROWS = replace(CARDS, items=Selector("tr", css_class="offer"), fallback=None, heading=Selector("td"))
+SCRIPT_FEED = replace(CARDS, items=None, fallback=None, heading=None, feed=Feed())
 
 
 def register(name: str, layout: Layout, layouts: Layouts = BUILT_IN_LAYOUTS) -> Layouts:
     """A registry with one more layout. The given one stays as it is."""
-    if name in layouts:
+    if name in layouts or name == OWN:
         raise ValueError(f"a layout named {name!r} is already registered")
     return {**layouts, name: layout}
 
 
+def declared_layout(declaration: object) -> Layout:
+    """The layout that a JSON object declares; ValueError if it is malformed.
+
+    `items`, `fallback` and `heading` have the fields of a `Selector`, and `feed` those of a `Feed`. The other
+    columns are derived as by the built-in layout that `like` names, by default cards.
+    """
+    kinds = {"items": Selector, "fallback": Selector, "heading": Selector, "feed": Feed}
+    if not isinstance(declaration, dict) or declaration.keys() - {*kinds, "like"}:
+        raise ValueError(f"a layout is an object with some of the keys {', '.join(kinds)} and like")
+    if (like := declaration.get("like", "cards")) not in list(BUILT_IN_LAYOUTS):
+        raise ValueError(f"{like!r} is no built-in layout")
+    parts = {key: _declared(kind, declaration.get(key)) for key, kind in kinds.items()}
+    return replace(BUILT_IN_LAYOUTS[like], **parts)
+
+
+def _declared(kind: type, fields: object) -> Selector | Feed | None:
+    if fields is None:
+        return None
+    texts = [value for name, value in fields.items() if name != "inside"] if isinstance(fields, dict) else [None]
+    if not all(isinstance(text, str) and text.strip() for text in texts):
+        raise ValueError(f"{fields!r} must be an object of non-empty strings")
+    try:
+        return kind(**{name: _declared(kind, value) if name == "inside" else value for name, value in fields.items()})
+    except TypeError as error:
+        raise ValueError(f"{fields!r} lacks a field or has an unknown one") from error
+
+
+def has_layout(name: str) -> Column:
+    return F.col("layout").startswith("{") if name == OWN else F.col("layout") == name
+
+
 def by_layout(layouts: Layouts, expression: Callable[[Layout], Column]) -> Column:
     """The expression for whichever layout the row's `layout` column names."""
     chosen = F.when(F.lit(False), None)
     for name, layout in layouts.items():
-        chosen = chosen.when(F.col("layout") == name, expression(layout))
+        chosen = chosen.when(has_layout(name), expression(layout))
     return chosen

@@ -1,6 +1,6 @@
 """Filling gaps in the catalogue from what editors have entered elsewhere.
 
-Every model is scored on rows that are held out of its training, and logs that score.
+Every model is scored on rows that are held out of its training.
 """
 
 import logging
@@ -16,12 +16,18 @@ from courseloom.functions.times import in_utc
 from courseloom.operators.classifier import classify_texts
 from courseloom.operators.keyed import lookup
 from courseloom.schemas import COURSES, MODULES
-from courseloom.sources.scratch import materialise
+from courseloom.session import concurrently
+from courseloom.sources.scratch import materialise, temporary_tables
+from courseloom.sources.store import Changes, Upsert
 
 logger = logging.getLogger(__name__)
 
-# A name like "Law and Economics" is filed under its first subject, so later words count for less.
-AREA_WORD_DECAY = 0.75
+# A name like "Law and Economics" may be filed under its first subject, so that later words count for less.
+# Which of these factors holds is tried out on one in five of the training rows.
+WORD_DECAYS = (1.0, 2 / 3, 1 / 3)
+TRIAL_FOLDS = 5
+
+MODEL_SCORES = "model_scores"
 
 USABLE_HOURS = (1, 1000)
 
@@ -34,33 +40,55 @@ class Learned(NamedTuple):
 
     rows: DataFrame
     held_out_score: float | None
+    measure: str
+
+    def report(self) -> Changes:
+        """The change that records the score."""
+        score = F.lit(self.held_out_score).cast("double").alias("held_out_score")
+        row = self.rows.sparkSession.range(1, numPartitions=1).select(F.lit(self.measure).alias("measure"), score)
+        return {MODEL_SCORES: Upsert(row, ["measure"])}
 
 
-def _scored(rows: DataFrame, score: Column, description: str, *columns: Column | str) -> Learned:
+def _scored(rows: DataFrame, score: Column, measure: str, *columns: Column | str) -> Learned:
     observed = Observation()
     mean_score = F.avg(F.when(F.col("held_out"), score.cast("double"))).alias("score")
-    learned = Learned(materialise(rows.observe(observed, mean_score).select(*columns)), observed.get["score"])
-    logger.info("%s on the held-out rows: %s", description, learned.held_out_score)
+    learned = Learned(materialise(rows.observe(observed, mean_score).select(*columns)), observed.get["score"], measure)
+    logger.info("%s on the held-out rows: %s", measure, learned.held_out_score)
     return learned
 
 
-def _predict_from_names(courses: DataFrame, truth: Column, held_out_from: datetime, decay: float) -> DataFrame:
-    held_out = F.col("last_updated") >= in_utc(held_out_from)
+def _predict_from_names(courses: DataFrame, truth: Column, held_out: Column, decay: float) -> DataFrame:
     named = courses.withColumns({"text": name_key("degree_course_name"), "held_out": held_out, "truth": truth})
     predictions = classify_texts(named.select("text", F.when(~held_out, truth).alias("label")), decay)
     return lookup(named, predictions, "text").withColumn("correct", F.col("prediction") == F.col("truth"))
 
 
+def _best_decay(training: DataFrame, truth: Column) -> float:
+    on_trial = F.pmod(F.xxhash64(COURSES.key), F.lit(TRIAL_FOLDS)) == 0
+
+    def correct_with(decay: float) -> int:
+        with temporary_tables(training.sparkSession):
+            return _predict_from_names(training, truth, on_trial, decay).where("held_out AND correct").count()
+
+    return max(zip(concurrently(training.sparkSession, correct_with, WORD_DECAYS), WORD_DECAYS))[1]
+
+
+def _saved_since(time: datetime) -> Column:
+    return F.col("last_updated") >= in_utc(time)
+
+
 def predict_areas(courses: DataFrame, held_out_from: datetime) -> Learned:
     """Every course's area from its name, learnt from the decided courses saved before that time."""
-    predicted = _predict_from_names(courses, F.nullif("course_area", F.lit(OTHER)), held_out_from, AREA_WORD_DECAY)
+    truth, held_out = F.nullif("course_area", F.lit(OTHER)), _saved_since(held_out_from)
+    decay = _best_decay(courses.where(~held_out & truth.isNotNull()), truth)
+    predicted = _predict_from_names(courses, truth, held_out, decay)
     columns = COURSES.key, "held_out", F.col("prediction").alias("predicted_area"), "confidence"
     return _scored(predicted, F.col("correct"), "accuracy of course areas", *columns)
 
 
 def predict_languages(courses: DataFrame, held_out_from: datetime) -> Learned:
     """Every course's teaching language from its name, learnt from the courses saved before that time."""
-    predicted = _predict_from_names(courses, F.col("degree_course_language"), held_out_from, decay=1.0)
+    predicted = _predict_from_names(courses, F.col("degree_course_language"), _saved_since(held_out_from), decay=1.0)
     columns = COURSES.key, "held_out", F.col("prediction").alias("predicted_language")
     return _scored(predicted, F.col("correct"), "accuracy of course languages", *columns)
 

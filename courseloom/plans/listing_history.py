@@ -8,8 +8,16 @@ from courseloom.functions.text import name_key
 from courseloom.functions.times import utc_date
 from courseloom.operators.keyed import matching, union_all, unnest
 from courseloom.operators.sequences import Sequences
-from courseloom.plans.listings import FALLBACK, LISTING, NO_ITEMS, PRIMARY, identify, per_source, read_listing_pages
-from courseloom.plans.pages import latest_good_captures
+from courseloom.plans.listings import (
+    FALLBACK,
+    LISTING,
+    NO_ITEMS,
+    PRIMARY,
+    identify,
+    newest_pages,
+    per_source,
+    read_listing_pages,
+)
 from courseloom.plans.sites import Sites
 from courseloom.sources.scratch import materialise
 
@@ -118,7 +126,7 @@ def reconcile(sites: Sites, captures: DataFrame, courses: DataFrame) -> DataFram
 
     Universities without a good capture of any listing are left out: nothing is known about their offer.
     """
-    pages = materialise(read_listing_pages(sites, latest_good_captures(captures)).select(*LISTING, "courses"))
+    pages = materialise(newest_pages(read_listing_pages(sites, captures.where(is_good_capture())), "courses"))
     seen_universities = per_source(sites, pages, "university_id").select("university_id").distinct()
     key = ["university_id", name_key("degree_course_name").alias("name_key")]
     listed = identify(sites, unnest(pages, "courses"), per_tag=False).select(*key, "website_course").distinct()

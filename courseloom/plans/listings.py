@@ -3,27 +3,37 @@
 `read_listing_pages` parses each page in the task that read it and keeps only what its items say.
 All shuffles come after that, so page bodies, which are nearly all of the bytes, never
 cross the network, and an address with a third of all captures is parsed by all executors.
+Only sites with selectors of their own are joined to them first, as parsed pages.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions.captures import GOOD, capture_outcome, is_good_capture
+from courseloom.functions.captures import CAPTURE_ORDER, GOOD, capture_outcome, is_good_capture
 from courseloom.functions.courses import classify_area, code_prefix, code_suffix
 from courseloom.functions.text import clean_text
 from courseloom.functions.urls import is_unresolvable, resolve_url
-from courseloom.operators.keyed import lookup, unnest
+from courseloom.operators.feeds import Feed, field_of, scripts_of
+from courseloom.operators.keyed import latest_per_key, lookup, union_all, unnest
+from courseloom.operators.markup import parse_pages
 from courseloom.operators.selectors import (
     LINK,
+    STATED_SELECTOR,
+    Selector,
+    attribute_of,
     find_all,
     find_first,
+    find_stated,
     href_of,
     parse_for,
     raw_text_of,
     self_or_first,
     text_of,
 )
-from courseloom.plans.layouts import HEADING, Layout, by_layout
+from courseloom.plans.builders import BAD_HREF, built_items
+from courseloom.plans.layouts import HEADING, OWN, Layout, Layouts, by_layout
 from courseloom.plans.sites import Sites
 from courseloom.schemas import COURSE_FIELDS, SOURCE_WIDE_FIELDS
 from courseloom.sources.store import Changes, Upsert
@@ -38,70 +48,153 @@ COURSE_IDENTITY = ("source_name", "tag", "website_course", "degree_course_name")
 # What a parsed page is joined to its sources by.
 LISTING = ("url", "layout")
 
+# What a source states about all its courses.
+_STATED = ("university_id", "university_website", *SOURCE_WIDE_FIELDS)
 
-def _find_items(sites: Sites, captures: DataFrame, *columns: str) -> DataFrame:
-    """Parsed captures per `layout`, with their `items` and the `selector` that found them."""
-    pages = sites.route(captures).withColumn("outcome", capture_outcome())
-    usable_html = F.when(F.col("outcome") == GOOD, F.col("html")).alias("html")
-    selectors = [LINK, HEADING, *(selector for layout in sites.layouts.values() for selector in layout.selectors)]
-    parsed = parse_for(pages.select("capture_id", "url", *columns, "layouts", usable_html), selectors)
+_DECLARATION = f"items {STATED_SELECTOR}, fallback {STATED_SELECTOR}, heading {STATED_SELECTOR}"
+
+
+def _usable(captures: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the captures, which may include their `outcome`, and the `html` of the good ones."""
+    html = F.when(F.col("outcome") == GOOD, F.col("html")).alias("html")
+    return captures.withColumn("outcome", capture_outcome()).select("capture_id", "url", *columns, html)
 
-    primary = by_layout(sites.layouts, lambda layout: find_all(layout.items))
-    fallback = by_layout(sites.layouts, lambda layout: find_all(layout.fallback) if layout.fallback else F.array())
+
+def _with_items(pages: DataFrame, primary: Column, fallback: Column) -> DataFrame:
     has_primary = F.size("primary_items") > 0
     return (
-        parsed.withColumn("layout", F.explode("layouts"))
-        .withColumn("primary_items", primary)
+        pages.withColumn("primary_items", primary)
         .withColumn("items", F.when(has_primary, F.col("primary_items")).otherwise(fallback))
-        .withColumn("selector", F.when(has_primary, PRIMARY).when(F.size("items") > 0, FALLBACK).otherwise(NO_ITEMS))
+        .withColumn("selector", F.when(~has_primary & (F.size("items") > 0), FALLBACK).otherwise(PRIMARY))
     )
 
 
-def _read_items(layout: Layout) -> Column:
-    """Each item's number, its name and href (null if it lacks the element), and the `reason` to drop it, if any."""
+def _find_items(layouts: Layouts, routed: DataFrame, *columns: str, also: tuple[Selector, ...] = ()) -> DataFrame:
+    """Parsed captures per `layout`, with their `items` and the `selector` that found them."""
+
+    def hits(selector: Selector | None) -> Column:
+        return find_all(selector) if selector else F.slice("elements", 1, 0)
+
+    pages = _usable(routed, *columns, "layouts")
+    if feeds := [name for name, layout in layouts.items() if layout.feed]:
+        pages = pages.withColumn("scripts", F.when(F.arrays_overlap("layouts", F.lit(feeds)), scripts_of("html")))
+    selectors = [LINK, HEADING, *also, *(selector for layout in layouts.values() for selector in layout.selectors)]
+    return _with_items(
+        parse_for(pages, selectors).withColumn("layout", F.explode("layouts")),
+        primary=by_layout(layouts, lambda layout: hits(layout.items)),
+        fallback=by_layout(layouts, lambda layout: hits(layout.fallback)),
+    )
+
+
+def _entry(item_no: Column, **texts: Column) -> Column:
+    """One of READ_ITEMS, with null for the texts that are not given."""
+    fields = dict.fromkeys(["name", "href", "reason", "item_text"], F.lit(None).cast("string")) | texts
+    return F.struct(item_no.alias("item_no"), *(value.alias(name) for name, value in fields.items()))
+
+
+def _read_elements(heading_of: Callable[[Column], Column] | None) -> Column:
+    """The `items` as READ_ITEMS. Without `heading_of`, their links hold their names."""
 
     def locate(item: Column) -> Column:
-        heading = [find_first(layout.heading, item).alias("heading")] if layout.heading else []
+        heading = [heading_of(item).alias("heading")] if heading_of else []
         return F.struct(self_or_first(LINK, item).alias("link"), *heading)
 
     def read(parts: Column, index: Column) -> Column:
-        named_by = "heading" if layout.heading else "link"
+        named_by = "heading" if heading_of else "link"
         href = href_of(parts["link"])
-        reason = F.when(parts[named_by].isNull(), f"no_{named_by}").when(is_unresolvable(href), "bad_href")
-        name = raw_text_of(parts[named_by])
-        return F.struct((index + 1).alias("item_no"), name.alias("name"), href.alias("href"), reason.alias("reason"))
+        reason = F.when(parts[named_by].isNull(), f"no_{named_by}").when(is_unresolvable(href), BAD_HREF)
+        return _entry(index + 1, name=raw_text_of(parts[named_by]), href=href, reason=reason)
 
     return F.transform(F.transform("items", locate), read)
 
 
+def _read_feed(feed: Feed) -> Column:
+    """The feed in the page's `scripts` as READ_ITEMS."""
+
+    def read(entry: Column, index: Column) -> Column:
+        name, href = field_of(entry, feed.name_field), field_of(entry, feed.link_field)
+        reason = F.when(name.isNull(), "no_name").when(is_unresolvable(href), BAD_HREF)
+        return _entry(index + 1, name=name, href=href, reason=reason, item_text=entry)
+
+    scripts = F.col("scripts")
+    unreadable = F.array(_entry(F.lit(0), reason=F.lit("unreadable_feed")))
+    return F.coalesce(F.transform(feed.entries(scripts), read), F.when(feed.is_in(scripts), unreadable), F.array())
+
+
+def _read_items(layout: Layout) -> Column:
+    if layout.feed:
+        return _read_feed(layout.feed)
+    return _read_elements(layout.heading and (lambda item: find_first(layout.heading, item)))
+
+
+def _summarise(pages: DataFrame, *columns: Column | str) -> DataFrame:
+    """Keep only what the pages' `read_items` say."""
+
+    def as_dropped(item: Column) -> Column:
+        item_text = F.coalesce(item["item_text"], text_of(F.get("items", item["item_no"] - 1)))
+        return item.dropFields("name").withField("item_text", item_text)
+
+    usable = F.filter("read_items", lambda item: item["reason"].isNull())
+    faulty = F.filter("read_items", lambda item: item["reason"].isNotNull())
+    item_count = F.zeroifnull(F.array_max("read_items.item_no"))
+    return pages.select(
+        *("capture_id", "url", "fetched_at", "outcome", *columns, "layout"),
+        F.when(item_count > 0, F.col("selector")).otherwise(NO_ITEMS).alias("selector"),
+        item_count.alias("item_count"),
+        F.transform(usable, lambda item: item.dropFields("reason", "item_text")).alias("courses"),
+        F.transform(faulty, as_dropped).alias("dropped"),
+    )
+
+
+def read_pages(layouts: Layouts, routed: DataFrame, *columns: str, **links: Selector) -> DataFrame:
+    """Like `read_listing_pages`, for captures that name their `layouts`. Each of `links` adds its first hit's href."""
+    pages = _find_items(layouts, routed, "fetched_at", "outcome", *columns, also=tuple(links.values()))
+    pages = pages.withColumn("read_items", by_layout(layouts, _read_items))
+    if builders := {name: layout.builder for name, layout in layouts.items() if layout.builder}:
+        built = built_items(builders, F.col("layout"), F.when(F.col("outcome") == GOOD, F.col("read_items")))
+        pages = pages.withColumn("read_items", F.coalesce(built, "read_items"))
+    hrefs = (attribute_of(find_first(selector), "href").alias(name) for name, selector in links.items())
+    return _summarise(pages, *columns, *hrefs)
+
+
+def _read_by_own_selectors(sites: Sites, captures: DataFrame, *columns: str) -> DataFrame:
+    """Every site may have other selectors, so these are data that the parsed pages are joined to."""
+    declared = F.col("declared")
+
+    def heading_of(item: Column) -> Column:
+        heading = F.get(find_stated(declared["heading"], item), 0)
+        return F.when(declared["heading"].isNull(), self_or_first(LINK, item)).otherwise(heading)
+
+    parsed = parse_pages(_usable(sites.route(captures), "fetched_at", "outcome", *columns))
+    pages = lookup(parsed, sites.listings().select(*LISTING).distinct(), "url", "inner")
+    pages = pages.withColumn("declared", F.from_json("layout", _DECLARATION))
+    pages = _with_items(pages, find_stated(declared["items"]), find_stated(declared["fallback"]))
+    return _summarise(pages.withColumn("read_items", _read_elements(heading_of)), *columns)
+
+
 def read_listing_pages(sites: Sites, captures: DataFrame, *columns: str) -> DataFrame:
-    """What each capture shows under each layout that may apply to it. No shuffle, so repeats remain.
+    """What each capture shows under each layout that may apply to it. Repeats remain.
 
     Besides the capture's id, url, time, `outcome` and any further `columns` there are:
 
         selector, item_count   which selector found its items, and how many; a failed capture has none
         courses                the items that give a course: item_no, name, href
-        dropped                the others: item_no, href, reason, item_text
+        dropped                the others: item_no (0 for the whole page), href, reason, item_text
 
     Names and hrefs are as written, since most jobs shed the bulk of them as repeats before `identify`.
     """
+    parts = []
+    if named := [name for name in sites.layouts if name != OWN]:
+        shared = sites.only_layouts(*named)
+        parts.append(read_pages(shared.layouts, shared.route(captures), *columns))
+    if OWN in sites.layouts:
+        parts.append(_read_by_own_selectors(sites.only_layouts(OWN), captures, *columns))
+    return union_all(parts)
 
-    def as_dropped(item: Column) -> Column:
-        item_text = text_of(F.element_at("items", item["item_no"]))
-        return item.dropFields("name").withField("item_text", item_text)
 
-    usable = F.filter("read_items", lambda item: item["reason"].isNull())
-    faulty = F.filter("read_items", lambda item: item["reason"].isNotNull())
-    return (
-        _find_items(sites, captures, "fetched_at", "outcome", *columns)
-        .withColumn("read_items", by_layout(sites.layouts, _read_items))
-        .select(
-            *("capture_id", "url", "fetched_at", "outcome", *columns, "layout", "selector"),
-            F.size("items").alias("item_count"),
-            F.transform(usable, lambda item: item.dropFields("reason")).alias("courses"),
-            F.transform(faulty, as_dropped).alias("dropped"),
-        )
-    )
+def newest_pages(pages: DataFrame, *columns: str) -> DataFrame:
+    """These columns of the last of each listing's pages."""
+    return latest_per_key(pages.select(*LISTING, *CAPTURE_ORDER, *columns), LISTING, CAPTURE_ORDER).drop(*CAPTURE_ORDER)
 
 
 def per_source(sites: Sites, rows: DataFrame, *source_columns: str) -> DataFrame:
@@ -121,7 +214,7 @@ def selected_items(sites: Sites, captures: DataFrame) -> DataFrame:
             href_of(link).alias("href"),
         )
 
-    pages = _find_items(sites, captures).withColumn("items", F.transform("items", describe))
+    pages = _find_items(sites.layouts, sites.route(captures)).withColumn("items", F.transform("items", describe))
     items = unnest(per_source(sites, pages.select("capture_id", *LISTING, "selector", "items").distinct()), "items")
     return items.select("capture_id", "source_name", "item_no", "selector", "heading", "link_text", "href")
 
@@ -133,21 +226,24 @@ def quarantine_dropped(sites: Sites, pages: DataFrame) -> Changes:
     return {DROPPED_ITEMS: Upsert(dropped.select(*key, "reason", "item_text", "href"), key)}
 
 
+def _with_identity(items: DataFrame) -> DataFrame:
+    website_course = F.coalesce(resolve_url(F.col("university_website"), F.col("href")), F.lit(""))
+    return items.withColumns({"degree_course_name": clean_text("name"), "website_course": website_course})
+
+
 def identify(sites: Sites, items: DataFrame, per_tag: bool = True) -> DataFrame:
     """Give a listing's items, with their `name` and `href`, a `university_id` and the COURSE_IDENTITY columns."""
-    listed = lookup(items, sites.listings("university_id", "university_website", per_tag=per_tag), LISTING, "inner")
-    website_course = F.coalesce(resolve_url(F.col("university_website"), F.col("href")), F.lit(""))
-    return listed.withColumns({"degree_course_name": clean_text("name"), "website_course": website_course})
+    listings = sites.listings("university_id", "university_website", per_tag=per_tag)
+    return _with_identity(lookup(items, listings, LISTING, "inner"))
 
 
-def _with_course_fields(sites: Sites, courses: DataFrame) -> DataFrame:
-    """Complete rows with the columns of COURSE_IDENTITY to catalogue rows, with `layout` and `code_prefix`."""
-    stated = ["layout", "university_id", F.col("university_website").alias("website_university"), *SOURCE_WIDE_FIELDS]
-    name, layouts = F.col("degree_course_name"), sites.layouts
+def _with_derived_fields(layouts: Layouts, courses: DataFrame) -> DataFrame:
+    name = F.col("degree_course_name")
     level = by_layout(layouts, lambda layout: layout.level(name, F.col("tag")))
     prefix = code_prefix(F.col("university_id"), name, by_layout(layouts, lambda layout: F.lit(layout.prefix_length)))
-    return lookup(courses, sites.sources.select("source_name", *stated), "source_name").withColumns(
+    return courses.withColumns(
         {
+            "website_university": F.col("university_website"),
             "code_prefix": prefix,
             "degree_course_code": F.concat(prefix, code_suffix(*COURSE_IDENTITY)),
             "degree_course_type": level["level"],
@@ -157,13 +253,24 @@ def _with_course_fields(sites: Sites, courses: DataFrame) -> DataFrame:
     )
 
 
+def with_course_fields(sites: Sites, courses: DataFrame) -> DataFrame:
+    """Complete rows with the columns of COURSE_IDENTITY to catalogue rows, with `layout` and `code_prefix`."""
+    stated = sites.sources.select("source_name", "layout", *_STATED)
+    return _with_derived_fields(sites.layouts, lookup(courses, stated, "source_name"))
+
+
+def courses_of(layouts: Layouts, pages: DataFrame) -> DataFrame:
+    """One catalogue row for each of the `courses` of pages that have a `tag` and their source's columns."""
+    return _with_derived_fields(layouts, _with_identity(unnest(pages, "courses")))
+
+
 def course_sightings(sites: Sites, pages: DataFrame, item_limit: int | None = None) -> DataFrame:
     """One catalogue row per capture, source, tag and item. Dropped items use up an `item_limit` too."""
     if item_limit is not None:
         pages = pages.withColumn("courses", F.filter("courses", lambda course: course["item_no"] <= item_limit))
-    items = identify(sites, unnest(pages.select("capture_id", *LISTING, "courses").distinct(), "courses"))
-    courses = _with_course_fields(sites, items.select("capture_id", "item_no", *COURSE_IDENTITY))
-    return courses.select("capture_id", "source_name", "tag", "item_no", *COURSE_FIELDS)
+    pages = pages.select("capture_id", *LISTING, "courses").distinct()
+    listed = lookup(pages, sites.listings(*_STATED, per_tag=True), LISTING, "inner")
+    return courses_of(sites.layouts, listed).select("capture_id", "source_name", "tag", "item_no", *COURSE_FIELDS)
 
 
 def listed_items(pages: DataFrame) -> DataFrame:
@@ -179,14 +286,14 @@ def listed_items(pages: DataFrame) -> DataFrame:
 def distinct_courses(sites: Sites, pages: DataFrame) -> DataFrame:
     """One catalogue row per course, with its identity, `code_prefix`, `first_seen_at` and `last_seen_at`."""
     seen = F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")
-    return _with_course_fields(sites, identify(sites, listed_items(pages)).groupBy(*COURSE_IDENTITY).agg(*seen))
+    return with_course_fields(sites, identify(sites, listed_items(pages)).groupBy(*COURSE_IDENTITY).agg(*seen))
 
 
 def count_captures_per_course(sites: Sites, pages: DataFrame) -> DataFrame:
     """One catalogue row per course, with its identity, `layout` and the number of `captures` that show it."""
     items = identify(sites, unnest(pages.select("capture_id", *LISTING, "courses"), "courses"))
     counted = items.groupBy(*COURSE_IDENTITY).agg(F.count_distinct("capture_id").alias("captures"))
-    return _with_course_fields(sites, counted)
+    return with_course_fields(sites, counted)
 
 
 def resolved_links(sites: Sites, captures: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courseloom.functions.captures import CAPTURE_ORDER, GOOD, capture_outcome, is_good_capture
 from courseloom.functions.text import clean_text
 from courseloom.functions.urls import resolve_url, site_root
-from courseloom.operators.keyed import lookup, matching, unnest
+from courseloom.operators.keyed import flag_possible, lookup, matching, unnest
 from courseloom.operators.markup import parse_pages
 from courseloom.operators.selectors import (
     Selector,
@@ -20,7 +20,6 @@ from courseloom.operators.selectors import (
     raw_text_of,
     text_of,
 )
-from courseloom.sources.scratch import materialise
 from courseloom.sources.store import Changes, Upsert
 
 FAILED_CAPTURES = "failed_captures"
@@ -45,16 +44,23 @@ def quarantine_failed(outcomes: DataFrame) -> Changes:
     return {FAILED_CAPTURES: Upsert(failed.distinct(), ["capture_id"])}
 
 
-def latest_good_captures(captures: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """The rows of the last good capture of each address, or of each `url` that `among` has.
+def likely_latest(captures: DataFrame, among: DataFrame) -> DataFrame:
+    """The last good capture of each `url` that `among` has, and by chance a few other good captures.
 
-    The winners are picked without their bodies and written down, so that Spark knows their size
-    when it chooses how to join them to a second scan.
+    For work that is too costly to do on every capture. No body is shuffled to tell the others apart; the caller
+    does that by `CAPTURE_ORDER` on what it has read of them.
     """
-    latest = captures.where(is_good_capture()).groupBy("url").agg(F.max(F.struct(*CAPTURE_ORDER)).alias("latest"))
-    if among is not None:
-        latest = matching(latest, among.select("url").distinct(), "url")
-    return matching(captures, materialise(latest.select("latest.capture_id")), "capture_id")
+    good = captures.where(is_good_capture())
+    latest = good.groupBy("url").agg(F.max(F.struct(*CAPTURE_ORDER))["capture_id"].alias("capture_id"))
+    wanted = matching(latest, among.select("url").distinct(), "url")
+    return flag_possible(good, wanted, "capture_id", "is_likely").where("is_likely").drop("is_likely")
+
+
+def _without_repeats(captures: DataFrame, rows: DataFrame) -> DataFrame:
+    """One of `rows` per `capture_id`. Only those whose id may be repeated in `captures` are shuffled."""
+    repeated = captures.groupBy("capture_id").count().where(F.col("count") > 1)
+    flagged, may_repeat = flag_possible(rows, repeated, "capture_id", "may_repeat"), F.col("may_repeat")
+    return flagged.where(~may_repeat).union(flagged.where(may_repeat).dropDuplicates(["capture_id"])).drop("may_repeat")
 
 
 def element_table(captures: DataFrame, tags: Sequence[str] = LISTING_TAGS) -> DataFrame:
@@ -70,7 +76,7 @@ def element_table(captures: DataFrame, tags: Sequence[str] = LISTING_TAGS) -> Da
         )
 
     # A page is smaller than the table of its elements, so here repeats are removed before parsing.
-    pages = captures.where(is_good_capture()).select("capture_id", "html").dropDuplicates(["capture_id"])
+    pages = _without_repeats(captures, captures.where(is_good_capture()).select("capture_id", "html"))
     described = parse_pages(pages, tags).select("capture_id", F.inline(F.transform("elements", describe)))
     return described.withColumn("text", clean_text("text"))
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.captures import GOOD
 from courseloom.functions.times import in_utc, saved_time
-from courseloom.operators.keyed import count_children, lookup, matching
+from courseloom.operators.keyed import count_children, lookup, matching, not_matching
+from courseloom.plans.failures import faulty_layouts, raised_errors, without_layouts
 from courseloom.plans.listings import LISTING, distinct_courses, per_source, quarantine_dropped, read_listing_pages
 from courseloom.plans.pages import quarantine_failed
-from courseloom.plans.sites import FAILED, Sites
+from courseloom.plans.sites import FAILED, IGNORED, SKIPPED, Sites
 from courseloom.plans.statistics import catalogue_statistics
 from courseloom.plans.universities import NO_UNIVERSITY_NAME, described_universities
 from courseloom.schemas import COURSE_FIELDS, COURSES, UNIVERSITIES
@@ -21,6 +22,7 @@ from courseloom.sources.store import Changes, Snapshot, Store, Upsert
 
 logger = logging.getLogger(__name__)
 
+# The lasting log of all runs: how each source fared at each `run_at`.
 SOURCE_STATUS = "source_status"
 RUN_STATISTICS = "run_statistics"
 
@@ -36,47 +38,83 @@ def refresh(
     captures: DataFrame,
     run_time: datetime,
     stages: Sequence[Sequence[str]] | None = None,
+    retry: bool = False,
 ) -> Snapshot:
-    """Upsert the running sources' universities and courses, and record how each source fared.
+    """Upsert the running sources' universities and courses, and log how each source fared.
+
+    A source whose layout raises an error fails: its university is saved, but none of its courses. The others
+    go on. With `retry`, only the sources that the log has as failed take part.
 
     `stages` are groups of layouts that are committed one after the other; by default there is one
     with all of them. A run that was stopped skips its committed stages when it is started again with
     the same `run_time`. Course codes are stable, so repeating a finished run changes nothing either.
     """
     state, run = store.open(), in_utc(run_time).isoformat()
+    chosen = _failed_last_time(state, sites) if retry else sites
+    # All running sources have a say about a university, so it depends neither on the stages nor on retries.
+    universities = described_universities(sites, run_time)
     for stage in stages or [list(sites.layouts)]:
         saved = state.progress.get(_PROGRESS, {}).get(run, [])
         if pending := [layout for layout in stage if layout not in saved]:
-            state = _save_stage(state, sites, pending, captures, run_time, {_PROGRESS: {run: [*saved, *pending]}})
+            progress = {_PROGRESS: {run: [*saved, *pending]}}
+            state = _save_stage(state, chosen, pending, universities, captures, run_time, progress)
     return _finish(state)
 
 
+def _failed_last_time(state: Snapshot, sites: Sites) -> Sites:
+    if SOURCE_STATUS not in state:
+        raise ValueError("there is no earlier run to retry")
+    attempts = state[SOURCE_STATUS].where(~F.col("state").isin(IGNORED, SKIPPED))
+    last = attempts.groupBy("source_name").agg(F.max_by("state", "run_at").alias("state"))
+    return sites.only_sources(last.where(F.col("state") == FAILED))
+
+
 def set_aside(sites: Sites, pages: DataFrame) -> Changes:
     """The changes that quarantine the failed captures and dropped items of these listing pages."""
     listed = matching(pages, sites.listings().select(*LISTING).distinct(), LISTING)
     return {**quarantine_failed(listed), **quarantine_dropped(sites, pages)}
 
 
+def _build(running: Sites, captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the listing pages show, and the courses that follow. All of a layout's own code runs in here."""
+    pages = materialise(read_listing_pages(running, captures))
+    return pages, materialise(distinct_courses(running, pages).select("source_name", *COURSE_FIELDS))
+
+
 def _save_stage(
-    state: Snapshot, sites: Sites, layouts: Sequence[str], captures: DataFrame, run_time: datetime, progress: dict
+    state: Snapshot,
+    sites: Sites,
+    layouts: Sequence[str],
+    universities: DataFrame,
+    captures: DataFrame,
+    run_time: datetime,
+    progress: dict,
 ) -> Snapshot:
     running = sites.running().only_layouts(*layouts)
     in_stage = running.has_known_layout()
-    # All running sources have a say about a university, so the result does not depend on the stages.
     named = running.sources.where(in_stage).select(UNIVERSITIES.key).distinct()
-    universities = matching(described_universities(sites, run_time), named, UNIVERSITIES.key)
+    sources = sites.sources.where(in_stage | ~sites.has_known_layout()).withColumn("state", sites.why_left_out())
 
     with temporary_tables(state.store.spark):
-        pages = materialise(read_listing_pages(running, captures))
-        last_updated = saved_time(run_time).alias("last_updated")
-        courses = materialise(distinct_courses(running, pages).select("source_name", *COURSE_FIELDS, last_updated))
-        sources = sites.sources.where(in_stage | ~sites.has_known_layout()).withColumn("state", sites.why_left_out())
-        status, troubles = _source_status(sources, _capture_counts(running, pages), courses), Observation()
+        faults = {}
+        try:
+            pages, courses = _build(running, captures)
+        except Exception:
+            if not (faults := faulty_layouts(running, captures)):
+                raise
+            pages, courses = _build(without_layouts(running, faults), captures)
+        if (raised := raised_errors(running, pages, faults)) is None:
+            sources = sources.withColumn("raised", F.lit(None))
+        else:
+            sources, courses = lookup(sources, raised, "source_name"), not_matching(courses, raised, "source_name")
+
+        status, troubles = _source_status(sources, _capture_counts(running, pages), courses, run_time), Observation()
         trouble_counts = (F.count_if(F.col("state") == name).alias(name) for name in (FAILED, EMPTY))
+        saved = courses.select(*COURSE_FIELDS, saved_time(run_time).alias("last_updated"))
         changes = {
-            UNIVERSITIES.name: Upsert(universities, [UNIVERSITIES.key]),
-            COURSES.name: Upsert(courses.drop("source_name"), [COURSES.key]),
-            SOURCE_STATUS: Upsert(status.observe(troubles, *trouble_counts), ["source_name"]),
+            UNIVERSITIES.name: Upsert(matching(universities, named, UNIVERSITIES.key), [UNIVERSITIES.key]),
+            COURSES.name: Upsert(saved, [COURSES.key]),
+            SOURCE_STATUS: Upsert(status.observe(troubles, *trouble_counts), ["run_at", "source_name"]),
             **set_aside(running, pages),
         }
         state = state.store.commit(state, changes, progress)
@@ -94,14 +132,19 @@ def _capture_counts(sites: Sites, pages: DataFrame) -> DataFrame:
     return per_source(sites, per_listing).groupBy("source_name").agg(*counts)
 
 
-def _source_status(sources: DataFrame, capture_counts: DataFrame, courses: DataFrame) -> DataFrame:
-    """Complete the `state` of the sources, which is null for those that ran, and add their counts."""
-    status = lookup(sources.select("source_name", "university_id", "state"), capture_counts, "source_name").fillna(0)
-    return count_children(status, courses, "source_name", "courses_saved").withColumns(
-        {
-            "state": F.coalesce("state", F.when(F.col("courses_saved") > 0, SAVED).otherwise(EMPTY)),
-            "error": F.when(F.col("state") == FAILED, NO_UNIVERSITY_NAME),
-        }
+def _source_status(sources: DataFrame, capture_counts: DataFrame, courses: DataFrame, run_time: datetime) -> DataFrame:
+    """Complete the `state` of the sources, which is null for those that ran, by what they `raised` and saved."""
+    status = lookup(sources.select("source_name", "university_id", "state", "raised"), capture_counts, "source_name")
+    went_well = F.col("raised").isNull()
+    after_running = F.when(~went_well, FAILED).when(F.col("courses_saved") > 0, SAVED).otherwise(EMPTY)
+    return count_children(status, courses, "source_name", "courses_saved").select(
+        F.lit(in_utc(run_time)).alias("run_at"),
+        "source_name",
+        "university_id",
+        F.coalesce("state", after_running).alias("state"),
+        *(F.zeroifnull(F.when(went_well, F.col(name))).alias(name) for name in ("good_captures", "failed_captures")),
+        "courses_saved",
+        F.when(F.col("state") == FAILED, NO_UNIVERSITY_NAME).otherwise(F.col("raised")).alias("error"),
     )
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
+from courseloom.config import Config
 from courseloom.functions.payloads import is_json_object, parse_object, strings_in
 from courseloom.operators.keyed import count_children, lookup
-from courseloom.plans.layouts import BUILT_IN_LAYOUTS, Layouts
+from courseloom.operators.selectors import check_patterns
 from courseloom.plans.refresh import RUN_STATISTICS, refresh
 from courseloom.plans.sites import Sites
 from courseloom.plans.statistics import catalogue_statistics
@@ -33,43 +34,55 @@ class RunResult:
     exports: list[Export] = field(default_factory=list)
 
 
+def configured_sites(inputs: TableSet, config: Config) -> Sites:
+    """The registry with the configuration's layouts, and with its sources enabled if it names any."""
+    sites = Sites.of(inputs, config.layouts)
+    spark = sites.sources.sparkSession
+    check_patterns(spark, (selector for layout in config.layouts.values() for selector in layout.selectors))
+    if config.site_layouts:
+        sites = sites.declaring(spark.read.parquet(config.site_layouts))
+    is_named = config.universities is not None and ALL_SOURCES not in config.universities
+    return sites.enabling(config.universities) if is_named else sites
+
+
 def run(
     inputs: TableSet,
     store: Store,
-    export_root: str,
+    config: Config,
     run_time: datetime,
     *,
-    sources: Sequence[str] | None = None,
     export: str | None = None,
     clean: bool = False,
     statistics: bool = False,
     no_ingest: bool = False,
-    layouts: Layouts = BUILT_IN_LAYOUTS,
+    retry: bool = False,
+    report_path: str | None = None,
 ) -> RunResult:
-    """Open the store, ingest the captured pages, export and report.
-
-    sources      the names of the sources to run, instead of the enabled ones
-    export       "json", "csv", "excel" or "all"
-    clean        back up and empty the store first
-    statistics   report before ingesting too; on its own, only report
-    no_ingest    work with the catalogue as it is
+    """Open the store, ingest the captured pages of the configured sources, export and report.
+
+    export        "json", "csv", "excel" or "all"
+    clean         back up and empty the store first
+    statistics    report before ingesting too; on its own, only report
+    no_ingest     work with the catalogue as it is
+    retry         ingest only the sources that failed last time
+    report_path   a new folder for all rows of the final statistics
     """
+    # An unknown choice or a faulty layout is refused before anything is changed.
     if export is not None:
-        chosen_formats(export)  # refuses an unknown choice before anything is changed
+        chosen_formats(export)
+    only_report = statistics and export is None and not no_ingest
+    sites = None if only_report or no_ingest else configured_sites(inputs, config)
+
     backup = store.reset(run_time) if clean else None
     state = store.open()
     report = report_before = catalogue_statistics(state)
-    if statistics and export is None and not no_ingest:
-        return RunResult(report, backup=backup)
-
-    if not no_ingest:
-        sites = Sites.of(inputs, layouts)
-        if sources is not None and ALL_SOURCES not in sources:
-            sites = sites.enabling(sources)
-        state = refresh(store, sites, inputs["page_captures"], run_time)
+    if sites:
+        state = refresh(store, sites, inputs["page_captures"], run_time, retry=retry)
         report = state[RUN_STATISTICS]
-    exports = export_catalogue(store.spark, state, export_root, export, run_time) if export else []
-    return RunResult(report, report_before if statistics else None, backup, exports)
+    exports = export_catalogue(store.spark, state, config.export_path, export, run_time) if export else []
+    if report_path:
+        report.write.parquet(report_path)
+    return RunResult(report, report_before if statistics and not only_report else None, backup, exports)
 
 
 def _config_state() -> Column:

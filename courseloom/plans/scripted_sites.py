@@ -1,26 +1,22 @@
-"""Sites that build their listings with scripts, so that a plain fetch shows no items."""
+"""Which sites build their listings with scripts, so that a plain fetch shows no items."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseloom.functions.captures import is_good_capture
-from courseloom.functions.payloads import parse_object
-from courseloom.functions.urls import is_unresolvable
+from courseloom.operators.keyed import lookup
 from courseloom.plans.listings import LISTING, per_source, read_listing_pages
 from courseloom.plans.sites import Sites
-from courseloom.schemas import TEXT, struct_of
 
 FETCH_MODES = ("http", "browser")
 
-_SCRIPT = r"(?is)<script\b[^>]*+>(.*?)(?:</script|\z)"
-_FLAT_JSON_OBJECT = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
-
 
 def advise_fetch_modes(sites: Sites, captures: DataFrame) -> DataFrame:
-    """Per source and fetch mode, its good captures and how many showed items, and the `advice` that follows.
+    """For every source and per fetch mode, its good captures and how many showed items, and the `advice` that follows.
 
     "http" if at least half of its plain fetches show items; else "browser" if a browser fetch did,
-    "try_browser" if none was made, and "check_selectors" if even a browser finds nothing.
+    "try_browser" if none was made, and "check_selectors" if even a browser finds nothing. Where there is nothing
+    to go by, it is "unknown_layout", whose pages are not read, or "no_good_capture".
     """
     pages = read_listing_pages(sites, captures.where(is_good_capture()), "fetch_mode")
     pages = pages.select("capture_id", *LISTING, "fetch_mode", "item_count").distinct()
@@ -30,28 +26,13 @@ def advise_fetch_modes(sites: Sites, captures: DataFrame) -> DataFrame:
         counts.append(F.count_if(in_mode).alias(f"{mode}_captures"))
         counts.append(F.count_if(in_mode & (F.col("item_count") > 0)).alias(f"{mode}_with_items"))
     advice = (
-        F.when(F.try_divide("http_with_items", "http_captures") >= 0.5, "http")
+        F.when(~sites.has_known_layout(), "unknown_layout")
+        .when(F.col("http_captures") + F.col("browser_captures") == 0, "no_good_capture")
+        .when(F.try_divide("http_with_items", "http_captures") >= 0.5, "http")
         .when(F.col("browser_with_items") > 0, "browser")
         .when(F.col("browser_captures") == 0, "try_browser")
         .otherwise("check_selectors")
     )
-    return per_source(sites, pages).groupBy("source_name").agg(*counts).withColumn("advice", advice)
-
-
-def read_embedded_listings(sites: Sites, captures: DataFrame, name_field: str, link_field: str) -> DataFrame:
-    """Like `read_listing_pages`, but the `courses` come from the data that a page's scripts would render.
-
-    Every innermost JSON object of a script that has `name_field` is a course, so no browser is needed.
-    """
-    declared = struct_of(**{name_field: TEXT, link_field: TEXT})
-
-    def objects_in(script: Column) -> Column:
-        texts = F.regexp_extract_all(script, F.lit(_FLAT_JSON_OBJECT), 0)
-        return F.transform(texts, lambda text: parse_object(text, declared).cast("struct<name: string, href: string>"))
-
-    def is_course(found: Column) -> Column:
-        return found["name"].isNotNull() & (found["href"].isNull() | ~is_unresolvable(found["href"]))
-
-    objects = F.flatten(F.transform(F.regexp_extract_all("html", F.lit(_SCRIPT), 1), objects_in))
-    pages = sites.route(captures.where(is_good_capture())).withColumn("courses", F.filter(objects, is_course))
-    return pages.select("capture_id", "url", "fetched_at", "courses", F.explode("layouts").alias("layout"))
+    counted = per_source(sites, pages).groupBy("source_name").agg(*counts)
+    every_source = lookup(sites.sources.select("source_name", "layout"), counted, "source_name").fillna(0)
+    return every_source.withColumn("advice", advice).drop("layout")

@@ -1,34 +1,44 @@
-"""Proposing selectors for a site from its newest pages, without knowing its layout.
+"""Learning a site's selectors from its newest pages, without knowing its layout.
 
-Any short element may hold a course name, and any element around it may be the item. Each such
-reading of a site is scored by its items whose name is made of words that stored course names use.
-Navigation, buttons and wrappers lose: they have no such names, or only one.
+Any element may hold a course name, and any element around it may be the item. Each such reading of a site is
+scored by its items whose name is made of words that stored course names use. Navigation, buttons and wrappers
+lose: they have no such names, or only one.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.functions.text import WHITE_SPACE, words
-from courseloom.operators.keyed import flag_matching, latest_per_key, lookup, matching
+from courseloom.functions.captures import CAPTURE_ORDER
+from courseloom.functions.text import name_key, words
+from courseloom.operators.keyed import flag_matching, latest_per_key, lookup, matching, unnest
 from courseloom.operators.markup import parse_pages
-from courseloom.operators.selectors import LINK, attribute_of, self_or_first, text_of
-from courseloom.plans.pages import latest_good_captures
+from courseloom.operators.selectors import (
+    LINK,
+    STATED_SELECTOR,
+    attribute_of,
+    classes_of,
+    descendants,
+    raw_text_of,
+    self_or_first,
+)
+from courseloom.plans.listings import identify, newest_pages, read_listing_pages
+from courseloom.plans.pages import likely_latest
 from courseloom.plans.sites import Sites
 from courseloom.sources.scratch import materialise
 
-# An element whose text is broken by more tags than this is a container, not a name.
-MOST_NAME_PIECES = 8
-
-# What an item without a recognised name costs a reading, where one with such a name earns 1.
-MISS_PENALTY = 0.5
+# What an item earns its reading: one with a recognised name, more if that very name is stored, and one without.
+RECOGNISED, STORED, MISSED = 1.0, 1.5, -0.5
 
-# A class outlives a change of addresses, so a reading by a word in the href has to be clearly better.
-HREF_WORD_DISCOUNT = 0.6
+# A class says what an element is for, and outlives changes of address and nesting. Other ways to select an item
+# have to be clearly better.
+BY_CLASS, BY_HREF_WORD, BY_PARENT_CLASS, BY_PARENT, BY_TAG = 1.0, 0.6, 0.5, 0.45, 0.4
 
 # The selector of the item itself.
 ITSELF = ":scope"
 
-_READING = ["item_tag", "item_class", "href_word", "name_kind"]
+_READING = ["selector", "name_kind"]
 
 
 def _kind(tag: Column) -> Column:
@@ -36,82 +46,116 @@ def _kind(tag: Column) -> Column:
     return F.regexp_replace(tag, "^h[1-6]$", "heading")
 
 
-def _candidate_items(pages: DataFrame) -> DataFrame:
+def _parent_places() -> Column:
+    """For each of the `elements`, the `pos` of the one right around it; null at the top."""
+
+    def children(among: Column, depth: Column, parent: Column) -> Column:
+        own = F.filter(among, lambda each: each["depth"] == depth)
+        return F.transform(own, lambda child: F.struct(child["pos"].alias("pos"), parent.alias("parent")))
+
+    nested = F.transform("elements", lambda outer: children(descendants(outer), outer["depth"] + 1, outer["pos"]))
+    topmost = children(F.col("elements"), F.lit(0), F.lit(None).cast("int"))
+    return F.sort_array(F.concat(topmost, F.flatten(nested)))["parent"]
+
+
+def _ways_to_select(item: Column, parent: Column) -> Column:
+    """The selectors that find an item, each with its `weight`."""
+
+    def way(weight: float, **fields: Column) -> Column:
+        stated = F.struct(item["tag"], *(fields.get(name, F.lit(None)) for name in ("css_class", "pattern", "inside")))
+        return F.struct(stated.cast(STATED_SELECTOR).alias("selector"), F.lit(weight).alias("weight"))
+
+    def each_of(marks: Column, way_by) -> Column:
+        return F.transform(F.coalesce(F.array_distinct(marks), F.array()), way_by)
+
+    href_words = F.regexp_extract_all(attribute_of(item, "href"), F.lit("[A-Za-z]{3,}"), 0)
+    return F.concat(
+        each_of(classes_of(item), lambda name: way(BY_CLASS, css_class=name)),
+        each_of(href_words, lambda word: way(BY_HREF_WORD, pattern=word)),
+        each_of(classes_of(parent), lambda name: way(BY_PARENT_CLASS, inside=F.struct(parent["tag"], name))),
+        each_of(F.split(parent["tag"], " "), lambda tag: way(BY_PARENT, inside=F.struct(tag, F.lit(None)))),
+        F.array(way(BY_TAG)),
+    )
+
+
+def _candidate_items(pages: DataFrame, longest_name: int) -> DataFrame:
     """One row for each possible item and each kind of element inside it, with the first such element's text.
 
     An element is the first of its kind only in the items that began after the previous one of that
-    kind did. So each element is looked at once per kind, not once per element of the page.
+    kind did. So each element is looked at once per kind, not once per element of the page. A text beyond
+    `longest_name` is that of a container; it counts as a miss, and is not carried along.
     """
 
     def items_named_by(entry: Column, index: Column) -> Column:
-        name, before = F.element_at("elements", entry["pos"]), F.get("by_kind", index - 1)
+        before = F.get("by_kind", index - 1)
         since = F.when(before["kind"] == entry["kind"], before["pos"]).otherwise(1)
 
         def may_be_item(item: Column) -> Column:
-            around = (item["end_pos"] >= entry["pos"]) & attribute_of(item, "class").isNotNull()
-            return F.when(item["pos"] == entry["pos"], LINK.accepts(item)).otherwise(around)
+            return F.when(item["pos"] == entry["pos"], LINK.accepts(item)).otherwise(item["end_pos"] >= entry["pos"])
 
         def describe(item: Column) -> Column:
             return F.struct(
                 item.alias("item"),
-                F.when(item["pos"] == entry["pos"], ITSELF).otherwise(name["tag"]).alias("tag"),
-                text_of(name).alias("name"),
+                F.element_at("elements", F.element_at("parents", item["pos"])).alias("parent"),
+                F.when(item["pos"] == entry["pos"], ITSELF).otherwise(entry["tag"]).alias("tag"),
+                F.when(F.length(entry["name"]) <= longest_name, entry["name"]).otherwise("").alias("name"),
                 self_or_first(LINK, item).isNotNull().alias("has_link"),
             )
 
         items = F.filter(F.slice("elements", since, entry["pos"] - since + 1), may_be_item)
-        is_short = name["text_count"].between(1, MOST_NAME_PIECES)
-        return F.when(is_short, F.transform(items, describe)).otherwise(F.array())
+        return F.when(entry["name"] != "", F.transform(items, describe)).otherwise(F.array())
+
+    def as_entry(element: Column) -> Column:
+        name = F.left(name_key(raw_text_of(element)), F.lit(longest_name + 1)).alias("name")
+        return F.struct(_kind(element["tag"]).alias("kind"), *(element[key].alias(key) for key in ("pos", "tag")), name)
 
-    entries = F.transform("elements", lambda each: F.struct(_kind(each["tag"]).alias("kind"), each["pos"].alias("pos")))
-    parsed = parse_pages(pages.select("url", "html")).withColumn("by_kind", F.sort_array(entries))
-    return parsed.select("url", F.inline(F.flatten(F.transform("by_kind", items_named_by)))).distinct()
+    parsed = parse_pages(pages.select("url", F.struct(*CAPTURE_ORDER).alias("place"), "html"))
+    by_kind = F.sort_array(F.transform("elements", as_entry))
+    parsed = parsed.withColumns({"by_kind": by_kind, "parents": _parent_places()})
+    return parsed.select("url", "place", F.inline(F.flatten(F.transform("by_kind", items_named_by)))).distinct()
 
 
-def _recognised(names: DataFrame, courses: DataFrame) -> DataFrame:
-    """The distinct names of which more than half is written in words that stored course names have."""
-    vocabulary = courses.select(F.explode(words(F.upper("degree_course_name"))).alias("word")).distinct()
-    name_words = names.distinct().select("name", F.explode(words(F.upper("name"))).alias("word"))
+def _recognised(names: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct names of which more than half is written in the words of stored names, with what they earn."""
+    vocabulary = stored.select(F.explode(words("name")).alias("word")).distinct()
+    name_words = names.distinct().select("name", F.explode(words("name")).alias("word"))
     known = matching(name_words, vocabulary, "word").groupBy("name").agg(F.sum(F.length("word") + 1).alias("known"))
-    return known.where(2 * F.col("known") > F.length("name"))
+    recognised = flag_matching(known.where(2 * F.col("known") > F.length("name")), stored, "name", "is_stored")
+    return recognised.select("name", F.when(F.col("is_stored"), STORED).otherwise(RECOGNISED).alias("earned"))
 
 
-def _readings(items: DataFrame) -> DataFrame:
-    """Each candidate once for every way to select it: by one of its classes, or by a word in its href."""
-    item = F.col("item")
-    classes = F.regexp_extract_all(attribute_of(item, "class"), F.lit(f"[^{WHITE_SPACE}]+"), 0)
-    href_words = F.regexp_extract_all(attribute_of(item, "href"), F.lit("[A-Za-z]{3,}"), 0)
-    ways = F.stack(F.lit(2), F.lit(True), classes, F.lit(False), href_words).alias("by_class", "marks")
-    return items.select("*", ways).withColumn("mark", F.explode(F.array_distinct("marks"))).withColumns(
-        {
-            "item_tag": item["tag"],
-            "item_class": F.when(F.col("by_class"), F.col("mark")),
-            "href_word": F.when(~F.col("by_class"), F.col("mark")),
-            "name_kind": _kind(F.col("tag")),
-        }
-    )
+def _as_css(selector: Column) -> Column:
+    def step(stated: Column) -> Column:
+        return F.nullif(F.concat_ws(".", stated["tags"], stated["css_class"]), F.lit(""))
+
+    by_href = F.concat(F.lit('[href*="'), selector["pattern"], F.lit('"]'))
+    return F.concat_ws("", F.concat_ws(" ", step(selector["inside"]), step(selector)), by_href)
 
 
 def propose_selectors(sites: Sites, captures: DataFrame, courses: DataFrame) -> DataFrame:
-    """For every source, the CSS selectors that read its listings best; null if none finds a course name.
+    """For every source, the selectors that read its listings best; null if none finds a course name.
 
+    They are given as CSS for people, and as a `declaration` for the configuration and `Sites.declaring`.
     `items` is what the item selector finds with a name, `recognised_names` how many of those look like
     course names. Of equally good readings, the one that does best across all sites is proposed.
     """
-    listings = sites.listing_urls.select("source_name", "url").distinct()
-    items = materialise(_candidate_items(latest_good_captures(captures, among=listings)))
-    items = flag_matching(items, _recognised(items.select("name"), courses), "name", "recognised")
-
-    recognised, missed = F.count_if("recognised"), F.count_if(~F.col("recognised"))
-    weight = F.when(F.col("href_word").isNull(), 1).otherwise(HREF_WORD_DISCOUNT)
+    listings = matching(sites.listing_urls.select("source_name", "url").distinct(), sites.sources, "source_name")
+    stored = materialise(courses.select(name_key("degree_course_name").alias("name")).distinct())
+    longest_name = 2 * (stored.agg(F.max(F.length("name"))).first()[0] or 0)
+    items = materialise(_candidate_items(likely_latest(captures, among=listings), longest_name))
+    newest = matching(items, items.groupBy("url").agg(F.max("place").alias("place")), ["url", "place"])
+    judged = lookup(newest, _recognised(items.select("name"), stored), "name")
+
+    ways = F.inline(_ways_to_select(F.col("item"), F.col("parent")))
     readings = materialise(
-        lookup(_readings(items), listings, "url", "inner")
+        lookup(judged, listings, "url", "inner")
+        .select("source_name", "tag", _kind(F.col("tag")).alias("name_kind"), "earned", "has_link", ways)
         .groupBy("source_name", *_READING)
         .agg(
             F.count("*").alias("items"),
-            recognised.alias("recognised_names"),
-            (weight * (recognised - MISS_PENALTY * missed)).alias("score"),
-            F.array_join(F.sort_array(F.collect_set("tag")), ", ").alias("name_selector"),
+            F.count("earned").alias("recognised_names"),
+            (F.max("weight") * F.sum(F.coalesce("earned", F.lit(MISSED)))).alias("score"),
+            F.sort_array(F.collect_set("tag")).alias("name_tags"),
             F.some("has_link").alias("has_link"),
         )
         .where(F.col("score") > 0)
@@ -119,13 +163,28 @@ def propose_selectors(sites: Sites, captures: DataFrame, courses: DataFrame) ->
     overall = readings.groupBy(_READING).agg(F.sum("recognised_names").alias("overall"))
     best = latest_per_key(lookup(readings, overall, _READING), "source_name", ["score", "overall", *_READING])
 
-    mark = F.coalesce(F.concat(F.lit("."), "item_class"), F.format_string('[href*="%s"]', "href_word"))
+    selector, is_learnt = F.col("selector"), F.col("selector").isNotNull()
+    heading = F.when(F.col("name_kind") != ITSELF, F.struct(F.array_join("name_tags", " ").alias("tags")))
     return lookup(sites.sources, best, "source_name").select(
         "source_name",
         "layout",
-        F.concat("item_tag", mark).alias("item_selector"),
-        "name_selector",
-        F.when(F.col("item_tag") == "a", ITSELF).when(F.col("has_link"), "a").alias("link_selector"),
+        F.when(is_learnt, _as_css(selector)).alias("item_selector"),
+        F.array_join("name_tags", ", ").alias("name_selector"),
+        F.when(selector["tags"] == "a", ITSELF).when(F.col("has_link"), "a").alias("link_selector"),
         F.zeroifnull("items").alias("items"),
         F.zeroifnull("recognised_names").alias("recognised_names"),
+        F.when(is_learnt, F.to_json(F.struct(selector.alias("items"), heading.alias("heading")))).alias("declaration"),
     )
+
+
+def courses_by_declarations(sites: Sites, declared: DataFrame, captures: DataFrame, courses: DataFrame) -> DataFrame:
+    """What the sources list now by their `declaration`s alone, and whether each name is `known` at its university."""
+    own = replace(sites, layouts={}).declaring(declared)
+    pages = newest_pages(read_listing_pages(own, likely_latest(captures, among=own.listing_urls)), "courses")
+    items = identify(own, unnest(pages, "courses"), per_tag=False)
+    listed = items.select("source_name", "degree_course_name", "website_course", "university_id").distinct()
+
+    key = name_key("degree_course_name").alias("name_key")
+    stored = courses.select("university_id", key).distinct()
+    flagged = flag_matching(listed.select("*", key), stored, stored.columns, "known")
+    return flagged.where(F.col("degree_course_name") != "").drop(*stored.columns)

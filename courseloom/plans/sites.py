@@ -9,12 +9,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.operators.keyed import lookup
-from courseloom.plans.layouts import BUILT_IN_LAYOUTS, Layouts
+from courseloom.operators.keyed import lookup, matching
+from courseloom.plans.layouts import BUILT_IN_LAYOUTS, CARDS, OWN, Layouts, has_layout
 from courseloom.sources.tables import TableSet
 
-# A listing is broadcast as a hash and a layout name, so this many come to less than 100 MB.
-MOST_BROADCAST_LISTINGS = 1_000_000
+# The listings are broadcast as a set of layout names per slot, which comes to about 100 MB at most.
+ROUTING_SLOTS = 1 << 20
 
 IGNORED, SKIPPED, FAILED = "ignored", "skipped", "failed"
 
@@ -34,12 +34,26 @@ class Sites:
     def only_layouts(self, *names: str) -> Self:
         return replace(self, layouts={name: self.layouts[name] for name in names})
 
+    def only_sources(self, chosen: DataFrame) -> Self:
+        """As if the registry held just the distinct `source_name`s of this table."""
+        return replace(self, sources=matching(self.sources, chosen, "source_name"))
+
     def enabling(self, source_names: Collection[str]) -> Self:
         """The same sites with exactly these sources enabled. Unknown names are ignored."""
         return replace(self, sources=self.sources.withColumn("enabled", F.col("source_name").isin(list(source_names))))
 
+    def declaring(self, site_layouts: DataFrame) -> Self:
+        """Read each `source_name` of this table by the selectors of its own `declaration`, if not null.
+
+        Their other columns are derived as for cards. There may be as many declarations as sites.
+        """
+        declared = lookup(self.sources, site_layouts.select("source_name", "declaration"), "source_name")
+        sources = declared.withColumn("layout", F.coalesce("declaration", "layout")).drop("declaration")
+        return replace(self, sources=sources, layouts={**self.layouts, OWN: CARDS})
+
     def has_known_layout(self) -> Column:
-        return F.col("layout").isin(list(self.layouts))
+        is_named = F.col("layout").isin([name for name in self.layouts if name != OWN])
+        return is_named | has_layout(OWN) if OWN in self.layouts else is_named
 
     def _needs_for_running(self) -> dict[str, Column]:
         """What a source needs in order to run, each under the state of a source that lacks it."""
@@ -63,13 +77,11 @@ class Sites:
     def route(self, captures: DataFrame) -> DataFrame:
         """Add the `layouts` under which each capture is worth reading, without shuffling any body.
 
-        If the listings are counted to be few they are broadcast, and unlisted captures are dropped
-        here. Otherwise every capture is read under every layout, and the join with `listings` that
-        follows the parsing keeps what is wanted.
+        Addresses share a fixed number of slots, and captures of an empty slot are dropped here. Sharing a slot
+        only costs a parse: the join with `listings` that follows keeps what is wanted.
         """
-        if self.listing_urls.count() > MOST_BROADCAST_LISTINGS:
-            return captures.withColumn("layouts", F.lit(list(self.layouts)))
+        slot = F.pmod(F.xxhash64("url"), F.lit(ROUTING_SLOTS))
         listed = lookup(self.listing_urls, self.sources.where(self.has_known_layout()), "source_name", "inner")
-        by_url = listed.groupBy(F.xxhash64("url").alias("url_hash"))
-        wanted = F.broadcast(by_url.agg(F.collect_set("layout").alias("layouts")))
-        return captures.join(wanted, F.xxhash64("url") == F.col("url_hash")).drop("url_hash")
+        names = F.collect_set(F.when(has_layout(OWN), OWN).otherwise(F.col("layout"))).alias("layouts")
+        wanted = F.broadcast(listed.groupBy(slot.alias("slot")).agg(names))
+        return captures.join(wanted, slot == F.col("slot")).drop("slot")

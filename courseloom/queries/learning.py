@@ -7,26 +7,43 @@ from pyspark.sql import functions as F
 
 from courseloom.plans import learning, selector_learning, themes
 from courseloom.plans.sites import Sites
+from courseloom.queries.workspace import written
+from courseloom.sources.scratch import materialise
+from courseloom.sources.store import Store
 from courseloom.sources.tables import Tables
 
 # Courses saved from this time on are held out of the training, to score the models on.
 HELD_OUT_FROM = datetime(2024, 11, 1, tzinfo=UTC)
 
 
-def learn_course_area(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
+def _reported(tables: Tables, learned: learning.Learned, store: Store | None) -> DataFrame:
+    """The predictions, once their held-out score is in the table `model_scores` of this store or a new one."""
+    written(tables, learned.report(), store)
+    return learned.rows
+
+
+def learn_course_area(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM, report_to: Store | None = None
+) -> DataFrame:
     """An area for every course, learnt from editors' entries, so that names without a keyword get one too."""
-    return learning.predict_areas(Tables(spark, data_dir)["degree_courses"], held_out_from).rows
+    tables = Tables(spark, data_dir)
+    return _reported(tables, learning.predict_areas(tables["degree_courses"], held_out_from), report_to)
 
 
-def learn_course_language(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
+def learn_course_language(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM, report_to: Store | None = None
+) -> DataFrame:
     """Every course's teaching language, detected from its name instead of assumed for its whole site."""
-    return learning.predict_languages(Tables(spark, data_dir)["degree_courses"], held_out_from).rows
+    tables = Tables(spark, data_dir)
+    return _reported(tables, learning.predict_languages(tables["degree_courses"], held_out_from), report_to)
 
 
-def impute_module_hours(spark: SparkSession, data_dir: str, held_out_ending: str = "7") -> DataFrame:
+def impute_module_hours(
+    spark: SparkSession, data_dir: str, held_out_ending: str = "7", report_to: Store | None = None
+) -> DataFrame:
     """Teaching hours for the modules that lack plausible ones. Codes with a given ending are held out."""
-    held_out = F.col("learning_code").endswith(held_out_ending)
-    return learning.predict_hours(Tables(spark, data_dir)["learning_modules"], held_out).rows
+    tables, held_out = Tables(spark, data_dir), F.col("learning_code").endswith(held_out_ending)
+    return _reported(tables, learning.predict_hours(tables["learning_modules"], held_out), report_to)
 
 
 def group_unclassified_courses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +55,16 @@ def learn_item_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item, name and link selectors for every site, proposed from its newest pages and the stored names."""
     tables = Tables(spark, data_dir)
     return selector_learning.propose_selectors(Sites.of(tables), tables["page_captures"], tables["degree_courses"])
+
+
+def learnt_layout_courses(spark: SparkSession, data_dir: str, report_to: Store | None = None) -> DataFrame:
+    """What every site lists now, read by a layout learnt for it. Sites for which none is learnt are written down."""
+    tables = Tables(spark, data_dir)
+    sites, captures, courses = Sites.of(tables), tables["page_captures"], tables["degree_courses"]
+    proposed = materialise(selector_learning.propose_selectors(sites, captures, courses))
+    changes = {
+        "site_layouts": proposed.select("source_name", "declaration").dropna(),
+        "sources_without_layout": proposed.where(F.col("declaration").isNull()).select("source_name"),
+    }
+    layouts = written(tables, changes, report_to)["site_layouts"]
+    return selector_learning.courses_by_declarations(sites, layouts, captures, courses)

@@ -1,15 +1,20 @@
 """The courses that the listing pages show. All sources of a known layout count here, enabled or not."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from courseloom.operators.feeds import Feed
 from courseloom.plans import listings
-from courseloom.plans.layouts import CARDS, TABLE_ROWS, register
+from courseloom.plans.layouts import SCRIPT_FEED, TABLE_ROWS, register
 from courseloom.plans.listings import COURSE_IDENTITY, DROPPED_ITEMS, read_listing_pages
-from courseloom.plans.scripted_sites import read_embedded_listings
+from courseloom.plans.pagination import follow_listings
 from courseloom.plans.sites import Sites
 from courseloom.plans.statistics import count_by_area
 from courseloom.queries.workspace import written
 from courseloom.schemas import COURSE_FIELDS
+from courseloom.sources.scratch import materialise
+from courseloom.sources.store import Store
 from courseloom.sources.tables import Tables
 
 
@@ -72,16 +77,23 @@ def custom_layout_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return courses.select(*COURSE_IDENTITY, "layout", "degree_course_type", "course_area", "captures")
 
 
-def embedded_feed_courses(
-    spark: SparkSession, data_dir: str, name_field: str = "title", link_field: str = "path"
-) -> DataFrame:
-    """The courses of the feed sites, read from the JSON in their scripts and classified like cards."""
+def embedded_feed_courses(spark: SparkSession, data_dir: str, feed: Feed = SCRIPT_FEED.feed) -> DataFrame:
+    """The courses of the feed sites, from the JSON in their scripts. Unreadable feeds and entries are set aside."""
     tables = Tables(spark, data_dir)
-    sites = Sites.of(tables, {"feed": CARDS})
-    pages = read_embedded_listings(sites, tables["page_captures"], name_field, link_field)
+    sites = Sites.of(tables, {"feed": replace(SCRIPT_FEED, feed=feed)})
+    pages = materialise(read_listing_pages(sites, tables["page_captures"]))
+    written(tables, listings.quarantine_dropped(sites, pages))
     return listings.distinct_courses(sites, pages).select("source_name", "tag", *COURSE_FIELDS, "last_seen_at")
 
 
+def paginated_listing_courses(spark: SparkSession, data_dir: str, report_to: Store | None = None) -> DataFrame:
+    """The courses of every listing up to its last page. The later pages, found and missing, are written down."""
+    tables = Tables(spark, data_dir)
+    courses, found, missing = follow_listings(Sites.of(tables), tables["page_captures"])
+    written(tables, {"found_listing_urls": found, "missing_listing_urls": missing}, report_to)
+    return courses
+
+
 def listed_courses_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: how many courses per area a refresh would save, without writing anything."""
     tables = Tables(spark, data_dir)

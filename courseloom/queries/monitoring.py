@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courseloom.plans import fetching, listing_history, scripted_sites
+from courseloom.plans.layouts import SCRIPT_FEED, TABLE_ROWS, register
 from courseloom.plans.sites import Sites
 from courseloom.sources.tables import Tables
 
@@ -62,7 +63,8 @@ def selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_mode_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources need the costly browser to show their courses, and which do with plain fetches."""
     tables = Tables(spark, data_dir)
-    return scripted_sites.advise_fetch_modes(Sites.of(tables), tables["page_captures"])
+    sites = Sites.of(tables, register("feed", SCRIPT_FEED, register("rows", TABLE_ROWS)))
+    return scripted_sites.advise_fetch_modes(sites, tables["page_captures"])
 
 
 def reconcile_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Whole runs, from captured pages to the stored catalogue, and the calls that start them."""
 
 from contextlib import suppress
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courseloom.config import Config
 from courseloom.operators.keyed import union_all
 from courseloom.plans import runs
+from courseloom.plans.builders import Builder, Item
 from courseloom.plans.integrity import table_extents
+from courseloom.plans.layouts import TABLE_ROWS, register
 from courseloom.plans.refresh import SOURCE_STATUS, refresh
 from courseloom.plans.sites import Sites
 from courseloom.plans.statistics import report_rows
@@ -18,6 +23,9 @@ from courseloom.sources.scratch import new_folder
 from courseloom.sources.store import Snapshot, Store
 from courseloom.sources.tables import Tables
 
+# A configuration file that declares layouts for table rows and script feeds.
+MORE_LAYOUTS = Path(__file__).with_name("more_layouts.json")
+
 
 def refresh_catalogue(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The main run: the course table after all enabled sources' courses have been upserted into it."""
@@ -29,7 +37,42 @@ def refresh_catalogue(spark: SparkSession, data_dir: str, run_time: datetime = R
 def source_run_status(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """How each source fares in a run into an empty store: saved, empty, failed, skipped or ignored."""
     tables = Tables(spark, data_dir)
-    return refresh(new_store(tables), Sites.of(tables), tables["page_captures"], run_time)[SOURCE_STATUS]
+    return refresh(new_store(tables), Sites.of(tables), tables["page_captures"], run_time)[SOURCE_STATUS].drop("run_at")
+
+
+def refresh_configured_layouts(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    config_path: str | Path = MORE_LAYOUTS,
+    report_path: str | None = None,
+) -> DataFrame:
+    """The course table after a main run that also reads the kinds of site that a configuration file declares."""
+    tables, config = Tables(spark, data_dir), Config.load(config_path)
+    store = new_store(tables, UNIVERSITIES, COURSES)
+    runs.run(tables, store, config, run_time, report_path=report_path or new_folder(spark, "statistics"))
+    return store.current()[COURSES.name]
+
+
+def retry_failed_sources(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """A recovery drill: the log of a run with a faulty builder, and of the retry a day later once it is mended."""
+
+    def refuse_long_pages(items: list[Item]) -> None:
+        if len(items) > 12:
+            raise OverflowError("the page has over 12 items")
+
+    def refuse_masters(item: Item) -> Item:
+        if "MSc" in item["name"]:
+            raise NotImplementedError("the award MSc is unknown")
+        return item
+
+    tables = Tables(spark, data_dir)
+    store, captures = new_store(tables), tables["page_captures"]
+    faulty = replace(TABLE_ROWS, builder=Builder(refuse_long_pages, refuse_masters))
+    refresh(store, Sites.of(tables, register("rows", faulty)), captures, run_time)
+    mended = Sites.of(tables, register("rows", TABLE_ROWS))
+    log = refresh(store, mended, captures, run_time + timedelta(days=1), retry=True)[SOURCE_STATUS]
+    return log.select("run_at", "source_name", "state", "courses_saved", "error")
 
 
 class _StoppingStore(Store):
@@ -68,7 +111,8 @@ def clean_run_with_exports(spark: SparkSession, data_dir: str, run_time: datetim
     """Back up, reset, ingest and export in one call: the final statistics and the sizes of backup and exports."""
     tables = Tables(spark, data_dir)
     store = new_store(tables, *CATALOGUE)
-    result = runs.run(tables, store, new_folder(spark, "exports"), run_time, clean=True, export="all")
+    config = Config(export_path=new_folder(spark, "exports"))
+    result = runs.run(tables, store, config, run_time, clean=True, export="all")
     backed_up = report_rows(table_extents(store.backup(result.backup)), "backup", "table_name", "row_count")
     exported = [
         report_rows(export.row_counts(), f"export_{export.format.name}", "data_set", "row_count")

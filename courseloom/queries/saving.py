@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.times import in_utc
 from courseloom.operators.keyed import flag_matching, union_all
-from courseloom.plans import compaction, course_history, integrity, universities, updates
+from courseloom.plans import compaction, course_history, integrity, retirement, universities, updates
 from courseloom.plans.sites import Sites
 from courseloom.queries.workspace import RUN_TIME, new_store, written
 from courseloom.schemas import CATALOGUE, COURSES, MODULES, REQUIREMENTS, UNIVERSITIES
+from courseloom.sources.scratch import materialise
 from courseloom.sources.tables import Tables
 
 MIDYEAR = datetime(2025, 7, 1, tzinfo=UTC)
@@ -84,3 +85,10 @@ def compact_accumulated_courses(spark: SparkSession, data_dir: str) -> DataFrame
     """Merge the copies that reruns left, move their children to the survivors, and describe those."""
     store = new_store(Tables(spark, data_dir), COURSES, MODULES, REQUIREMENTS)
     return compaction.describe_survivors(compaction.compact(store))
+
+
+def retire_withdrawn_courses(spark: SparkSession, data_dir: str, recent_captures: int = 2) -> DataFrame:
+    """Where every course is once those that their sites no longer list have been moved to the archive."""
+    tables = Tables(spark, data_dir)
+    sightings = materialise(retirement.link_sightings(Sites.of(tables), tables["page_captures"], recent_captures))
+    return retirement.whereabouts(retirement.retire(new_store(tables, *retirement.ARCHIVES), sightings), sightings)

@@ -23,7 +23,7 @@ def new_store(tables: Tables, *copied: CatalogueTable) -> Store:
     return store
 
 
-def written(tables: Tables, changes: Changes) -> Snapshot:
-    """A new store that holds just these tables."""
-    store = new_store(tables)
+def written(tables: Tables, changes: Changes, store: Store | None = None) -> Snapshot:
+    """These tables in the given store, or else in a new one that holds just them."""
+    store = store or new_store(tables)
     return store.commit(store.current(), changes)
