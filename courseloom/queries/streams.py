@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courseloom.plans.sites import Sites
 from courseloom.queries.workspace import new_store
 from courseloom.schemas import COURSES
+from courseloom.sources.store import SHELF
 from courseloom.sources.tables import Tables
 from courseloom.streaming import courses, fetches, page_versions, rankings
 from courseloom.streaming.inbox import replay
@@ -43,7 +44,7 @@ def stream_ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = new_store(tables)
     replay(tables, "university_records", partial(rankings.follow_rankings, store))
-    return store.current()[rankings.RANK_STANDINGS].drop("last_record")
+    return store.current()[rankings.RANK_STANDINGS].drop("last_record", SHELF)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +60,13 @@ def stream_crawl_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = new_store(tables)
     replay(tables, "page_captures", partial(fetches.follow_visits, store))
-    return store.current()[fetches.CRAWL_VISITS]
+    return store.current()[fetches.CRAWL_VISITS].drop(SHELF)
 
 
 def stream_new_page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct contents of each page in a stream of captures. Each one's body is written exactly once."""
     tables = Tables(spark, data_dir)
     store = new_store(tables)
-    bodies = partial(page_versions.follow_new_bodies, f"{store.root}/new_pages")
-    replay(tables, "page_captures", bodies, partial(page_versions.follow_versions, store))
+    replay(tables, "page_captures", partial(page_versions.follow_versions, store, f"{store.root}/new_pages"))
     versions = store.current()[page_versions.PAGE_VERSIONS]
     return versions.select("first_capture_id", "url", "first_seen_at", "last_seen_at", "captures", "html_length")

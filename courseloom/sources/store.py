@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courseloom.functions.times import stamp
-from courseloom.operators.keyed import matching, union_all, upsert
+from courseloom.operators.keyed import is_among, matching, union_all, upsert
 from courseloom.schemas import CATALOGUE
 from courseloom.session import concurrently
 from courseloom.sources import files
@@ -34,6 +34,11 @@ MOST_PATCHES = 8
 # Patches are merged into their table once they reach this share of its size, else with each other.
 REWRITE_SHARE = 0.25
 
+# A table with this column, which has some thousand values at most, is kept in its order. `Snapshot.find` then
+# reads only the Parquet pages of the shelves that it is asked for.
+SHELF = "shelf"
+HASHED_SHELVES = 4096
+
 
 class ConcurrentCommit(RuntimeError):
     """Another writer has committed since the snapshot that the changes were computed from."""
@@ -51,6 +56,10 @@ class Upsert:
 Changes = Mapping[str, DataFrame | Upsert]
 
 
+def shelved_by(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn(SHELF, F.pmod(F.xxhash64(key), F.lit(HASHED_SHELVES)))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimiser knows to be empty, so that joins with it vanish from a plan."""
     return spark.createDataFrame([], schema).limit(0)
@@ -98,8 +107,10 @@ class Snapshot:
         """
         if table not in self:
             return empty_table(self.store.spark, schema)
-        found = matching(_stacked(self.layers(table)), wanted, wanted.columns)
-        return _topmost(found, self.tables[table]["key"])
+        rows = _stacked(self.layers(table))
+        if SHELF in wanted.columns:
+            rows = rows.where(is_among(SHELF, wanted.agg(F.collect_set(SHELF)).first()[0]))
+        return _topmost(matching(rows, wanted, wanted.columns), self.tables[table]["key"])
 
     def to_json(self) -> str:
         return json.dumps({"version": self.version, "tables": self.tables, "progress": self.progress})
@@ -207,6 +218,8 @@ class Store:
 
     def _write_folder(self, table: str, rows: DataFrame) -> str:
         folder = f"data/{table}/{uuid.uuid4().hex}"
+        if SHELF in rows.columns:
+            rows = rows.repartitionByRange(SHELF, F.xxhash64(*rows.columns)).sortWithinPartitions(SHELF)
         rows.write.parquet(f"{self.root}/{folder}")
         return folder
 

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from courseloom.functions.captures import GOOD
 from courseloom.functions.times import whole_seconds
-from courseloom.operators.keyed import lookup, union_all
-from courseloom.plans.listings import distinct_courses, read_listing_pages
+from courseloom.operators.keyed import union_all
+from courseloom.plans.listings import COURSE_IDENTITY, LISTING, identify, read_listing_pages, with_course_fields
 from courseloom.plans.refresh import set_aside
 from courseloom.plans.sites import Sites
 from courseloom.plans.statistics import count_by_area
 from courseloom.plans.updates import REFUSED_UPDATES, UPDATE_ORDER, own_fault, replace_courses, winning_updates
-from courseloom.schemas import COURSE_FIELDS, COURSES
+from courseloom.schemas import COURSES
 from courseloom.sources.scratch import materialise
-from courseloom.sources.store import Changes, Snapshot, Store, Upsert
+from courseloom.sources.store import SHELF, Changes, Snapshot, Store, Upsert, shelved_by
 from courseloom.streaming.sink import into_store
 
 # The source and the kind of listing that each streamed course came from.
@@ -28,22 +29,30 @@ AREA_COUNTS = "area_counts"
 
 
 def follow_captures(store: Store, sites: Sites, captures: DataFrame) -> DataStreamWriter:
-    """Upsert the running sources' courses. A course's `last_updated` is the time of its newest sighting."""
-    running = sites.running()
+    """Upsert the running sources' courses. A course's `last_updated` is the time of its newest sighting.
 
-    def changes_for(state: Snapshot, pages: DataFrame) -> Changes:
+    That time is kept in Spark's state, so a portion never reads the stored courses. To have each page parsed only
+    once, its troubles pass through the same aggregation, as one more item.
+    """
+    running, item = sites.running(), F.col("item")
+
+    def changes_for(state: Snapshot, portion: DataFrame) -> Changes:
         last_seen = whole_seconds("last_seen_at").alias("last_updated")
-        seen = materialise(distinct_courses(running, pages).select("source_name", "tag", *COURSE_FIELDS, last_seen))
-        stored = state.find(COURSES.name, COURSES.schema, seen.select(COURSES.key))
-        compared = lookup(seen, stored.select(COURSES.key, F.col("last_updated").alias("stored_at")), COURSES.key)
-        newer = compared.where(F.col("stored_at").isNull() | (F.col("last_updated") > F.col("stored_at")))
+        seen = portion.where(F.col("course").isNotNull()).select("course.*", last_seen)
+        courses = materialise(with_course_fields(running, seen))
         return {
-            COURSES.name: Upsert(newer.select(COURSES.columns), [COURSES.key]),
-            COURSE_ORIGINS: Upsert(seen.select("source_name", "tag", COURSES.key), [COURSES.key]),
-            **set_aside(running, pages),
+            COURSES.name: Upsert(courses.select(COURSES.columns), [COURSES.key]),
+            COURSE_ORIGINS: Upsert(courses.select("source_name", "tag", COURSES.key), [COURSES.key]),
+            **set_aside(running, portion.where(F.col("page").isNotNull()).select("page.*")),
         }
 
-    return into_store(read_listing_pages(running, captures), store, "captured_courses", changes_for)
+    has_troubles = (F.col("outcome") != GOOD) | (F.size("dropped") > 0)
+    items = F.explode(F.concat("courses", F.array_repeat(F.lit(None), has_troubles.cast("int")))).alias("item")
+    troubled = F.when(item.isNull(), F.struct("capture_id", *LISTING, "fetched_at", "outcome", "dropped")).alias("page")
+    rows = read_listing_pages(running, captures).select("*", items).select(*LISTING, "fetched_at", "item.*", troubled)
+    course = F.when(F.col("page").isNull(), F.struct(*COURSE_IDENTITY)).alias("course")
+    sightings = identify(running, rows).groupBy(course, "page").agg(F.max("fetched_at").alias("last_seen_at"))
+    return into_store(sightings, store, "captured_courses", changes_for)
 
 
 def follow_updates(store: Store, updates: DataFrame) -> DataStreamWriter:
@@ -70,11 +79,12 @@ def follow_area_counts(store: Store, courses: DataFrame, updates: DataFrame) ->
     if AREA_COUNTS not in (start := store.current()):
         counts = count_by_area(courses).select("course_area", "courses", "courses")
         counts = counts.toDF("course_area", "courses_before", "courses_after")
-        store.commit(start, {COURSE_AREAS: courses.select(COURSES.key, "course_area"), AREA_COUNTS: counts})
+        areas = shelved_by(courses.select(COURSES.key, "course_area"), COURSES.key)
+        store.commit(start, {COURSE_AREAS: areas, AREA_COUNTS: counts})
 
     def changes_for(state: Snapshot, moved: DataFrame) -> Changes:
-        left = state.find(COURSE_AREAS, moved.schema, moved.select(COURSES.key)).withColumn("courses_after", F.lit(-1))
-        entered = moved.withColumn("courses_after", F.lit(1))
+        earlier = state.find(COURSE_AREAS, moved.schema, moved.select(COURSES.key, SHELF))
+        left, entered = earlier.withColumn("courses_after", F.lit(-1)), moved.withColumn("courses_after", F.lit(1))
         totals = (
             union_all([state[AREA_COUNTS], left, entered], fill_missing=True)
             .groupBy("course_area")
@@ -84,4 +94,5 @@ def follow_area_counts(store: Store, courses: DataFrame, updates: DataFrame) ->
         return {COURSE_AREAS: Upsert(moved, [COURSES.key]), AREA_COUNTS: totals}
 
     accepted = updates.where(own_fault().isNull()).select(COURSES.key, "course_area", *UPDATE_ORDER)
-    return into_store(winning_updates(accepted).drop(*UPDATE_ORDER), store, AREA_COUNTS, changes_for)
+    moves = shelved_by(winning_updates(accepted).drop(*UPDATE_ORDER), COURSES.key)
+    return into_store(moves, store, AREA_COUNTS, changes_for)

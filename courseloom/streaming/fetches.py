@@ -3,15 +3,16 @@
 There are no watermarks: a capture counts however late it comes, and only once however often.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from courseloom.functions.captures import BLANK, GOOD, HTTP_ERROR, NO_RESPONSE, capture_outcome
 from courseloom.functions.times import MICROS_PER_SECOND, micros_between, period_number, utc_date
 from courseloom.functions.urls import host_of
-from courseloom.sources.store import Changes, Snapshot, Store, Upsert
-from courseloom.streaming.repeats import drop_repeats
+from courseloom.operators.keyed import lookup, matching, union_all
+from courseloom.sources.scratch import materialise
+from courseloom.sources.store import SHELF, Changes, Snapshot, Store, Upsert, shelved_by
 from courseloom.streaming.sink import into_store
 
 FETCH_HEALTH = "fetch_health"
@@ -23,11 +24,13 @@ VISIT_GAP_SECONDS = 30 * 60
 
 _OUTCOME_COUNTERS = {GOOD: "good", HTTP_ERROR: "http_errors", NO_RESPONSE: "no_responses", BLANK: "blanks"}
 _VISIT_COUNTERS = ("captures", "failures", "too_fast")
+_SECOND = ("host", "second")
+_SECONDS_PER_SHELF = 6 * 3600
 
 
 def _fetches(captures: DataFrame) -> DataFrame:
     described = captures.withColumns({"host": host_of(F.col("url")), "outcome": capture_outcome()})
-    return drop_repeats(described.select("capture_id", "host", "fetched_at", "outcome", "elapsed_ms"), ["capture_id"])
+    return described.select("capture_id", "host", "fetched_at", "outcome", "elapsed_ms").dropDuplicates(["capture_id"])
 
 
 def follow_health(store: Store, captures: DataFrame) -> DataStreamWriter:
@@ -44,28 +47,19 @@ def follow_health(store: Store, captures: DataFrame) -> DataStreamWriter:
     return into_store(days, store, FETCH_HEALTH, lambda _, rows: {FETCH_HEALTH: Upsert(rows, ["host", "fetch_day"])})
 
 
-def _seconds(fetches: DataFrame) -> DataFrame:
-    """Sum up each second in which a host was fetched, without having to order anything.
+def _span() -> list[Column]:
+    return [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
 
-    The crawler should pause a second between requests, so within a second all fetches but the first
-    are too fast. Whether the first one is depends on the last fetch of the second before, so every
-    fetch also reports to the second after its own.
-    """
-    time, is_own = F.col("fetched_at"), F.col("ahead") == 0
-    first, last_before = F.min(F.when(is_own, time)), F.max(F.when(~is_own, time))
-    paused = F.coalesce(micros_between(last_before, first) >= MICROS_PER_SECOND, F.lit(True))
-    return (
-        fetches.withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy("host", (F.unix_seconds(time) + F.col("ahead")).alias("second"))
-        .agg(
-            first.alias("started_at"),
-            F.max(F.when(is_own, time)).alias("ended_at"),
-            F.count_if(is_own).alias("captures"),
-            F.count_if(is_own & (F.col("outcome") != GOOD)).alias("failures"),
-            (F.count_if(is_own) - paused.cast("int")).alias("too_fast"),
-        )
-        .where(F.col("captures") > 0)
-    )
+
+def _shelved_by_time(seconds: DataFrame) -> DataFrame:
+    return seconds.withColumn(SHELF, F.floor(F.col("second") / _SECONDS_PER_SHELF))
+
+
+def _after_a_pause(seconds: DataFrame) -> DataFrame:
+    """The seconds whose first fetch came at least a second after the last fetch of the second before."""
+    before = seconds.selectExpr("host", "second + 1 AS second", "ended_at AS last_before")
+    pause = micros_between("last_before", "started_at")
+    return lookup(seconds, before, _SECOND).where(pause.isNull() | (pause >= MICROS_PER_SECOND))
 
 
 def _merge_into_visits(periods: DataFrame) -> DataFrame:
@@ -74,8 +68,7 @@ def _merge_into_visits(periods: DataFrame) -> DataFrame:
     Periods that start in the same stretch of one gap's length always merge. Doing that first bounds
     a host's window by the calendar, however many fetches the host has.
     """
-    merged = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
-    merged += [F.sum(name).alias(name) for name in _VISIT_COUNTERS]
+    merged = [*_span(), *(F.sum(name).alias(name) for name in _VISIT_COUNTERS)]
     in_order = Window.partitionBy("host").orderBy("started_at")
     busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -90,16 +83,33 @@ def _merge_into_visits(periods: DataFrame) -> DataFrame:
 
 
 def follow_visits(store: Store, captures: DataFrame) -> DataStreamWriter:
-    """Keep each host's visits. A late fetch may lengthen a visit or join two."""
+    """Keep each host's visits. A late fetch may lengthen a visit or join two.
 
-    def changes_for(state: Snapshot, revised: DataFrame) -> Changes:
-        outdated = state.find(CRAWL_SECONDS, revised.schema, revised.select("host", "second"))
-        taken_back = outdated.withColumns({name: -F.col(name) for name in _VISIT_COUNTERS})
-        news = revised.unionByName(taken_back).drop("second")
-        visits = state.find(CRAWL_VISITS, news.schema, revised.select("host").distinct())
+    Every fetch is too fast unless it is the first of its second and follows a pause. So nothing has to be
+    ordered: a portion looks up the seconds next to its own, and counts those pauses before and after.
+    """
+
+    def changes_for(state: Snapshot, fetches: DataFrame) -> Changes:
+        arrived = fetches.selectExpr(
+            "host",
+            "unix_seconds(fetched_at) AS second",
+            *(f"fetched_at AS {end}" for end in ("started_at", "ended_at")),
+            "1L AS captures",
+            f"bigint(outcome != '{GOOD}') AS failures",
+            "1L AS too_fast",
+        )
+        touched = arrived.groupBy(*_SECOND).agg(*_span())
+        near = touched.selectExpr("host", "explode(sequence(second - 1, second + 1)) AS second").distinct()
+        earlier = materialise(state.find(CRAWL_SECONDS, touched.schema, _shelved_by_time(near)).drop(SHELF))
+        revised = materialise(earlier.unionByName(touched).groupBy(*_SECOND).agg(*_span()))
+
+        visits = state.find(CRAWL_VISITS, arrived.schema, shelved_by(arrived.select("host").distinct(), "host"))
+        pauses_before = _after_a_pause(earlier).withColumn("too_fast", F.lit(1))
+        pauses_now = _after_a_pause(revised).withColumn("too_fast", F.lit(-1))
+        merged = _merge_into_visits(union_all([visits, arrived, pauses_before, pauses_now], fill_missing=True))
         return {
-            CRAWL_SECONDS: Upsert(revised, ["host", "second"]),
-            CRAWL_VISITS: Upsert(_merge_into_visits(visits.unionByName(news)), ["host"]),
+            CRAWL_SECONDS: Upsert(_shelved_by_time(matching(revised, touched, _SECOND)), _SECOND),
+            CRAWL_VISITS: Upsert(shelved_by(merged, "host"), ["host"]),
         }
 
-    return into_store(_seconds(_fetches(captures).dropna(subset="host")), store, CRAWL_VISITS, changes_for)
+    return into_store(_fetches(captures).dropna(subset="host"), store, CRAWL_VISITS, changes_for)

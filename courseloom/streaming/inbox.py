@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from courseloom.schemas import SCHEMAS
-from courseloom.session import concurrently
 from courseloom.sources import files
 from courseloom.sources.scratch import scratch_folder, temporary_tables
 from courseloom.sources.tables import Tables
@@ -27,11 +26,11 @@ def catch_up(spark: SparkSession, job: StreamJob, folder: str, table: str, **opt
     job(read_inbox(spark, folder, table, **options)).trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(tables: Tables, table: str, *jobs: StreamJob, portions: int = REPLAY_PORTIONS) -> None:
-    """Run stream jobs on history: feed them all rows of a table, in portions and in their order of arrival.
+def replay(tables: Tables, table: str, job: StreamJob, portions: int = REPLAY_PORTIONS) -> None:
+    """Run a stream job on history: feed it all rows of a table, in portions and in their order of arrival.
 
-    The jobs are started anew for each portion and stop when they have taken it in, as they would
-    under a scheduler. All they know of earlier portions is what they have saved.
+    The job is started anew for each portion and stops when it has taken it in, as it would
+    under a scheduler. All it knows of earlier portions is what it has saved.
     """
     spark = tables.spark
     with temporary_tables(spark):
@@ -39,7 +38,7 @@ def replay(tables: Tables, table: str, *jobs: StreamJob, portions: int = REPLAY_
         _write_portions(tables[table], waiting, portions)
         for number, name in enumerate(files.list_names(spark, waiting)):
             files.move(spark, f"{waiting}/{name}", f"{inbox}/{number}")
-            concurrently(spark, lambda job: catch_up(spark, job, inbox, table), jobs)
+            catch_up(spark, job, inbox, table)
 
 
 def _write_portions(rows: DataFrame, folder: str, portions: int) -> None:

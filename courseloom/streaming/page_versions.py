@@ -1,15 +1,20 @@
-"""Streams that tell new page contents from those seen before, so that unchanged pages are not parsed again.
+"""A stream that tells new page contents from those seen before, so that unchanged pages are not parsed again.
 
-A version is a `url` and the SHA-256 `digest` of a body. Spark's state holds digests, never bodies.
+A version is a `url` and the SHA-256 `digest` of a body. Bodies are hashed once, where they are read, and only
+digests enter the shuffles and Spark's state. The few new bodies are then fetched from the files they came in.
 """
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from courseloom.functions.captures import CAPTURE_ORDER, is_good_capture
-from courseloom.sources.store import Store, Upsert
-from courseloom.streaming.repeats import drop_repeats
+from courseloom.operators.keyed import flag_possible, lookup
+from courseloom.sources import files
+from courseloom.sources.store import Changes, Snapshot, Store, Upsert
 from courseloom.streaming.sink import into_store
 
 PAGE_VERSIONS = "page_versions"
@@ -17,22 +22,28 @@ PAGE_VERSIONS = "page_versions"
 VERSION = ["url", "digest"]
 
 
-def _with_digest(captures: DataFrame) -> DataFrame:
-    return captures.where(is_good_capture()).withColumn("digest", F.sha2("html", 256))
-
+def follow_versions(store: Store, bodies_folder: str, captures: DataFrame) -> DataStreamWriter:
+    """Keep when and how often each version was captured, and write its body to `bodies_folder` exactly once.
 
-def follow_new_bodies(folder: str, captures: DataFrame) -> DataStreamWriter:
-    """Append the body of every new version to `folder`/bodies exactly once. Other jobs can stream from there."""
-    writer = drop_repeats(_with_digest(captures).select(*VERSION, "html"), VERSION).writeStream.format("parquet")
-    return writer.options(path=f"{folder}/bodies", checkpointLocation=f"{folder}/progress")
+    `captures` must be a stream of files. Other jobs can stream from the folder, in which whole portions appear.
+    """
 
+    def changes_for(state: Snapshot, versions: DataFrame) -> Changes:
+        _write_bodies(versions.where("arrival.portion = portion").select(*VERSION, "arrival.*"), bodies_folder)
+        return {PAGE_VERSIONS: Upsert(versions.drop("arrival", "portion"), VERSION)}
 
-def follow_versions(store: Store, captures: DataFrame) -> DataStreamWriter:
-    """Keep when and how often each version was captured."""
-    sightings = _with_digest(captures).select(*VERSION, *CAPTURE_ORDER, F.length("html").cast("bigint").alias("length"))
+    # In a stream this is the time at which the portion was planned, and it stays the same if the portion is repeated.
+    portion = F.unix_millis(F.current_timestamp()).alias("portion")
+    sightings = captures.where(is_good_capture()).select(
+        "url",
+        F.sha2("html", 256).alias("digest"),
+        *CAPTURE_ORDER,
+        F.length("html").cast("bigint").alias("length"),
+        F.struct(portion, "capture_id", "_metadata.file_path").alias("arrival"),
+    )
     first = F.min(F.struct(*CAPTURE_ORDER))
     versions = (
-        drop_repeats(sightings, ["capture_id"])
+        sightings.dropDuplicates(["capture_id"])
         .groupBy(VERSION)
         .agg(
             first["capture_id"].alias("first_capture_id"),
@@ -40,6 +51,22 @@ def follow_versions(store: Store, captures: DataFrame) -> DataStreamWriter:
             F.max("fetched_at").alias("last_seen_at"),
             F.count("*").alias("captures"),
             F.max("length").alias("html_length"),
+            F.min("arrival").alias("arrival"),
         )
     )
-    return into_store(versions, store, PAGE_VERSIONS, lambda _, rows: {PAGE_VERSIONS: Upsert(rows, VERSION)})
+    return into_store(versions.select("*", portion), store, PAGE_VERSIONS, changes_for)
+
+
+def _write_bodies(new: DataFrame, folder: str) -> None:
+    """Publish the bodies of a portion's `new` versions, unless an attempt before a stop has done so."""
+    spark = new.sparkSession
+    portion, paths = new.agg(F.max("portion"), F.collect_set("file_path")).first()
+    target = f"{folder}/portion={portion}"
+    if paths and not files.exists(spark, target):
+        literal_paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths)
+        arrived = spark.read.schema("capture_id long, html string").parquet(*literal_paths)
+        likely = flag_possible(arrived, new, "capture_id", "is_likely").where("is_likely")
+        bodies = lookup(likely.dropDuplicates(["capture_id"]), new, "capture_id", "inner")
+        draft = files.draft_beside(f"{folder}/portion")
+        bodies.select(*VERSION, "html").write.parquet(draft)
+        files.move(spark, draft, target)

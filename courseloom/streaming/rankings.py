@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from courseloom.operators.sequences import Sequences
 from courseloom.plans.universities import ACCEPTED, RECORD_ORDER, quarantine_refused_records, read_records
-from courseloom.sources.store import Changes, Snapshot, Store, Upsert
+from courseloom.sources.scratch import materialise
+from courseloom.sources.store import Changes, Snapshot, Store, Upsert, shelved_by
 from courseloom.streaming.sink import into_store
 
 RANK_HISTORY = "rank_history"
@@ -44,21 +45,24 @@ def _fold(standings: DataFrame) -> DataFrame:
     )
 
 
+def _stored(state: Snapshot, table: str, like: DataFrame, universities: DataFrame) -> DataFrame:
+    wanted = shelved_by(universities.select("university_id"), "university_id")
+    return state.find(table, like.schema, wanted).select(like.columns)
+
+
 def _changes_for(state: Snapshot, judged: DataFrame) -> Changes:
     accepted = judged.where(F.col("verdict") == ACCEPTED)
     ranks = accepted.select("university_id", *RECORD_ORDER, "university_ranking_world").dropna()
     arrived = _as_standings(ranks)
 
     earliest = arrived.groupBy("university_id").agg(F.min("last_record").alias("earliest"))
-    stored = state.find(RANK_STANDINGS, arrived.schema, earliest.select("university_id"))
-    touched = stored.join(earliest, "university_id")
+    touched = materialise(_stored(state, RANK_STANDINGS, arrived, earliest).join(earliest, "university_id"))
     is_late = F.col("earliest") <= F.col("last_record")
-    history = state.find(RANK_HISTORY, ranks.schema, touched.where(is_late).select("university_id"))
-    unfolded = _as_standings(history.unionByName(ranks).distinct())
+    unfolded = _as_standings(_stored(state, RANK_HISTORY, ranks, touched.where(is_late)).unionByName(ranks).distinct())
     standings = touched.where(~is_late).drop("earliest").unionByName(unfolded)
     return {
-        RANK_STANDINGS: Upsert(_fold(standings), ["university_id"]),
-        RANK_HISTORY: Upsert(ranks.distinct(), ["record_id"]),
+        RANK_STANDINGS: Upsert(shelved_by(_fold(standings), "university_id"), ["university_id"]),
+        RANK_HISTORY: Upsert(shelved_by(ranks.distinct(), "university_id"), ["record_id"]),
         **quarantine_refused_records(judged),
     }
 

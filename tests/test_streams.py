@@ -12,7 +12,7 @@ from courseloom.plans.sites import Sites
 from courseloom.plans.universities import REFUSED_RECORDS
 from courseloom.plans.updates import REFUSED_UPDATES
 from courseloom.schemas import COURSES
-from courseloom.sources.store import Store
+from courseloom.sources.store import SHELF, Store
 from courseloom.sources.tables import Tables
 from courseloom.streaming import courses, fetches, page_versions, rankings
 from courseloom.streaming.inbox import catch_up, replay
@@ -94,12 +94,44 @@ def test_a_late_rank_between_two_equal_ones_makes_two_moves(store, deliver):
     deliver(job, "university_records", record(1, 10), record(3, 10), record(9, 0) | {"payload": "{"})
     deliver(job, "university_records", record(2, 5), record(3, 10))
     deliver(job, "university_records", record(4, 10))
-    (standing,) = rows_of(store.current()[rankings.RANK_STANDINGS].drop("last_record"))
+    (standing,) = rows_of(store.current()[rankings.RANK_STANDINGS].drop("last_record", SHELF))
     assert list(standing.values()) == ["U", 4, 10, 10, 5, 2, at("2025-01-03")]
     assert pairs(store.current()[REFUSED_RECORDS], "payload", "reason") == {"{": "malformed"}
 
 
-def test_each_versions_body_is_written_once(spark, awkward_dir, tmp_path):
-    replay(Tables(spark, awkward_dir), "page_captures", partial(page_versions.follow_new_bodies, str(tmp_path)))
+def test_each_versions_body_is_written_once(spark, awkward_dir, store, tmp_path):
+    job = partial(page_versions.follow_versions, store, str(tmp_path / "bodies"))
+    replay(Tables(spark, awkward_dir), "page_captures", job)
     bodies = spark.read.parquet(str(tmp_path / "bodies")).select("url", "html")
     assert sorted(bodies.collect()) == sorted({(row["url"], row["html"]) for row in CAPTURES if is_good(row)})
+
+
+def test_a_body_is_not_written_again_after_a_crash(spark, store, deliver, tmp_path):
+    def job_into(target: Store):
+        return partial(page_versions.follow_versions, target, str(tmp_path / "bodies"))
+
+    deliver(job_into(store), "page_captures", capture(1, ASH, "2025-01-01", "one"))
+    with pytest.raises(StreamingQueryException, match="the cluster went away"):
+        deliver(job_into(CrashingStore(store, False)), "page_captures", capture(2, ASH, "2025-01-02", "two"))
+    deliver(job_into(store), "page_captures", capture(3, ASH, "2025-01-03", "one"))
+    assert sorted(spark.read.parquet(str(tmp_path / "bodies")).select("html").collect()) == [("one",), ("two",)]
+
+
+def test_a_portion_of_one_row_reads_a_small_part_of_the_stored_table(spark, store, deliver, settings):
+    # Vectored reads bypass the counters of the file system.
+    settings({"parquet.hadoop.vectored.io.enabled": "false"})
+
+    def bytes_read() -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in file_systems)
+
+    stored = spark.range(1_000_000).selectExpr("md5(string(id)) AS degree_course_code", "'Law' AS course_area")
+    job, code = partial(courses.follow_area_counts, store, stored), stored.first()[0]
+    deliver(job, "course_updates", update(1, 1, "2025-01-01", "new", "Art", course_area="Arts"))
+
+    start = bytes_read()
+    deliver(job, "course_updates", update(2, 2, "2025-01-02", code, "Art", course_area="Arts"))
+    after_portion = bytes_read()
+    store.current().layers(courses.COURSE_AREAS)[0].write.format("noop").mode("append").save()
+    assert after_portion - start < (bytes_read() - after_portion) / 10
+    assert pairs(store.current()[courses.AREA_COUNTS], "course_area", "courses_after") == {"Law": 999_999, "Arts": 2}
