@@ -87,10 +87,20 @@ CARDS_PAGE = """
 BARE_LINKS_PAGE = '<a href="/en/study/x-degree">BA Legal</a><a href="/en/study/\ndegree">no</a><a>no</a>'
 ARTICLES_PAGE = f'<article class="x course"><h3>BSc Law</h3></article><a href="{ASH}?page=2">ash</a>'
 ROWS_PAGE = '<tr class="offer"><td>MA Government<td>x</tr><tr class=offer>'
-FEED = [{"title": ' MSc "Économie" {A}', "path": "eco"}, {"title": "No link"}, {"title": "Bad", "path": "//[x"}]
-FEED_PAGE = f'<p>{{"title": "Outside any script"}}</p><script>function f() {{}} var state={json.dumps(FEED)};</script>'
+FEED = [
+    {"title": ' MSc "Économie" {A}', "path": "eco"},
+    {"title": "BSc Data", "path": "/data", "fees": {"title": "Tuition", "eur": [1, 2]}},
+    {"title": "No link"},
+    {"title": "Bad", "path": "//[x"},
+    {"path": "/no-name"},
+    None,
+]
+FEED_PAGE = f"""<p>{{"title": "Outside any script"}}</p>
+<!-- <script>var state=[{{"title": "Commented out"}}];</script> -->
+<script>var page={{"title": "Cookie settings"}}; function f() {{}} var state={json.dumps(FEED)};</script>"""
 
 LAW, ART, ART_RENAMED = ("Law", "/law"), ("Art", "/art"), ("Fine Art", "./art")
+LAST_PAGE = link_items(LAW, ART) + '<a href="law#fees">law</a><a rel=next href="?page=2">round again</a>'
 
 CAPTURES = [
     capture(1, ASH, "2025-01-31 23:59:59.5", LINKS_PAGE),
@@ -101,10 +111,10 @@ CAPTURES = [
     capture(4, ASH, "2025-02-01 00:00:01.4", None, status=None, elapsed_ms=None),
     capture(8, ASH, "2025-02-01 01:30:00.3", "a body without tags"),
     capture(9, ASH, "2025-05-01", BARE_LINKS_PAGE),
-    capture(10, ASH, "2025-06-01", link_items(LAW) + '<a href="?page=2">next</a>'),
+    capture(10, ASH, "2025-06-01", link_items(LAW) + '<a rel=next href=" ?page=2#top">next</a>'),
     capture(11, ASH, "2025-06-02", "\xa0 \n\u3000"),
-    capture(12, f"{ASH}?page=2", "2025-06-03", '<a href="?page=3">next</a><a href="list">back</a>'),
-    capture(13, f"{ASH}?page=3", "2025-06-03", '<a href="law#fees">law</a><a href="?page=2">back</a>'),
+    capture(12, f"{ASH}?page=2", "2025-06-03", '<a rel=next href="?page=3">next</a><a href="list">back</a>'),
+    capture(13, f"{ASH}?page=3", "2025-06-03", LAST_PAGE),
     capture(14, "https://ash.example/law", "2025-06-04", "<h2>Law</h2></div><p>stray end tag"),
     capture(15, ASH_ART, "2025-06-04", "gone", status=404),
     capture(16, "no-scheme", "2025-06-05", "", elapsed_ms=None),
@@ -115,6 +125,7 @@ CAPTURES = [
     capture(23, "https://dogwood.example/", "2025-04-01", link_items(("Disabled source", "/d"))),
     capture(24, "https://elm.example/", "2025-04-01", link_items(("Nameless source", "/e"))),
     capture(25, "https://fir.example/", "2025-04-01", FEED_PAGE),
+    capture(26, "https://fir.example/", "2025-04-02", FEED_PAGE[:-40]),
     capture(6, ASH, "2025-02-01 00:30:01.3", link_items(LAW, ART), status=399),
 ]
 
@@ -128,6 +139,7 @@ SOURCES = [
     source("elm", "links", university_name=None),
     source("fir", "feed", enabled=False),
     source("gum", "cards", enabled=False),
+    source("hazel", "tiles"),
 ]
 
 LISTINGS = [

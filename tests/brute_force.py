@@ -113,8 +113,9 @@ def element_rows(capture_id: int, html: str) -> Iterator[dict]:
 
 def resolve(base: str, href: str) -> str | None:
     try:
-        # Beyond RFC 3986, urljoin deletes line feeds. They are hidden from it.
-        return href if urlsplit(href).scheme else urljoin(base, href.replace("\n", "\uffff")).replace("\uffff", "\n")
+        if (scheme := urlsplit(href).scheme) and scheme == urlsplit(base).scheme:
+            return re.sub(r"^[\0- ]+|[\t\r\n]", "", href)
+        return urljoin(base, href)
     except ValueError:
         return None
 
@@ -272,22 +273,34 @@ class BruteForce:
             captures = len(grouped(sightings, "capture_id"))
             yield pick(sightings[0], *IDENTITY, "layout", "degree_course_type", "course_area", captures=captures)
 
-    def embedded_feed_courses(self):
-        courses = []
+    def _feed_courses(self) -> Iterator[dict]:
         for visit in self._visits(["feed"]):
-            state = re.search(r"var state=(.*?);</script>", visit["html"])
-            for entry in json.loads(state[1]) if state else ():
+            try:
+                state, _ = json.JSONDecoder().raw_decode(re.sub("<!--.*?-->", "", visit["html"]).split("var state=")[1])
+            except (IndexError, ValueError):
+                continue
+            for entry in (entry for entry in state if isinstance(entry, dict) and "title" in entry):
                 link = resolve(visit["university_website"], entry["path"]) if "path" in entry else ""
                 item = visit | {"degree_course_name": clean(entry["title"]), "website_course": link}
                 listed = self._listings[visit["source_name"], visit["url"]]
-                courses += [as_course(item, row["tag"]) for row in listed if link is not None]
+                yield from (as_course(item, row["tag"]) for row in listed if link is not None)
+
+    def embedded_feed_courses(self):
+        courses = self._feed_courses()
         for rows in grouped(courses, *IDENTITY).values():
             yield pick(rows[0], *IDENTITY, *COURSE, last_seen_at=max(row["fetched_at"] for row in rows))
 
     def fetch_mode_advice(self):
-        for name, visits in grouped(self._visits(), "source_name").items():
-            http, browser = ([bool(v["items"]) for v in visits if v["fetch_mode"] == m] for m in ("http", "browser"))
+        known = ("links", "cards", "rows", "feed")
+        with_feed, by_source = grouped(self._feed_courses(), "capture_id"), grouped(self._visits(known), "source_name")
+        for name, source in self._sources.items():
+            http, browser = (
+                [bool(v["items"]) or v["capture_id"] in with_feed for v in by_source[name] if v["fetch_mode"] == mode]
+                for mode in ("http", "browser")
+            )
             advice = {
+                "unknown_layout": source["layout"] not in known,
+                "no_good_capture": not by_source[name],
                 "http": http and 2 * sum(http) >= len(http),
                 "browser": any(browser),
                 "try_browser": not browser,
@@ -305,6 +318,66 @@ class BruteForce:
         saved = [pick(row, *COURSE, last_updated=RUN_TIME) for row in self._new_courses()]
         return self._table("degree_courses") + saved
 
+    def refresh_configured_layouts(self):
+        more = grouped([*self._courses(["rows"]), *self._feed_courses()], *IDENTITY).values()
+        running = (rows[0] for rows in more if is_running(rows[0] | {"layout": "cards"}))
+        return self.refresh_catalogue() + [pick(row, *COURSE, last_updated=RUN_TIME) for row in running]
+
+    def retry_failed_sources(self):
+        by_source = grouped(self._visits(["links", "cards", "rows"]), "source_name")
+
+        def attempt(source: dict, run_at, has_faults: bool) -> dict:
+            visits, error = by_source[source["source_name"]], None
+            courses = [c for v in visits for c in v["courses"] if not (has_faults and "MSc" in c["degree_course_name"])]
+            if source["layout"] not in ("links", "cards", "rows"):
+                state = "ignored"
+            elif not source["enabled"]:
+                state = "skipped"
+            elif source["university_name"] is None:
+                state, error = "failed", "the source states no university name"
+            elif has_faults and any(len(visit["items"]) > 12 for visit in visits):
+                state, error = "failed", "OverflowError: the page has over 12 items"
+            else:
+                state = "saved" if courses else "empty"
+            saved = len(grouped(courses, *IDENTITY)) if state == "saved" else 0
+            return pick(source, "source_name", run_at=run_at, state=state, courses_saved=saved, error=error)
+
+        for source in self._sources.values():
+            yield (first := attempt(source, RUN_TIME, has_faults=source["layout"] == "rows"))
+            if first["state"] == "failed":
+                yield attempt(source, at("2026-01-06 06:30:00"), has_faults=False)
+
+    def paginated_listing_courses(self):
+        newest, courses = {capture["url"]: tree(capture["html"]) for capture in self._good}, []
+        for (name, tag), rows in grouped(self._table("listing_urls"), "source_name", "tag").items():
+            source, hops = self._sources.get(name, {"layout": None}), {row["url"]: 0 for row in rows}
+            for url in (queue := list(hops) if source["layout"] in ("links", "cards") else []):
+                page = newest.get(url, Node(""))
+                items = (read_item(source, 0, node) for node in hits(page, source["layout"])[1])
+                courses += [as_course(i, tag) | {"hops": hops[url], "page_url": url} for i in items if not i["reason"]]
+                for link in [link for link in page.all("a") if link.attributes.get("rel") == "next"][:1]:
+                    if (target := (resolve(url, link.href) or url).partition("#")[0]) not in hops:
+                        hops[target] = hops[url] + 1
+                        queue.append(target)
+        for rows in grouped(courses, *IDENTITY).values():
+            nearest = min(rows, key=itemgetter("hops", "page_url"))
+            yield pick(nearest, *IDENTITY, "degree_course_type", "course_area", "page_url", "hops")
+
+    def retire_withdrawn_courses(self):
+        link, last_seen, listed = itemgetter("university_id", "website_course"), defaultdict(list), set()
+        for visits in grouped(filter(itemgetter("courses"), self._visits()), "source_name", "url").values():
+            for course in (course for visit in visits for course in visit["courses"]):
+                if course["website_course"] not in ("", course["website_university"]):
+                    last_seen[link(course)].append(course["fetched_at"])
+            listed.update(link(course) for visit in visits[-2:] for course in visit["courses"])
+        children = {"modules": "learning_modules", "requirements": "admission_requirements"}
+        children = {name: grouped(self._table(table), "degree_course_code") for name, table in children.items()}
+        for course in self._table("degree_courses"):
+            times = last_seen[link(course)]
+            counts = {name: len(by_code[course["degree_course_code"]]) for name, by_code in children.items()}
+            retired = bool(times) and link(course) not in listed
+            yield pick(course, "degree_course_code", retired=retired, last_seen_at=max(times, default=None), **counts)
+
     def stream_refresh_catalogue(self):
         for course in self._new_courses():
             yield pick(course, *IDENTITY, *COURSE, last_updated=course["last_seen_at"].replace(microsecond=0))

@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from courseloom.session import build_session
 from courseloom.sources.store import Store
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import write_tables
+from tests.support import planned, write_tables
 
 # The data folders that every query is checked on. "awkward" and "empty" are built by the tests.
 DEFAULT_DATA_SETS = "sf0.01,awkward"
@@ -56,8 +57,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def data_dir(request, data_root, awkward_dir, empty_dir) -> str:
-    return {"awkward": awkward_dir, "empty": empty_dir}.get(request.param, str(data_root / request.param))
+def data_dir(request, awkward_dir, empty_dir) -> str:
+    hand_made = {"awkward": awkward_dir, "empty": empty_dir}
+    return hand_made.get(request.param) or str(request.getfixturevalue("data_root") / request.param)
 
 
 @pytest.fixture
@@ -87,3 +89,20 @@ def settings(spark):
 def as_if_large(settings):
     """Makes Spark treat small tables like large ones: no broadcasts, and many partitions."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list:
+    """The physical plans of everything that is written from now on. A job's result is mostly just read back."""
+    plans = []
+
+    def noting_its_plan(write):
+        def write_noted(writer, *arguments, **options):
+            plans.append(planned(writer._df))
+            return write(writer, *arguments, **options)
+
+        return write_noted
+
+    for name in ("parquet", "json", "csv", "text", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, noting_its_plan(getattr(DataFrameWriter, name)))
+    return plans

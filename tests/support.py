@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,10 +70,26 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def assert_scalable(result: DataFrame) -> None:
+def planned(result: DataFrame) -> JavaObject:
+    return result._jdf.queryExecution().executedPlan()
+
+
+def assert_scalable(*plans: JavaObject) -> None:
     """No join pairs every row with every other, and no Python runs row by row."""
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    for plan in plans:
+        assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan.toString())
+
+
+def exchanges_with(column: str, *plans: JavaObject) -> list[str]:
+    """The shuffles and broadcasts that carry a column, each with the plan below it."""
+    found, waiting = [], list(plans)
+    while waiting:
+        node = waiting.pop()
+        if "Exchange" in node.nodeName() and column in list(node.schema().fieldNames()):
+            found.append(node.toString())
+        below = [node.initialPlan()] if node.nodeName() == "AdaptiveSparkPlan" else []
+        waiting += below or [node.children().apply(place) for place in range(node.children().size())]
+    return found
 
 
 def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Iterable[str | None]) -> dict:

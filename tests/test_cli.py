@@ -1,23 +1,57 @@
 """The command line and its configuration file."""
 
 import json
+import shutil
 
 import pytest
 
 from courseloom.cli import main
 from courseloom.config import Config
+from courseloom.plans.layouts import TABLE_ROWS, declared_layout
 from courseloom.plans.refresh import SOURCE_STATUS
+from courseloom.plans.statistics import catalogue_statistics
 from courseloom.queries.registry import QUERIES
+from courseloom.queries.runs import MORE_LAYOUTS
 from courseloom.schemas import COURSES
-from tests.support import assert_same_rows, pairs, read_rows
+from tests.awkward_tables import course
+from tests.support import assert_same_rows, pairs, read_rows, table
 
 
 @pytest.fixture
 def call(store, awkward_dir, tmp_path):
-    config = {"database": store.root, "export_path": str(tmp_path / "exports"), "universities": ["dogwood", "nobody"]}
-    (tmp_path / "config.json").write_text(json.dumps(config))
-    common = ["--data", awkward_dir, "--config", str(tmp_path / "config.json"), "--time", "2026-01-05T06:30:00"]
-    return lambda *arguments: main([*arguments, *common])
+    def call_with(*arguments: str, **stated) -> None:
+        config = {"database": store.root, "export_path": f"{tmp_path}/exports", "universities": ["dogwood", "nobody"]}
+        (tmp_path / "config.json").write_text(json.dumps(config | stated))
+        main([*arguments, "--data", awkward_dir, "--config", f"{tmp_path}/config.json", "--time", "2026-01-05T06:30"])
+
+    return call_with
+
+
+def saved_names(store) -> set[str]:
+    return {row.degree_course_name for row in store.current()[COURSES.name].collect()}
+
+
+def test_declared_layouts_are_saved_and_the_whole_report_is_written(call, store, spark, tmp_path):
+    layouts = json.loads(MORE_LAYOUTS.read_text())["layouts"]
+    call("run", "--rows", "1", "--output", f"{tmp_path}/report", universities=["cedar", "fir"], layouts=layouts)
+    assert saved_names(store) == {"MA Governmentx", 'MSc "Économie" {A}', "BSc Data", "No link"}
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), catalogue_statistics(store.current()))
+
+
+def test_a_learnt_layout_can_be_run(call, store, spark, tmp_path):
+    store.commit(store.open(), {COURSES.name: table(spark, COURSES.name, [course("C", "ma governmentx")])})
+    call("learn-layouts", "--output", f"{tmp_path}/learnt")
+    call("run", universities=["cedar", "dogwood"], site_layouts=f"{tmp_path}/learnt")
+    assert saved_names(store) == {"ma governmentx", "MA Governmentx", "Disabled source"}
+    declaration = pairs(spark.read.parquet(f"{tmp_path}/learnt"), "source_name", "declaration")["cedar"]
+    assert declared_layout(json.loads(declaration)) == TABLE_ROWS
+
+
+def test_the_stream_of_captures_runs_only_the_configured_sources(call, store, awkward_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{awkward_dir}/page_captures.parquet", tmp_path / "inbox")
+    call("stream", "captures", f"{tmp_path}/inbox")
+    assert saved_names(store) == {"Disabled source"}
 
 
 def test_all_means_the_configured_sources_even_disabled_ones(call, store, tmp_path, capsys):
@@ -71,3 +105,23 @@ def test_a_malformed_configuration_stops_the_call(tmp_path, text):
     (tmp_path / "config.json").write_text(text)
     with pytest.raises(SystemExit, match="config.json"):
         main(["run", "--config", str(tmp_path / "config.json")])
+
+
+@pytest.mark.parametrize(
+    "layouts",
+    [
+        [],
+        {"cards": {"items": {"tags": "li"}}},
+        {"new": {}},
+        {"new": {"items": "li"}},
+        {"new": {"items": {"css_class": "offer"}}},
+        {"new": {"items": {"tags": "li", "colour": "red"}}},
+        {"new": {"items": {"tags": "a", "pattern": "("}}},
+        {"new": {"feed": {"variable": 1}}},
+        {"new": {"feed": {}, "like": "tiles"}},
+    ],
+)
+def test_a_malformed_layout_is_refused_before_any_write(call, store, layouts):
+    with pytest.raises((SystemExit, ValueError)):
+        call("run", "--clean", layouts=layouts)
+    assert store.current().version == -1

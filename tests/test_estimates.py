@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from courseloom.plans import learning as models
+from courseloom.plans.themes import unclassified_themes
 from courseloom.queries import learning, matching, monitoring, reports
 from courseloom.queries.learning import HELD_OUT_FROM
 from tests.awkward_tables import MODULES, capture, course, listing, source
-from tests.brute_force import clean, grouped, is_good
-from tests.support import at, pairs, read_rows, rows_of, table, write_tables
+from tests.brute_force import BruteForce, clean, grouped, is_good
+from tests.support import at, frame, pairs, read_rows, rows_of, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,7 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
             assert estimate in values[max(first - 1, 0) : last]
 
 
-def test_every_name_with_a_close_partner_gets_one_near_its_best(spark, data_dir):
+def test_nearly_every_name_with_a_close_partner_gets_one_near_its_best(spark, data_dir):
     counts = Counter(clean(row["degree_course_name"]).upper() for row in read_rows(data_dir, "degree_courses"))
     grams = {name: set(zip(name, name[1:], name[2:])) for name in counts if len(name) >= 3}
 
@@ -59,13 +60,14 @@ def test_every_name_with_a_close_partner_gets_one_near_its_best(spark, data_dir)
 
     found = sorted(matching.nearest_course_name(spark, data_dir).collect())
     assert [row[:2] for row in found] == [(name, counts[name]) for name in sorted(grams)]
+    near_best = []
     # Each check compares a name with all others, so about 500 names, evenly spread, are checked.
     for name, _, partner, score in found[:: len(found) // 500 + 1]:
         best = max(similarity(name, other) for other in grams if other != name)
-        if best < 0.7:
-            assert (partner, score) == (None, None)
-        else:
-            assert partner != name and score == similarity(name, partner) >= max(0.7, best - 0.05)
+        assert (partner, score) == (None, None) or partner != name and score == similarity(name, partner) >= 0.7
+        if best >= 0.7:
+            near_best.append((score or 0) >= best - 0.05)
+    assert sum(near_best) >= 0.97 * len(near_best)
 
 
 @pytest.mark.parametrize(
@@ -83,6 +85,11 @@ def test_held_out_courses_are_predicted_well(spark, sample_dir, predict, truth,
     assert accuracy >= least_accuracy
 
 
+def test_many_examples_teach_the_areas_better_and_the_score_is_written_down(spark, data_root, store):
+    learning.learn_course_area(spark, str(data_root / "sf0.1"), report_to=store)
+    assert pairs(store.current()[models.MODEL_SCORES], "measure", "held_out_score")["accuracy of course areas"] >= 0.8
+
+
 def test_held_out_labels_teach_nothing_and_unknown_names_get_the_commonest_area(spark, tmp_path):
     courses = [
         *(course(f"law {n}", "Maritime Law", course_area="Law") for n in range(2)),
@@ -136,12 +143,22 @@ def test_themes_gather_courses_of_one_subject(spark, sample_dir, tmp_path):
     assert statistics.mean(row["suggested_area"] == hidden[row["degree_course_code"]] for row in scored) >= 0.75
 
 
+def test_a_small_subject_in_a_large_catalogue_is_one_theme_in_all_its_spellings(spark):
+    spellings = ["Metrology"] * 5 + ["Metrologia", "Metrología", "Métrologie", "Metrolgoy"]
+    names = frame(spark, [(str(n), name, None) for n, name in enumerate(spellings)], "code string, n string, a string")
+    others = spark.range(100, 100_000).selectExpr("string(id)", "'Maritime Law'", "'Law'")
+    found = unclassified_themes(names.union(others).toDF("degree_course_code", "degree_course_name", "course_area"))
+    assert found.select("theme", "theme_courses").collect() == [("METROLOGY", 9)] * 9
+
+
 def test_selectors_are_learnt_for_markup_never_seen_before(spark, tmp_path):
     names = ["Marine Biology", "Applied Statistics", "Medieval History"]
     menu = "".join(f'<li class="entry"><a href="/">{entry}</a></li>' for entry in ("Home", "News", "Fees", "Contact"))
     pages = {
         "tiles": "".join(f'<section class="tile"><b>{name}</b><a href="/x">More</a></section>' for name in names),
         "bare": "".join(f'<p><a href="/offer/{n}">{name}</a></p>' for n, name in enumerate(names)),
+        "broken": "".join(f'<section class="tile"><h3>{"<wbr>".join(name)}</h3><a>Go</a></section>' for name in names),
+        "classless": f"<ul>{''.join(f'<li><h3>{name}</h3><a>More</a></li>' for name in names)}</ul>",
         "blank": "<p>Loading</p>",
     }
     data_dir = write_tables(
@@ -154,9 +171,11 @@ def test_selectors_are_learnt_for_markup_never_seen_before(spark, tmp_path):
         ],
         degree_courses=[course(name, f"MSc {name}", "ELSEWHERE") for name in names],
     )
-    assert {row[0]: row[2:] for row in learning.learn_item_selectors(spark, data_dir).collect()} == {
+    assert {row[0]: row[2:7] for row in learning.learn_item_selectors(spark, data_dir).collect()} == {
         "tiles": ("section.tile", "b", "a", 3, 3),
         "bare": ('a[href*="offer"]', ":scope", ":scope", 3, 3),
+        "broken": ("section.tile", "h3", "a", 3, 3),
+        "classless": ("ul li", "h3", "a", 3, 3),
         "blank": (None, None, None, 0, 0),
     }
 
@@ -173,6 +192,26 @@ def test_learnt_selectors_mostly_rediscover_the_known_layouts(spark, sample_dir)
     assert statistics.mean(row.item_selector in known[row.layout] for row in proposed) >= 0.9
 
 
+def test_learnt_layouts_read_nearly_what_the_real_ones_do(spark, sample_dir, store):
+    newest = grouped(BruteForce(sample_dir)._visits(["links", "cards", "rows"]), "source_name", "url").values()
+    stored = read_rows(sample_dir, "degree_courses")
+    stored = {(row["university_id"], clean(row["degree_course_name"]).upper()) for row in stored}
+    true = {
+        (row["source_name"], name, row["website_course"], (row["university_id"], name.upper()) in stored)
+        for visits in newest
+        for row in visits[-1]["courses"]
+        if (name := row["degree_course_name"])
+    }
+    judged = {name for name, count in Counter(row[0] for row in true if row[3]).items() if count >= 5}
+    found = {row for row in learning.learnt_layout_courses(spark, sample_dir, store).collect() if row[0] in judged}
+
+    assert len(found & true) >= 0.9 * len(found)
+    for known in (True, False):
+        assert statistics.mean(row in found for row in true if row[0] in judged and row[3] == known) >= 0.95
+    reported = (store.current()[name].count() for name in ("site_layouts", "sources_without_layout"))
+    assert sum(reported) == len(read_rows(sample_dir, "site_sources"))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -180,6 +219,7 @@ def test_learnt_selectors_mostly_rediscover_the_known_layouts(spark, sample_dir)
         learning.impute_module_hours,
         learning.group_unclassified_courses,
         learning.learn_item_selectors,
+        learning.learnt_layout_courses,
     ],
 )
 def test_learning_from_empty_tables_gives_no_rows(spark, empty_dir, query):

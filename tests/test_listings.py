@@ -1,18 +1,27 @@
 """Building courses from listing pages. The sites and their markup are made up."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from courseloom.operators.feeds import Feed
 from courseloom.operators.selectors import Selector
 from courseloom.plans import sites as sites_module
-from courseloom.plans.layouts import BUILT_IN_LAYOUTS, CARDS, Layout, register
-from courseloom.plans.listings import course_sightings, distinct_courses, read_listing_pages
+from courseloom.plans.layouts import BUILT_IN_LAYOUTS, CARDS, SCRIPT_FEED, Layout, register
+from courseloom.plans.listings import (
+    DROPPED_ITEMS,
+    course_sightings,
+    distinct_courses,
+    quarantine_dropped,
+    read_listing_pages,
+)
 from courseloom.plans.sites import Sites
 from courseloom.queries import listings
 from courseloom.sources.tables import Tables
 from tests.awkward_tables import capture, link_items, listing, source
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, final_plan, pairs, table
+from tests.support import assert_same_rows, exchanges_with, pairs, planned, table
 
 
 def courses_on(spark, html: str, layout: str = "links", layouts=BUILT_IN_LAYOUTS, item_limit: int | None = None):
@@ -61,14 +70,32 @@ def test_a_layout_name_cannot_be_taken_twice():
         register("links", CARDS)
 
 
-def test_too_many_listings_to_broadcast_give_the_same_courses_without_shuffling_a_page(
+def test_listings_that_share_slots_give_the_same_courses_without_shuffling_a_page(
     spark, awkward_dir, as_if_large, monkeypatch
 ):
-    monkeypatch.setattr(sites_module, "MOST_BROADCAST_LISTINGS", 0)
+    monkeypatch.setattr(sites_module, "ROUTING_SLOTS", 2)
     assert_same_rows(listings.stable_course_codes(spark, awkward_dir), BruteForce(awkward_dir).stable_course_codes())
 
     tables = Tables(spark, awkward_dir)
-    plan = final_plan(distinct_courses(Sites.of(tables), read_listing_pages(Sites.of(tables), tables["page_captures"])))
-    from_scan_to_parser = plan.partition("MapInArrow")[2].partition("FileScan")[0]
-    assert from_scan_to_parser and "Exchange" not in from_scan_to_parser
-    assert "Broadcast" not in plan
+    courses = distinct_courses(Sites.of(tables), read_listing_pages(Sites.of(tables), tables["page_captures"]))
+    assert not exchanges_with("html", planned(courses))
+    assert planned(courses).toString().count("BroadcastExchange") == 1
+
+
+def test_what_a_feed_cannot_give_is_set_aside(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    sites = Sites.of(tables, {"feed": SCRIPT_FEED})
+    dropped = quarantine_dropped(sites, read_listing_pages(sites, tables["page_captures"]))[DROPPED_ITEMS].rows
+    assert sorted(dropped.select("capture_id", "item_no", "reason", "item_text").collect()) == [
+        (25, 4, "bad_href", '{"title":"Bad","path":"//[x"}'),
+        (25, 5, "no_name", '{"path":"/no-name"}'),
+        (25, 6, "no_name", None),
+        (26, 0, "unreadable_feed", None),
+    ]
+
+
+def test_a_feed_is_found_by_its_variable_and_path(spark):
+    layouts = register("app", replace(SCRIPT_FEED, feed=Feed("window.DATA", "$.found.offers", "name", "url")))
+    html = '<script>window.DATA = {"name": "Site", "found": {"offers": [{"name": "Law", "url": "law"}]}}; go()</script>'
+    found = pairs(courses_on(spark, html, "app", layouts), "degree_course_name", "website_course")
+    assert found == {"Law": "https://oak.example/law"}

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from courseloom.queries.registry import QUERIES
-from tests.support import final_plan
+from tests.support import exchanges_with, final_plan, planned
 
 
 @pytest.fixture
@@ -37,3 +37,27 @@ def test_each_task_cuts_an_area_down_to_its_leaders_before_the_shuffle(plan_of):
 
 def test_freshness_reads_the_page_bodies_once(plan_of):
     assert len(re.findall("FileScan.*html", plan_of("listing_freshness"))) == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "reconcile_catalogue",
+        "link_depth_from_listings",
+        "paginated_listing_courses",
+        "learnt_layout_courses",
+        "refresh_configured_layouts",
+    ],
+)
+def test_no_page_body_crosses_the_network(spark, awkward_dir, as_if_large, written_plans, name):
+    assert not exchanges_with("html", planned(QUERIES[name](spark, awkward_dir)), *written_plans)
+
+
+def test_only_bodies_that_may_be_repeats_are_shuffled_for_their_elements(spark, awkward_dir, as_if_large):
+    # The body travels as the buffer of the aggregate that keeps the first one.
+    (shuffle,) = exchanges_with("first", planned(QUERIES["html_elements"](spark, awkward_dir)))
+    assert re.search("Filter.*_bits", shuffle)
+
+
+def test_rules_are_applied_in_one_scan_of_the_courses(plan_of):
+    assert len(re.findall("FileScan.*degree_course_name", plan_of("classify_by_rules_table"))) == 1

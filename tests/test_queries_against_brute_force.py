@@ -6,13 +6,13 @@ import pytest
 
 from courseloom.queries.registry import QUERIES
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, assert_scalable
+from tests.support import assert_same_rows, assert_scalable, planned
 
 brute_force_for = cache(BruteForce)
 
 
 @pytest.mark.parametrize("name", [name for name in vars(BruteForce) if not name.startswith("_")])
-def test_query_equals_brute_force(spark, data_dir, name):
+def test_query_equals_brute_force(spark, data_dir, name, written_plans):
     result = QUERIES[name](spark, data_dir)
     assert_same_rows(result, getattr(brute_force_for(data_dir), name)())
-    assert_scalable(result)
+    assert_scalable(planned(result), *written_plans)

@@ -7,7 +7,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from courseloom.queries.registry import QUERIES
 from courseloom.queries.sql import has_sql, sql_for
 from courseloom.schemas import SCHEMAS
-from tests.support import assert_same_rows, assert_scalable
+from tests.support import assert_same_rows, assert_scalable, planned
 
 
 def run_sql(name: str, data_dir: str):
@@ -19,9 +19,9 @@ def run_sql(name: str, data_dir: str):
 
 
 @pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
-def test_query_equals_its_sql(spark, data_dir, name):
+def test_query_equals_its_sql(spark, data_dir, name, written_plans):
     expected = run_sql(name, data_dir)
     result = QUERIES[name](spark, data_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(result, expected.to_pylist())
-    assert_scalable(result)
+    assert_scalable(planned(result), *written_plans)

@@ -1,11 +1,16 @@
 """What the jobs that write leave in the store besides their results, and what a second run does."""
 
 import logging
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from courseloom.plans import areas, compaction, refresh, universities, updates
+from courseloom.functions.courses import level_from_name
+from courseloom.plans import areas, compaction, refresh, retirement, universities, updates
+from courseloom.plans.builders import Builder
+from courseloom.plans.layouts import TABLE_ROWS, register
 from courseloom.plans.listings import DROPPED_ITEMS
 from courseloom.plans.pages import FAILED_CAPTURES
 from courseloom.plans.sites import Sites
@@ -15,7 +20,7 @@ from courseloom.queries.workspace import RUN_TIME, new_store
 from courseloom.schemas import CATALOGUE, COURSES, UNIVERSITIES
 from courseloom.sources.store import Upsert
 from courseloom.sources.tables import Tables
-from tests.awkward_tables import ASH, PAYLOADS, UPDATES, course
+from tests.awkward_tables import ASH, ASH_ART, PAYLOADS, UPDATES, capture, course, listing, payload, source
 from tests.brute_force import BruteForce
 from tests.support import arrow_table, assert_same_rows, at, pairs, table, write_tables
 
@@ -64,6 +69,72 @@ def test_a_resumed_refresh_skips_its_committed_stage_and_ends_like_an_unbroken_o
     assert_same_tables(resumed, unbroken)
 
 
+def fails_when_planned(name, tag):
+    raise LookupError("no such level")
+
+
+def fails_when_run(name, tag):
+    return level_from_name(F.raise_error(F.concat(F.lit("no such level: "), name)).cast("string"))
+
+
+@pytest.mark.parametrize("level", [fails_when_planned, fails_when_run])
+def test_a_layout_that_raises_fails_only_its_own_sources(tables, store, level):
+    sites = Sites.of(tables, register("rows", replace(TABLE_ROWS, level=level)))
+    state = refresh.refresh(store, sites, tables["page_captures"], RUN_TIME)
+    (cedar,) = state[refresh.SOURCE_STATUS].where("source_name = 'cedar'").collect()
+    assert (cedar.state, cedar.courses_saved) == ("failed", 0) and "no such level" in cedar.error
+    assert state[COURSES.name].count() == len(BruteForce(tables.folder)._new_courses())
+
+
+def test_a_raising_builder_costs_one_source_or_one_item_until_the_retry(spark, store, tmp_path):
+    pages = {"long": ["Law", "Art", "Music"], "short": ["Law", "?"]}
+    html = {site: "".join(f"<tr class=offer><td>{name}</td></tr>" for name in names) for site, names in pages.items()}
+    data_dir = write_tables(
+        tmp_path / "data",
+        site_sources=[source(site, "rows") for site in pages],
+        listing_urls=[listing(site, site) for site in pages],
+        page_captures=[capture(number, site, "2025-01-01", html[site]) for number, site in enumerate(pages)],
+    )
+    tables = Tables(spark, data_dir)
+    builder = Builder(lambda items: 1 / (3 - len(items)), lambda item: item | {"name": {"Law": "LLB"}[item["name"]]})
+    faulty, mended = (Sites.of(tables, {"rows": replace(TABLE_ROWS, builder=each)}) for each in (builder, None))
+
+    first = refresh.refresh(store, faulty, tables["page_captures"], RUN_TIME)
+    assert first[COURSES.name].select("degree_course_name").collect() == [("LLB",)]
+    assert first[UNIVERSITIES.name].count() == 2
+    assert pairs(first[DROPPED_ITEMS], "item_text", "reason")["?"] == "item_error: KeyError: '?'"
+
+    retried = refresh.refresh(store, mended, tables["page_captures"], at("2026-02-01"), retry=True)
+    assert sorted(row.degree_course_name for row in retried[COURSES.name].collect()) == ["Art", "LLB", "Law", "Music"]
+    log = retried[refresh.SOURCE_STATUS].orderBy("run_at", "source_name").select("source_name", "state", "error")
+    assert log.collect() == [
+        ("long", "failed", "ZeroDivisionError: division by zero"),
+        ("short", "saved", None),
+        ("long", "saved", None),
+    ]
+
+
+def test_a_withdrawn_course_moves_to_the_archive_with_its_children_in_one_version(tables):
+    store = new_store(tables, *CATALOGUE)
+    withdrawn = table(tables.spark, COURSES.name, [course("C1", "Art", website_course=ASH_ART)])
+    before = store.commit(store.current(), {COURSES.name: Upsert(withdrawn, [COURSES.key])})
+    sightings = retirement.link_sightings(Sites.of(tables), tables["page_captures"], recent_captures=2)
+
+    first = retirement.retire(store, sightings)
+    assert first.version == before.version + 1
+    assert set(pairs(first["retired_learning_modules"], "learning_code", COURSES.key)) == {"M2", "M10", "M3"}
+    for stored, archive in retirement.ARCHIVES.items():
+        assert_same_rows(first[stored.name].union(first[archive]), before[stored.name])
+    assert_same_tables(retirement.retire(store, sightings), first)
+
+
+def test_a_rank_that_is_an_object_with_a_repeated_key_is_unreadable(spark):
+    # A made-up record with deliberately odd JSON.
+    text = payload("U", ranking_world="odd", city="odd").replace('"odd"', '{"a":1,"a":2}')
+    (judged,) = universities.read_records(table(spark, "university_records", [{"payload": text}])).collect()
+    assert (judged.verdict, judged.unreadable_fields) == ("accepted", ["university_ranking_world"])
+
+
 def test_sources_without_a_university_name_are_recorded(tables, store):
     state = universities.save_source_universities(store, Sites.of(tables), RUN_TIME)
     assert pairs(state[universities.REFUSED_SOURCES], "source_name", "university_id") == {"elm": "UELM"}
