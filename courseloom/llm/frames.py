@@ -23,11 +23,11 @@ def row_hash() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
 
 
-def bounded_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
-    """At most `size` of the `total` rows, chosen by a hash of `key` and so the same in every run."""
-    drawn = F.xxhash64(key, F.lit("sample"))
+def bounded_sample(rows: DataFrame, size: int, total: int) -> DataFrame:
+    """At most `size` of `total` distinct rows, chosen by their hashes and so the same in every run."""
+    drawn = F.xxhash64(*rows.columns, F.lit("sample"))
     thinned = rows.where(F.pmod(drawn, F.lit(max(1, total // (2 * size)))) == 0)
-    return thinned.orderBy(drawn, *rows.columns).limit(size)
+    return thinned.orderBy(drawn).limit(size)
 
 
 @contextmanager

@@ -66,13 +66,13 @@ def nearest_neighbours(
     if not n_queries:
         return spark.createDataFrame([], _RESULT)
 
-    sample = bounded_sample(rows, "embedding", max(1, settings.sample_values // dimensions), n_rows).toArrow()
+    sample = bounded_sample(rows, max(1, settings.sample_values // dimensions), n_rows).toArrow()
     depth = min(max(1, math.ceil(math.log2(n_rows / settings.leaf_size))), DEEPEST)
     forest = Forest.fit(_matrix(sample), radius, settings.trees, depth, settings.seed)
     shared = PerWorker(spark, lambda: forest)
     index = _with_leaves(rows, partial(_index_leaves, shared))
 
-    trial = bounded_sample(queries, "embedding", settings.trial_queries, n_queries).toArrow()
+    trial = bounded_sample(queries, settings.trial_queries, n_queries).toArrow()
     visits = _visits_needed(forest, index, trial, k, settings.recall)
     probes = _with_leaves(queries, partial(_query_leaves, shared, visits))
     shards = math.ceil(n_queries / _QUERIES_PER_SHARD)

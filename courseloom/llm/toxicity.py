@@ -112,7 +112,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     """The sampled labels' texts. Those with the same min-hash of their word triples count as copies."""
     valid = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     known, count = materialise_counted(valid.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
-    labelled = texts_of(docs).join(F.broadcast(bounded_sample(known, "doc_id", max_examples, count)), "doc_id")
+    labelled = texts_of(docs).join(F.broadcast(bounded_sample(known, max_examples, count)), "doc_id")
 
     words = F.col("words")
     triples = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
