@@ -92,26 +92,23 @@ class WordCache:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 48 << 20):
         self._compute, self._capacity = compute, capacity
-        self._words: list[pa.Array] = []
-        self._results: list[pa.Array] = []
+        self._words = self._results = None
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The results for distinct `words`, in their order."""
-        asked = pc.index_in(pa.chunked_array(self._words, words.type), value_set=words).combine_chunks()
-        is_asked, known = asked.is_valid(), asked.drop_null().to_numpy()
-        starts = offsets_of([len(results) for results in self._results])
-        found = [results.filter(is_asked.slice(start, len(results))) for results, start in zip(self._results, starts)]
+        if self._words is None:
+            self._words, self._results = words[:0], self._compute(words[:0])
+        if self._words.nbytes + self._results.nbytes > self._capacity:
+            self._words, self._results = (kept[: len(kept) // 2] for kept in (self._words, self._results))
+
+        # Looking the remembered words up among the asked ones spares hashing them all into a table anew.
+        asked = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
 
-        unknown = np.delete(np.arange(len(words)), known)
         new_words = words.take(unknown)
-        new_results = self._compute(new_words)
-        if len(new_words):
-            self._remember(new_words, new_results)
-        return pa.concat_arrays([*found, new_results]).take(np.argsort(np.concatenate([known, unknown])))
-
-    def _remember(self, words: pa.Array, results: pa.Array) -> None:
-        self._words.append(words)
-        self._results.append(results)
-        if sum(part.get_total_buffer_size() for part in self._words + self._results) > self._capacity:
-            half = len(self._words) // 2
-            del self._words[half:], self._results[half:]
+        self._results = pa.concat_arrays([self._results, self._compute(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        return self._results.take(places)

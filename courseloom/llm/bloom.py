@@ -1,4 +1,4 @@
-"""Bloom filters that executors build in shards and map into memory; no bit passes through the driver."""
+"""Bloom filters that executors build in shards and map into memory, so that no one process has to hold them."""
 
 import math
 from collections.abc import Iterator
