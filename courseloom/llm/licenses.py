@@ -52,8 +52,7 @@ def scan_licenses(
     idf = _inverse_frequencies(files, sorted({word for template in templates for word in template.words}))
 
     described = [_describe(template, idf, is_base=number < len(base)) for number, template in enumerate(templates)]
-    candidates = _candidates(F.col("words"), templates, idf, _literal(described, _TEMPLATES))
-    verified = F.array_compact(F.transform(candidates, lambda each: _verify(F.col("words"), each, least_coverage)))
+    verified = _matches(F.col("words"), _rare_word_index(templates, idf), described, least_coverage)
     scanned = files.select("doc_id", F.size("words").cast("long").alias("n_words"), verified.alias("matches"))
 
     matches = F.col("matches")
@@ -91,28 +90,35 @@ def _describe(template: Template, idf: dict[str, float], is_base: bool) -> dict:
     }
 
 
-def _candidates(words: Column, templates: list[Template], idf: dict[str, float], described: Column) -> Column:
-    """For every rare word in `words`, each `template` indexed under it and the `start` that it would have."""
-    index: dict[str, list[dict]] = {}
+def _rare_word_index(templates: list[Template], idf: dict[str, float]) -> dict[str, list[dict]]:
+    """Each template's `number` under the rarest word of its key phrases, with that word's `offset` in it."""
+    index = {}
     for number, template in enumerate(templates):
         mandatory = [(word, at) for offset, phrase in template.key_phrases for at, word in enumerate(phrase, offset)]
         word, offset = max(mandatory, key=lambda posting: idf[posting[0]])
         index.setdefault(word, []).append({"number": number, "offset": offset})
+    return index
+
+
+def _matches(words: Column, index: dict[str, list[dict]], described: list[dict], least_coverage: float) -> Column:
+    """Look up every rare word of a file, and verify each template under it where it would have to start."""
     postings = _literal(index, "map<string, array<struct<number int, offset int>>>")
+    templates = _literal(described, _TEMPLATES)
+
+    def matches_at(place: Column) -> Column:
+        def verified(posting: Column) -> Column:
+            # A one-element transform looks the template up once, however often the verification names it.
+            looked_up, start = F.array(templates[posting["number"]]), place - posting["offset"]
+            return F.transform(looked_up, lambda template: _verify(words, template, start, least_coverage))
 
-    def implied_by(place: Column) -> Column:
-        return F.transform(
-            postings[words[place]],
-            lambda each: F.struct(described[each["number"]].alias("template"), (place - each["offset"]).alias("start")),
-        )
+        return F.array_compact(F.flatten(F.transform(postings[words[place]], verified)))
 
     places = F.filter(F.sequence(F.lit(0), F.size(words)), lambda place: F.get(words, place).isin(*index))
-    return F.flatten(F.transform(places, implied_by))
+    return F.flatten(F.transform(places, matches_at))
 
 
-def _verify(words: Column, candidate: Column, least_coverage: float) -> Column:
-    """The match that a candidate makes, or null."""
-    template, start = candidate["template"], candidate["start"]
+def _verify(words: Column, template: Column, start: Column, least_coverage: float) -> Column:
+    """The match of a template that starts here, or null."""
 
     def near(offset: Column) -> Column:
         return F.sequence(start + offset - template["slack"], start + offset + template["slack"])
