@@ -55,21 +55,24 @@ def word_tokens() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(r"\S+")) + 1
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, recipe: Recipe, tokens: Column | None = None, domain: Column | None = None
+) -> DataFrame:
     """The mixture: one row per document and epoch in which it is read.
 
     Returns the input row as the struct `document`, so that none of its columns can clash, with its `domain`,
     `epoch` from 0, `n_tokens`, and its leaf's `quota`. `tokens` counts a row's tokens, by default `word_tokens`;
-    every row counts for at least one, null and empty texts too.
+    every row counts for at least one, null and empty texts too. `domain` takes the place of the recipe's `domains`.
 
     A leaf's prefix takes every document that starts within the quota, so it overshoots by less than one. Rows
     equal in id and text all count, and are taken or left together. A null language or source is a node like any
     other. A budget beyond `max_epochs` of the corpus is cut to that, and no rows give no rows.
     """
     tokens = word_tokens() if tokens is None else tokens
+    domain = _by_name("source", recipe.domains, "other") if domain is None else domain
     placed = docs.select(
         F.struct("*").alias("document"),
-        _by_name("source", recipe.domains, "other").alias("domain"),
+        domain.alias("domain"),
         "lang",
         "source",
         F.greatest(tokens, F.lit(1)).cast("long").alias("n_tokens"),
@@ -92,33 +95,31 @@ def leaf_quotas(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Give the leaves, which have `LEVELS` and `tokens`, their `quota`. Branches of weight 0 are left out."""
     weights = [_by_name(level, named, 1.0) for level, named in zip(LEVELS, recipe.weights)]
     capacity = F.when(F.least(*weights) > 0, F.col("tokens") * recipe.max_epochs).otherwise(0)
-    nodes = None
+    nodes = leaves.agg((F.sum("tokens") * float(recipe.size)).alias("quota"))
     for depth, weight in enumerate(weights):
         parent, path = LEVELS[:depth], LEVELS[: depth + 1]
         children = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"), F.sum(capacity).alias("capacity"))
-        if parent:
-            children = lookup(children, nodes.select(*parent, F.col("quota").alias("budget")), parent)
-        else:
-            # One row per domain of the recipe.
-            children = children.withColumn("budget", F.sum("tokens").over(Window.partitionBy()) * float(recipe.size))
-        children = children.where(F.col("capacity") > 0).withColumn("weight", weight)
-        nodes = _share_out(children, parent).select(*path, "tokens", "quota")
+        family = F.struct(F.lit("root").alias("root"), *parent).alias("family")
+        children = children.where(F.col("capacity") > 0).select("*", family, weight.alias("weight"))
+        rates = materialise(_rates(children, nodes.select(family, F.col("quota").alias("budget"))))
+        quota = F.least("capacity", F.col("weight") * F.col("rate")).alias("quota")
+        nodes = lookup(children, rates, "family").select(*path, "tokens", quota)
     return nodes.withColumn("quota", F.round("quota").cast("long"))
 
 
-def _share_out(children: DataFrame, parent: tuple[str, ...]) -> DataFrame:
-    """Split each parent's `budget` so that a child's `quota` is its `weight` times one rate, or its `capacity`.
+def _rates(children: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per `family`, the `rate` that spends its `budget` if a child gets its `weight` times that, or its `capacity`.
 
-    Children run short in the order of capacity per weight. For each there is the rate that would hold if all
-    before it ran short, and the greatest of those is the true one.
+    Children run short in the order of capacity per weight. For each step there is the rate that would hold if all
+    before it ran short, and the greatest of those is the true one. The window sees only the steps: n tokens make
+    at most the square root of 2n different capacities, however many sources share them.
     """
-    siblings = Window.partitionBy(*parent).orderBy(F.col("capacity") / F.col("weight"))
-    before = siblings.rowsBetween(Window.unboundedPreceding, -1)
-    whole = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    budget_left = F.col("budget") - F.coalesce(F.sum("capacity").over(before), F.lit(0))
-    weight_left = F.sum("weight").over(whole) - F.coalesce(F.sum("weight").over(before), F.lit(0))
-    rated = children.withColumn("rate", budget_left / F.greatest(weight_left, "weight"))
-    return rated.withColumn("quota", F.least("capacity", F.col("weight") * F.max("rate").over(whole)))
+    steps = children.groupBy("family", (F.col("capacity") / F.col("weight")).alias("step"))
+    steps = lookup(steps.agg(*(F.sum(name).alias(name) for name in ("capacity", "weight"))), budgets, "family")
+    upwards, downwards = (Window.partitionBy("family").orderBy(order) for order in (F.asc("step"), F.desc("step")))
+    budget_left = F.col("budget") - F.sum("capacity").over(upwards) + F.col("capacity")
+    rated = steps.withColumn("rate", budget_left / F.sum("weight").over(downwards))
+    return rated.groupBy("family").agg(F.max("rate").alias("rate"))
 
 
 def _with_prefix_ends(plan: DataFrame, sizes: DataFrame, seed: int, largest_leaf: int) -> DataFrame:

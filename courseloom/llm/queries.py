@@ -24,10 +24,10 @@ TRAINING_MIX = Recipe(
     max_epochs=2,
     domains={
         f"src{number}": domain
-        for domain, numbers in {"web": range(10), "books": range(10, 16), "reference": range(16, 20)}.items()
+        for domain, numbers in {"web": range(10), "books": range(10, 16), "wikis": range(16, 20)}.items()
         for number in numbers
     },
-    domain_weights={"web": 5, "books": 3, "reference": 2, "other": 1},
+    domain_weights={"web": 5, "books": 3, "wikis": 2, "other": 1},
     lang_weights={"en": 5, "de": 2, "fr": 2, "es": 2},
     source_weights={"src0": 3},
     seed=42,
