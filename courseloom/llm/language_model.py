@@ -7,6 +7,7 @@ it, and c is looked up in the order above. So everything is a sum by hash, which
 shuffle, and neither a frequent word nor a frequent context makes a shard larger than another.
 """
 
+import json
 import math
 import uuid
 from collections.abc import Iterator
@@ -15,13 +16,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from courseloom.llm.batches import offsets_of, scrambled, slices_of, text_runs, utf8_texts
 from courseloom.llm.frames import texts_of
 from courseloom.llm.hash_arrays import RUNS, HashArrays, summed_runs, write_hash_arrays
+from courseloom.llm.shared_files import MappedFolder, full_uri, make_folder
+from courseloom.sources import files
 from courseloom.sources.scratch import scratch_folder
 
 # What is kept about an n-gram. As an event: its occurrences, and its adjusted count, which is the number of
@@ -62,25 +65,36 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, order: int = 3, folder: str | None = None, shard_text_bytes: int = 8 << 20
 ) -> LanguageModel:
-    """Count all n-grams of up to `order` tokens in `docs`, into the shared `folder` or the checkpoint folder.
+    """Count all n-grams of up to `order` tokens in `docs`, into a new shared `folder` or the checkpoint folder.
 
     A text's tokens are its words, parted by ASCII white space and with A-Z lower-cased, and an end mark; a null
     text has just that. Repeated rows count each time. Without rows, every token gets the probability 1.
     """
     spark, texts = docs.sparkSession, texts_of(docs).select("text")
     folder = folder or scratch_folder(spark, "ngrams")
+    make_folder(spark, folder)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shard_bits = max(1, math.ceil(math.log2(size / shard_text_bytes)))
 
     orders, longer = [], None
     for length in range(order, 0, -1):
         runs = texts.mapInArrow(partial(_count, length, longer, shard_bits), RUNS)
-        # Workers that have to fetch the arrays know them by this last part of the path alone.
-        target = f"{folder}/{length}-grams-{uuid.uuid4().hex}"
-        longer, histogram = write_hash_arrays(runs, target, shard_bits, len(_COLUMNS))
+        # Workers that have to fetch the arrays know them by this name alone.
+        name = f"{length}-grams-{uuid.uuid4().hex}"
+        longer, histogram = write_hash_arrays(runs, f"{folder}/{name}", shard_bits, len(_COLUMNS))
         root, discounts = _summarise(histogram)
-        orders.insert(0, _Order(longer, discounts))
-    return LanguageModel(tuple(orders), root)
+        orders.insert(0, {"arrays": name, "discounts": discounts})
+    description = {"shard_bits": shard_bits, "root": root, "orders": orders}
+    files.publish_text(spark, f"{folder}/model.json", json.dumps(description))
+    return load_language_model(spark, folder)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    described, orders = json.loads(files.read_text(spark, f"{folder}/model.json")), []
+    for order in described["orders"]:
+        shards = MappedFolder(spark, full_uri(spark, f"{folder}/{order['arrays']}"))
+        orders.append(_Order(HashArrays(shards, described["shard_bits"], len(_COLUMNS)), np.array(order["discounts"])))
+    return LanguageModel(tuple(orders), np.array(described["root"], float))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -94,7 +108,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _summarise(histogram: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _summarise(histogram: DataFrame) -> tuple[list[int], list[float]]:
     """An order's n-grams as the continuations of one context, and its discounts."""
     counts, grams = F.col("counts"), F.col("hashes")
     adjusted = counts[_ADJUSTED]
@@ -107,7 +121,7 @@ def _summarise(histogram: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         ratio = exactly[0] / (exactly[0] + 2 * exactly[1])
         estimated = [count - (count + 1) * ratio * exactly[count] / exactly[count - 1] for count in (1, 2, 3)]
         discounts = estimated if min(estimated) > 0 else discounts
-    return np.array([occurrences, 0, total, *exactly[:2], more], float), np.array([0, *discounts])
+    return [occurrences, 0, total, *exactly[:2], more], [0, *discounts]
 
 
 def _tokens(run: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from courseloom.llm.language_model import score_texts, train_language_model
+from courseloom.llm.language_model import load_language_model, score_texts, train_language_model
 from tests.llm.corpus import documents, in_order, numbered, odd_rows, prose, tuples, words_of
 
 
@@ -78,9 +78,10 @@ def test_the_textbook_model_is_a_distribution():
         assert sum(plain.probability((*context, word)) for word in [*plain.unigrams, b"new"]) == pytest.approx(1)
 
 
-def test_familiar_word_order_has_the_lower_perplexity(spark, tmp_path):
+def test_a_saved_model_gives_familiar_word_order_the_lower_perplexity(spark, tmp_path):
     sentence = prose(0, 50)
-    model = train_language_model(documents(spark, numbered([sentence])), folder=str(tmp_path), shard_text_bytes=4)
+    train_language_model(documents(spark, numbered([sentence])), folder=f"{tmp_path}/my model", shard_text_bytes=4)
+    model = load_language_model(spark, f"{tmp_path}/my model")
     asked = documents(spark, numbered([sentence, " ".join(reversed(sentence.split()))]))
     (_, familiar), (_, backwards) = tuples(score_texts(asked, model), "doc_id", "perplexity")
     assert 5 * familiar < backwards
