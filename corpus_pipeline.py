@@ -1,6 +1,9 @@
 """From raw documents to training sequences: drop toxic texts and duplicates, mix the sources, and pack.
 
     spark-submit corpus_pipeline.py DATA OUTPUT
+
+Every stage reads whole texts, however long, and takes a null text for an empty one. All but the last return
+exactly the columns that they are given, whatever their names. No rows give no rows.
 """
 
 import sys
@@ -18,17 +21,17 @@ from courseloom.sources.scratch import materialise
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels takes to be toxic. Without labels, nothing goes."""
+    """Drop what a model of the folder's labels calls toxic. Repeated rows fare alike; without labels all stay."""
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, null and empty among them, keep one row with the largest id."""
+    """Of equal texts, null and empty among them, keep one row with the largest id. A null id loses."""
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, keep one row with the smallest id."""
+    """Of each group of linked SimHash fingerprints, keep one row with the smallest id. A null id loses."""
     return drop_near_duplicates(docs)
 
 
@@ -38,7 +41,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of every row, null ids and repeats too, with its token ids and its place in a sequence."""
     return pieces_of(training_sequences(docs))
 
 
@@ -52,10 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared checkpoint folder.
-
-    All stages but the last return exactly the columns that they are given. No rows give no rows.
-    """
+    """Apply the stages to the folder's documents, writing each result to the shared checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
