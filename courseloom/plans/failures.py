@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courseloom.operators.keyed import union_all, unnest
 from courseloom.plans.builders import PAGE_ERROR, describe_error
 from courseloom.plans.layouts import CARDS, has_layout
-from courseloom.plans.listings import LISTING, distinct_courses, per_source, read_listing_pages
+from courseloom.plans.listings import distinct_courses, read_listing_pages
 from courseloom.plans.sites import Sites
 
 
@@ -40,15 +40,15 @@ def without_layouts(sites: Sites, faults: Mapping[str, str]) -> Sites:
     return replace(sites, sources=sources, layouts={**sites.layouts, **dict.fromkeys(faults, CARDS)})
 
 
-def raised_errors(sites: Sites, pages: DataFrame, faults: Mapping[str, str]) -> DataFrame | None:
+def raised_errors(sites: Sites, visits: DataFrame, faults: Mapping[str, str]) -> DataFrame | None:
     """Each `source_name` whose layout is faulty or refused one of its pages, and what was `raised`.
 
     None if there can be no such source.
     """
     errors = [sites.sources.where(has_layout(name)).withColumn("raised", F.lit(text)) for name, text in faults.items()]
     if any(layout.builder for layout in sites.layouts.values()):
-        refused = unnest(pages.select(*LISTING, "dropped"), "dropped").where(F.col("reason").startswith(PAGE_ERROR))
-        errors.append(per_source(sites, refused).withColumn("raised", F.substr("reason", F.lit(len(PAGE_ERROR) + 1))))
+        refused = unnest(visits, "dropped").where(F.col("reason").startswith(PAGE_ERROR))
+        errors.append(refused.withColumn("raised", F.substr("reason", F.lit(len(PAGE_ERROR) + 1))))
     if not errors:
         return None
     return union_all(errors, fill_missing=True).groupBy("source_name").agg(F.min("raised").alias("raised"))

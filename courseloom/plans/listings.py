@@ -219,9 +219,14 @@ def selected_items(sites: Sites, captures: DataFrame) -> DataFrame:
     return items.select("capture_id", "source_name", "item_no", "selector", "heading", "link_text", "href")
 
 
-def quarantine_dropped(sites: Sites, pages: DataFrame) -> Changes:
-    """The change that sets aside the items that give no course, once per capture and source."""
-    dropped = per_source(sites, unnest(pages.select("capture_id", *LISTING, "dropped"), "dropped").distinct())
+def visits_of(sites: Sites, pages: DataFrame) -> DataFrame:
+    """How the reading of each capture went, once for every source that lists it."""
+    return per_source(sites, pages.select("capture_id", *LISTING, "fetched_at", "outcome", "dropped").distinct())
+
+
+def quarantine_dropped(visits: DataFrame) -> Changes:
+    """The change that sets aside the items that give no course."""
+    dropped = unnest(visits.where(F.size("dropped") > 0), "dropped")
     key = ["capture_id", "source_name", "item_no"]
     return {DROPPED_ITEMS: Upsert(dropped.select(*key, "reason", "item_text", "href"), key)}
 

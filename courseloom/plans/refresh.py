@@ -11,12 +11,13 @@ from courseloom.functions.captures import GOOD
 from courseloom.functions.times import in_utc, saved_time
 from courseloom.operators.keyed import count_children, lookup, matching, not_matching
 from courseloom.plans.failures import faulty_layouts, raised_errors, without_layouts
-from courseloom.plans.listings import LISTING, distinct_courses, per_source, quarantine_dropped, read_listing_pages
+from courseloom.plans.listings import distinct_courses, quarantine_dropped, read_listing_pages, visits_of
 from courseloom.plans.pages import quarantine_failed
 from courseloom.plans.sites import FAILED, IGNORED, SKIPPED, Sites
 from courseloom.plans.statistics import catalogue_statistics
 from courseloom.plans.universities import NO_UNIVERSITY_NAME, described_universities
 from courseloom.schemas import COURSE_FIELDS, COURSES, UNIVERSITIES
+from courseloom.session import concurrently
 from courseloom.sources.scratch import materialise, temporary_tables
 from courseloom.sources.store import Changes, Snapshot, Store, Upsert
 
@@ -69,16 +70,16 @@ def _failed_last_time(state: Snapshot, sites: Sites) -> Sites:
     return sites.only_sources(last.where(F.col("state") == FAILED))
 
 
-def set_aside(sites: Sites, pages: DataFrame) -> Changes:
-    """The changes that quarantine the failed captures and dropped items of these listing pages."""
-    listed = matching(pages, sites.listings().select(*LISTING).distinct(), LISTING)
-    return {**quarantine_failed(listed), **quarantine_dropped(sites, pages)}
+def set_aside(visits: DataFrame) -> Changes:
+    """The changes that quarantine the failed captures and dropped items of these visits."""
+    return {**quarantine_failed(visits), **quarantine_dropped(visits)}
 
 
-def _build(running: Sites, captures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What the listing pages show, and the courses that follow. All of a layout's own code runs in here."""
+def _build(running: Sites, captures: DataFrame) -> list[DataFrame]:
+    """The visits to the listing pages, and their courses. All of a layout's own code runs in here."""
     pages = materialise(read_listing_pages(running, captures))
-    return pages, materialise(distinct_courses(running, pages).select("source_name", *COURSE_FIELDS))
+    courses = distinct_courses(running, pages).select("source_name", *COURSE_FIELDS)
+    return concurrently(pages.sparkSession, materialise, [visits_of(running, pages), courses])
 
 
 def _save_stage(
@@ -98,24 +99,24 @@ def _save_stage(
     with temporary_tables(state.store.spark):
         faults = {}
         try:
-            pages, courses = _build(running, captures)
+            visits, courses = _build(running, captures)
         except Exception:
             if not (faults := faulty_layouts(running, captures)):
                 raise
-            pages, courses = _build(without_layouts(running, faults), captures)
-        if (raised := raised_errors(running, pages, faults)) is None:
+            visits, courses = _build(without_layouts(running, faults), captures)
+        if (raised := raised_errors(running, visits, faults)) is None:
             sources = sources.withColumn("raised", F.lit(None))
         else:
             sources, courses = lookup(sources, raised, "source_name"), not_matching(courses, raised, "source_name")
 
-        status, troubles = _source_status(sources, _capture_counts(running, pages), courses, run_time), Observation()
+        status, troubles = _source_status(sources, visits, courses, run_time), Observation()
         trouble_counts = (F.count_if(F.col("state") == name).alias(name) for name in (FAILED, EMPTY))
         saved = courses.select(*COURSE_FIELDS, saved_time(run_time).alias("last_updated"))
         changes = {
             UNIVERSITIES.name: Upsert(matching(universities, named, UNIVERSITIES.key), [UNIVERSITIES.key]),
             COURSES.name: Upsert(saved, [COURSES.key]),
             SOURCE_STATUS: Upsert(status.observe(troubles, *trouble_counts), ["run_at", "source_name"]),
-            **set_aside(running, pages),
+            **set_aside(visits),
         }
         state = state.store.commit(state, changes, progress)
 
@@ -124,17 +125,11 @@ def _save_stage(
     return state
 
 
-def _capture_counts(sites: Sites, pages: DataFrame) -> DataFrame:
-    good = F.col("outcome") == GOOD
-    per_listing = pages.select("capture_id", *LISTING, "outcome").distinct().groupBy(*LISTING)
-    per_listing = per_listing.agg(F.count_if(good).alias("good"), F.count_if(~good).alias("failed"))
-    counts = F.sum("good").alias("good_captures"), F.sum("failed").alias("failed_captures")
-    return per_source(sites, per_listing).groupBy("source_name").agg(*counts)
-
-
-def _source_status(sources: DataFrame, capture_counts: DataFrame, courses: DataFrame, run_time: datetime) -> DataFrame:
+def _source_status(sources: DataFrame, visits: DataFrame, courses: DataFrame, run_time: datetime) -> DataFrame:
     """Complete the `state` of the sources, which is null for those that ran, by what they `raised` and saved."""
-    status = lookup(sources.select("source_name", "university_id", "state", "raised"), capture_counts, "source_name")
+    good = F.col("outcome") == GOOD
+    counts = F.count_if(good).alias("good_captures"), F.count_if(~good).alias("failed_captures")
+    status = lookup(sources, visits.groupBy("source_name").agg(*counts), "source_name")
     went_well = F.col("raised").isNull()
     after_running = F.when(~went_well, FAILED).when(F.col("courses_saved") > 0, SAVED).otherwise(EMPTY)
     return count_children(status, courses, "source_name", "courses_saved").select(

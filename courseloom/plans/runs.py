@@ -1,6 +1,5 @@
 """The entry point that strings the jobs together, and what logged calls of it amount to."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 

@@ -58,7 +58,7 @@ def quarantine_bad_items(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     sites = Sites.of(tables)
     pages = read_listing_pages(sites, tables["page_captures"])
-    return written(tables, listings.quarantine_dropped(sites, pages))[DROPPED_ITEMS]
+    return written(tables, listings.quarantine_dropped(listings.visits_of(sites, pages)))[DROPPED_ITEMS]
 
 
 def stable_course_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def embedded_feed_courses(spark: SparkSession, data_dir: str, feed: Feed = SCRIP
     tables = Tables(spark, data_dir)
     sites = Sites.of(tables, {"feed": replace(SCRIPT_FEED, feed=feed)})
     pages = materialise(read_listing_pages(sites, tables["page_captures"]))
-    written(tables, listings.quarantine_dropped(sites, pages))
+    written(tables, listings.quarantine_dropped(listings.visits_of(sites, pages)))
     return listings.distinct_courses(sites, pages).select("source_name", "tag", *COURSE_FIELDS, "last_seen_at")
 
 

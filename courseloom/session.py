@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -59,5 +60,5 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], arguments: Iterable[T]) -> list[R]:
     """Call `action` on every argument at once, so that small tables don't wait for large ones."""
     with ThreadPoolExecutor() as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), argument) for argument in arguments]
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), each) for each in arguments]
         return [call.result() for call in calls]

@@ -11,7 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from courseloom.functions.captures import GOOD
 from courseloom.functions.times import whole_seconds
 from courseloom.operators.keyed import union_all
-from courseloom.plans.listings import COURSE_IDENTITY, LISTING, identify, read_listing_pages, with_course_fields
+from courseloom.plans.listings import (
+    COURSE_IDENTITY,
+    LISTING,
+    identify,
+    read_listing_pages,
+    visits_of,
+    with_course_fields,
+)
 from courseloom.plans.refresh import set_aside
 from courseloom.plans.sites import Sites
 from courseloom.plans.statistics import count_by_area
@@ -43,7 +50,7 @@ def follow_captures(store: Store, sites: Sites, captures: DataFrame) -> DataStre
         return {
             COURSES.name: Upsert(courses.select(COURSES.columns), [COURSES.key]),
             COURSE_ORIGINS: Upsert(courses.select("source_name", "tag", COURSES.key), [COURSES.key]),
-            **set_aside(running, portion.where(F.col("page").isNotNull()).select("page.*")),
+            **set_aside(visits_of(running, portion.where(F.col("page").isNotNull()).select("page.*"))),
         }
 
     has_troubles = (F.col("outcome") != GOOD) | (F.size("dropped") > 0)

@@ -15,6 +15,7 @@ from courseloom.plans.listings import (
     distinct_courses,
     quarantine_dropped,
     read_listing_pages,
+    visits_of,
 )
 from courseloom.plans.sites import Sites
 from courseloom.queries import listings
@@ -85,7 +86,8 @@ def test_listings_that_share_slots_give_the_same_courses_without_shuffling_a_pag
 def test_what_a_feed_cannot_give_is_set_aside(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     sites = Sites.of(tables, {"feed": SCRIPT_FEED})
-    dropped = quarantine_dropped(sites, read_listing_pages(sites, tables["page_captures"]))[DROPPED_ITEMS].rows
+    visits = visits_of(sites, read_listing_pages(sites, tables["page_captures"]))
+    dropped = quarantine_dropped(visits)[DROPPED_ITEMS].rows
     assert sorted(dropped.select("capture_id", "item_no", "reason", "item_text").collect()) == [
         (25, 4, "bad_href", '{"title":"Bad","path":"//[x"}'),
         (25, 5, "no_name", '{"path":"/no-name"}'),
