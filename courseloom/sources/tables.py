@@ -22,14 +22,14 @@ class Tables:
         self.folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def checked(self, name: str) -> DataFrame:
         """Like indexing, but fails if the files lack a declared column, which would else be read as nulls."""
-        require_columns(self.spark.read.parquet(self._path(name)), name)
+        require_columns(self.spark.read.parquet(self.path(name)), name)
         return self[name]
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
 

@@ -1,5 +1,6 @@
 """Streams of input rows: a folder that files arrive in, or the replay of a table that already exists."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 REPLAY_PORTIONS = 3
 
+_FOREVER_DAYS = 36_500
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
     """The Parquet files that arrive anywhere below `folder`, as a stream with the table's declared schema."""
@@ -29,18 +32,33 @@ def catch_up(spark: SparkSession, job: StreamJob, folder: str, table: str, **opt
 def replay(tables: Tables, table: str, job: StreamJob, portions: int = REPLAY_PORTIONS) -> None:
     """Run a stream job on history: feed it all rows of a table, in portions and in their order of arrival.
 
-    The job is started anew for each portion and stops when it has taken it in, as it would
-    under a scheduler. All it knows of earlier portions is what it has saved.
+    The job is stopped and started anew on the way, as it would be under a scheduler. All it knows of
+    earlier portions is what it has saved. Only a table with too few files for that is first cut into a copy.
     """
-    spark = tables.spark
+    spark, rows = tables.spark, tables[table]
+    if (file_count := len(rows.inputFiles())) >= portions:
+        options = {"maxFilesPerTrigger": str(math.ceil(file_count / portions)), "maxFileAge": f"{_FOREVER_DAYS}d"}
+        _take_one_portion(job(read_inbox(spark, tables.path(table), table, **options)))
+        catch_up(spark, job, tables.path(table), table, **options)
+        return
     with temporary_tables(spark):
         waiting, inbox = scratch_folder(spark, "portions"), scratch_folder(spark, "inbox")
-        _write_portions(tables[table], waiting, portions)
+        _write_portions(rows, waiting, portions)
         for number, name in enumerate(files.list_names(spark, waiting)):
             files.move(spark, f"{waiting}/{name}", f"{inbox}/{number}")
             catch_up(spark, job, inbox, table)
 
 
+def _take_one_portion(writer: DataStreamWriter) -> None:
+    query = writer.trigger(processingTime=f"{_FOREVER_DAYS} days").start()
+    try:
+        while not query.status["message"].startswith("Waiting for"):
+            if query.awaitTermination(0.1):
+                break
+    finally:
+        query.stop()
+
+
 def _write_portions(rows: DataFrame, folder: str, portions: int) -> None:
     """Write one subfolder per portion, named in order. Each takes the next stretch of every input file."""
     place_in_file = F.col("_metadata.row_index")

@@ -18,7 +18,7 @@ from courseloom.streaming import courses, fetches, page_versions, rankings
 from courseloom.streaming.inbox import catch_up, replay
 from tests.awkward_tables import ASH, CAPTURES, LAW, capture, link_items, payload, update
 from tests.brute_force import is_good
-from tests.support import arrow_table, at, pairs, rows_of
+from tests.support import arrow_table, at, pairs, rows_of, table
 
 
 @pytest.fixture
@@ -135,3 +135,11 @@ def test_a_portion_of_one_row_reads_a_small_part_of_the_stored_table(spark, stor
     store.current().layers(courses.COURSE_AREAS)[0].write.format("noop").mode("append").save()
     assert after_portion - start < (bytes_read() - after_portion) / 10
     assert pairs(store.current()[courses.AREA_COUNTS], "course_area", "courses_after") == {"Law": 999_999, "Arts": 2}
+
+
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, store, tmp_path, written_plans):
+    table(spark, "page_captures", CAPTURES).repartition(5).write.parquet(f"{tmp_path}/page_captures.parquet")
+    replay(Tables(spark, str(tmp_path)), "page_captures", partial(fetches.follow_health, store))
+    assert store.current().version == 2
+    assert sum(row["captures"] for row in rows_of(store.current()[fetches.FETCH_HEALTH])) == len(CAPTURES)
+    assert not any("html" in list(plan.schema().fieldNames()) for plan in written_plans[1:])
