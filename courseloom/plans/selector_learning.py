@@ -5,6 +5,7 @@ scored by its items whose name is made of words that stored course names use. Na
 lose: they have no such names, or only one.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from courseloom.functions.captures import CAPTURE_ORDER
 from courseloom.functions.text import name_key, words
 from courseloom.operators.keyed import flag_matching, latest_per_key, lookup, matching, unnest
-from courseloom.operators.markup import parse_pages
+from courseloom.operators.markup import attribute_field, parse_pages
 from courseloom.operators.selectors import (
     LINK,
     STATED_SELECTOR,
@@ -46,6 +47,11 @@ def _kind(tag: Column) -> Column:
     return F.regexp_replace(tag, "^h[1-6]$", "heading")
 
 
+def _markup(element: Column) -> Column:
+    """What a selector can see of an element."""
+    return F.struct(*(element[name].alias(name) for name in ("tag", *map(attribute_field, ("class", "href")))))
+
+
 def _parent_places() -> Column:
     """For each of the `elements`, the `pos` of the one right around it; null at the top."""
 
@@ -65,7 +71,7 @@ def _ways_to_select(item: Column, parent: Column) -> Column:
         stated = F.struct(item["tag"], *(fields.get(name, F.lit(None)) for name in ("css_class", "pattern", "inside")))
         return F.struct(stated.cast(STATED_SELECTOR).alias("selector"), F.lit(weight).alias("weight"))
 
-    def each_of(marks: Column, way_by) -> Column:
+    def each_of(marks: Column, way_by: Callable[[Column], Column]) -> Column:
         return F.transform(F.coalesce(F.array_distinct(marks), F.array()), way_by)
 
     href_words = F.regexp_extract_all(attribute_of(item, "href"), F.lit("[A-Za-z]{3,}"), 0)
@@ -95,8 +101,9 @@ def _candidate_items(pages: DataFrame, longest_name: int) -> DataFrame:
 
         def describe(item: Column) -> Column:
             return F.struct(
-                item.alias("item"),
-                F.element_at("elements", F.element_at("parents", item["pos"])).alias("parent"),
+                item["pos"].alias("pos"),
+                _markup(item).alias("item"),
+                _markup(F.element_at("elements", F.element_at("parents", item["pos"]))).alias("parent"),
                 F.when(item["pos"] == entry["pos"], ITSELF).otherwise(entry["tag"]).alias("tag"),
                 F.when(F.length(entry["name"]) <= longest_name, entry["name"]).otherwise("").alias("name"),
                 self_or_first(LINK, item).isNotNull().alias("has_link"),
@@ -144,17 +151,23 @@ def propose_selectors(sites: Sites, captures: DataFrame, courses: DataFrame) ->
     longest_name = 2 * (stored.agg(F.max(F.length("name"))).first()[0] or 0)
     items = materialise(_candidate_items(likely_latest(captures, among=listings), longest_name))
     newest = matching(items, items.groupBy("url").agg(F.max("place").alias("place")), ["url", "place"])
-    judged = lookup(newest, _recognised(items.select("name"), stored), "name")
+    # A page's items mostly look alike, so they are summed up before the ways to select them are listed.
+    alike = lookup(newest, _recognised(items.select("name"), stored), "name").groupBy("url", "item", "parent", "tag")
+    alike = alike.agg(
+        F.count("*").alias("items"),
+        F.count("earned").alias("recognised_names"),
+        F.sum(F.coalesce("earned", F.lit(MISSED))).alias("earned"),
+        F.some("has_link").alias("has_link"),
+    )
 
     ways = F.inline(_ways_to_select(F.col("item"), F.col("parent")))
     readings = materialise(
-        lookup(judged, listings, "url", "inner")
-        .select("source_name", "tag", _kind(F.col("tag")).alias("name_kind"), "earned", "has_link", ways)
+        lookup(alike, listings, "url", "inner")
+        .select("*", _kind(F.col("tag")).alias("name_kind"), ways)
         .groupBy("source_name", *_READING)
         .agg(
-            F.count("*").alias("items"),
-            F.count("earned").alias("recognised_names"),
-            (F.max("weight") * F.sum(F.coalesce("earned", F.lit(MISSED)))).alias("score"),
+            *(F.sum(name).alias(name) for name in ("items", "recognised_names")),
+            (F.max("weight") * F.sum("earned")).alias("score"),
             F.sort_array(F.collect_set("tag")).alias("name_tags"),
             F.some("has_link").alias("has_link"),
         )
