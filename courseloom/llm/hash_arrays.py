@@ -3,9 +3,10 @@
 The leading bits of a hash choose its shard. A shard file is a sequence of little-endian 64-bit words:
 
     the number of distinct rows of counts, and those rows
-    the entries in ascending order: the hash's other bits, overwritten at the low end by the number of its row
+    the entries in ascending order: the hash's next 48 bits, and at the low end the number of its row
 
-Nearly all n-grams share a few rows of small counts, so an entry takes eight bytes however many it has.
+Nearly all n-grams share a few rows of small counts, so an entry takes eight bytes however many it has. In a
+shard of a million entries, about one hash in 300 million is taken for another.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.llm.batches import binary_column, flat_values, shard_runs
+from courseloom.llm.batches import binary_column, flat_values, scrambled, shard_runs
 from courseloom.llm.frames import freeing_shuffles
 from courseloom.llm.shared_files import MappedFolder, create_file, make_folder
 from courseloom.sources.scratch import materialise
@@ -26,6 +27,7 @@ RUNS = "shard long, hashes binary, counts binary"
 
 # A shard's runs are merged whenever this many records wait, which bounds the memory of its task.
 _RECORDS_PER_MERGE = 1 << 20
+_LEAST_ROW_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -34,27 +36,35 @@ class HashArrays:
     shard_bits: int
     width: int
 
-    def counts_of(self, hashes: np.ndarray) -> np.ndarray:
-        """A row of `width` counts for each hash; zeros for an unknown one. Each shard is swept once, in order."""
+    def counts_of(self, hashes: np.ndarray, columns: int) -> np.ndarray:
+        """The first `columns` counts of each hash; zeros for an unknown one. Each shard is swept once, in order."""
         distinct, places = np.unique(hashes, return_inverse=True)
-        shards, starts = np.unique(distinct >> (64 - self.shard_bits), return_index=True)
-        counts = np.zeros((len(distinct), self.width))
-        for shard, (start, stop) in zip(shards.tolist(), pairwise([*starts, len(distinct)])):
-            words = self.files[str(shard)]
-            rows = words[1 : 1 + int(words[0]) * self.width].reshape(-1, self.width)
+        shards = distinct >> (64 - self.shard_bits)
+        counts = np.zeros((len(distinct), columns))
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(shards)) + 1, len(distinct)]):
+            words = self.files[str(shards[start])]
+            rows = words[1 : 1 + int(words[0]) * self.width].view(np.int64).reshape(-1, self.width)
             if len(rows):
                 entries, row_mask = words[1 + rows.size :], _row_mask(len(rows))
                 wanted = distinct[start:stop] << self.shard_bits & ~row_mask
                 numbers = entries.take(np.searchsorted(entries, wanted), mode="clip") ^ wanted
                 found = np.flatnonzero(numbers <= row_mask)
-                counts[start + found] = rows[numbers[found]]
+                counts[start + found] = rows.take(numbers[found].view(np.int64), axis=0)[:, :columns]
         return counts.take(places, axis=0)
 
 
 def summed_runs(hashes: np.ndarray, counts: np.ndarray, shard_bits: int) -> pa.RecordBatch:
-    """A task's share of the counts, summed per hash and packed as rows of `RUNS`."""
+    """A task's share of the counts, summed per hash and packed as rows of `RUNS`.
+
+    A hash travels as the six bytes that its shard keeps of it. Equal rows of counts are put next to each other,
+    where the shuffle's compression leaves little of them.
+    """
     hashes, counts = _sum_by_hash(hashes, counts)
-    return shard_runs(hashes >> (64 - shard_bits), hashes=hashes, counts=counts.astype(np.float32))
+    shards = hashes >> (64 - shard_bits)
+    likeness = scrambled((counts @ np.cbrt(np.arange(2, 2 + counts.shape[1]))).view(np.uint64))
+    order = _rough_order(shards << (64 - shard_bits) | likeness >> shard_bits)
+    kept = (hashes[order] << shard_bits).view("<u2").reshape(-1, 4)[:, 1:]
+    return shard_runs(shards, hashes=kept, counts=counts.astype(np.float32).take(order, axis=0))
 
 
 def write_hash_arrays(runs: DataFrame, folder: str, shard_bits: int, width: int) -> tuple[HashArrays, DataFrame]:
@@ -69,7 +79,7 @@ def write_hash_arrays(runs: DataFrame, folder: str, shard_bits: int, width: int)
         hashes, counts = _merge(batches, width)
         numbered = binary_column(np.rint(counts).astype("<i8"), np.arange(len(counts) + 1)).dictionary_encode()
         rows, numbers = flat_values(numbered.dictionary, "<i8").reshape(-1, width), numbered.indices.to_numpy()
-        entries = hashes << shard_bits & ~_row_mask(len(rows)) | numbers.astype(np.uint64)
+        entries = hashes & ~_row_mask(len(rows)) | numbers.astype(np.uint64)
         with create_file(f"{uri}/{key[0]}") as file:
             file.write(np.append(len(rows), rows).astype("<u8"))
             file.write(entries)
@@ -82,8 +92,14 @@ def write_hash_arrays(runs: DataFrame, folder: str, shard_bits: int, width: int)
     return HashArrays(MappedFolder(spark, uri), shard_bits, width), histogram
 
 
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of the keys' high bits. Their low bits give way to their places, as a plain sort is the fastest."""
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    return (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+
+
 def _row_mask(rows: int) -> np.uint64:
-    return np.uint64((1 << rows.bit_length()) - 1)
+    return np.uint64((1 << max(rows.bit_length(), _LEAST_ROW_BITS)) - 1)
 
 
 def _merge(batches: Iterator[pa.RecordBatch], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +107,7 @@ def _merge(batches: Iterator[pa.RecordBatch], width: int) -> tuple[np.ndarray, n
     for batch in batches:
         if waiting >= _RECORDS_PER_MERGE:
             parts, waiting = [_sum_by_hash(*map(np.concatenate, zip(*parts)))], 0
-        hashes = flat_values(batch["hashes"], np.uint64)
+        hashes = np.pad(flat_values(batch["hashes"], "<u2").reshape(-1, 3), [(0, 0), (1, 0)]).ravel().view("<u8")
         parts.append((hashes, flat_values(batch["counts"], np.float32).reshape(-1, width)))
         waiting += len(hashes)
     return _sum_by_hash(*map(np.concatenate, zip(*parts)))

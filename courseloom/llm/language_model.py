@@ -18,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from courseloom.llm.batches import offsets_of, scrambled, slices_of, text_runs, utf8_texts
+from courseloom.llm.batches import scrambled, text_runs, utf8_texts
 from courseloom.llm.frames import texts_of
 from courseloom.llm.hash_arrays import RUNS, HashArrays, summed_runs, write_hash_arrays
 from courseloom.llm.shared_files import MappedFolder, full_uri, make_folder
+from courseloom.llm.word_hashes import word_hashes
 from courseloom.sources import files
 from courseloom.sources.scratch import scratch_folder
 
@@ -32,8 +32,7 @@ from courseloom.sources.scratch import scratch_folder
 # continuations, and how many of those are 1, 2, and 3 or more.
 _COLUMNS = _OCCURRENCES, _ADJUSTED, _TOTAL, _ONES, _TWOS, _MORE = range(6)
 
-# No word holds white space, so none has these hashes.
-_START, _END = (np.array([xxh64_intdigest(mark)], np.uint64) for mark in (b" start", b" end"))
+_START, _END = scrambled(np.array([1, 2], np.uint64))
 # For an order that has too few n-grams to estimate its own.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _RUN_BYTES = 3 << 20
@@ -81,9 +80,9 @@ def train_language_model(
         runs = texts.mapInArrow(partial(_count, length, longer, shard_bits), RUNS)
         # Workers that have to fetch the arrays know them by this name alone.
         name = f"{length}-grams-{uuid.uuid4().hex}"
-        longer, histogram = write_hash_arrays(runs, f"{folder}/{name}", shard_bits, len(_COLUMNS))
+        longer, histogram = write_hash_arrays(runs, f"{folder}/{name}", shard_bits, _width(longer))
         root, discounts = _summarise(histogram)
-        orders.insert(0, {"arrays": name, "discounts": discounts})
+        orders.insert(0, {"arrays": name, "width": longer.width, "discounts": discounts})
     description = {"shard_bits": shard_bits, "root": root, "orders": orders}
     files.publish_text(spark, f"{folder}/model.json", json.dumps(description))
     return load_language_model(spark, folder)
@@ -93,7 +92,7 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     described, orders = json.loads(files.read_text(spark, f"{folder}/model.json")), []
     for order in described["orders"]:
         shards = MappedFolder(spark, full_uri(spark, f"{folder}/{order['arrays']}"))
-        orders.append(_Order(HashArrays(shards, described["shard_bits"], len(_COLUMNS)), np.array(order["discounts"])))
+        orders.append(_Order(HashArrays(shards, described["shard_bits"], order["width"]), np.array(order["discounts"])))
     return LanguageModel(tuple(orders), np.array(described["root"], float))
 
 
@@ -108,6 +107,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
+def _width(longer: HashArrays | None) -> int:
+    """The longest n-grams are no contexts."""
+    return len(_COLUMNS) if longer else _TOTAL
+
+
 def _summarise(histogram: DataFrame) -> tuple[list[int], list[float]]:
     """An order's n-grams as the continuations of one context, and its discounts."""
     counts, grams = F.col("counts"), F.col("hashes")
@@ -126,11 +130,9 @@ def _summarise(histogram: DataFrame) -> tuple[list[int], list[float]]:
 
 def _tokens(run: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, with marks around each text, and the texts' offsets in them."""
-    texts = []
-    for text in utf8_texts(run):
-        words = (np.fromiter(map(xxh64_intdigest, part.lower().split()), np.uint64) for part in slices_of(text))
-        texts.append(np.concatenate([_START, *words, _END]))
-    return np.concatenate(texts), offsets_of([len(tokens) for tokens in texts])
+    hashes, offsets = word_hashes(utf8_texts(run))
+    tokens = np.insert(hashes, offsets.repeat(2)[1:-1], np.tile([_START, _END], len(run)))
+    return tokens, offsets + 2 * np.arange(len(offsets))
 
 
 def _windows(tokens: np.ndarray, order: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
@@ -154,10 +156,10 @@ def _count(
     for run in text_runs(batches, _RUN_BYTES):
         for _, grams in _windows(_tokens(run)[0], length + bool(longer)):
             hashes = grams[length - 1][1:-1]
-            shares = np.zeros((len(_COLUMNS), len(hashes)), np.float32)
+            shares = np.zeros((_width(longer), len(hashes)), np.float32)
             shares[_OCCURRENCES] = shares[_ADJUSTED] = hashes != _START
             if longer:
-                occurrences, adjusted = longer.counts_of(grams[length][1:]).T[[_OCCURRENCES, _ADJUSTED]]
+                occurrences, adjusted = longer.counts_of(grams[length][1:], columns=2).T
                 share = 1 / np.maximum(occurrences, 1)
                 shares[_ADJUSTED] *= share[:-1]
                 share, adjusted = share[1:], adjusted[1:]
@@ -193,7 +195,7 @@ def _predict(model: LanguageModel, grams: list[np.ndarray]) -> tuple[np.ndarray,
     context, seen = model.root[None], None
     for order, hashes in zip(model.orders, grams):
         total, spare = context[:, _TOTAL].copy(), context[:, _ONES:] @ order.discounts[1:]
-        counts = order.arrays.counts_of(hashes[:-1])
+        counts = order.arrays.counts_of(hashes[:-1], order.arrays.width)
         adjusted = counts[1:, _ADJUSTED]
         mass = adjusted - order.discounts[np.minimum(adjusted, 3).astype(np.intp)] + spare * probability
         np.divide(mass, total, out=probability, where=total > 0)

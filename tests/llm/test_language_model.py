@@ -1,10 +1,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from courseloom.llm.language_model import load_language_model, score_texts, train_language_model
+from courseloom.llm.word_hashes import word_hashes
 from tests.llm.corpus import documents, in_order, numbered, odd_rows, prose, tuples, words_of
 
 
@@ -72,6 +76,15 @@ def test_scores_match_the_textbook_model(spark, order):
     assert found == [(*row[:3], *(pytest.approx(score, rel=1e-9) for score in row[3:])) for row in expected]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from([*"aA\0é \t\r\x0e\x08", "abcdefgh", "12345678"])).map("".join), min_size=1))
+def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
+    hashes, offsets = word_hashes([text.encode() for text in texts])
+    words = [word for text in texts for word in words_of(text)]
+    assert offsets.tolist() == list(accumulate((len(words_of(text)) for text in texts), initial=0))
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
+
+
 def test_the_textbook_model_is_a_distribution():
     plain = PlainKneserNey(zipf_texts(100), 3)
     for context in [("<s>",), (b"w1", b"w1"), (b"new", b"w2"), (b"new", b"new")]:
