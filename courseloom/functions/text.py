@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # Java's own \s knows only the ASCII ones.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
+# A digit outside ASCII, or a character that is too new for the JVM to tell.
+_FOREIGN_DIGIT = r"[[^\x00-\x7f]&&[\p{Nd}\p{Cn}]]"
+
 
 def clean_text(text: Column | str) -> Column:
     """Collapse every run of white space to one space and trim both ends. Null becomes empty."""
@@ -54,4 +57,7 @@ def extract_number(text: Column, pattern: str = r"\d+") -> Column:
     any_digit = rf"[0-9[[^\x00-\x7f]&&[{ranges}]]]"
     classes = {r"\d": any_digit, r"\D": f"[^{any_digit}]"}
     widened = re.sub(r"\\.", lambda escape: classes.get(escape[0], escape[0]), pattern)
-    return F.translate(F.regexp_extract(text, widened, 0), digits, values).try_cast("bigint")
+    converted = F.translate(F.regexp_extract(text, widened, 0), digits, values)
+    # The widened pattern is several times slower, and few texts need it.
+    has_foreign_digit = (F.octet_length(text) > F.length(text)) & text.rlike(_FOREIGN_DIGIT)
+    return F.when(has_foreign_digit, converted).otherwise(F.regexp_substr(text, F.lit(pattern))).try_cast("bigint")
