@@ -45,7 +45,7 @@ def as_bytes(ids: list[int]) -> bytes:
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1))
 def test_encoding_by_words_gives_the_tokenizers_own_ids(name, texts):
     ids, offsets = encoders(name)[1].encode(pa.array(texts), 7)

@@ -30,7 +30,7 @@ def scores(spark, model: ToxicityModel, *texts: str) -> list[float]:
     return [found[number] for number in range(len(texts))]
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300)
 @given(
     terms=st.lists(st.text("abcé", min_size=1, max_size=7), unique=True),
     asked=st.lists(st.tuples(st.text("abcdé🙂", min_size=1, max_size=8), st.integers(0, 3))),
