@@ -66,9 +66,14 @@ def flat_values(column: pa.Array, dtype: DTypeLike) -> np.ndarray:
     return np.frombuffer(data[start:stop], dtype)
 
 
+def run_starts(numbers: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative numbers starts."""
+    return np.flatnonzero(np.diff(numbers.astype(np.int64), prepend=-1))
+
+
 def shard_runs(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """Records that are sorted by `shards` as one row per `shard`, so that a shuffle moves runs, not records."""
-    starts = np.flatnonzero(np.diff(shards.astype(np.int64), prepend=-1))
+    starts = run_starts(shards)
     offsets = np.append(starts, len(shards))
     packed = {name: binary_column(values, offsets) for name, values in columns.items()}
     return pa.record_batch({"shard": shards[starts].astype(np.int64), **packed})

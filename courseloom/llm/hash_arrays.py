@@ -15,10 +15,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseloom.llm.batches import binary_column, flat_values, scrambled, shard_runs
+from courseloom.llm.batches import binary_column, flat_values, run_starts, scrambled, shard_runs
 from courseloom.llm.frames import freeing_shuffles
 from courseloom.llm.shared_files import MappedFolder, create_file, make_folder
 from courseloom.sources.scratch import materialise
@@ -41,7 +42,7 @@ class HashArrays:
         distinct, places = np.unique(hashes, return_inverse=True)
         shards = distinct >> (64 - self.shard_bits)
         counts = np.zeros((len(distinct), columns))
-        for start, stop in pairwise([0, *np.flatnonzero(np.diff(shards)) + 1, len(distinct)]):
+        for start, stop in pairwise([*run_starts(shards), len(distinct)]):
             words = self.files[str(shards[start])]
             rows = words[1 : 1 + int(words[0]) * self.width].view(np.int64).reshape(-1, self.width)
             if len(rows):
@@ -57,14 +58,17 @@ def summed_runs(hashes: np.ndarray, counts: np.ndarray, shard_bits: int) -> pa.R
     """A task's share of the counts, summed per hash and packed as rows of `RUNS`.
 
     A hash travels as the six bytes that its shard keeps of it. Equal rows of counts are put next to each other,
-    where the shuffle's compression leaves little of them.
+    and compressed column by column, which leaves about a byte of each.
     """
     hashes, counts = _sum_by_hash(hashes, counts)
     shards = hashes >> (64 - shard_bits)
     likeness = scrambled((counts @ np.cbrt(np.arange(2, 2 + counts.shape[1]))).view(np.uint64))
     order = _rough_order(shards << (64 - shard_bits) | likeness >> shard_bits)
     kept = (hashes[order] << shard_bits).view("<u2").reshape(-1, 4)[:, 1:]
-    return shard_runs(shards, hashes=kept, counts=counts.astype(np.float32).take(order, axis=0))
+    compressor = zstandard.ZstdCompressor()
+    _, *runs = np.split(counts.astype("<f4").take(order, axis=0), run_starts(shards))
+    compressed = pa.array([compressor.compress(np.ascontiguousarray(run.T)) for run in runs], pa.binary())
+    return shard_runs(shards, hashes=kept).append_column("counts", compressed)
 
 
 def write_hash_arrays(runs: DataFrame, folder: str, shard_bits: int, width: int) -> tuple[HashArrays, DataFrame]:
@@ -103,12 +107,13 @@ def _row_mask(rows: int) -> np.uint64:
 
 
 def _merge(batches: Iterator[pa.RecordBatch], width: int) -> tuple[np.ndarray, np.ndarray]:
-    parts, waiting = [], 0
+    parts, waiting, decompressor = [], 0, zstandard.ZstdDecompressor()
     for batch in batches:
         if waiting >= _RECORDS_PER_MERGE:
             parts, waiting = [_sum_by_hash(*map(np.concatenate, zip(*parts)))], 0
         hashes = np.pad(flat_values(batch["hashes"], "<u2").reshape(-1, 3), [(0, 0), (1, 0)]).ravel().view("<u8")
-        parts.append((hashes, flat_values(batch["counts"], np.float32).reshape(-1, width)))
+        runs = (run and decompressor.decompress(run) for run in batch["counts"].to_pylist())
+        parts.append((hashes, np.hstack([np.frombuffer(run, "<f4").reshape(width, -1) for run in runs]).T))
         waiting += len(hashes)
     return _sum_by_hash(*map(np.concatenate, zip(*parts)))
 

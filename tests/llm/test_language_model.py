@@ -76,7 +76,7 @@ def test_scores_match_the_textbook_model(spark, order):
     assert found == [(*row[:3], *(pytest.approx(score, rel=1e-9) for score in row[3:])) for row in expected]
 
 
-@settings(deadline=None, database=None)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from([*"aA\0é \t\r\x0e\x08", "abcdefgh", "12345678"])).map("".join), min_size=1))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     hashes, offsets = word_hashes([text.encode() for text in texts])
@@ -100,6 +100,12 @@ def test_a_saved_model_gives_familiar_word_order_the_lower_perplexity(spark, tmp
     assert 5 * familiar < backwards
 
 
+def test_texts_too_short_for_any_trigram_still_teach_their_end(spark):
+    docs = documents(spark, numbered([None, ""]))
+    found = tuples(score_texts(docs, train_language_model(docs)), "n_tokens", "n_known", "base_score", "score")
+    assert found == [pytest.approx(PlainKneserNey([None, ""], 3).describe(""))] * 2
+
+
 def test_no_rows_give_a_model_that_knows_nothing(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
