@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from courseloom.llm.batches import binary_column, flat_values, run_starts, scrambled, shard_runs
 from courseloom.llm.frames import freeing_shuffles
 from courseloom.llm.shared_files import MappedFolder, create_file, make_folder
+from courseloom.llm.sorted_hashes import distinct_hashes, interpolation_search, rough_order
 from courseloom.sources.scratch import materialise
 
 RUNS = "shard long, hashes binary, counts binary"
@@ -39,7 +40,7 @@ class HashArrays:
 
     def counts_of(self, hashes: np.ndarray, columns: int) -> np.ndarray:
         """The first `columns` counts of each hash; zeros for an unknown one. Each shard is swept once, in order."""
-        distinct, places = np.unique(hashes, return_inverse=True)
+        distinct, places = distinct_hashes(hashes)
         shards = distinct >> (64 - self.shard_bits)
         counts = np.zeros((len(distinct), columns))
         for start, stop in pairwise([*run_starts(shards), len(distinct)]):
@@ -48,26 +49,26 @@ class HashArrays:
             if len(rows):
                 entries, row_mask = words[1 + rows.size :], _row_mask(len(rows))
                 wanted = distinct[start:stop] << self.shard_bits & ~row_mask
-                numbers = entries.take(np.searchsorted(entries, wanted), mode="clip") ^ wanted
+                numbers = entries.take(interpolation_search(entries, wanted), mode="clip") ^ wanted
                 found = np.flatnonzero(numbers <= row_mask)
                 counts[start + found] = rows.take(numbers[found].view(np.int64), axis=0)[:, :columns]
         return counts.take(places, axis=0)
 
 
 def summed_runs(hashes: np.ndarray, counts: np.ndarray, shard_bits: int) -> pa.RecordBatch:
-    """A task's share of the counts, summed per hash and packed as rows of `RUNS`.
+    """A task's share of the counts, given column by column, summed per hash and packed as rows of `RUNS`.
 
     A hash travels as the six bytes that its shard keeps of it. Equal rows of counts are put next to each other,
     and compressed column by column, which leaves about a byte of each.
     """
     hashes, counts = _sum_by_hash(hashes, counts)
     shards = hashes >> (64 - shard_bits)
-    likeness = scrambled((counts @ np.cbrt(np.arange(2, 2 + counts.shape[1]))).view(np.uint64))
-    order = _rough_order(shards << (64 - shard_bits) | likeness >> shard_bits)
+    likeness = scrambled((np.cbrt(np.arange(2, 2 + len(counts))) @ counts).view(np.uint64))
+    order = rough_order(shards << (64 - shard_bits) | likeness >> shard_bits)
     kept = (hashes[order] << shard_bits).view("<u2").reshape(-1, 4)[:, 1:]
     compressor = zstandard.ZstdCompressor()
-    _, *runs = np.split(counts.astype("<f4").take(order, axis=0), run_starts(shards))
-    compressed = pa.array([compressor.compress(np.ascontiguousarray(run.T)) for run in runs], pa.binary())
+    _, *runs = np.split(counts.astype("<f4").take(order, axis=1), run_starts(shards), axis=1)
+    compressed = pa.array([compressor.compress(np.ascontiguousarray(run)) for run in runs], pa.binary())
     return shard_runs(shards, hashes=kept).append_column("counts", compressed)
 
 
@@ -81,7 +82,7 @@ def write_hash_arrays(runs: DataFrame, folder: str, shard_bits: int, width: int)
 
     def write_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = _merge(batches, width)
-        numbered = binary_column(np.rint(counts).astype("<i8"), np.arange(len(counts) + 1)).dictionary_encode()
+        numbered = binary_column(np.rint(counts.T).astype("<i8"), np.arange(len(hashes) + 1)).dictionary_encode()
         rows, numbers = flat_values(numbered.dictionary, "<i8").reshape(-1, width), numbered.indices.to_numpy()
         entries = hashes & ~_row_mask(len(rows)) | numbers.astype(np.uint64)
         with create_file(f"{uri}/{key[0]}") as file:
@@ -96,12 +97,6 @@ def write_hash_arrays(runs: DataFrame, folder: str, shard_bits: int, width: int)
     return HashArrays(MappedFolder(spark, uri), shard_bits, width), histogram
 
 
-def _rough_order(keys: np.ndarray) -> np.ndarray:
-    """The order of the keys' high bits. Their low bits give way to their places, as a plain sort is the fastest."""
-    low = np.uint64((1 << len(keys).bit_length()) - 1)
-    return (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
-
-
 def _row_mask(rows: int) -> np.uint64:
     return np.uint64((1 << max(rows.bit_length(), _LEAST_ROW_BITS)) - 1)
 
@@ -110,17 +105,17 @@ def _merge(batches: Iterator[pa.RecordBatch], width: int) -> tuple[np.ndarray, n
     parts, waiting, decompressor = [], 0, zstandard.ZstdDecompressor()
     for batch in batches:
         if waiting >= _RECORDS_PER_MERGE:
-            parts, waiting = [_sum_by_hash(*map(np.concatenate, zip(*parts)))], 0
+            parts, waiting = [_sum_by_hash(*map(np.hstack, zip(*parts)))], 0
         hashes = np.pad(flat_values(batch["hashes"], "<u2").reshape(-1, 3), [(0, 0), (1, 0)]).ravel().view("<u8")
         runs = (run and decompressor.decompress(run) for run in batch["counts"].to_pylist())
-        parts.append((hashes, np.hstack([np.frombuffer(run, "<f4").reshape(width, -1) for run in runs]).T))
+        parts.append((hashes, np.hstack([np.frombuffer(run, "<f4").reshape(width, -1) for run in runs])))
         waiting += len(hashes)
-    return _sum_by_hash(*map(np.concatenate, zip(*parts)))
+    return _sum_by_hash(*map(np.hstack, zip(*parts)))
 
 
 def _sum_by_hash(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, places = np.unique(hashes, return_inverse=True)
-    sums = np.empty((len(distinct), counts.shape[1]))
-    for column in range(counts.shape[1]):
-        sums[:, column] = np.bincount(places, counts[:, column])
+    distinct, places = distinct_hashes(hashes)
+    sums = np.empty((len(counts), len(distinct)))
+    for total, column in zip(sums, counts):
+        total[:] = np.bincount(places, column)
     return distinct, sums

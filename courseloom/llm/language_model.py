@@ -165,7 +165,7 @@ def _count(
                 share, adjusted = share[1:], adjusted[1:]
                 for column, weight in enumerate([adjusted, adjusted == 1, adjusted == 2, adjusted >= 3], _TOTAL):
                     shares[column] = share * weight
-            yield summed_runs(hashes[hashes != 0], shares.compress(hashes != 0, axis=1).T, shard_bits)
+            yield summed_runs(hashes[hashes != 0], shares.compress(hashes != 0, axis=1), shard_bits)
 
 
 def _score(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,13 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from courseloom.llm.language_model import load_language_model, score_texts, train_language_model
+from courseloom.llm.sorted_hashes import distinct_hashes, interpolation_search
 from courseloom.llm.word_hashes import word_hashes
 from tests.llm.corpus import documents, in_order, numbered, odd_rows, prose, tuples, words_of
 
@@ -110,3 +112,20 @@ def test_no_rows_give_a_model_that_knows_nothing(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
     assert tuples(score_texts(documents(spark, numbered(["a b"])), model), "*") == [(0, 3, 0, 0.0, 0.0, 1.0)]
+
+
+HASHES = st.integers(0, 40) | st.integers(2**64 - 40, 2**64 - 1) | st.integers(0, 2**64 - 1)
+
+
+@given(st.lists(HASHES))
+def test_hashes_that_differ_only_in_low_bits_are_told_apart(values):
+    distinct, places = distinct_hashes(np.array(values, np.uint64))
+    assert distinct.tolist() == sorted(set(values)) and distinct[places].tolist() == values
+
+
+@given(st.lists(HASHES, min_size=1), st.lists(HASHES), st.sampled_from([0, 3000]))
+def test_interpolation_finds_what_a_binary_search_finds(crowded, absent, evenly_spread):
+    spread = np.random.default_rng(0).integers(2**64, size=evenly_spread, dtype=np.uint64)
+    entries = np.sort(np.append(spread, np.array(crowded, np.uint64)))
+    wanted = np.append(entries, np.array(absent, np.uint64))
+    assert np.array_equal(interpolation_search(entries, wanted), np.searchsorted(entries, wanted))
