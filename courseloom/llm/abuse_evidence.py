@@ -4,7 +4,6 @@ A word is a hit if it is a term of the lexicon or a misspelling of one. The word
 is worth: less if it is quoted or reported, more if someone is addressed.
 """
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -12,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from courseloom.llm.batches import WordCache, offsets_of, slices_of, utf8_texts
+from courseloom.llm.batches import WordCache, offsets_of
 from courseloom.llm.fuzzy_trie import FuzzyTrie
+from courseloom.llm.text_tokens import QUOTE_MARKS, is_among, tokens_of
 
 # From these lengths on, a word may be one and two edits from a term.
 EDITABLE_LENGTHS = (5, 9)
@@ -25,7 +25,6 @@ QUOTED_FACTOR = 0.2
 REPORTED_FACTOR = 0.4
 ADDRESSED_FACTOR = 1.5
 
-QUOTE_MARKS = '"“”„«»'
 # Words that report speech or speak of words, and words that address someone: English, German, French, Spanish.
 REPORTING_WORDS = """
     said says wrote called quote quoted reported word words term slur insult
@@ -40,9 +39,6 @@ ADDRESSING_WORDS = """
     tú usted ustedes
 """.split()
 
-# Inside a word, the signs that stand in for letters are part of it.
-_TOKEN = re.compile(rf"[^\W_]+(?:[*@$!]+[^\W_]+)*|[{QUOTE_MARKS}\n]")
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -52,19 +48,6 @@ class Lexicon:
     harmless: frozenset[str] = frozenset()
 
 
-def tokens_of(run: pa.RecordBatch) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The lower-cased words, quote marks and line ends of all texts, and the row of each. Every text ends a line."""
-    texts = []
-    for text in utf8_texts(run):
-        found = (_TOKEN.findall(part.decode(errors="replace").lower()) for part in slices_of(text + b"\n"))
-        texts.append(pa.concat_arrays([pa.array(tokens, pa.string()) for tokens in found]))
-    return pa.concat_arrays(texts).dictionary_encode(), np.arange(len(texts)).repeat([len(each) for each in texts])
-
-
-def is_among(tokens: pa.DictionaryArray, words: list[str]) -> np.ndarray:
-    return np.asarray(pc.is_in(tokens.dictionary, value_set=pa.array(words)))[tokens.indices.to_numpy()]
-
-
 class Matcher:
     """Gives each of some words its worth as a hit, or zero."""
 

@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseloom.llm.abuse_evidence import QUOTE_MARKS, EvidenceMeter, Lexicon, Matcher, is_among, tokens_of
+from courseloom.llm.abuse_evidence import EvidenceMeter, Lexicon, Matcher
 from courseloom.llm.batches import PerWorker, text_runs
 from courseloom.llm.frames import bounded_sample, freeing_shuffles, text_or_empty, texts_of
 from courseloom.llm.fuzzy_trie import LONGEST_WORD
+from courseloom.llm.text_tokens import QUOTE_MARKS, is_among, tokens_of
 from courseloom.sources.scratch import materialise, materialise_counted
 
 _RUN_BYTES = 4 << 20

@@ -1,13 +1,17 @@
 """The insults in these tests are made up for them."""
 
+import re
+
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from courseloom.llm.abuse_evidence import Lexicon
 from courseloom.llm.fuzzy_trie import FuzzyTrie
 from courseloom.llm.queries import read_table, toxicity_scores
+from courseloom.llm.text_tokens import QUOTE_MARKS, tokens_of
 from courseloom.llm.toxicity import ToxicityModel, ToxicitySettings, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import documents, in_order, numbered, odd_rows, prose, tuples
 from tests.support import frame, pairs
@@ -42,6 +46,16 @@ def test_the_automaton_finds_the_nearest_term(terms, asked):
         assert (edits, term) == (nearest if nearest[0] <= limit else (-1, -1))
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text('aZ9İΣé*@!_ \n"«\0') | st.text(), min_size=1))
+@example(["", "Wörter, l*nes\n" * 20_000, "x" * 100_000, ""])
+def test_tokens_are_those_of_a_plain_pattern(texts):
+    pattern = rf"[^\W_]+(?:[*@$!]+[^\W_]+)*|[{QUOTE_MARKS}\n]"
+    expected = [(token, row) for row, text in enumerate(texts) for token in re.findall(pattern, text.lower() + "\n")]
+    tokens, rows = tokens_of(pa.record_batch({"text": texts}))
+    assert list(zip(tokens.to_pylist(), rows.tolist())) == expected
+
+
 def test_the_longest_word_is_matched_and_a_longer_one_is_not():
     terms, _ = FuzzyTrie(["a" * 63]).nearest(["a" * 62 + "b", "a" * 64, "a" * 100_000], np.array([2, 2, 2]))
     assert terms.tolist() == [0, -1, -1]
