@@ -34,6 +34,7 @@ from courseloom.operators.selectors import (
 )
 from courseloom.plans.builders import BAD_HREF, built_items
 from courseloom.plans.layouts import HEADING, OWN, Layout, Layouts, by_layout
+from courseloom.plans.pages import flag_repeats
 from courseloom.plans.sites import Sites
 from courseloom.schemas import COURSE_FIELDS, SOURCE_WIDE_FIELDS
 from courseloom.sources.store import Changes, Upsert
@@ -231,9 +232,12 @@ def quarantine_dropped(visits: DataFrame) -> Changes:
     return {DROPPED_ITEMS: Upsert(dropped.select(*key, "reason", "item_text", "href"), key)}
 
 
+def _course_link(href: Column) -> Column:
+    return F.coalesce(resolve_url(F.col("university_website"), href), F.lit(""))
+
+
 def _with_identity(items: DataFrame) -> DataFrame:
-    website_course = F.coalesce(resolve_url(F.col("university_website"), F.col("href")), F.lit(""))
-    return items.withColumns({"degree_course_name": clean_text("name"), "website_course": website_course})
+    return items.withColumns({"degree_course_name": clean_text("name"), "website_course": _course_link(F.col("href"))})
 
 
 def identify(sites: Sites, items: DataFrame, per_tag: bool = True) -> DataFrame:
@@ -294,11 +298,43 @@ def distinct_courses(sites: Sites, pages: DataFrame) -> DataFrame:
     return with_course_fields(sites, identify(sites, listed_items(pages)).groupBy(*COURSE_IDENTITY).agg(*seen))
 
 
-def count_captures_per_course(sites: Sites, pages: DataFrame) -> DataFrame:
-    """One catalogue row per course, with its identity, `layout` and the number of `captures` that show it."""
-    items = identify(sites, unnest(pages.select("capture_id", *LISTING, "courses"), "courses"))
-    counted = items.groupBy(*COURSE_IDENTITY).agg(F.count_distinct("capture_id").alias("captures"))
-    return with_course_fields(sites, counted)
+def _names_shown(pages: DataFrame, *columns: str) -> DataFrame:
+    """These columns once for each `degree_course_name` of a page, with the distinct `hrefs` that it has there."""
+
+    def cleaned(course: Column) -> Column:
+        return F.struct(clean_text(course["name"]).alias("name"), course["href"].alias("href"))
+
+    def if_first(course: Column, index: Column) -> Column:
+        return F.when(~course["name"].eqNullSafe(F.get("by_name", index - 1)["name"]), index)
+
+    def namesakes(start: Column, index: Column) -> Column:
+        end = F.coalesce(F.get("starts", index + 1), F.size("by_name"))
+        hrefs = F.slice("by_name", start + 1, end - start)["href"]
+        return F.struct(F.get("by_name", start)["name"].alias("degree_course_name"), hrefs.alias("hrefs"))
+
+    return (
+        pages.withColumn("by_name", F.sort_array(F.transform("courses", cleaned)))
+        .withColumn("starts", F.array_compact(F.transform("by_name", if_first)))
+        .select(*columns, F.inline(F.transform("starts", namesakes)))
+        .withColumn("hrefs", F.array_distinct("hrefs"))
+    )
+
+
+def count_captures_per_course(sites: Sites, captures: DataFrame) -> DataFrame:
+    """One catalogue row per course, with its identity, `layout` and the number of `captures` that show it.
+
+    A capture gives one row per name, so the task that read it can count it. Only captures that may be repeated
+    keep their id until their copies have met.
+    """
+    pages = flag_repeats(captures, read_listing_pages(sites, captures))
+    pages = pages.withColumn("repeat_id", F.when(F.col("may_repeat"), F.col("capture_id")))
+    shown = _names_shown(pages, *LISTING, "repeat_id")
+    once_each = F.when(F.col("repeat_id").isNull(), F.count("*")).otherwise(1)
+    per_listing = shown.groupBy(shown.columns).agg(once_each.alias("captures"))
+
+    listed = lookup(per_listing, sites.listings("university_website", per_tag=True).distinct(), LISTING, "inner")
+    links = listed.withColumn("website_course", F.explode(F.array_distinct(F.transform("hrefs", _course_link))))
+    return with_course_fields(sites, links.groupBy(*COURSE_IDENTITY).agg(F.sum("captures").alias("captures")))
 
 
 def resolved_links(sites: Sites, captures: DataFrame) -> DataFrame:

@@ -56,10 +56,15 @@ def likely_latest(captures: DataFrame, among: DataFrame) -> DataFrame:
     return flag_possible(good, wanted, "capture_id", "is_likely").where("is_likely").drop("is_likely")
 
 
+def flag_repeats(captures: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add `may_repeat`: true if the row's `capture_id` is repeated in `captures`, and by chance for a few others."""
+    repeated = captures.groupBy("capture_id").count().where(F.col("count") > 1)
+    return flag_possible(rows, repeated, "capture_id", "may_repeat")
+
+
 def _without_repeats(captures: DataFrame, rows: DataFrame) -> DataFrame:
     """One of `rows` per `capture_id`. Only those whose id may be repeated in `captures` are shuffled."""
-    repeated = captures.groupBy("capture_id").count().where(F.col("count") > 1)
-    flagged, may_repeat = flag_possible(rows, repeated, "capture_id", "may_repeat"), F.col("may_repeat")
+    flagged, may_repeat = flag_repeats(captures, rows), F.col("may_repeat")
     return flagged.where(~may_repeat).union(flagged.where(may_repeat).dropDuplicates(["capture_id"])).drop("may_repeat")
 
 

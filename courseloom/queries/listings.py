@@ -73,7 +73,7 @@ def custom_layout_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enabled sources' courses, with a layout for table rows registered beside the built-in ones."""
     tables = Tables(spark, data_dir)
     sites = Sites(tables["site_sources"].where("enabled"), tables["listing_urls"], register("rows", TABLE_ROWS))
-    courses = listings.count_captures_per_course(sites, read_listing_pages(sites, tables["page_captures"]))
+    courses = listings.count_captures_per_course(sites, tables["page_captures"])
     return courses.select(*COURSE_IDENTITY, "layout", "degree_course_type", "course_area", "captures")
 
 

@@ -22,7 +22,7 @@ from courseloom.queries import listings
 from courseloom.sources.tables import Tables
 from tests.awkward_tables import capture, link_items, listing, source
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, exchanges_with, pairs, planned, table
+from tests.support import assert_same_rows, exchanges_with, pairs, planned, table, write_tables
 
 
 def courses_on(spark, html: str, layout: str = "links", layouts=BUILT_IN_LAYOUTS, item_limit: int | None = None):
@@ -101,3 +101,20 @@ def test_a_feed_is_found_by_its_variable_and_path(spark):
     html = '<script>window.DATA = {"name": "Site", "found": {"offers": [{"name": "Law", "url": "law"}]}}; go()</script>'
     found = pairs(courses_on(spark, html, "app", layouts), "degree_course_name", "website_course")
     assert found == {"Law": "https://oak.example/law"}
+
+
+def test_captures_are_counted_once_each_before_their_courses_are_shuffled(spark, tmp_path):
+    url = "https://oak.example/list"
+    spellings = link_items(("Law", "/law"), ("Art", "/art"), (" Law ", "law"), ("Law", "/evening"), ("Law", "/law"))
+    pages = {1: spellings, 2: spellings, 3: link_items(("Law", "./law")), 4: "<p>closed</p>"}
+    data_dir = write_tables(
+        tmp_path,
+        site_sources=[source("oak", "links")],
+        listing_urls=[listing("oak", url)] * 2,
+        page_captures=[capture(number, url, "2025-01-01", pages[number]) for number in (1, 2, 2, 2, 3, 4)],
+    )
+    courses = listings.custom_layout_courses(spark, data_dir)
+    expected = {"https://oak.example/law": 3, "https://oak.example/art": 2, "https://oak.example/evening": 2}
+    assert pairs(courses, "website_course", "captures") == expected
+    plan = planned(courses)
+    assert not set(exchanges_with("capture_id", plan)) & set(exchanges_with("degree_course_name", plan))
