@@ -5,6 +5,7 @@ scored by its items whose name is made of words that stored course names use. Na
 lose: they have no such names, or only one.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courseloom.functions.captures import CAPTURE_ORDER
 from courseloom.functions.text import name_key, words
-from courseloom.operators.keyed import flag_matching, latest_per_key, lookup, matching, unnest
+from courseloom.operators.keyed import count_children, flag_matching, latest_per_key, lookup, matching, unnest
 from courseloom.operators.markup import attribute_field, parse_pages
 from courseloom.operators.selectors import (
     LINK,
@@ -27,7 +28,7 @@ from courseloom.operators.selectors import (
 from courseloom.plans.listings import identify, newest_pages, read_listing_pages
 from courseloom.plans.pages import likely_latest
 from courseloom.plans.sites import Sites
-from courseloom.sources.scratch import materialise
+from courseloom.sources.scratch import materialise, materialise_counted
 
 # What an item earns its reading: one with a recognised name, more if that very name is stored, and one without.
 RECOGNISED, STORED, MISSED = 1.0, 1.5, -0.5
@@ -39,8 +40,14 @@ BY_CLASS, BY_HREF_WORD, BY_PARENT_CLASS, BY_PARENT, BY_TAG = 1.0, 0.6, 0.5, 0.45
 # The selector of the item itself.
 ITSELF = ":scope"
 
+# A page has some hundred readings, and a task holds those of about this many pages.
+PAGES_PER_TASK = 2000
+
 _READING = ["selector", "name_kind"]
 
+# All tags of the kind "heading", in order. Every other kind is a single tag.
+_HEADING_TAGS = ["h1", "h2", "h3", "h4", "h5", "h6", "heading"]
+
 
 def _kind(tag: Column) -> Column:
     """Sites mix their heading levels, so these count as one tag."""
@@ -84,12 +91,28 @@ def _ways_to_select(item: Column, parent: Column) -> Column:
     )
 
 
-def _candidate_items(pages: DataFrame, longest_name: int) -> DataFrame:
-    """One row for each possible item and each kind of element inside it, with the first such element's text.
+def _newest_outlines(captures: DataFrame, listings: DataFrame, longest_name: int) -> DataFrame:
+    """Each listing's last good capture as a numbered `page`, with its `elements` and their texts as `names`.
+
+    An element without text has a null name. A text beyond `longest_name` is that of a container; it counts as a
+    miss, and is left empty.
+    """
+
+    def as_name(text: Column) -> Column:
+        return F.when(F.length(text) > longest_name, "").when(text != "", text)
+
+    parsed = parse_pages(likely_latest(captures, among=listings).select("url", *CAPTURE_ORDER, "html"))
+    names = F.transform(F.transform("elements", lambda element: name_key(raw_text_of(element))), as_name)
+    outline = F.monotonically_increasing_id().alias("page"), "url", "elements", names.alias("names")
+    # Writing the pages fixes their numbers for every later stage and retry.
+    return materialise(latest_per_key(parsed, "url", CAPTURE_ORDER).select(*outline))
+
+
+def _candidate_items(pages: DataFrame, *columns: str) -> DataFrame:
+    """One row for each possible item and each kind of element inside it, with what the first such element `earned`.
 
     An element is the first of its kind only in the items that began after the previous one of that
-    kind did. So each element is looked at once per kind, not once per element of the page. A text beyond
-    `longest_name` is that of a container; it counts as a miss, and is not carried along.
+    kind did. So each element is looked at once per kind, not once per element of the page.
     """
 
     def items_named_by(entry: Column, index: Column) -> Column:
@@ -101,34 +124,91 @@ def _candidate_items(pages: DataFrame, longest_name: int) -> DataFrame:
 
         def describe(item: Column) -> Column:
             return F.struct(
-                item["pos"].alias("pos"),
                 _markup(item).alias("item"),
                 _markup(F.element_at("elements", F.element_at("parents", item["pos"]))).alias("parent"),
                 F.when(item["pos"] == entry["pos"], ITSELF).otherwise(entry["tag"]).alias("tag"),
-                F.when(F.length(entry["name"]) <= longest_name, entry["name"]).otherwise("").alias("name"),
+                F.get("earnings", entry["pos"] - 1).alias("earned"),
                 self_or_first(LINK, item).isNotNull().alias("has_link"),
             )
 
         items = F.filter(F.slice("elements", since, entry["pos"] - since + 1), may_be_item)
-        return F.when(entry["name"] != "", F.transform(items, describe)).otherwise(F.array())
+        return F.when(F.element_at("has_text", entry["pos"]), F.transform(items, describe)).otherwise(F.array())
 
     def as_entry(element: Column) -> Column:
-        name = F.left(name_key(raw_text_of(element)), F.lit(longest_name + 1)).alias("name")
-        return F.struct(_kind(element["tag"]).alias("kind"), *(element[key].alias(key) for key in ("pos", "tag")), name)
+        return F.struct(_kind(element["tag"]).alias("kind"), *(element[key].alias(key) for key in ("pos", "tag")))
 
-    parsed = parse_pages(pages.select("url", F.struct(*CAPTURE_ORDER).alias("place"), "html"))
     by_kind = F.sort_array(F.transform("elements", as_entry))
-    parsed = parsed.withColumns({"by_kind": by_kind, "parents": _parent_places()})
-    return parsed.select("url", "place", F.inline(F.flatten(F.transform("by_kind", items_named_by)))).distinct()
+    pages = pages.withColumns({"by_kind": by_kind, "parents": _parent_places()})
+    return pages.select(*columns, F.inline(F.flatten(F.transform("by_kind", items_named_by))))
 
 
-def _recognised(names: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct names of which more than half is written in the words of stored names, with what they earn."""
-    vocabulary = stored.select(F.explode(words("name")).alias("word")).distinct()
-    name_words = names.distinct().select("name", F.explode(words("name")).alias("word"))
-    known = matching(name_words, vocabulary, "word").groupBy("name").agg(F.sum(F.length("word") + 1).alias("known"))
-    recognised = flag_matching(known.where(2 * F.col("known") > F.length("name")), stored, "name", "is_stored")
-    return recognised.select("name", F.when(F.col("is_stored"), STORED).otherwise(RECOGNISED).alias("earned"))
+def _earnings(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """What each of a `page`'s names earns; null unless more than half of it is written in the words of stored names.
+
+    A word travels with the place of its name, never with the name, so a text costs no more than its length.
+    """
+
+    def after_gap(hit: Column, index: Column) -> Column:
+        gap = hit["place"] - F.coalesce(F.get("hits", index - 1)["place"], F.lit(-1)) - 1
+        return F.concat(F.array_repeat(F.lit(None).cast("double"), gap), F.array(hit["earned"]))
+
+    vocabulary = materialise(stored.select(F.explode(words("name")).alias("word")).distinct())
+    names = pages.select("page", F.posexplode("names").alias("place", "name")).where(F.col("name") != "")
+    names, which = names.withColumn("length", F.length("name")), ["page", "place", "length"]
+    # A hash join lets the words stream past the vocabulary instead of sorting them.
+    name_words = names.select(*which, F.explode(words("name")).alias("word"))
+    known = matching(name_words, vocabulary.hint("shuffle_hash"), "word")
+    recognised = (
+        known.select(*which, (F.length("word") + 1).alias("known"), F.lit(False).alias("is_stored"))
+        .union(matching(names, stored, "name").select(*which, F.lit(0), F.lit(True)))
+        .groupBy(which)
+        .agg(F.sum("known").alias("known"), F.when(F.some("is_stored"), STORED).otherwise(RECOGNISED).alias("earned"))
+        .where(2 * F.col("known") > F.col("length"))
+    )
+    hits = recognised.groupBy("page").agg(F.sort_array(F.collect_list(F.struct("place", "earned"))).alias("hits"))
+    return hits.select("page", F.flatten(F.transform("hits", after_gap)).alias("earnings"))
+
+
+def _readings(pages: DataFrame, listings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each source's readings that have a positive `score`.
+
+    A source's pages meet in one task, which lists their candidates and sums them up, so these are never shuffled.
+    A source with too many pages for that is read in several `parts`, whose sums are added.
+    """
+    listed = lookup(pages.select("page", "url"), listings, "url", "inner").drop("url")
+    listed, page_count = materialise_counted(count_children(listed, listed, "source_name", "pages"))
+    listed = listed.withColumn("parts", F.ceil(F.col("pages") / PAGES_PER_TASK))
+    listed = lookup(listed, _earnings(pages, stored), "page").withColumn("part", F.pmod(F.xxhash64("page"), "parts"))
+    outlines = pages.select("page", "elements", F.transform("names", lambda name: name.isNotNull()).alias("has_text"))
+    tasks = max(math.ceil(page_count / PAGES_PER_TASK), pages.sparkSession.sparkContext.defaultParallelism)
+    part = ["source_name", "part", "parts"]
+    items = _candidate_items(lookup(outlines, listed, "page", "inner").repartition(tasks, *part), *part)
+
+    # A site's items mostly look alike, so they are summed up before the ways to select them are listed.
+    alike = items.groupBy(*part, "item", "parent", "tag").agg(
+        F.count("*").alias("items"),
+        F.count("earned").alias("recognised_names"),
+        F.sum(F.coalesce("earned", F.lit(MISSED))).alias("earned"),
+        F.some("has_link").alias("has_link"),
+    )
+    # Heading tags are gathered as bits. To collect them in a set, Spark would sort all candidates on disk.
+    alike = alike.withColumn("level", F.array_position(F.lit(_HEADING_TAGS), F.col("tag")).cast("int"))
+    alike = alike.withColumns({"levels": F.expr("shiftleft(1, level)"), "name_kind": _kind(F.col("tag"))})
+    sums = [F.sum(name).alias(name) for name in ("items", "recognised_names", "earned")]
+    sums += [F.max("weight").alias("weight"), F.bit_or("levels").alias("levels"), F.some("has_link").alias("has_link")]
+    headings = F.filter(F.lit(_HEADING_TAGS), lambda _, index: F.bit_get("levels", index + 1) == 1)
+    name_tags = F.when(F.col("name_kind") == "heading", headings).otherwise(F.array("name_kind"))
+    return (
+        alike.select("*", F.inline(_ways_to_select(F.col("item"), F.col("parent"))))
+        .groupBy(*part, *_READING)
+        .agg(*sums)
+        .where((F.col("earned") > 0) | (F.col("parts") > 1))
+        .groupBy("source_name", *_READING)
+        .agg(*sums)
+        .withColumns({"score": F.col("weight") * F.col("earned"), "name_tags": name_tags})
+        .where(F.col("score") > 0)
+        .drop("weight", "earned", "levels")
+    )
 
 
 def _as_css(selector: Column) -> Column:
@@ -149,30 +229,7 @@ def propose_selectors(sites: Sites, captures: DataFrame, courses: DataFrame) ->
     listings = matching(sites.listing_urls.select("source_name", "url").distinct(), sites.sources, "source_name")
     stored = materialise(courses.select(name_key("degree_course_name").alias("name")).distinct())
     longest_name = 2 * (stored.agg(F.max(F.length("name"))).first()[0] or 0)
-    items = materialise(_candidate_items(likely_latest(captures, among=listings), longest_name))
-    newest = matching(items, items.groupBy("url").agg(F.max("place").alias("place")), ["url", "place"])
-    # A page's items mostly look alike, so they are summed up before the ways to select them are listed.
-    alike = lookup(newest, _recognised(items.select("name"), stored), "name").groupBy("url", "item", "parent", "tag")
-    alike = alike.agg(
-        F.count("*").alias("items"),
-        F.count("earned").alias("recognised_names"),
-        F.sum(F.coalesce("earned", F.lit(MISSED))).alias("earned"),
-        F.some("has_link").alias("has_link"),
-    )
-
-    ways = F.inline(_ways_to_select(F.col("item"), F.col("parent")))
-    readings = materialise(
-        lookup(alike, listings, "url", "inner")
-        .select("*", _kind(F.col("tag")).alias("name_kind"), ways)
-        .groupBy("source_name", *_READING)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("items", "recognised_names")),
-            (F.max("weight") * F.sum("earned")).alias("score"),
-            F.sort_array(F.collect_set("tag")).alias("name_tags"),
-            F.some("has_link").alias("has_link"),
-        )
-        .where(F.col("score") > 0)
-    )
+    readings = materialise(_readings(_newest_outlines(captures, listings, longest_name), listings, stored))
     overall = readings.groupBy(_READING).agg(F.sum("recognised_names").alias("overall"))
     best = latest_per_key(lookup(readings, overall, _READING), "source_name", ["score", "overall", *_READING])
 
