@@ -52,9 +52,12 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _PAGE_TAG = "#page"
 
 _PLACE_FIELDS = ("pos", "end_pos", "depth", "first_text", "text_count")
-_PAGES_AT_A_TIME = 2048
 _LEVELS_PAIRED_AT_ONCE = 6
 
+# Parsing takes many times the memory of its pages, so what is parsed at once or remembered is bounded in bytes.
+_BYTES_AT_A_TIME = 1 << 20
+_REMEMBERED_TOKENS, _LONGEST_REMEMBERED = 16_384, 256
+
 
 def _simplify(markup: re.Match) -> bytes:
     """Rewrite markup so that each "<" starts a tag. What holds neither text nor elements becomes "<>"."""
@@ -136,6 +139,33 @@ def _parse(pages: pa.Array, read_token: Callable, element_type: pa.StructType) -
     )
 
 
+def _in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of pages that have at most _BYTES_AT_A_TIME together. A larger page comes whole, by itself."""
+    bytes_before = np.append(0, np.cumsum(pc.binary_length(batch["html"]).fill_null(0).to_numpy()))
+    start = 0
+    while start < batch.num_rows:
+        end = max(start + 1, np.searchsorted(bytes_before, bytes_before[start] + _BYTES_AT_A_TIME, "right") - 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def _parse_batches(
+    read_token: Callable, element_type: pa.StructType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    remembered = lru_cache(_REMEMBERED_TOKENS)(read_token)
+
+    def read(token: bytes) -> tuple:
+        return remembered(token) if len(token) <= _LONGEST_REMEMBERED else read_token(token)
+
+    for batch in batches:
+        for part in _in_parts(batch):
+            distinct = part["html"].fill_null(b"").dictionary_encode()
+            texts, elements = (each.take(distinct.indices) for each in _parse(distinct.dictionary, read, element_type))
+            yield part.append_column("texts", texts).append_column("elements", elements).drop_columns("html")
+        # Arrow's allocator keeps what was freed, and a worker lives through many batches and tasks.
+        pa.default_memory_pool().release_unused()
+
+
 def attribute_field(attribute: str) -> str:
     """The field of an element that holds this attribute's value, null if the element lacks it."""
     return f"attr_{attribute}"
@@ -163,16 +193,8 @@ def parse_pages(
         [(name, pa.int32()) for name in _PLACE_FIELDS]
         + [(name, pa.string()) for name in ("tag", *map(attribute_field, attributes))]
     )
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_token = lru_cache(16_384)(partial(_read_token, tags=tags, attributes=list(map(str.encode, attributes))))
-        for batch in batches:
-            for start in range(0, batch.num_rows, _PAGES_AT_A_TIME):
-                part = batch.slice(start, _PAGES_AT_A_TIME)
-                distinct = part["html"].fill_null(b"").dictionary_encode()
-                parsed = _parse(distinct.dictionary, read_token, element_type)
-                texts, elements = (column.take(distinct.indices) for column in parsed)
-                yield part.append_column("texts", texts).append_column("elements", elements).drop_columns("html")
+    read_token = partial(_read_token, tags=tags, attributes=list(map(str.encode, attributes)))
+    parse = partial(_parse_batches, read_token, element_type)
 
     bodies = pages.select(*(field.name for field in kept), F.col("html").cast("binary"))
     schema = StructType(kept).add("texts", ArrayType(StringType()))

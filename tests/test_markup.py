@@ -1,7 +1,9 @@
 """Parsing and searching HTML. The broken markup is made up for the tests."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from courseloom.operators.selectors import Selector, find_all, parse_for, text_of
@@ -98,3 +100,20 @@ def test_selectors(spark):
         Selector("a", inside=Selector("nav")): ["1", "2"],
     }
     assert texts_found(spark, html, *selectors) == list(selectors.values())
+
+
+def test_the_parser_holds_little_however_many_large_pages_a_batch_has(spark, monkeypatch):
+    pages = frame(spark, [], "html string")
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda rows, task, schema: task)
+    texts = [f"{number} " + "x" * (1_500_000 if number == 50 else 400_000) for number in range(100)]
+    batch = pa.record_batch({"html": [f"<p>{text}</p>".encode() for text in texts]})
+    parse = parse_for(pages, [Selector("p")])
+
+    tracemalloc.start()
+    try:
+        parsed = pa.Table.from_batches(parse([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert parsed["texts"].to_pylist() == [[text] for text in texts]
+    assert peak < batch.nbytes / 2
