@@ -37,6 +37,7 @@ from courseloom.plans.layouts import HEADING, OWN, Layout, Layouts, by_layout
 from courseloom.plans.pages import flag_repeats
 from courseloom.plans.sites import Sites
 from courseloom.schemas import COURSE_FIELDS, SOURCE_WIDE_FIELDS
+from courseloom.sources.scratch import materialise
 from courseloom.sources.store import Changes, Upsert
 
 DROPPED_ITEMS = "dropped_items"
@@ -204,7 +205,10 @@ def per_source(sites: Sites, rows: DataFrame, *source_columns: str) -> DataFrame
 
 
 def selected_items(sites: Sites, captures: DataFrame) -> DataFrame:
-    """One row per good capture, source and item, with the item's first heading and link as written."""
+    """One row per good capture, source and item, with the item's first heading and link as written.
+
+    Only pages that may be repeated are compared. The others stream past their listings, and no task holds them.
+    """
 
     def describe(item: Column, index: Column) -> Column:
         link = self_or_first(LINK, item)
@@ -216,7 +220,9 @@ def selected_items(sites: Sites, captures: DataFrame) -> DataFrame:
         )
 
     pages = _find_items(sites.layouts, sites.route(captures)).withColumn("items", F.transform("items", describe))
-    items = unnest(per_source(sites, pages.select("capture_id", *LISTING, "selector", "items").distinct()), "items")
+    pages = materialise(flag_repeats(captures, pages.select("capture_id", *LISTING, "selector", "items")))
+    once_each = pages.where(~F.col("may_repeat")).union(pages.where("may_repeat").distinct())
+    items = unnest(lookup(once_each, sites.listings().hint("shuffle_hash"), LISTING, "inner"), "items")
     return items.select("capture_id", "source_name", "item_no", "selector", "heading", "link_text", "href")
 
 

@@ -61,3 +61,10 @@ def test_only_bodies_that_may_be_repeats_are_shuffled_for_their_elements(spark,
 
 def test_rules_are_applied_in_one_scan_of_the_courses(plan_of):
     assert len(re.findall("FileScan.*degree_course_name", plan_of("classify_by_rules_table"))) == 1
+
+
+def test_selected_items_are_not_sorted_and_only_compared_if_they_may_be_repeats(spark, awkward_dir, as_if_large):
+    plan = planned(QUERIES["select_with_fallback"](spark, awkward_dir))
+    _, compared = exchanges_with("items", plan)
+    assert re.search("Filter.*may_repeat", compared)
+    assert re.search(r"\w+Join", plan.toString())[0] == "ShuffledHashJoin"
