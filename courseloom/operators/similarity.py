@@ -6,32 +6,95 @@ it. Only neighbours are compared, and exactly. That is one pair per text and ban
 The search is approximate, in the same way at every size.
 """
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DoubleType
 
 from courseloom.functions.text import character_grams
 from courseloom.operators.keyed import latest_per_key
-from courseloom.operators.sequences import Sequences
 from courseloom.sources.scratch import materialise
 
+# This module travels with its tasks, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GRAM_SIZE = 3
 BANDS = 32
 HASHES_PER_BAND = 8
 
+_NEIGHBOURS = pa.schema({"text": "string", "partner": "string", "bucket": "int64", "border": "int32"})
+
+
+def _pair_within_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text with the one before it in its bucket. Slice n also gives its two ends, as `border` 2n and 2n + 1."""
+
+    def border(row: pa.RecordBatch, side: int) -> pa.RecordBatch:
+        (end,) = row.to_pylist()
+        return pa.RecordBatch.from_pylist([end | {"border": 2 * end["slice"] + side}], _NEIGHBOURS)
+
+    last = None
+    for batch in filter(len, batches):
+        if last is None:
+            yield border(batch[:1], 0)
+        rows = pa.Table.from_batches([batch] if last is None else [last, batch])
+        texts, buckets, unset = rows["text"], rows["bucket"], pa.nulls(len(rows) - 1)
+        pairs = pa.table([texts[1:], texts[:-1], unset, unset], schema=_NEIGHBOURS)
+        yield from pairs.filter(pc.equal(buckets[1:], buckets[:-1])).to_batches()
+        last = batch[-1:]
+    if last is not None:
+        yield border(last, 1)
+
+
+def _neighbours(placed: DataFrame) -> DataFrame:
+    """Each `text` with the `partner` before it in its `bucket`, the first of the columns that give the order.
+
+    The rows are sorted once, in slices of even size, so a crowded bucket spreads over as many tasks as it needs.
+    """
+    in_order = placed.repartitionByRange(*placed.columns).sortWithinPartitions(*placed.columns)
+    sliced = in_order.select("bucket", "text", F.spark_partition_id().alias("slice"))
+    paired, border = materialise(sliced.mapInArrow(_pair_within_slice, from_arrow_schema(_NEIGHBOURS))), F.col("border")
+    before = F.lag("text").over(Window.partitionBy("bucket").orderBy(border))
+    across = paired.where(border.isNotNull()).withColumn("partner", before).where(border % 2 == 0)
+    return paired.where(border.isNull()).union(across.dropna(subset="partner")).select("text", "partner")
+
 
 def candidate_pairs(texts: DataFrame, bands: int = BANDS) -> DataFrame:
-    """Pairs of a `text` and a greater `partner` that are neighbours in some band; at most `bands` per text."""
+    """A `text` and a greater `partner` for each band in which they are neighbours; at most `bands` pairs per text."""
     spread = texts.hint("rebalance", "text").select("text", character_grams("text", GRAM_SIZE).alias("grams"))
     least = F.slice(F.sort_array(F.transform("grams", lambda gram: F.hash(gram, "band"))), 1, HASHES_PER_BAND)
+    banded = spread.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).withColumn("least", least)
+    # One number for the band and its least hash. Texts without any hash get a value that no hash has.
+    bucket = F.shiftleft(F.col("band").cast("long"), 33) + F.coalesce(F.get("least", 0), F.lit(1 << 31))
     # Texts with equal hashes go by size, and then in an order that differs from band to band.
-    place = F.struct(least.alias("least"), F.size("grams").alias("size"), F.hash("text", "band").alias("drawn"))
-    banded = spread.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    placed = materialise(banded.select("text", "band", place.alias("place")))
+    placed = banded.select(bucket.alias("bucket"), "least", F.size("grams"), F.hash("text", "band"), "text")
+
+    pair = F.least("text", "partner").alias("text"), F.greatest("text", "partner").alias("partner")
+    return _neighbours(placed.toDF("bucket", "least", "size", "drawn", "text")).select(*pair)
+
+
+def _jaccard(texts: pa.Array, partners: pa.Array) -> pa.Array:
+    """The exact similarity of each pair, for a whole batch at once. Null if neither text has a gram."""
+    count, both = len(texts), texts.to_pylist() + partners.to_pylist()
+    points = np.frombuffer("".join([*both, " " * GRAM_SIZE]).encode("utf-32-le"), np.uint32).astype(np.int64)
+    lengths = np.fromiter(map(len, both), np.int64)
+    # The texts of pair n are numbered 2n and 2n + 1.
+    owners = np.repeat(np.append(2 * np.arange(count), 2 * np.arange(count) + 1), lengths)
+    is_whole = np.arange(len(owners)) + GRAM_SIZE <= np.repeat(np.cumsum(lengths), lengths)
+    # A code point has 21 bits, so a trigram fits into one number without loss.
+    grams = sum(points[place : place + len(owners)] << 21 * place for place in range(GRAM_SIZE))[is_whole]
+    uses = np.sort(owners[is_whole] + (pa.array(grams).dictionary_encode().indices.to_numpy().astype(np.int64) << 32))
+    uses = uses[np.diff(uses, prepend=-1) > 0] >> 1
 
-    bucketed = placed.withColumn("bucket", F.get("place.least", 0))
-    in_order = Sequences.of(bucketed, ["band", "bucket"], ["place", "text"]).annotate(previous=["text"]).rows
-    pair = F.least("text", "previous.text").alias("text"), F.greatest("text", "previous.text").alias("partner")
-    return in_order.where(F.col("previous").isNotNull()).select(*pair).distinct()
+    pair, is_shared = uses & 0x7FFFFFFF, np.diff(uses, prepend=-1) == 0
+    shared, united = (np.bincount(pair[chosen], minlength=count) for chosen in (is_shared, ~is_shared))
+    return pa.array(shared / np.maximum(united, 1), mask=united == 0)
 
 
 def nearest_texts(texts: DataFrame, least_similarity: float, bands: int = BANDS) -> DataFrame:
@@ -39,9 +102,9 @@ def nearest_texts(texts: DataFrame, least_similarity: float, bands: int = BANDS)
 
     Texts for which none of at least `least_similarity` is found are left out. More `bands` find more.
     """
-    grams = {"own": character_grams("text", GRAM_SIZE), "others": character_grams("partner", GRAM_SIZE)}
-    overlap = F.size(F.array_intersect("own", "others"))
-    similarity = (overlap / (F.size("own") + F.size("others") - overlap)).alias("similarity")
-    scored = candidate_pairs(texts, bands).withColumns(grams).select("text", "partner", similarity)
-    both_ways = scored.selectExpr("stack(2, text, partner, partner, text) AS (text, partner)", "similarity")
-    return latest_per_key(both_ways, "text", ["similarity", "partner"]).where(F.col("similarity") >= least_similarity)
+    similarity = F.arrow_udf(_jaccard, DoubleType())("text", "partner")
+    scored = candidate_pairs(texts, bands).withColumn("similarity", similarity)
+    # The similarity goes through the stack too, or Spark would work it out a second time for the filter.
+    both_ways = scored.selectExpr("stack(2, text, partner, similarity, partner, text, similarity)")
+    close = both_ways.toDF(*scored.columns).where(F.col("similarity") >= least_similarity)
+    return latest_per_key(close, "text", ["similarity", "partner"])

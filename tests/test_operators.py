@@ -17,7 +17,7 @@ from courseloom.operators.keyed import latest_per_key, lookup, upsert
 from courseloom.operators.sequences import Sequences, exact_medians
 from courseloom.sources import files
 from courseloom.sources.scratch import new_folder
-from tests.support import assert_same_rows, final_plan, frame, pairs
+from tests.support import assert_same_rows, exchanges_with, final_plan, frame, pairs, planned
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, as_if_large, settings):
@@ -156,3 +156,21 @@ def test_nearly_all_texts_get_a_partner_close_to_their_best(spark, best_similari
 def test_candidate_pairs_grow_in_line_with_one_crowded_family(spark, size):
     family = spark.range(size).selectExpr("concat('MASTER OF MECHANICAL ENGINEERING ', id) AS text")
     assert size <= similarity.candidate_pairs(family).count() <= similarity.BANDS * size
+
+
+def test_bands_are_shuffled_once_and_lose_no_pair_between_slices(spark, as_if_large, settings, written_plans):
+    family = spark.range(300).selectExpr("concat('MASTER OF MECHANICAL ENGINEERING ', id) AS text")
+    in_slices = similarity.candidate_pairs(family, bands=2)
+    assert len(set(exchanges_with("bucket", *written_plans, planned(in_slices)))) == 2
+    assert len(exchanges_with("border", planned(in_slices))) == 1
+    settings({"spark.sql.shuffle.partitions": "1"})
+    assert_same_rows(in_slices, similarity.candidate_pairs(family, bands=2))
+
+
+def test_similarities_count_distinct_trigrams_of_code_points(spark):
+    texts = ["AAAAAAB", "AAAB", "LAW 😀 ART", "LAW 😀 ARTS", "É\nÉ\nÉ\nX", "É\nÉ\nÉ"]
+    grams = {text: {text[start : start + 3] for start in range(len(text) - 2)} for text in texts}
+    found = similarity.nearest_texts(frame(spark, zip(texts), "text string"), 0.5).collect()
+    assert sorted(row.text for row in found) == sorted(texts)
+    for text, partner, value in found:
+        assert value == len(grams[text] & grams[partner]) / len(grams[text] | grams[partner])
