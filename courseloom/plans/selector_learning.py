@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseloom.functions.captures import CAPTURE_ORDER
@@ -231,7 +231,10 @@ def propose_selectors(sites: Sites, captures: DataFrame, courses: DataFrame) ->
     longest_name = 2 * (stored.agg(F.max(F.length("name"))).first()[0] or 0)
     readings = materialise(_readings(_newest_outlines(captures, listings, longest_name), listings, stored))
     overall = readings.groupBy(_READING).agg(F.sum("recognised_names").alias("overall"))
-    best = latest_per_key(lookup(readings, overall, _READING), "source_name", ["score", "overall", *_READING])
+    # Each task keeps only a source's leading readings before this window's shuffle.
+    rank = F.rank().over(Window.partitionBy("source_name").orderBy(F.desc("score")))
+    leading = readings.withColumn("rank", rank).where(F.col("rank") == 1)
+    best = latest_per_key(lookup(leading, overall, _READING), "source_name", ["score", "overall", *_READING])
 
     selector, is_learnt = F.col("selector"), F.col("selector").isNotNull()
     heading = F.when(F.col("name_kind") != ITSELF, F.struct(F.array_join("name_tags", " ").alias("tags")))
