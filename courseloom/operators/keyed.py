@@ -1,8 +1,11 @@
 """Joins and reductions by key, for tables in which one key may hold a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ Key = str | Sequence[str]
 # The 64-bit words of a sieve: about 50 MB as a broadcast, and sharp for up to ten million keys.
 SIEVE_WORDS = 1 << 21
 
+# Bounds the rows that a task thins out together: 50,000 at Spark's default batch size.
+_BATCHES_AT_A_TIME = 5
+
 
 def _names(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -87,6 +93,24 @@ def latest_per_key(rows: DataFrame, key: Key, order: Sequence[Column | str]) ->
     return winners.select(*_names(key), "_winner.*").select(rows.columns)
 
 
+def thin_out(rows: DataFrame, key: Key, order: str) -> DataFrame:
+    """Drop rows that have one of the same key and at least the same `order` near them in their task. No shuffle.
+
+    A row with each key's greatest `order` always stays. This shrinks hot keys ahead of a join in a stream, where
+    Spark neither splits them nor allows a second aggregation.
+    """
+    names = _names(key)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_AT_A_TIME):
+            near = pa.Table.from_batches(chunk).sort_by([(order, "descending")])
+            places = near.select(names).append_column("_place", pa.array(np.arange(len(near))))
+            firsts = places.group_by(names, use_threads=False).aggregate([("_place", "min")])
+            yield from near.take(firsts["_place_min"]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def most_frequent(value: str, count: str) -> Column:
     """Aggregates counted values to the most frequent non-null one; ties go to the least."""
     return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))

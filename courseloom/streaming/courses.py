@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from courseloom.functions.captures import GOOD
 from courseloom.functions.times import whole_seconds
-from courseloom.operators.keyed import union_all
+from courseloom.operators.keyed import thin_out, union_all
 from courseloom.plans.listings import (
     COURSE_IDENTITY,
     LISTING,
@@ -57,6 +57,8 @@ def follow_captures(store: Store, sites: Sites, captures: DataFrame) -> DataStre
     items = F.explode(F.concat("courses", F.array_repeat(F.lit(None), has_troubles.cast("int")))).alias("item")
     troubled = F.when(item.isNull(), F.struct("capture_id", *LISTING, "fetched_at", "outcome", "dropped")).alias("page")
     rows = read_listing_pages(running, captures).select("*", items).select(*LISTING, "fetched_at", "item.*", troubled)
+    # All items of a listing meet their sources in one task, so those of a much fetched one have to shrink first.
+    rows = thin_out(rows.select("*", "page.capture_id"), [*LISTING, "name", "href", "capture_id"], "fetched_at")
     course = F.when(F.col("page").isNull(), F.struct(*COURSE_IDENTITY)).alias("course")
     sightings = identify(running, rows).groupBy(course, "page").agg(F.max("fetched_at").alias("last_seen_at"))
     return into_store(sightings, store, "captured_courses", changes_for)

@@ -5,6 +5,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from courseloom.plans.listings import DROPPED_ITEMS
 from courseloom.plans.pages import FAILED_CAPTURES
@@ -15,7 +16,7 @@ from courseloom.schemas import COURSES
 from courseloom.sources.store import SHELF, Store
 from courseloom.sources.tables import Tables
 from courseloom.streaming import courses, fetches, page_versions, rankings
-from courseloom.streaming.inbox import catch_up, replay
+from courseloom.streaming.inbox import catch_up, read_inbox, replay
 from tests.awkward_tables import ASH, CAPTURES, LAW, capture, link_items, payload, update
 from tests.brute_force import is_good
 from tests.support import arrow_table, at, pairs, rows_of, table
@@ -143,3 +144,22 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(spark, store, tmp_path
     assert store.current().version == 2
     assert sum(row["captures"] for row in rows_of(store.current()[fetches.FETCH_HEALTH])) == len(CAPTURES)
     assert not any("html" in list(plan.schema().fieldNames()) for plan in written_plans[1:])
+
+
+def test_a_much_fetched_listing_shrinks_before_it_meets_its_sources(spark, awkward_dir, store, tmp_path, monkeypatch):
+    def identify_counted(sites, items, identify=courses.identify):
+        return identify(sites, items.observe("joined", F.count("*").alias("items")))
+
+    monkeypatch.setattr(courses, "identify", identify_counted)
+    fetched = [capture(day, ASH, f"2025-01-{1 + day * 7 % 30:02d}", link_items(LAW)) for day in range(30)]
+    failed = [capture(number, ASH, "2025-02-01", None) for number in (30, 31)]
+    (inbox := tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("page_captures", fetched + failed), inbox / "0.parquet")
+
+    sites, captures = Sites.of(Tables(spark, awkward_dir)), read_inbox(spark, str(inbox), "page_captures")
+    query = courses.follow_captures(store, sites, captures).trigger(availableNow=True).start()
+    query.awaitTermination()
+    state = store.current()
+    assert {row["last_updated"] for row in rows_of(state[COURSES.name])} == {at("2025-01-30")}
+    assert pairs(state[FAILED_CAPTURES], "capture_id", "outcome") == {30: "no_response", 31: "no_response"}
+    assert query.recentProgress[0].observedMetrics["joined"]["items"] == 3
