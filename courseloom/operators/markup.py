@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from courseloom.session import fill_in_settings
+
 # This module travels with its tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,6 +60,9 @@ _LEVELS_PAIRED_AT_ONCE = 6
 _BYTES_AT_A_TIME = 1 << 20
 _REMEMBERED_TOKENS, _LONGEST_REMEMBERED = 16_384, 256
 
+# A worker still holds one batch while it reads the next, and Spark would fill each with up to 64 MB of pages.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def _simplify(markup: re.Match) -> bytes:
     """Rewrite markup so that each "<" starts a tag. What holds neither text nor elements becomes "<>"."""
@@ -187,7 +192,11 @@ def parse_pages(
 
     Text is handed over once per page rather than once per element, so the result grows with the
     page however deeply it nests. Spark cannot prune columns through Python: select first.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, it is given one of 4 MB.
+    A larger page still comes whole.
     """
+    fill_in_settings(pages.sparkSession, _BATCH_SETTINGS)
     kept = [field for field in pages.schema if field.name != "html"]
     element_type = pa.struct(
         [(name, pa.int32()) for name in _PLACE_FIELDS]

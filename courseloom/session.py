@@ -39,16 +39,21 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Apply those of `settings` that the session has no value for yet."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def apply_default_settings(spark: SparkSession) -> SparkSession:
     """Fill in the library's settings wherever the session's owner has not chosen a value."""
     defaults = dict(DEFAULT_SETTINGS)
     if is_local(spark):
         # A stream keeps one state store per partition, and Spark's 200 are far too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return fill_in_settings(spark, defaults)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -117,3 +117,10 @@ def test_the_parser_holds_little_however_many_large_pages_a_batch_has(spark, mon
         tracemalloc.stop()
     assert parsed["texts"].to_pylist() == [[text] for text in texts]
     assert peak < batch.nbytes / 2
+
+
+def test_a_page_larger_than_the_sessions_own_batch_limit_is_read_whole(spark, settings):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings({limit: "64k"})
+    assert texts_found(spark, f"<a>first</a>{'x' * 200_000}<a>last</a>", Selector("a")) == [["first", "last"]]
+    assert spark.conf.get(limit) == "64k"
