@@ -10,7 +10,7 @@ import sys
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
@@ -92,17 +92,22 @@ def _walk_parts(borders: list[tuple], batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _walk_part(borders: list[tuple], part: int, rows: Iterable[tuple]) -> Iterator[tuple]:
-    """Dijkstra's search from a part's offers, one walk at a time. Its edges, which have no walk, come first."""
+    """Dijkstra's search from a part's offers, one walk at a time. Its edges, which have no walk, come first.
+
+    Every other part may make an offer to the same node, so only each node's best one is kept.
+    """
     targets: dict[str, list[str]] = {}
     for walk, own in groupby(rows, _WALK):
-        best, waiting = {}, []
+        best, offered = {}, {}
         for *_, node, depth, origin, is_offer, target in own:
             if walk is None:
                 targets.setdefault(node, []).append(target)
-            elif is_offer:
-                heappush(waiting, (depth, origin, node))
-            else:
+            elif not is_offer:
                 best[node] = depth, origin
+            elif node not in offered or (depth, origin) < offered[node]:
+                offered[node] = depth, origin
+        waiting = [(*path, node) for node, path in offered.items()]
+        heapify(waiting)
         while waiting:
             depth, origin, node = heappop(waiting)
             if node not in best or (depth, origin) < best[node]:

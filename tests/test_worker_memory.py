@@ -1,7 +1,12 @@
 """What a Python worker holds must not grow with its share of the input. The pages are made up for the tests."""
 
+import tracemalloc
+from itertools import chain
+
 import pytest
 
+from courseloom.operators import distances
+from courseloom.queries.monitoring import link_depth_from_listings
 from courseloom.queries.saving import retire_withdrawn_courses
 from tests.awkward_tables import capture, link_items, listing, source
 from tests.support import at, pairs, write_tables
@@ -58,3 +63,22 @@ def test_retiring_reads_large_pages_a_few_at_a_time(spark, large_pages, assert_s
     courses = retire_withdrawn_courses(spark, large_pages)
     assert pairs(courses, "degree_course_code", "retired") == {"law": False, "latin": True}
     assert_small_batches()
+
+
+def test_link_depths_read_large_pages_a_few_at_a_time(spark, large_pages, assert_small_batches):
+    assert pairs(link_depth_from_listings(spark, large_pages), "url", "depth") == {f"{SITE}/list": 0}
+    assert_small_batches()
+
+
+def test_a_walk_holds_one_offer_per_node_however_many_parts_link_to_it():
+    edge = 0, None, "hub", None, None, None, "leaf"
+    offers = ((0, "", "hub", 1 + n % 3, f"site{n:06d}", True, None) for n in range(100_000, 0, -1))
+
+    tracemalloc.start()
+    try:
+        paths = list(distances._walk_part([("hub", 0)], 0, chain([edge], offers)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert paths == [(0, "", "hub", 1, "site000003", False), (0, "", "leaf", 2, "site000003", False)]
+    assert peak < 1_000_000
