@@ -6,7 +6,7 @@ from itertools import chain
 import pytest
 
 from courseloom.operators import distances
-from courseloom.queries.monitoring import link_depth_from_listings
+from courseloom.queries.monitoring import course_listing_spells, link_depth_from_listings
 from courseloom.queries.saving import retire_withdrawn_courses
 from tests.awkward_tables import capture, link_items, listing, source
 from tests.support import at, pairs, write_tables
@@ -82,3 +82,9 @@ def test_a_walk_holds_one_offer_per_node_however_many_parts_link_to_it():
         tracemalloc.stop()
     assert paths == [(0, "", "hub", 1, "site000003", False), (0, "", "leaf", 2, "site000003", False)]
     assert peak < 1_000_000
+
+
+def test_spells_run_on_across_small_batches_of_large_pages(spark, large_pages, assert_small_batches):
+    spells = course_listing_spells(spark, large_pages).select("degree_course_name", "first_capture_id", "captures")
+    assert sorted(spells.collect()) == [("Latin", 1, 10), ("Law", 1, DAYS)]
+    assert_small_batches()
