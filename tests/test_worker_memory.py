@@ -7,6 +7,7 @@ import pytest
 
 from courseloom.operators import distances
 from courseloom.queries.monitoring import course_listing_spells, link_depth_from_listings
+from courseloom.queries.runs import clean_run_with_exports
 from courseloom.queries.saving import retire_withdrawn_courses
 from tests.awkward_tables import capture, link_items, listing, source
 from tests.support import at, pairs, write_tables
@@ -88,3 +89,9 @@ def test_spells_run_on_across_small_batches_of_large_pages(spark, large_pages, a
     spells = course_listing_spells(spark, large_pages).select("degree_course_name", "first_capture_id", "captures")
     assert sorted(spells.collect()) == [("Latin", 1, 10), ("Law", 1, DAYS)]
     assert_small_batches()
+
+
+def test_a_clean_run_reads_large_pages_a_few_at_a_time(spark, large_pages, assert_small_batches):
+    totals = clean_run_with_exports(spark, large_pages).where("metric IN ('universities', 'courses')")
+    assert pairs(totals, "metric", "value") == {"universities": 1, "courses": 2}
+    assert_small_batches()
